@@ -1 +1 @@
-"""Column expressions: each takes and returns ``Column`` and runs inside the JVM."""
+"""Column expressions. All of them run inside the JVM."""

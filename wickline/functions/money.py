@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 _MILLIONTHS_PER_CENT = 10_000
 
 
-def cents(price: Column) -> Column:
-    """The price in hundredths, with decimal halves going away from zero."""
-    return (price.cast("decimal(18,2)") * 100).cast("bigint")
+def cents(price: str) -> Column:
+    """The named price in hundredths, with decimal halves going away from zero."""
+    return F.expr(f"bigint(CAST({price} AS decimal(18, 2)) * 100)")
 
 
-def mean_price(total_cents: Column, count: Column) -> Column:
-    """The mean of ``count`` prices to six decimals, halves away from zero; null of no prices."""
-    size = F.abs(total_cents)
-    whole = F.call_function("div", size, count) * _MILLIONTHS_PER_CENT
-    rest = F.call_function("div", size % count * (2 * _MILLIONTHS_PER_CENT) + count, count * 2)
-    return F.when(count > 0, F.signum(total_cents) * (whole + rest) / 1e6)
+def mean_price(total_cents: str, count: str) -> Column:
+    """The mean to six decimals, halves away from zero, from the named total and count of prices."""
+    size = f"abs({total_cents})"
+    whole = f"{size} div {count} * {_MILLIONTHS_PER_CENT}"
+    rest = f"({size} % {count} * {2 * _MILLIONTHS_PER_CENT} + {count}) div (2 * {count})"
+    return F.expr(f"if({count} > 0, signum({total_cents}) * ({whole} + {rest}) / 1e6, NULL)")

@@ -1,9 +1,5 @@
 """The trading rules, each stated once for the batch jobs and the streams."""
 
-from collections.abc import Callable
-from functools import reduce
-from operator import and_, gt, lt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,24 +34,25 @@ BELOW = "below"
 
 def all_positive(*columns: str) -> Column:
     """Whether every column is above 0; null if one is null and none is 0 or less."""
-    return reduce(and_, (F.col(column) > 0 for column in columns))
+    return F.expr(" AND ".join(f"{column} > 0" for column in columns))
 
 
-def candle_class(candle: Column, previous: Column) -> Column:
-    """Classify a candle against the one before. Both are structs of the four prices."""
+def candle_class(before: str) -> Column:
+    """Classify a row's four prices against those in the named struct column."""
 
-    def every_price(compare: Callable[[Column, Column], Column]) -> Column:
-        return reduce(and_, (compare(candle[price], previous[price]) for price in PRICES))
+    def every_price(relation: str) -> str:
+        return " AND ".join(f"{price} {relation} {before}.{price}" for price in PRICES)
 
-    close_direction = F.signum(candle["close_price"] - previous["close_price"]).cast("int")
-    return (
-        F.when(previous["open_price"].isNull(), UNCLASSIFIED)
-        .when(candle["low_price"] > previous["high_price"], GAP)
-        .when(candle["high_price"] < previous["low_price"], -GAP)
-        .when(every_price(gt), FULL_MOVE)
-        .when(every_price(lt), -FULL_MOVE)
-        .otherwise(F.coalesce(close_direction * PLAIN_MOVE, F.lit(UNCLASSIFIED)))
+    first_match = (
+        (f"{before}.open_price IS NULL", UNCLASSIFIED),
+        (f"low_price > {before}.high_price", GAP),
+        (f"high_price < {before}.low_price", -GAP),
+        (every_price(">"), FULL_MOVE),
+        (every_price("<"), -FULL_MOVE),
     )
+    by_close = F.expr(f"{PLAIN_MOVE} * int(signum(close_price - {before}.close_price))")
+    by_rule = (F.when(F.expr(rule), kind) for rule, kind in first_match)
+    return F.coalesce(*by_rule, by_close, F.lit(UNCLASSIFIED))
 
 
 def is_advance(up_down: Column) -> Column:

@@ -10,7 +10,8 @@ EXCHANGE_YEAR_OFFSET = 1911
 EXCHANGE_DATE = r"\A([0-9]{1,3})/([0-9]{1,2}/[0-9]{1,2})\z"
 MONTH_AND_DAY = r"([0-9]{1,2})月([0-9]{1,2})日"
 
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+# A cast alone would also take "1e3", "1d" and "NaN". Of these characters it takes plain decimals.
+_DECIMAL_CHARACTERS = r"\A[-+ .0-9]++\z"
 _DIGITS = r"\A[0-9]++\z"
 
 
@@ -31,8 +32,7 @@ def dashes_as_zeros(text: Column) -> Column:
 
 def signed_number(text: Column) -> Column:
     """The value of a plain decimal with optional sign and commas, else null."""
-    bare = F.trim(without_commas(text))
-    return F.when(bare.rlike(_DECIMAL), bare.cast("double"))
+    return F.regexp_extract(without_commas(text), _DECIMAL_CHARACTERS, 0).try_cast("double")
 
 
 def feed_number(text: Column) -> Column:
@@ -42,7 +42,7 @@ def feed_number(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The value of a text of ASCII digits that fits a bigint, else null."""
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+    return F.regexp_extract(text, _DIGITS, 0).try_cast("bigint")
 
 
 def exchange_date(text: Column) -> Column:

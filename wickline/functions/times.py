@@ -5,8 +5,6 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def wall_clock(moment: datetime) -> Column:
     """A literal timestamp without zone."""
@@ -23,16 +21,6 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("decimal(18,6)")
 
 
-def as_instant(moment: Column) -> Column:
-    """A wall-clock time read as UTC. Watermarks accept only timestamps with a zone."""
-    return F.timestamp_seconds(seconds_between(wall_clock(_EPOCH), moment))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`, to the second."""
-    return wall_clock(_EPOCH) + seconds(1) * F.unix_seconds(instant)
-
-
 def month_start(day: Column | str) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

@@ -34,20 +34,23 @@ def stock_traits(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     )
 
 
-def _standardised(trait: str, mean: float, deviation: float) -> Column:
-    """A trait that differs by rounding errors alone counts as constant."""
-    return (F.col(trait) - mean) / deviation if deviation > 1e-12 * abs(mean) else F.lit(0.0)
+def _varying_traits(stocks: DataFrame) -> list[Column]:
+    """The traits that differ between stocks by more than rounding errors, standardised."""
+    moments = stocks.agg(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS)).first()
+    return [
+        (F.col(trait) - mean) / deviation
+        for trait, (mean, deviation) in zip(TRAITS, moments)
+        if deviation and deviation > 1e-12 * abs(mean)
+    ]
 
 
 def with_cluster(traits: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_id``, found by k-means on the standardised traits."""
     stocks = checkpointed(traits)
-    moments = (F.array(F.avg(trait), F.stddev_pop(trait)) for trait in TRAITS)
-    count, *scales = stocks.agg(F.count("*"), *moments).first()
-    if not count:
+    coordinates = _varying_traits(stocks)
+    if not coordinates:
         return stocks.withColumn("cluster_id", F.lit(0))
-    point = F.array(*(_standardised(trait, *scale) for trait, scale in zip(TRAITS, scales)))
-    points = stocks.withColumn("features", array_to_vector(point))
+    points = stocks.withColumn("features", array_to_vector(F.array(*coordinates)))
     # With a seeding pass per cluster, even a lone stock among many equal ones gets its own centre.
     means = KMeans(
         k=clusters,

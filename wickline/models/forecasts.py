@@ -1,10 +1,11 @@
 """Forecasts for a stock's next bar: whether it closes higher, and its volume.
 
-Features look back only. Training cuts the bars off before labels are made, so neither a feature nor
-a label can see past the cut.
+Features look back only. An example is learned from only if the bar that gives its label, and not
+just its own, is dated before the cut.
 """
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -35,19 +36,24 @@ def limited_move(later: Column, earlier: Column) -> Column:
 
 def _examples(bars: DataFrame, features: Mapping[str, Column], **carried: Column) -> DataFrame:
     named = (value.cast("double").alias(f"x_{name}") for name, value in features.items())
+    carried["label_date"] = following("trade_date")
     return bars.select(*STOCK_DAY, *named, *(value.alias(name) for name, value in carried.items()))
 
 
+def known_before(examples: DataFrame, cut: date) -> DataFrame:
+    """The examples whose label was known before the date."""
+    return examples.where(F.col("label_date") < cut)
+
+
 def _fit(examples: DataFrame, estimator: Estimator, neutral_labels: list[float]) -> PipelineModel:
-    """Fit on the labelled examples plus featureless neutral ones, so any history gives a model."""
+    """Fit on the examples plus featureless neutral ones, so any history gives a model."""
     features = [name for name in examples.columns if name.startswith("x_")]
     neutral = examples.sparkSession.range(0, 1, 1, 1).select(
         *(F.lit(0.0).alias(name) for name in features),
         F.explode(F.lit(neutral_labels)).alias("label"),
     )
-    labelled = examples.select(*features, "label").where(F.col("label").isNotNull())
     stages = [VectorAssembler(inputCols=features, outputCol="features"), estimator]
-    return Pipeline(stages=stages).fit(labelled.unionByName(neutral))
+    return Pipeline(stages=stages).fit(examples.select(*neutral.columns).union(neutral))
 
 
 def rise_examples(traded_bars: DataFrame) -> DataFrame:
@@ -71,32 +77,31 @@ def rise_examples(traded_bars: DataFrame) -> DataFrame:
     return _examples(bars, features, label=(following(close) > close).cast("double"))
 
 
-def fit_rise_model(traded_bars: DataFrame) -> PipelineModel:
-    """Learn a logistic regression from all the given bars."""
-    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-5)
-    return _fit(rise_examples(traded_bars), regression, neutral_labels=[0.0, 1.0])
+def fit_rise_model(examples: DataFrame) -> PipelineModel:
+    """Learn a logistic regression from labelled examples."""
+    regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+    return _fit(examples, regression, neutral_labels=[0.0, 1.0])
 
 
-def rise_probabilities(model: PipelineModel, traded_bars: DataFrame) -> DataFrame:
+def rise_probabilities(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Per bar, the ``probability`` of a higher next close, and whether it ``rose`` if known."""
     of_rise = vector_to_array(F.col("probability"))[1]
-    return model.transform(rise_examples(traded_bars)).select(
+    return model.transform(examples).select(
         *STOCK_DAY,
         _clipped(of_rise, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY).alias("probability"),
         F.col("label").cast("boolean").alias("rose"),
     )
 
 
-def log_losses(scored: DataFrame, training_bars: DataFrame) -> DataFrame:
+def log_losses(scored: DataFrame, training: DataFrame) -> DataFrame:
     """The log loss of the probabilities, and of always giving the training share of rises."""
 
     def loss(probability: Column) -> Column:
         return F.avg(-F.log(F.when(F.col("rose"), probability).otherwise(1 - probability)))
 
-    rose = (following("close_price") > F.col("close_price")).cast("int").alias("rose")
     return (
         scored.where(F.col("rose").isNotNull())
-        .withColumn("share", training_bars.select(rose).agg(F.avg("rose")).scalar())
+        .withColumn("share", training.agg(F.avg("label")).scalar())
         .agg(loss(F.col("probability")).alias("model"), loss(F.col("share")).alias("baseline"))
     )
 
@@ -122,16 +127,16 @@ def volume_examples(bars: DataFrame) -> DataFrame:
     )
 
 
-def fit_volume_model(bars: DataFrame) -> PipelineModel:
-    """Learn a linear regression from all the given bars, in one pass."""
+def fit_volume_model(examples: DataFrame) -> PipelineModel:
+    """Learn a linear regression from labelled examples, in one pass."""
     regression = LinearRegression(regParam=1e-3, solver="normal")
-    return _fit(volume_examples(bars), regression, neutral_labels=[0.0])
+    return _fit(examples, regression, neutral_labels=[0.0])
 
 
-def volume_forecasts(model: PipelineModel, bars: DataFrame) -> DataFrame:
+def volume_forecasts(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Per bar with volume, the ``forecast`` of the next volume, and that volume if known."""
     change = _clipped(F.col("prediction"), -_WIDEST_LOG_CHANGE, _WIDEST_LOG_CHANGE)
-    return model.transform(volume_examples(bars)).select(
+    return model.transform(examples).select(
         *STOCK_DAY, (F.col("volume") * F.exp(change)).alias("forecast"), "next_volume", "volume"
     )
 

@@ -162,7 +162,7 @@ def live_agreement(traded_quotes: DataFrame, official: DataFrame) -> DataFrame:
 
 
 def restored_signs(end_of_day: DataFrame) -> DataFrame:
-    """Per traded day, ``signed_d``: the stored change with its sign, where the closes confirm it."""
+    """Per traded day, ``signed_d``: the stored change with its sign, if the closes confirm it."""
     move, size = F.col("c") - F.col("previous_close"), F.abs("d")
     signed = F.when(_agree(F.abs(move), size), F.when(move < 0, -size).otherwise(size))
     return (

@@ -1,68 +1,59 @@
 """Moving averages of the close, over calendar days or over traded days."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.money import cents, mean_price
 from wickline.functions.signals import line_cross
-from wickline.operators.histories import by_date, previous
+from wickline.operators.histories import BY_DATE, by_date, previous
 from wickline.operators.latest import STOCK_DAY
-from wickline.sources.schemas import AVERAGE_LENGTHS, AVERAGES
+from wickline.sources.schemas import AVERAGES, AVERAGE_LENGTHS
 
 # How many days before its own a close still enters an average.
 LOOK_BACK_DAYS = max(AVERAGE_LENGTHS) - 1
 
+# The kinds of window frame: over a date column, RANGE counts days and ROWS counts bars.
+_CALENDAR_DAYS = "RANGE"
+_TRADED_DAYS = "ROWS"
 
-def _sum_until_days_ago(column: str, days: int) -> Column:
-    # Only SQL lets a frame over a date column be measured in days.
-    return F.expr(
-        f"sum({column}) OVER (PARTITION BY stock_code ORDER BY trade_date "
-        f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days:d} PRECEDING)"
-    )
-
-
-def _sum_until_bars_ago(column: str, bars: int) -> Column:
-    return F.sum(column).over(by_date().rowsBetween(Window.unboundedPreceding, -bars))
 
-
-def _with_averages(
-    days: DataFrame, sum_until: Callable[[str, int], Column], lengths: Sequence[int]
-) -> DataFrame:
+def _with_averages(days: DataFrame, frame: str, lengths: Sequence[int]) -> DataFrame:
     """Turn each day's ``cents`` and ``closes`` into averages.
 
     Spark adds up a sliding frame anew for every row. A difference of two running sums costs the
     same for every length, and in whole cents it is exact.
     """
-    running = {
-        f"_{column}_{ago}": F.coalesce(sum_until(column, ago), F.lit(0))
-        for column in ("cents", "closes")
-        for ago in (0, *lengths)
-    }
 
-    def within(column: str, length: int) -> Column:
-        return F.col(f"_{column}_0") - F.col(f"_{column}_{length}")
+    def running(column: str, ago: int) -> str:
+        window = f"{BY_DATE} {frame} BETWEEN UNBOUNDED PRECEDING AND {ago:d} PRECEDING"
+        return f"coalesce(sum({column}) OVER ({window}), 0)"
 
-    averages = {f"ma{n}": mean_price(within("cents", n), within("closes", n)) for n in lengths}
-    return days.withColumns(running).withColumns(averages).drop("cents", "closes", *running)
+    sums = {
+        f"_{column}_{length}": F.expr(f"{running(column, 0)} - {running(column, length)}")
+        for column in ("cents", "closes")
+        for length in lengths
+    }
+    averages = {f"ma{n}": mean_price(f"_cents_{n}", f"_closes_{n}") for n in lengths}
+    return days.withColumns(sums).withColumns(averages).drop("cents", "closes", *sums)
 
 
 def _as_days(bars: DataFrame) -> DataFrame:
-    close = F.col("close_price")
-    return bars.withColumns({"cents": cents(close), "closes": close.isNotNull().cast("int")})
+    has_close = F.expr("int(close_price IS NOT NULL)")
+    return bars.withColumns({"cents": cents("close_price"), "closes": has_close})
 
 
 def with_calendar_averages(bars: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS) -> DataFrame:
     """Set ``maN`` of current bars to the mean close of the N calendar days through each."""
-    return _with_averages(_as_days(bars), _sum_until_days_ago, lengths)
+    return _with_averages(_as_days(bars), _CALENDAR_DAYS, lengths)
 
 
 def with_traded_day_averages(
     bars: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS
 ) -> DataFrame:
     """Set ``maN`` of current bars to the mean close of the N bars through each."""
-    return _with_averages(_as_days(bars), _sum_until_bars_ago, lengths)
+    return _with_averages(_as_days(bars), _TRADED_DAYS, lengths)
 
 
 def daily_averages(daily_bars: DataFrame, **totals: Column) -> DataFrame:
@@ -72,11 +63,11 @@ def daily_averages(daily_bars: DataFrame, **totals: Column) -> DataFrame:
     aggregates over each day's rows.
     """
     days = daily_bars.groupBy(*STOCK_DAY).agg(
-        F.sum(cents(F.col("close_price"))).alias("cents"),
+        F.sum(cents("close_price")).alias("cents"),
         F.count("close_price").alias("closes"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    return _with_averages(days, _sum_until_days_ago, AVERAGE_LENGTHS)
+    return _with_averages(days, _CALENDAR_DAYS, AVERAGE_LENGTHS)
 
 
 def _apply(daily_bars: DataFrame, averages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations, product
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ def cross_outcomes(
     by_ordinal = Window.partitionBy("stock_code").orderBy("open_ordinal")
 
     def outcome(horizon: int) -> Column:
-        later = F.max(F.when(F.col("is_open"), close)).over(by_ordinal.rangeBetween(horizon, horizon))
+        target_day = by_ordinal.rangeBetween(horizon, horizon)
+        later = F.max(F.when(F.col("is_open"), close)).over(target_day)
         return F.struct(F.lit(horizon).alias("horizon"), (later / close).alias("growth"))
 
     signals = with_kd_signal(current_bars(daily_bars))
@@ -92,29 +94,28 @@ def gap_rule_sweep(
     widest = max(percentages)
     if min(percentages) < 1:
         raise ValueError("percentages must be at least 1")
-
-    def banded(short: int, long: int) -> Column:
-        gap = F.coalesce(percent_gap(F.col(f"ma{short}"), F.col(f"ma{long}")), F.lit(0.0))
-        band = F.greatest(F.least(gap, F.lit(widest)), F.lit(-widest)).cast("int")
-        return F.struct(
-            F.lit(short).alias("short_days"), F.lit(long).alias("long_days"), band.alias("band")
-        )
-
+    compared = (
+        F.expr(f"struct({a} AS short_days, {b} AS long_days, ma{a} AS value, ma{b} AS base)")
+        for a, b in pairs
+    )
+    gap = F.coalesce(percent_gap(F.col("value"), F.col("base")), F.lit(0.0))
+    band = F.greatest(F.least(gap, F.lit(widest)), F.lit(-widest)).cast("int")
     histogram = (
         daily_averages(daily_bars, close_price=F.max_by("close_price", "bar_id"))
         .where(F.col("close_price") > 0)
         .withColumn("growth", following("close_price", horizon) / F.col("close_price"))
         .where(F.col("growth").isNotNull())
-        .select("growth", F.inline(F.array(*(banded(*pair) for pair in pairs))))
-        .groupBy("short_days", "long_days", "band")
+        .select("growth", F.inline(F.array(*compared)))
+        .groupBy("short_days", "long_days", band.alias("band"))
         .agg(
             F.count("*").alias("bars"),
             F.count_if(F.col("growth") > 1).alias("rises"),
             F.sum("growth").alias("growths"),
         )
     )
+    grid = [(*pair, *rule) for pair in pairs for rule in product(percentages, COMPARE_TYPES)]
     settings = daily_bars.sparkSession.createDataFrame(
-        [(*pair, *rule) for pair in pairs for rule in product(percentages, COMPARE_TYPES)],
+        pa.table(list(zip(*grid)), ["short_days", "long_days", "percentage", "compare_type"]),
         "short_days int, long_days int, percentage int, compare_type string",
     )
 

@@ -20,10 +20,9 @@ def closes_in_range() -> Column:
 
 def with_candle_class(bars: DataFrame) -> DataFrame:
     """Add ``up_down``, the class of each current bar against the stock's previous one."""
-    candle = F.struct(*PRICES)
     return (
-        bars.withColumn("_before", previous(candle))
-        .withColumn("up_down", candle_class(candle, F.col("_before")))
+        bars.withColumn("_before", previous(F.struct(*PRICES)))
+        .withColumn("up_down", candle_class("_before"))
         .drop("_before")
     )
 
@@ -35,13 +34,10 @@ def candle_classes(bars: DataFrame) -> DataFrame:
 
 def roll_up(bars: DataFrame, kinds: tuple[str, ...] = PERIOD_KINDS) -> DataFrame:
     """Candles per stock and week, month, quarter or year, from the bars that have all prices."""
-    periods = [
-        F.struct(F.lit(kind).alias("period_kind"), F.trunc("trade_date", kind).alias("period_start"))
-        for kind in kinds
-    ]
+    starts = F.create_map(*(item for k in kinds for item in (F.lit(k), F.trunc("trade_date", k))))
     return (
         bars.where(all_positive(*PRICES))
-        .select("*", F.inline(F.array(*periods)))
+        .select("*", F.explode(starts).alias("period_kind", "period_start"))
         .groupBy("stock_code", "period_kind", "period_start")
         .agg(
             F.min_by("open_price", "trade_date").alias("open_price"),
@@ -89,7 +85,7 @@ def _first_at_most(
 
 
 def _distance_to_closing(age, day, low, high, up_down, gap_edge) -> np.ndarray:
-    """Per bar, after how many bars and how many days its gap closed; 0 if it has none or did not."""
+    """Per bar, after how many bars and days its gap closed; 0 without a gap or a closing."""
     firsts = age == 0
     stops = np.append(np.flatnonzero(firsts), len(age))[np.cumsum(firsts)]
     distances = np.zeros((2, len(age)), np.int32)

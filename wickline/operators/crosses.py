@@ -33,9 +33,8 @@ def advancing_rows(arrivals: DataFrame, last_accepted: DataFrame | None = None)
     firsts = arrivals.groupBy(*STOCK_DAY).agg(
         *(F.min_by(name, "bar_id").alias(name) for name in ("bar_id", "k_value", "d_value"))
     )
-    earlier = (
-        Window.partitionBy("stock_code").orderBy("bar_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_arrival = Window.partitionBy("stock_code").orderBy("bar_id")
+    earlier = by_arrival.rowsBetween(Window.unboundedPreceding, -1)
     candidates = firsts.withColumn("reached", F.max("trade_date").over(earlier))
     if last_accepted is not None:
         known = last_accepted.select("stock_code", F.col("trade_date").alias("reached_before"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.calendar import in_date_order
 from wickline.operators.histories import previous
-from wickline.operators.latest import traded_bars
+from wickline.operators.latest import current_bars, traded
 
 ENTERED = "entered"
 LEFT = "left"
@@ -24,12 +24,13 @@ def membership_changes(holdings: DataFrame) -> DataFrame:
     """
     members, before = F.col("members"), F.col("before")
     last_members = F.coalesce(F.lag(members).over(_in_fetch_order()), F.array())
+    movers = {ENTERED: F.array_except(members, before), LEFT: F.array_except(before, members)}
     return (
         holdings.groupBy("page_id", "fetched_at")
         .agg(F.collect_set("stock_code").alias("members"))
         .withColumn("before", last_members)
-        .withColumns({ENTERED: F.array_except(members, before), LEFT: F.array_except(before, members)})
-        .unpivot(["page_id", "fetched_at"], [ENTERED, LEFT], "movement", "codes")
+        .withColumns(movers)
+        .unpivot(["page_id", "fetched_at"], list(movers), "movement", "codes")
         .select("page_id", "fetched_at", F.explode("codes").alias("stock_code"), "movement")
     )
 
@@ -63,7 +64,7 @@ def equal_weight_index(daily_bars: DataFrame, holdings: DataFrame) -> DataFrame:
     )
     level = INDEX_BASE * F.product("mean_growth").over(in_date_order("trade_date"))
     return (
-        traded_bars(ever_held)
+        traded(current_bars(ever_held))
         .withColumn("growth", F.col("close_price") / previous("close_price"))
         .where(F.col("growth").isNotNull())
         .join(membership_spans(holdings), held_that_day)

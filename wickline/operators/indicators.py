@@ -46,7 +46,8 @@ def confirmed_crosses(indicators: DataFrame, within_bars: int = BARS_TO_CONFIRM)
     def confirms(candidate: Column) -> Column:
         up_down = candidate["up_down"]
         agrees = F.when(F.col("kd_signal") == GOLDEN_CROSS, is_advance(up_down))
-        return agrees.otherwise(is_decline(up_down)) & candidate["volume_type"].isin(HEAVY, VERY_HEAVY)
+        is_heavy = candidate["volume_type"].isin(HEAVY, VERY_HEAVY)
+        return agrees.otherwise(is_decline(up_down)) & is_heavy
 
     return (
         indicators.select(*STOCK_DAY, "kd_signal", candidates.alias("candidates"))

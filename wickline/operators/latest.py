@@ -20,11 +20,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     This is an aggregation and not a window, so a key's rows are reduced before the shuffle.
     """
     carried = [column for column in rows.columns if column not in (*keys, *totals)]
-    rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    return rows.groupBy(*keys).agg(
-        *(F.max_by(column, rank).alias(column) for column in carried),
-        *(total.alias(name) for name, total in totals.items()),
-    )
+    grouped, summed = rows.groupBy(*keys), [total.alias(name) for name, total in totals.items()]
+    if len(order) == 1:
+        # Column by column, numbers are aggregated in a hash table and unused ones are not read.
+        lasts = (F.expr(f"max_by({column}, {order[0]}) AS {column}") for column in carried)
+        return grouped.agg(*lasts, *summed)
+    last = F.max_by(F.struct(*carried), F.struct(*order)).alias("_last")
+    return grouped.agg(last, *summed).select(*keys, "_last.*", *totals)
 
 
 def current_bars(daily_bars: DataFrame) -> DataFrame:
@@ -36,9 +38,9 @@ def current_bars(daily_bars: DataFrame) -> DataFrame:
     return last_per_key(daily_bars, STOCK_DAY, ["bar_id"])
 
 
-def traded_bars(daily_bars: DataFrame) -> DataFrame:
-    """The current bars that have a close above 0."""
-    return current_bars(daily_bars).where(F.col("close_price") > 0)
+def traded(bars: DataFrame) -> DataFrame:
+    """The bars that have a close above 0."""
+    return bars.where(F.col("close_price") > 0)
 
 
 def end_of_day_quotes(stock_data: DataFrame) -> DataFrame:

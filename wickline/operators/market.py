@@ -20,6 +20,10 @@ VOLUME_QUANTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9
 VOLUME_ACCURACY = 1000
 
 
+def _month() -> Column:
+    return month_start("trade_date").alias("month_start")
+
+
 def mean_closes(stock_data: DataFrame, start_date: date, end_date: date) -> DataFrame:
     """Per stored stock, the mean close in the range over all rows and over traded days."""
     in_range = F.col("trade_date").between(start_date, end_date)
@@ -63,7 +67,7 @@ def breadth(classes: DataFrame) -> DataFrame:
 
 def turnover(end_of_day: DataFrame, stock_list: DataFrame) -> DataFrame:
     """Monthly traded value and shares per category, per market and in total."""
-    per_stock = end_of_day.groupBy("stock_code", month_start("trade_date").alias("month_start")).agg(
+    per_stock = end_of_day.groupBy("stock_code", _month()).agg(
         F.sum(F.zeroifnull("t")).alias("t"), F.sum(F.zeroifnull("tv")).alias("tv")
     )
     levels = ["month_start", "market_type", "category"]
@@ -88,13 +92,15 @@ def top_movers(traded_bars: DataFrame, stock_list: DataFrame, count: int) -> Dat
     """Per month and category, the stocks whose close grew most since the month before."""
     by_month = Window.partitionBy("stock_code").orderBy("month_start")
     follows_directly = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
+    growth = F.when(follows_directly, F.col("close") / F.lag("close").over(by_month))
     growths = (
-        traded_bars.groupBy("stock_code", month_start("trade_date").alias("month_start"))
+        traded_bars.groupBy("stock_code", _month())
         .agg(F.max_by("close_price", "trade_date").alias("close"))
-        .withColumn("growth", F.when(follows_directly, F.col("close") / F.lag("close").over(by_month)))
+        .withColumn("growth", growth)
         .where(F.col("growth").isNotNull())
     )
-    best_first = Window.partitionBy("month_start", "category").orderBy(F.desc("growth"), "stock_code")
+    peers = Window.partitionBy("month_start", "category")
+    best_first = peers.orderBy(F.desc("growth"), "stock_code")
     return (
         with_listing(growths, stock_list, "category")
         .withColumn("mover_rank", F.row_number().over(best_first))
@@ -130,8 +136,9 @@ def quantile_columns(value: str, quantiles: Mapping[str, float], accuracy: int)
 
 def volume_cutoffs(bars: DataFrame, stock_list: DataFrame) -> DataFrame:
     """Per month and category, quantiles of the daily volumes above 0."""
+    cutoffs = quantile_columns("volume", VOLUME_QUANTILES, VOLUME_ACCURACY)
     return (
         with_listing(bars.where(F.col("volume") > 0), stock_list, "category")
-        .groupBy(month_start("trade_date").alias("month_start"), "category")
-        .agg(F.count("*").alias("bars"), *quantile_columns("volume", VOLUME_QUANTILES, VOLUME_ACCURACY))
+        .groupBy(_month(), "category")
+        .agg(F.count("*").alias("bars"), *cutoffs)
     )

@@ -23,7 +23,7 @@ _STRIP_ROWS = 1024
 _CENTRE_UPDATES = 6
 _SAMPLE_ROWS_PER_CELL = 64
 _SAMPLE_NUMBERS = 16_000_000
-_TRIAL_QUERIES = 512
+_TRIAL_QUERIES = 256
 _TRIAL_MATCHES = 32
 
 
@@ -91,36 +91,31 @@ class NeighbourSearch:
     def _matches(
         self, queries: pa.Table, corpus: Iterable[pa.RecordBatch], count: int
     ) -> Iterator[pa.RecordBatch]:
-        """Each query's best matches among the corpus rows, which pass by strip after strip."""
+        """The corpus rows that are among a query's best when they pass by, strip after strip."""
         if not len(queries):
             return
-        asked = self._directions(queries)
-        bar, best = np.full(len(asked), -np.inf), None
+        asked, codes = self._directions(queries), queries["stock_code"].combine_chunks()
+        best = np.full((len(asked), count), -np.inf)
         for strip in _strips(corpus):
             offered = self._directions(strip)
             scores = asked @ offered.T
-            owner = pc.index_in(strip["stock_code"], queries["stock_code"]).fill_null(-1).to_numpy()
+            owner = pc.index_in(strip["stock_code"], codes).fill_null(-1).to_numpy()
             scores[owner[owner >= 0], owner >= 0] = -np.inf
-            improved = np.flatnonzero(scores.max(axis=1) > bar)
+            improved = np.flatnonzero(scores.max(axis=1) > best[:, 0])
             picks = _greatest(scores[improved], count)
-            query, match = np.repeat(improved, picks.shape[1]), picks.ravel()
-            found = pa.table(
+            picked = scores[improved[:, None], picks]
+            best[improved] = np.sort(np.hstack([best[improved], picked]))[:, -count:]
+            rows, columns = np.nonzero(np.isfinite(picked) & (picked >= best[improved, :1]))
+            query, match = improved[rows], picks[rows, columns]
+            labels = strip.drop_columns("vector").take(match)
+            yield pa.record_batch(
                 {
-                    "query": query,
+                    "stock_code": codes.take(query),
                     "similarity": scores[query, match],
                     "distance": np.linalg.norm(asked[query] - offered[match], axis=1),
+                    **{f"match_{name}": labels[name] for name in labels.schema.names},
                 }
-                | {f"match_{n}": strip[n].take(match) for n in strip.schema.names if n != "vector"}
-            ).filter(np.isfinite(scores[query, match]))
-            best = pa.concat_tables([found] if best is None else [best, found])
-            best = best.sort_by([("query", "ascending"), ("similarity", "descending")])
-            query = best["query"].to_numpy()
-            place = np.arange(len(query)) - np.searchsorted(query, query)
-            bar[query[place == count - 1]] = best["similarity"].to_numpy()[place == count - 1]
-            best = best.filter(place < count)
-        if best is not None:
-            codes = queries["stock_code"].take(best["query"])
-            yield from best.set_column(0, "stock_code", codes).to_batches()
+            )
 
     @staticmethod
     def _match_schema(corpus: DataFrame) -> StructType:

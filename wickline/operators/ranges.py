@@ -20,9 +20,9 @@ def _per_month(requests: DataFrame, rows: DataFrame) -> DataFrame:
     one task. Months spread that over tasks and leave few pairs to discard, and an open-ended range
     costs no more than the stock's history.
     """
-    stored = rows.groupBy("stock_code").agg(F.collect_set(month_start("trade_date")).alias("months"))
+    months = F.collect_set(month_start("trade_date")).alias("months")
     wanted = F.filter("months", lambda m: m.between(month_start("start_date"), F.col("end_date")))
-    return requests.join(stored, "stock_code").select(
+    return requests.join(rows.groupBy("stock_code").agg(months), "stock_code").select(
         *requests.columns, F.explode(wanted).alias("month")
     )
 
@@ -48,7 +48,9 @@ def mean_close_in_ranges(requests: DataFrame, stock_data: DataFrame) -> DataFram
     A request meets one row per month and not one per quote. Months that lie wholly inside the range
     give their totals, and only the two at its ends are opened.
     """
-    days = stock_data.groupBy(*STOCK_DAY).agg(F.sum("c").alias("total"), F.count("c").alias("count"))
+    days = stock_data.groupBy(*STOCK_DAY).agg(
+        F.sum("c").alias("total"), F.count("c").alias("count")
+    )
     months = (
         days.where(F.col("count") > 0)
         .groupBy("stock_code", month_start("trade_date").alias("month"))

@@ -36,7 +36,7 @@ def _rises_at_last_record(stock_data: DataFrame, keys: Sequence[str], records: i
 
 
 def latest_rises(stock_data: DataFrame, records: int = RECENT_RECORDS) -> DataFrame:
-    """Per stock, ``days_price_up``: how many of its last stored quotes closed above the one before."""
+    """Per stock, ``days_price_up``: how many of its last records closed above the one before."""
     return _rises_at_last_record(stock_data, STOCK, records)
 
 

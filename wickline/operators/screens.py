@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from wickline.functions.signals import ABOVE, BELOW, PRICES, gap_reaches, percent_gap
 from wickline.operators.averages import LOOK_BACK_DAYS, daily_averages, refreshed_rows
 from wickline.operators.calendar import join_by_date, open_days, walk_open_days
+from wickline.session import checkpointed
 from wickline.sources.schemas import AVERAGES
 
 SCREEN_COLUMNS = (*PRICES, "volume", *AVERAGES, "k_value", "d_value")
 COMPARE_TYPES = (ABOVE, BELOW)
+_NAMING_ARGUMENTS = ("ma1_col", "ma2_col")
 
 
 def screen_column(name: str) -> str:
@@ -24,7 +26,7 @@ def screen_column(name: str) -> str:
 
 def names_known_columns() -> Column:
     """Whether both of a screen's column names exist."""
-    first, second = (F.lower(name).isin(*SCREEN_COLUMNS) for name in ("ma1_col", "ma2_col"))
+    first, second = (F.lower(name).isin(*SCREEN_COLUMNS) for name in _NAMING_ARGUMENTS)
     return first & second
 
 
@@ -37,40 +39,40 @@ def _figures(daily_bars: DataFrame, columns: Collection[str]) -> DataFrame:
     return refreshed_rows(daily_bars)
 
 
-def screened_stocks(screens: DataFrame, daily_bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per ``call_id``, the stocks that hit on one of the screen's days and lack no figure there.
+def screened_stocks(
+    screens: DataFrame, daily_bars: DataFrame, calendar: DataFrame, allow_nulls: bool = False
+) -> DataFrame:
+    """Per ``call_id``, the stocks that hit on one of the screen's days.
 
-    All screens share one pass over the bars, which reads only the columns and dates they need.
+    A stock that lacks a figure on one of those days is left out, unless nulls are allowed. All
+    screens share one pass over the bars, which reads only the columns and dates they need.
     """
     walks = screens.where(names_known_columns()).select(
         "call_id",
         "on_date",
         "day_count",
         "percentage",
-        *(F.lower(name).alias(name) for name in ("ma1_col", "ma2_col", "compare_type")),
+        *(F.lower(name).alias(name) for name in (*_NAMING_ARGUMENTS, "compare_type")),
         F.lit(True).alias("include_today"),
         F.lit("forward").alias("direction"),
     )
-    days = walk_open_days(walks, calendar).withColumnRenamed("cal_date", "trade_date")
+    days = checkpointed(walk_open_days(walks, calendar).withColumnRenamed("cal_date", "trade_date"))
     named = F.array_union(F.collect_set("ma1_col"), F.collect_set("ma2_col"))
     columns, first, last = days.agg(named, F.min("trade_date"), F.max("trade_date")).first()
     if not columns:
         return days.select("call_id", F.lit(None).cast("string").alias("stock_code"))
-
-    def chosen(argument: str) -> Column:
-        return F.coalesce(*(F.when(F.col(argument) == name, F.col(name)) for name in columns))
-
-    value, base = F.col("value"), F.col("base")
+    places = {name: F.array_position(F.lit(columns), F.col(name)) - 1 for name in _NAMING_ARGUMENTS}
+    value, base = (F.get("figures", F.col(name).cast("int")) for name in _NAMING_ARGUMENTS)
     hit = gap_reaches(percent_gap(value, base), F.col("compare_type"), F.col("percentage"))
+    lacking = F.lit(False) if allow_nulls else value.isNull() | base.isNull()
     needed = daily_bars.where(F.col("trade_date").between(first - timedelta(LOOK_BACK_DAYS), last))
     return (
         _figures(needed, columns)
-        .join(days, "trade_date")
-        .withColumns({"value": chosen("ma1_col"), "base": chosen("ma2_col")})
-        .withColumn("lacking", value.isNull() | base.isNull())
-        .where(F.col("lacking") | hit)
+        .select("stock_code", "trade_date", F.array(*columns).alias("figures"))
+        .join(days.withColumns(places), "trade_date")
+        .where(lacking | hit)
         .groupBy("call_id", "stock_code")
-        .agg(F.bool_or("lacking").alias("lacking"))
+        .agg(F.bool_or(lacking).alias("lacking"))
         .where(~F.col("lacking"))
         .drop("lacking")
     )

@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.evaluation import evaluated_once
 from wickline.functions.times import in_year
-from wickline.operators.histories import last_bars, log_returns
+from wickline.operators.histories import log_returns
 from wickline.operators.neighbours import NeighbourSearch
 from wickline.session import checkpointed
 
@@ -68,11 +69,20 @@ def look_alike_charts(traded_bars: DataFrame, bars: int = SHAPE_BARS, **tuning:
     A shape is a stretch of closes, standardised. All shapes have the same length, so the nearest is
     the one with the greatest cosine, and squared distance is in proportion to 1 minus the cosine.
     """
-    shapes = traded_bars.select(
-        "stock_code",
-        F.col("trade_date").alias("end_date"),
-        F.collect_list("close_price").over(last_bars(bars)).alias("vector"),
-    ).where((F.size("vector") == bars) & (F.array_min("vector") < F.array_max("vector")))
+    # The search reads the shapes several times. Histories are kept instead, being far smaller.
+    in_order = F.sort_array(F.collect_list(F.struct("trade_date", "close_price")))
+    histories = checkpointed(
+        traded_bars.groupBy("stock_code").agg(
+            in_order["trade_date"].alias("dates"), in_order["close_price"].alias("closes")
+        )
+    )
+    shapes = (
+        histories.select("*", F.posexplode("dates").alias("age", "end_date"))
+        .where(F.col("age") >= bars - 1)
+        .withColumn("vector", evaluated_once(F.slice("closes", F.col("age") - (bars - 2), bars)))
+        .where(F.array_min("vector") < F.array_max("vector"))
+        .select("stock_code", "end_date", "vector")
+    )
     latest = checkpointed(
         shapes.groupBy("stock_code").agg(
             F.max("end_date").alias("end_date"), F.max_by("vector", "end_date").alias("vector")

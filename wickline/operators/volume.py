@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType
 
 from wickline.functions.signals import volume_class
 from wickline.operators.calendar import with_open_flag
-from wickline.operators.histories import map_histories, previous
+from wickline.operators.histories import BY_DATE, map_histories
 from wickline.operators.latest import STOCK_DAY
 
 # Up to this length a window is ranked inside the JVM, with one lag per earlier bar.
@@ -31,22 +31,23 @@ def _ranks(lengths: Sequence[int], age: np.ndarray, volume: np.ndarray) -> list[
     return [ranks[length] for length in lengths]
 
 
+def _rank_by_lags(length: int) -> Column:
+    earlier = (f"lag(_volume, {lag}) OVER ({BY_DATE})" for lag in range(1, length))
+    return F.expr(" + ".join(["1", *(f"if({volume} >= _volume, 1, 0)" for volume in earlier)]))
+
+
 def with_volume_ranks(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Add ``rank_N`` per length: a current bar's rank among the stock's latest N bars.
 
     The highest volume ranks first, nulls rank last, and of equal volumes the earlier goes first.
     """
-    volume = F.col("_volume")
     comparable = bars.withColumn("_volume", F.coalesce("volume", F.lit(-np.inf)))
-    if max(lengths, default=1) > SHORT_WINDOW:
-        columns = {f"rank_{length}": IntegerType() for length in lengths}
-        return map_histories(comparable, partial(_ranks, lengths), ["_volume"], columns).drop(volume)
-
-    def rank(length: int) -> Column:
-        ahead = (F.when(previous(volume, lag) >= volume, 1).otherwise(0) for lag in range(1, length))
-        return sum(ahead, F.lit(1))
-
-    return comparable.withColumns({f"rank_{n}": rank(n) for n in lengths}).drop(volume)
+    if max(lengths, default=1) <= SHORT_WINDOW:
+        ranked = comparable.withColumns({f"rank_{n}": _rank_by_lags(n) for n in lengths})
+    else:
+        columns = {f"rank_{n}": IntegerType() for n in lengths}
+        ranked = map_histories(comparable, partial(_ranks, lengths), ["_volume"], columns)
+    return ranked.drop("_volume")
 
 
 def configured_lengths(thresholds: DataFrame) -> list[int]:
@@ -72,9 +73,8 @@ def _shares() -> Column:
 
 def _with_class(ranked: DataFrame, thresholds: DataFrame) -> DataFrame:
     settings = thresholds.select("compare_with", _shares().alias("shares"))
-    return ranked.join(settings, "compare_with", "left").withColumn(
-        "volume_type", volume_class(*map(F.col, ("volume_rank", "compare_with", "shares", "is_open")))
-    )
+    kind = volume_class(*map(F.col, ("volume_rank", "compare_with", "shares", "is_open")))
+    return ranked.join(settings, "compare_with", "left").withColumn("volume_type", kind)
 
 
 def volume_classes(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The statements lie in ``sql`` folders beside the jobs, each named for what it computes. They are
 written for clarity and not for scale. A line ``-- uses: a, b`` makes other statements available as
-tables.
+tables, and ``a as b`` lets one stand in for an input table in all that follow it.
 """
 
 import re
@@ -18,9 +18,13 @@ def _texts() -> dict[str, str]:
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 
-def _prerequisites(name: str) -> list[str]:
-    used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
-    return list(dict.fromkeys(each for other in used for each in (*_prerequisites(other), other)))
+def _steps(name: str, alias: str | None = None) -> dict[str, str]:
+    """A statement's text by table name, after those of all that it uses."""
+    steps = {}
+    for line in _USES.findall(_texts()[name]):
+        for used in line.split(", "):
+            steps |= _steps(*used.split(" as "))
+    return steps | {alias or name: _texts()[name]}
 
 
 def statement_names() -> set[str]:
@@ -30,5 +34,5 @@ def statement_names() -> set[str]:
 
 def statement(name: str) -> str:
     """A self-contained query over views that are named like the input tables."""
-    steps = (f"{step} AS (\n{_texts()[step]})" for step in (*_prerequisites(name), name))
+    steps = (f"{table} AS (\n{text})" for table, text in _steps(name).items())
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

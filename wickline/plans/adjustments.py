@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.adjustments import back_adjusted, price_history, with_actions
-from wickline.operators.latest import STOCK_DAY, current_bars, official_rows
+from wickline.operators.latest import STOCK_DAY, official_rows
+from wickline.plans.inputs import read_bars
 from wickline.sources.history import parse_responses
 from wickline.sources.warehouse import Warehouse
 
 
 def _history_with_actions(store: Warehouse) -> DataFrame:
-    official = official_rows(parse_responses(store.read("history_responses")))
-    return with_actions(price_history(current_bars(store.read("daily_bars")), official))
+    official = official_rows(parse_responses(store.documents("history_responses")))
+    return with_actions(price_history(read_bars(store), official))
 
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:

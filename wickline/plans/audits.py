@@ -9,7 +9,8 @@ from wickline.operators.audits import (
     missing_spans,
     with_bar_findings,
 )
-from wickline.operators.latest import STOCK_DAY, current_bars, end_of_day_quotes, official_rows
+from wickline.operators.latest import STOCK_DAY, end_of_day_quotes, official_rows
+from wickline.plans.inputs import read_bars
 from wickline.reporting import report
 from wickline.sources.history import parse_responses
 from wickline.sources.polls import traded_quotes
@@ -31,7 +32,7 @@ def bar_validation(
         faulty = changes.replace("quarantined_bars", checked.where(F.size("findings") > 0))
         changes.replace("clean_bars", stored.join(faulty, "bar_id", "left_anti"))
     findings = faulty.select("bar_id", *STOCK_DAY, F.explode("findings").alias("finding"))
-    report("findings", findings.groupBy("finding").count())
+    report("findings", lambda: findings.groupBy("finding").count())
     return findings
 
 
@@ -45,7 +46,7 @@ def close_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare closing prices between the quote table and the bars, by stock and month."""
     store = Warehouse(spark, data_dir)
     return close_agreement(
-        end_of_day_quotes(store.read("stock_data")), current_bars(store.read("daily_bars"))
+        end_of_day_quotes(store.read("stock_data")), read_bars(store)
     )
 
 
@@ -55,5 +56,5 @@ def live_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     ``official_close`` and ``outside_range`` are null until a traded history row has been fetched.
     """
     store = Warehouse(spark, data_dir)
-    official = official_rows(parse_responses(store.read("history_responses")))
+    official = official_rows(parse_responses(store.documents("history_responses")))
     return live_agreement(traded_quotes(store.read("quote_polls")), official)

@@ -14,10 +14,11 @@ from wickline.operators.averages import (
     refreshed_rows,
     with_traded_day_averages,
 )
-from wickline.operators.latest import STOCK_DAY, traded_bars
+from wickline.operators.latest import STOCK_DAY
 from wickline.operators.quotes import is_among
 from wickline.operators.screens import screen_history
 from wickline.operators.smoothing import exponential_means
+from wickline.plans.inputs import read_traded_bars
 from wickline.reporting import report_counts
 from wickline.session import checkpointed
 from wickline.sources.schemas import AVERAGES
@@ -46,7 +47,8 @@ def ma_refresh(
     stored, chosen = store.read("daily_bars"), is_among(stocks)
     table = refreshed_rows(stored.where(chosen)).unionByName(stored.where(~chosen))
     with store.publish() as changes:
-        return changes.replace("daily_bars", table).where(chosen).select(*_AVERAGE_ROW)
+        written = changes.replace("daily_bars", table, **store.table("daily_bars").facts)
+    return written.where(chosen).select(*_AVERAGE_ROW)
 
 
 def _by_bar_id(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -84,13 +86,13 @@ def ma_incremental(
 
 def ma_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the six moving averages over each stock's traded days instead of calendar days."""
-    bars = traded_bars(Warehouse(spark, data_dir).read("daily_bars"))
+    bars = read_traded_bars(Warehouse(spark, data_dir))
     return with_traded_day_averages(bars).select(*STOCK_DAY, *AVERAGES)
 
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute exponentially weighted moving averages over each stock's whole traded history."""
-    return exponential_means(traded_bars(Warehouse(spark, data_dir).read("daily_bars")))
+    return exponential_means(read_traded_bars(Warehouse(spark, data_dir)))
 
 
 def ma_cross(

@@ -12,7 +12,7 @@ from wickline.operators.backtests import (
     gap_rule_sweep,
     holding_periods,
 )
-from wickline.operators.latest import current_bars
+from wickline.plans.inputs import read_bars
 from wickline.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def kd_cross_outcomes(
 
 def kd_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each stock's golden crosses with the death crosses that end them, with the growth."""
-    return holding_periods(current_bars(Warehouse(spark, data_dir).read("daily_bars")))
+    return holding_periods(read_bars(Warehouse(spark, data_dir)))
 
 
 def ma_gap_sweep(

@@ -45,7 +45,7 @@ def calendar_load(
         changes.replace_partitions("trading_calendar", built, year)
         changes.replace("holiday_rejects", notice_rejects(pages, rows))
     open_days = F.count_if(F.col("day_of_stock") > 0).alias("open_days")
-    report("built", built.groupBy(year.alias("year")).agg(open_days).orderBy("year"))
+    report("built", lambda: built.groupBy(year.alias("year")).agg(open_days).orderBy("year"))
     return store.read("trading_calendar")
 
 

@@ -17,8 +17,8 @@ from wickline.sources.warehouse import Warehouse
 
 def _checked_calls(store: Warehouse, routine: str) -> DataFrame:
     calls = store.read("procedure_calls").where(F.col("proc_name") == routine)
-    found = problems(calls, store.read("trading_calendar"))
-    report(f"{routine} calls", found.groupBy("problem").count())
+    calendar = store.read("trading_calendar")
+    report(f"{routine} calls", lambda: problems(calls, calendar).groupBy("problem").count())
     return calls_of(calls, routine)
 
 
@@ -66,15 +66,15 @@ def candlestick_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select("call_id", *classes.columns)
 
 
-def ma_gap_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def ma_gap_screen(spark: SparkSession, data_dir: str, *, allow_nulls: bool = False) -> DataFrame:
     """Answer every screen for stocks where one figure lay a percentage above or below another.
 
     One hit within the last ``day_count`` trading days is enough, but a stock that lacks either
-    figure on one of them is left out. Moving averages are computed anew.
+    figure on one of them is left out unless ``allow_nulls``. Moving averages are computed anew.
     """
     store = Warehouse(spark, data_dir)
-    screens = _checked_calls(store, "ma_gap_screen")
-    return screened_stocks(screens, store.read("daily_bars"), store.read("trading_calendar"))
+    stored, calendar = store.read("daily_bars"), store.read("trading_calendar")
+    return screened_stocks(_checked_calls(store, "ma_gap_screen"), stored, calendar, allow_nulls)
 
 
 def kd_cross(spark: SparkSession, data_dir: str) -> DataFrame:

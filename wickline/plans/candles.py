@@ -10,9 +10,10 @@ from wickline.functions.signals import PRICES
 from wickline.functions.times import in_year
 from wickline.operators.audits import repeated_days
 from wickline.operators.candles import candle_classes, class_transitions, gap_closings, roll_up
-from wickline.operators.latest import STOCK, STOCK_DAY, current_bars
+from wickline.operators.latest import STOCK, STOCK_DAY
 from wickline.operators.quotes import is_among
 from wickline.operators.sequences import numbered
+from wickline.plans.inputs import read_bars
 from wickline.reporting import report_counts
 from wickline.sources.warehouse import Warehouse
 
@@ -23,25 +24,25 @@ def candlestick_all(spark: SparkSession, data_dir: str) -> DataFrame:
     ``up_down`` is 3 for a gap up, 2 if all four prices rose, 1 if only the close did, and the
     negative number for a fall. It is 0 for an equal close and 99 where that cannot be told.
     """
-    stored = Warehouse(spark, data_dir).read("daily_bars")
-    report_counts("stock and date pairs", with_several_rows=repeated_days(stored))
-    return candle_classes(current_bars(stored))
+    store = Warehouse(spark, data_dir)
+    report_counts("stock and date pairs", with_several_rows=repeated_days(store.read("daily_bars")))
+    return candle_classes(read_bars(store))
 
 
 def candlestick_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which candle class follows each sequence of two classes, over all stocks."""
-    bars = current_bars(Warehouse(spark, data_dir).read("daily_bars"))
+    bars = read_bars(Warehouse(spark, data_dir))
     return class_transitions(candle_classes(bars))
 
 
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll daily candles up into weekly (Monday to Sunday) and monthly candles for charting."""
-    return roll_up(current_bars(Warehouse(spark, data_dir).read("daily_bars")))
+    return roll_up(read_bars(Warehouse(spark, data_dir)))
 
 
 def price_gap_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every price gap, find the first later day that closed it, or show that it is open."""
-    return gap_closings(current_bars(Warehouse(spark, data_dir).read("daily_bars")))
+    return gap_closings(read_bars(Warehouse(spark, data_dir)))
 
 
 def ohlcv_extract(
@@ -71,12 +72,13 @@ def ohlcv_extract(
             F.crc32("stock_code") % buckets,
             covering=store.partitions(name),
             sort_by=["stock_code", "seq_no"],
+            gather=True,
             buckets=buckets,
         )
 
 
 def exported_series(spark: SparkSession, data_dir: str, year: int, stock: str) -> DataFrame:
     """Read one stock's candles, in date order, from a folder that a year was exported to."""
-    store, name = Warehouse(spark, data_dir, data_dir), f"ohlcv_{year}"
+    store, name = Warehouse(spark, data_dir), f"ohlcv_{year}"
     bucket = zlib.crc32(stock.encode()) % (store.fact(name, "buckets") or 1)
     return store.read(name, [bucket]).where(F.col("stock_code") == stock).orderBy("seq_no")

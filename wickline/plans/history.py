@@ -26,9 +26,9 @@ def history_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status`` is ok, short, bad_date or bad_count. Responses without rows are counted in the report
     and listed by :func:`history_rejects`.
     """
-    parsed = parse_responses(Warehouse(spark, data_dir).read("history_responses"))
+    parsed = parse_responses(Warehouse(spark, data_dir).documents("history_responses"))
     has_row = F.col("row_no").isNotNull()
-    report("responses without rows", parsed.where(~has_row).groupBy("status").count())
+    report("responses without rows", lambda: parsed.where(~has_row).groupBy("status").count())
     return parsed.where(has_row)
 
 
@@ -37,7 +37,7 @@ def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A whole response has a null ``row_no`` and is unreadable or has no_data.
     """
-    return rejected_rows(parse_responses(Warehouse(spark, data_dir).read("history_responses")))
+    return rejected_rows(parse_responses(Warehouse(spark, data_dir).documents("history_responses")))
 
 
 def backfill_grid(
@@ -57,7 +57,7 @@ def backfill_grid(
     with store.publish() as changes:
         grid = changes.replace("backfill_grid", request_states(*inputs, first_month, last_month))
         changes.replace("backfill_work", grid.where(F.col("status").isin(FAILED, TODO)))
-    report("requests", grid.groupBy("status").count())
+    report("requests", lambda: grid.groupBy("status").count())
     return grid
 
 
@@ -76,7 +76,7 @@ def history_backfill(
     rows loaded so far.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    responses = of_watched_stocks(store.read("history_responses"), store.read("watchlist"))
+    responses = of_watched_stocks(store.documents("history_responses"), store.read("watchlist"))
     responses = responses.where(is_among(stocks))
     if months is not None:
         asked = [request_date(F.lit(month)) for month in months]
@@ -106,11 +106,11 @@ def history_upsert(
     stored = store.read("stock_data")
     record_id = F.coalesce("record_id", fresh_id(store.last_id("stock_data")))
     target = end_of_day_quotes(stored).drop("trade_time")
-    parsed = parse_responses(store.read("history_responses"))
+    parsed = parse_responses(store.documents("history_responses"))
     with cached(parsed), store.publish() as changes:
         merged = merge(target, official_rows(parsed), STOCK_DAY, FIGURES)
         outcome = changes.replace("history_merge", merged.withColumn("record_id", record_id))
         changes.replace("stock_data", with_merged_figures(stored, outcome))
         changes.replace("history_merge_rejects", rejected_rows(parsed))
-    report("merged", outcome.groupBy("merge_action").count())
+    report("merged", lambda: outcome.groupBy("merge_action").count())
     return outcome.select(*STOCK_DAY, *FIGURES, "merge_action")

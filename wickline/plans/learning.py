@@ -11,8 +11,9 @@ from wickline.models import forecasts
 from wickline.models.anomalies import quote_readings, scored_quotes, stock_profiles
 from wickline.models.categories import accuracies, inferred_categories
 from wickline.models.clusters import cluster_centres, stock_traits, with_cluster
-from wickline.operators.latest import current_bars, traded_bars
+from wickline.plans.inputs import read_bars, read_traded_bars
 from wickline.reporting import report
+from wickline.session import checkpointed
 from wickline.sources.warehouse import Warehouse
 
 FIRST_SCORED_DATE = date(2024, 7, 1)
@@ -47,11 +48,11 @@ def next_day_rise(
     ``use_saved_model`` it only scores.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    bars, is_past = traded_bars(store.read("daily_bars")), F.col("trade_date") < score_from
-    past = bars.where(is_past)
+    examples = checkpointed(forecasts.rise_examples(read_traded_bars(store)))
+    past = forecasts.known_before(examples, score_from)
     model = _model(store, "rise_model", lambda: forecasts.fit_rise_model(past), use_saved_model)
-    scored = forecasts.rise_probabilities(model, bars).where(~is_past)
-    report("log loss", forecasts.log_losses(scored, past))
+    scored = forecasts.rise_probabilities(model, examples.where(F.col("trade_date") >= score_from))
+    report("log loss", lambda: forecasts.log_losses(scored, past))
     return scored
 
 
@@ -69,11 +70,11 @@ def volume_forecast(
     ``use_saved_model`` it only scores.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    bars, is_past = current_bars(store.read("daily_bars")), F.col("trade_date") < score_from
-    past = bars.where(is_past)
+    examples = checkpointed(forecasts.volume_examples(read_bars(store)))
+    past = forecasts.known_before(examples, score_from)
     model = _model(store, "volume_model", lambda: forecasts.fit_volume_model(past), use_saved_model)
-    scored = forecasts.volume_forecasts(model, bars).where(~is_past)
-    report("mean squared log error", forecasts.squared_log_errors(scored))
+    scored = forecasts.volume_forecasts(model, examples.where(F.col("trade_date") >= score_from))
+    report("mean squared log error", lambda: forecasts.squared_log_errors(scored))
     return scored.drop("volume")
 
 
@@ -85,9 +86,10 @@ def stock_clusters(
     Publishes each group's centre and size as ``cluster_centres``.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    clustered = with_cluster(stock_traits(current_bars(store.read("daily_bars"))), clusters)
+    clustered = with_cluster(stock_traits(read_bars(store)), clusters)
     with store.publish() as changes:
-        report("cluster", changes.replace("cluster_centres", cluster_centres(clustered)))
+        centres = changes.replace("cluster_centres", cluster_centres(clustered))
+    report("cluster", lambda: centres.orderBy("cluster_id"))
     return clustered
 
 
@@ -97,8 +99,8 @@ def category_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     A prediction never uses the stock's own listing, so the reported accuracy is a held-out one.
     """
     store = Warehouse(spark, data_dir)
-    inferred = inferred_categories(traded_bars(store.read("daily_bars")), store.read("stock_list"))
-    report("accuracy", accuracies(inferred))
+    inferred = inferred_categories(read_traded_bars(store), store.read("stock_list"))
+    report("accuracy", lambda: accuracies(inferred))
     return inferred
 
 
@@ -115,5 +117,5 @@ def quote_anomalies(
     with store.publish() as changes:
         profiles = changes.replace("quote_profiles", stock_profiles(readings))
     scored = scored_quotes(readings, profiles)
-    report("quotes", scored.groupBy("symptom").count())
+    report("quotes", lambda: scored.groupBy("symptom").count())
     return scored

@@ -13,6 +13,7 @@ from wickline.operators.latest import STOCK_DAY, current_bars
 from wickline.operators.quotes import is_among
 from wickline.operators.screens import COMPARE_TYPES, screen_column, screened_stocks
 from wickline.operators.volume import requested_volume_classes
+from wickline.plans.inputs import read_bars
 from wickline.sources.warehouse import Warehouse
 
 _OF_STOCK = "stock_code = upper(trim(code))"
@@ -39,7 +40,7 @@ def register_sql_functions(spark: SparkSession, data_dir: str) -> None:
     They are plain SQL, so Spark inlines them and pushes the stock's code down to the scan.
     """
     store = Warehouse(spark, data_dir)
-    bars = current_bars(store.read("daily_bars"))
+    bars = read_bars(store)
     store.read("stock_data").createOrReplaceTempView("wickline_quotes")
     candle_classes(bars).createOrReplaceTempView("wickline_candles")
     kd_crosses(bars).select(*STOCK_DAY, "result").createOrReplaceTempView("wickline_crosses")
@@ -133,6 +134,7 @@ def screen_stocks(
     day_count: int,
     percentage: float,
     compare_type: str,
+    allow_nulls: bool = False,
 ) -> DataFrame:
     """List the stocks where one figure lay a percentage above or below another on a recent day."""
     if compare_type.lower() not in COMPARE_TYPES:
@@ -147,5 +149,5 @@ def screen_stocks(
         percentage=percentage,
         compare_type=compare_type,
     )
-    hits = screened_stocks(screen, store.read("daily_bars"), store.read("trading_calendar"))
-    return hits.select("stock_code")
+    stored, calendar = store.read("daily_bars"), store.read("trading_calendar")
+    return screened_stocks(screen, stored, calendar, allow_nulls).select("stock_code")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators.candles import candle_classes
 from wickline.operators.histories import log_returns
 from wickline.operators.holdings import equal_weight_index
-from wickline.operators.latest import current_bars, end_of_day_quotes, traded_bars
+from wickline.operators.latest import end_of_day_quotes
 from wickline.operators.market import (
     betas,
     breadth,
@@ -16,6 +16,7 @@ from wickline.operators.market import (
     turnover,
     volume_cutoffs,
 )
+from wickline.plans.inputs import read_bars, read_traded_bars
 from wickline.sources.pages import largest_holdings
 from wickline.sources.warehouse import Warehouse
 
@@ -37,12 +38,12 @@ def avg_price_all(
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each day: how many stocks rose, fell or gapped, and the running balance."""
-    return breadth(candle_classes(current_bars(Warehouse(spark, data_dir).read("daily_bars"))))
+    return breadth(candle_classes(read_bars(Warehouse(spark, data_dir))))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how strongly each stock with 60 returns follows the equal-weight market's moves."""
-    return betas(log_returns(traded_bars(Warehouse(spark, data_dir).read("daily_bars"))))
+    return betas(log_returns(read_traded_bars(Warehouse(spark, data_dir))))
 
 
 def category_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +58,13 @@ def category_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_top_movers(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """Rank the best-performing stocks of every category in every month."""
     store = Warehouse(spark, data_dir)
-    return top_movers(traded_bars(store.read("daily_bars")), store.read("stock_list"), count)
+    return top_movers(read_traded_bars(store), store.read("stock_list"), count)
 
 
 def volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate monthly volume cut-offs per category, to judge a stock's volume among its peers."""
     store = Warehouse(spark, data_dir)
-    return volume_cutoffs(current_bars(store.read("daily_bars")), store.read("stock_list"))
+    return volume_cutoffs(read_bars(store), store.read("stock_list"))
 
 
 def top_holdings_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from wickline.operators.calendar import on_open_days
 from wickline.operators.indicators import INDICATOR_COLUMNS, with_indicators
 from wickline.operators.latest import STOCK_DAY, current_bars, end_of_day_quotes, official_rows
 from wickline.operators.merges import BAR_COLUMNS, KEPT, as_bars, fresh_id, mended_bars
+from wickline.plans.inputs import read_bars
 from wickline.reporting import report, report_counts
 from wickline.session import cached
 from wickline.sources.history import parse_responses, rejected_rows
@@ -19,7 +20,7 @@ Stage = Callable[[Warehouse, Publication], dict[str, DataFrame]]
 
 
 def _load_history(store: Warehouse, changes: Publication) -> dict[str, DataFrame]:
-    with cached(parse_responses(store.read("history_responses"))) as parsed:
+    with cached(parse_responses(store.documents("history_responses"))) as parsed:
         return {
             "loaded": changes.replace("nightly_history", as_bars(official_rows(parsed))),
             "rejected": changes.replace("nightly_rejects", rejected_rows(parsed)),
@@ -89,15 +90,13 @@ def daily_bars_merge(
     date; changed rows count as newly loaded, so the next incremental refresh finds them.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    merged = mended_bars(
-        current_bars(store.read("daily_bars")), end_of_day_quotes(store.read("stock_data"))
-    )
+    merged = mended_bars(read_bars(store), end_of_day_quotes(store.read("stock_data")))
     loaded_at = F.when(F.col("merge_action") == KEPT, F.col("loaded_at"))
     bookkeeping = {
         "bar_id": F.coalesce("bar_id", fresh_id(store.last_id("daily_bars"))),
         "loaded_at": loaded_at.otherwise(F.localtimestamp()),
     }
     with store.publish() as changes:
-        written = changes.replace("daily_bars", merged.withColumns(bookkeeping))
-    report("merged", written.groupBy("merge_action").count())
+        written = changes.replace("daily_bars", merged.withColumns(bookkeeping), one_per_day=True)
+    report("merged", lambda: written.groupBy("merge_action").count())
     return written.select(*STOCK_DAY, *BAR_COLUMNS.values(), "k_value", "d_value", "merge_action")

@@ -10,7 +10,7 @@ from wickline.operators.latest import STOCK, current_listings, last_per_key
 from wickline.operators.listings import attribute_versions
 from wickline.operators.merges import fresh_id, merge, ordered_id
 from wickline.reporting import report
-from wickline.session import cached
+from wickline.session import cached, spread
 from wickline.sources.pages import TOP_HOLDINGS, largest_holdings, table_rows
 from wickline.sources.register import (
     ATTRIBUTES,
@@ -38,7 +38,7 @@ def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         store.read(name).select(F.lit(name).alias("page_table"), "page_id", "html")
         for name in PAGE_TABLES
     )
-    return table_rows(reduce(DataFrame.union, pages))
+    return table_rows(spread(reduce(DataFrame.union, pages)))
 
 
 def top_holdings(spark: SparkSession, data_dir: str, *, count: int = TOP_HOLDINGS) -> DataFrame:
@@ -69,7 +69,7 @@ def stock_list_load(
     Returns all rows loaded so far.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    pages = store.read("listing_pages")
+    pages = store.documents("listing_pages")
     if (loaded := store.find("loaded_pages")) is not None:
         pages = pages.join(loaded.where(F.col("end_row").isNotNull()), "page_id", "left_anti")
     holdings = largest_holdings(store.read("holdings_pages"))
@@ -80,7 +80,7 @@ def stock_list_load(
         changes.append("listed_stocks", entries, also_append_to="stock_list", last_id=last_id)
         changes.append("listing_rejects", rejected_entries(sections))
         outcomes = changes.append("loaded_pages", section_audit(sections))
-    report("pages", outcomes.groupBy("status").count())
+    report("pages", lambda: outcomes.groupBy("status").count())
     return store.read("listed_stocks").select("page_id", "row_no", "stock_code", *_LISTING)
 
 
@@ -93,7 +93,7 @@ def stock_list_merge(
     ``stock_list``; ``merge_action`` says what happened to each stock.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    listed = listed_stocks(stock_sections(store.read("listing_pages")))
+    listed = listed_stocks(stock_sections(store.documents("listing_pages")))
     fetched = with_top_holding_flag(
         last_per_key(listed, STOCK, PAGE_ORDER), largest_holdings(store.read("holdings_pages"))
     )
@@ -101,7 +101,7 @@ def stock_list_merge(
     entry_id = F.coalesce("entry_id", fresh_id(store.last_id("stock_list")))
     with store.publish() as changes:
         written = changes.replace("stock_list", merged.withColumn("entry_id", entry_id))
-    report("merged", written.groupBy("merge_action").count())
+    report("merged", lambda: written.groupBy("merge_action").count())
     return written.drop("entry_id")
 
 
@@ -110,7 +110,7 @@ def stock_list_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A version is valid from its first fetch up to the next version's; absence from a page ends none.
     """
-    pages = Warehouse(spark, data_dir).read("listing_pages")
+    pages = Warehouse(spark, data_dir).documents("listing_pages")
     return attribute_versions(listed_stocks(stock_sections(pages)))
 
 
@@ -118,4 +118,5 @@ def listing_page_audit(
     spark: SparkSession, data_dir: str, *, markers: Markers = SECTION_MARKERS
 ) -> DataFrame:
     """Show which section was cut out of every register page, so that empty loads are noticed."""
-    return section_audit(stock_sections(Warehouse(spark, data_dir).read("listing_pages"), markers))
+    pages = Warehouse(spark, data_dir).documents("listing_pages")
+    return section_audit(stock_sections(pages, markers))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from wickline.operators.candles import closes_in_range
 from wickline.operators.crosses import kd_crosses
 from wickline.operators.indicators import INDICATOR_COLUMNS, confirmed_crosses, with_indicators
-from wickline.operators.latest import STOCK_DAY, current_bars, current_listings, traded_bars
+from wickline.operators.latest import STOCK_DAY, current_listings
 from wickline.operators.rises import RISES_TO_BEAT, latest_rises, rises_by_date, streaks
 from wickline.operators.smoothing import stochastic_oscillator
 from wickline.operators.volume import volume_classes
+from wickline.plans.inputs import read_bars, read_traded_bars
 from wickline.sources.warehouse import Warehouse
 
 
@@ -38,7 +39,7 @@ def rising_streaks(spark: SparkSession, data_dir: str, *, min_rises: int = 3) ->
 
     ``growth`` is the streak's last close over the close before its first rise.
     """
-    return streaks(traded_bars(Warehouse(spark, data_dir).read("daily_bars")), min_rises)
+    return streaks(read_traded_bars(Warehouse(spark, data_dir)), min_rises)
 
 
 def kd_cross_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,25 +48,25 @@ def kd_cross_all(spark: SparkSession, data_dir: str) -> DataFrame:
     K rising through D from below 20 is a golden cross; K falling through D from above 80 is a death
     cross.
     """
-    bars = current_bars(Warehouse(spark, data_dir).read("daily_bars"))
+    bars = read_bars(Warehouse(spark, data_dir))
     return kd_crosses(bars).select(*STOCK_DAY, "result")
 
 
 def kd_compute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the nine-bar stochastic oscillator from the bars, so that no supplier is needed."""
-    bars = current_bars(Warehouse(spark, data_dir).read("daily_bars"))
+    bars = read_bars(Warehouse(spark, data_dir))
     return stochastic_oscillator(bars.where(closes_in_range()))
 
 
 def volume_type_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank and classify the volume of every bar for every configured window length."""
     store = Warehouse(spark, data_dir)
-    bars = current_bars(store.read("daily_bars"))
+    bars = read_bars(store)
     return volume_classes(bars, store.read("trading_calendar"), store.read("volume_thresholds"))
 
 
 def _indicators(store: Warehouse) -> DataFrame:
-    bars = current_bars(store.read("daily_bars"))
+    bars = read_bars(store)
     calendar, thresholds = store.read("trading_calendar"), store.read("volume_thresholds")
     return with_indicators(bars, calendar, thresholds).select(*INDICATOR_COLUMNS)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators.comovement import correlated_groups
-from wickline.operators.latest import traded_bars
 from wickline.operators.market import MIN_RETURNS
 from wickline.operators.similarity import (
     SHAPE_BARS,
@@ -11,6 +10,7 @@ from wickline.operators.similarity import (
     return_vectors,
     similar_movers,
 )
+from wickline.plans.inputs import read_traded_bars
 from wickline.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,7 @@ def comovement_groups(
     year. A group is all that chains of links connect, named by its least code. The result is exact.
     """
     store = Warehouse(spark, data_dir)
-    vectors = return_vectors(traded_bars(store.read("daily_bars")), year)
+    vectors = return_vectors(read_traded_bars(store), year)
     return correlated_groups(vectors, store.read("stock_list"), MIN_RETURNS, min_correlation)
 
 
@@ -35,7 +35,7 @@ def similar_stocks(
     ``similarity`` is the exact cosine of the year's returns. In a large market the search for the
     neighbours is approximate.
     """
-    vectors = return_vectors(traded_bars(Warehouse(spark, data_dir).read("daily_bars")), year)
+    vectors = return_vectors(read_traded_bars(Warehouse(spark, data_dir)), year)
     return similar_movers(vectors, count, MIN_RETURNS)
 
 
@@ -47,4 +47,4 @@ def similar_chart_shapes(
     ``distance`` is exact, between standardised closes. In a large market the search for the match
     is approximate.
     """
-    return look_alike_charts(traded_bars(Warehouse(spark, data_dir).read("daily_bars")), bars)
+    return look_alike_charts(read_traded_bars(Warehouse(spark, data_dir)), bars)

@@ -9,9 +9,10 @@ data_rows AS (
 cleaned AS (
     SELECT *, list_transform((item ->> '$[*]')[1:9], lambda x: trim(x, ' ')) AS cells,
            list_transform(cells, lambda x: replace(x, ',', '')) AS bare,
-           list_transform(bare, lambda x: if(x ~ '[0-9]+', try_cast(x AS BIGINT), NULL)) AS counts,
+           list_transform(bare, lambda x: if(regexp_matches(x, '\D'), NULL, try_cast(x AS BIGINT)))
+               AS counts,
            list_transform(bare, lambda x: replace(x, '-', '0')).list_transform(
-               lambda x: if(x ~ '\+?([0-9]+\.?[0-9]*|\.[0-9]+)', try_cast(x AS DOUBLE), 0)
+               lambda x: if(regexp_full_match(x, '\+?(\d+\.?\d*|\.\d+)'), try_cast(x AS DOUBLE), 0)
            ) AS numbers,
            regexp_extract(cells[1], '^([0-9]{1,3})/([0-9]{1,2})/([0-9]{1,2})$', ['y', 'm', 'd'])
                AS said,
@@ -26,8 +27,7 @@ figures AS (
     SELECT fetch_id, row_no, trade_date, counts[2] AS tv, numbers[3] AS t, numbers[4] AS o,
            numbers[5] AS h, numbers[6] AS l, numbers[7] AS c, numbers[8] AS d,
            counts[9]::DOUBLE AS v,
-           if(bare[8] ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)', try_cast(bare[8] AS DOUBLE), NULL)
-               AS signed_d
+           try_cast(regexp_extract(bare[8], '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE) AS signed_d
     FROM cleaned WHERE status = 'ok'
 )
 SELECT fetch_id, row_no, stock_code, fetched_at, status, figures.* EXCLUDE (fetch_id, row_no)

@@ -15,7 +15,8 @@ means AS (
 SELECT stock_code, trade_date, close_price, up_down, result AS kd_signal,
        ma[1] AS ma5, ma[2] AS ma10, ma[3] AS ma20, ma[4] AS ma60, ma[5] AS ma120, ma[6] AS ma240,
        count(*) FILTER (rose)
-           OVER (PARTITION BY stock_code ORDER BY trade_date ROWS 4 PRECEDING)::INT AS days_price_up,
+           OVER (PARTITION BY stock_code ORDER BY trade_date ROWS 4 PRECEDING)::INT
+           AS days_price_up,
        coalesce(v.volume_type, if(trade_date IN (SELECT cal_date FROM open_days), 0, 99))
            AS volume_type
 FROM compared

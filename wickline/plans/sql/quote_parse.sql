@@ -10,11 +10,11 @@ cleaned AS (
                 quote ->> 'v'],
                lambda x: trim(replace(replace(x, ',', ''), '-', '0'), ' ')
            ).list_transform(
-               lambda x: if(x ~ '\+?([0-9]+\.?[0-9]*|\.[0-9]+)', try_cast(x AS DOUBLE), 0)
+               lambda x: if(regexp_full_match(x, '\+?(\d+\.?\d*|\.\d+)'), try_cast(x AS DOUBLE), 0)
            ) AS numbers,
            CASE WHEN json_type(body) IS DISTINCT FROM 'OBJECT' THEN 'unreadable'
                 WHEN coalesce(len(json_keys(quote)), 0) = 0 THEN 'no_quote'
-                WHEN size !~ '[0-9]+' OR try_cast(size AS BIGINT) IS NULL THEN 'bad_size'
+                WHEN regexp_matches(size, '\D') OR try_cast(size AS BIGINT) IS NULL THEN 'bad_size'
                 ELSE 'ok' END AS status
     FROM bodies
 ),

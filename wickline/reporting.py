@@ -5,16 +5,17 @@ enables it.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 LOG = logging.getLogger("wickline")
 
 
-def report(title: str, summary: DataFrame) -> None:
+def report(title: str, summary: Callable[[], DataFrame]) -> None:
     """Log each row of a short summary, such as counts per reason or per year."""
     if LOG.isEnabledFor(logging.INFO):
-        for row in summary.toLocalIterator():
+        for row in summary().toLocalIterator():
             LOG.info("%s: %s", title, row.asDict())
 
 

@@ -28,36 +28,38 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``d`` is the change as the quote table stores it, without sign; ``signed_d`` keeps the sign. A
     response without data rows gives one row with a null ``row_no`` whose status says why.
     """
-    cell = {name: F.trim(F.get("cells", index)) for index, name in enumerate(CELLS)}
-    checked = F.struct(
-        exchange_date(cell["trade_date"]).alias("trade_date"),
-        whole_number(without_commas(cell["tv"])).alias("tv"),
-        whole_number(without_commas(cell["v"])).cast("double").alias("v"),
-    )
+    cell = {name: F.get("cells", index) for index, name in enumerate(CELLS)}
+    checked = {
+        "trade_date": exchange_date(F.trim(cell["trade_date"])),
+        "tv": whole_number(without_commas(F.trim(cell["tv"]))),
+        "v": whole_number(without_commas(F.trim(cell["v"]))).cast("double"),
+    }
     values = {
-        name: F.col(f"checked.{name}") if name in ("trade_date", "tv", "v") else feed_number(text)
-        for name, text in cell.items()
+        name: F.col(name) if name in checked else feed_number(cell[name]) for name in CELLS
     } | {"signed_d": signed_number(cell["d"])}
-    status = (
-        F.when(~F.col("readable"), UNREADABLE)
-        .when(F.col("position").isNull(), "no_data")
-        .when(F.concat(*cell.values()).isNull(), "short")
-        .when(values["trade_date"].isNull(), "bad_date")
-        .when(values["tv"].isNull() | values["v"].isNull(), "bad_count")
-        .otherwise(OK)
+    lacks_cell = " OR ".join(f"get(cells, {index}) IS NULL" for index in range(len(CELLS)))
+    status = F.expr(
+        f"""CASE WHEN NOT readable THEN '{UNREADABLE}'
+                 WHEN position IS NULL THEN 'no_data'
+                 WHEN {lacks_cell} THEN 'short'
+                 WHEN trade_date IS NULL THEN 'bad_date'
+                 WHEN tv IS NULL OR v IS NULL THEN 'bad_count'
+                 ELSE '{OK}' END"""
     )
+    is_ok = F.col("status") == OK
     return (
         with_payload_items(responses, "data", "array<string>")
+        .withColumn("stock_code", clean_code("stock_code"))
         .select("*", F.posexplode_outer("items").alias("position", "cells"))
-        .withColumn("checked", evaluated_once(checked))
-        .withColumn("status", status)
+        .withColumns(checked)
+        .withColumn("status", evaluated_once(status))
         .select(
             "fetch_id",
             (F.col("position") + 1).alias("row_no"),
-            clean_code("stock_code").alias("stock_code"),
+            "stock_code",
             "fetched_at",
             "status",
-            *(F.when(F.col("status") == OK, value).alias(name) for name, value in values.items()),
+            *(F.when(is_ok, value).alias(name) for name, value in values.items()),
         )
     )
 

@@ -22,10 +22,9 @@ def _parse(field: str, field_type: str) -> Column:
     return F.from_json(envelope, schema, _STANDARD_JSON)
 
 
-def _is_one_object(parsed: Column) -> Column:
-    body = parsed["body"]
-    sound = parsed["damaged"].isNull() & parsed["whole"] & (F.size(body) == 1)
-    return F.coalesce(sound & F.get(body, 0).isNotNull(), F.lit(False))
+def _is_one_object(parsed: str) -> str:
+    sound = f"{parsed}.whole AND {parsed}.damaged IS NULL"
+    return f"({sound} AND size({parsed}.body) = 1 AND get({parsed}.body, 0) IS NOT NULL) IS TRUE"
 
 
 def with_payload_items(landed: DataFrame, field: str, item_type: str) -> DataFrame:
@@ -34,15 +33,18 @@ def with_payload_items(landed: DataFrame, field: str, item_type: str) -> DataFra
     A payload that does not fit the declared type is read again as a variant. That tells broken JSON
     from an unexpected shape, and it turns only the misshapen items into nulls.
     """
-    typed, untyped = F.col("_typed"), F.col("_untyped")
-    fits = _is_one_object(typed)
     array_type = f"array<{item_type}>"
-    salvaged = F.try_variant_get(F.get(untyped["body"], 0)[field], "$", array_type)
-    items = F.when(fits, F.get(typed["body"], 0)[field]).when(_is_one_object(untyped), salvaged)
-    content = F.struct((fits | _is_one_object(untyped)).alias("readable"), items.alias("items"))
+    fits, is_json = _is_one_object("_typed"), _is_one_object("_untyped")
+    content = F.expr(
+        f"""struct({fits} OR {is_json} AS readable, CASE
+            WHEN {fits} THEN _typed.body[0].{field}
+            WHEN {is_json} THEN try_variant_get(_untyped.body[0].{field}, '$', '{array_type}')
+        END AS items)"""
+    )
     return (
         landed.withColumn("_typed", _parse(field, array_type))
-        .withColumn("_untyped", F.when(~fits, _parse(field, "variant")))
-        .select(*landed.columns, evaluated_once(content).alias("_content"))
-        .select(*landed.columns, "_content.*")
+        .withColumn("_untyped", F.when(~F.expr(fits), _parse(field, "variant")))
+        .withColumn("_content", evaluated_once(content))
+        .select("*", "_content.*")
+        .drop("_typed", "_untyped", "_content")
     )

@@ -11,15 +11,15 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.session import cached, new_run_folder
+from wickline.session import cached, new_run_folder, spread
 from wickline.sources.files import Folder
 from wickline.sources.schemas import ID_COLUMNS, SCHEMAS
 
@@ -45,8 +45,8 @@ class Table:
 class Manifest:
     """The tables of an output folder, how far each job got, and where the other tables are."""
 
+    inputs: str
     version: int = 0
-    inputs: str | None = None
     tables: dict[str, Table] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
@@ -55,7 +55,7 @@ class Manifest:
         return f"_manifests/{version:010d}.json"
 
     @classmethod
-    def newest(cls, folder: Folder) -> "Manifest":
+    def newest(cls, folder: Folder) -> Self | None:
         """Versions count from 1 without gaps, so the newest is found without listing them all."""
         version, step = 0, 1
         while step:
@@ -64,7 +64,7 @@ class Manifest:
             else:
                 step //= 2
         if not version:
-            return cls()
+            return None
         stored = json.loads(folder.read_text(cls.file_name(version)))
         tables = {name: Table(**table) for name, table in stored.pop("tables").items()}
         return cls(tables=tables, **stored)
@@ -74,34 +74,33 @@ class Warehouse:
     """The tables of a data folder, overlaid with those published in an output folder.
 
     ``data_dir`` holds each table as ``<name>.parquet``, a file or a folder. It may also be the
-    output folder of earlier jobs, which shows their results together with the inputs they had.
+    output folder of earlier jobs, which shows their results together with the inputs they had. A
+    new output folder then branches off from that state.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
-        self._inputs = Folder(spark, data_dir)
+        source = Folder(spark, data_dir)
+        self._origin = replace(Manifest.newest(source) or Manifest(source.path), version=0)
+        self._inputs = Folder(spark, self._origin.inputs)
         self._output_dir = output_dir
-        self._manifest = Manifest.newest(self.output) if output_dir else Manifest()
+        self._manifest = self._latest() if output_dir else self._origin
 
     @cached_property
     def output(self) -> Folder:
         """The output folder: the one given, else a new one in the cluster's shared folder."""
         return Folder(self.spark, self._output_dir or new_run_folder(self.spark))
 
+    def _latest(self) -> Manifest:
+        return Manifest.newest(self.output) or self._origin
+
     def table(self, name: str) -> Table | None:
         """The table's current state, or None if there is no such table."""
         if name in self._manifest.tables:
             return self._manifest.tables[name]
-        if name not in SCHEMAS:
-            return None
-        folder = self._inputs
-        while name not in (manifest := Manifest.newest(folder)).tables:
-            if folder.has(f"{name}.parquet"):
-                return Table({_UNPARTITIONED: [f"{folder.path}/{name}.parquet"]})
-            if manifest.inputs in (None, folder.path):
-                return None
-            folder = Folder(self.spark, manifest.inputs)
-        return manifest.tables[name]
+        if name in SCHEMAS and self._inputs.has(f"{name}.parquet"):
+            return Table({_UNPARTITIONED: [f"{self._inputs.path}/{name}.parquet"]})
+        return None
 
     def find(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame | None:
         """A table, or only some of its partitions; None if there is no such table."""
@@ -120,17 +119,19 @@ class Warehouse:
             raise FileNotFoundError(f"no table {name} in {self._inputs.path}")
         return rows
 
+    def documents(self, name: str) -> DataFrame:
+        """A table of responses or pages, for a job that is going to parse them."""
+        return spread(self.read(name))
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that land in an input table, oldest first, as a stream."""
-        folder = self._inputs
-        while (inputs := Manifest.newest(folder).inputs) not in (None, folder.path):
-            folder = Folder(self.spark, inputs)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         leaf = f"{name}.parquet"
-        return reader.parquet(f"{folder.path}/" + (f"{{{leaf}}}" if folder.has_file(leaf) else leaf))
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        pattern = f"{{{leaf}}}" if self._inputs.has_file(leaf) else leaf
+        return reader.parquet(f"{self._inputs.path}/{pattern}")
 
     def partitions(self, name: str) -> list[str]:
         """The names of a table's partitions."""
@@ -163,13 +164,13 @@ class Warehouse:
         yield publication
         with _PUBLISHING:
             while True:
-                latest = Manifest.newest(self.output)
+                latest = self._latest()
                 for name in publication.tables:
                     if latest.tables.get(name) != before.tables.get(name):
                         raise ConcurrentChange(f"another job changed {name}")
                 manifest = Manifest(
+                    latest.inputs,
                     latest.version + 1,
-                    latest.inputs or self._inputs.path,
                     latest.tables | publication.tables,
                     latest.progress | publication.progress,
                 )
@@ -217,12 +218,14 @@ class Publication:
         by: Column,
         covering: Iterable[Any] = (),
         sort_by: Sequence[str] = (),
+        gather: bool = False,
         **facts: Any,
     ) -> DataFrame:
         """Replace the partitions, named by a number or date, that the rows fall into.
 
         Partitions in ``covering`` are replaced even if no row falls into them. The other rows of a
-        table that was not partitioned before are sorted into partitions on the way.
+        table that was not partitioned before are sorted into partitions on the way. ``gather``
+        spends a shuffle on writing each partition as few files.
         """
         folders = self._folders(name)
         placed = rows.withColumn(_PART, by)
@@ -231,8 +234,9 @@ class Publication:
             replaced = placed.select(_PART).distinct()
             placed = placed.unionByName(earlier.join(replaced, _PART, "left_anti"))
         path = self.store.new_path(name)
-        arranged = placed.hint("rebalance", _PART).sortWithinPartitions(_PART, *sort_by)
-        arranged.write.partitionBy(_PART).parquet(path)
+        if gather:
+            placed = placed.hint("rebalance", _PART)
+        placed.sortWithinPartitions(_PART, *sort_by).write.partitionBy(_PART).parquet(path)
         written = {
             child.removeprefix(f"{_PART}="): [f"{path}/{child}"]
             for child in Folder(self.store.spark, path).names_in(".")
@@ -268,8 +272,3 @@ class Publication:
     @staticmethod
     def _read_back(rows: DataFrame, path: str) -> DataFrame:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder or of an output folder."""
-    return Warehouse(spark, data_dir, data_dir).read(name)

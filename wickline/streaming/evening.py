@@ -7,7 +7,7 @@ from wickline.functions.times import month_start
 from wickline.operators.crosses import advancing_rows, kd_crosses
 from wickline.operators.latest import STOCK, STOCK_DAY, last_per_key
 from wickline.operators.merges import together
-from wickline.session import cached
+from wickline.session import cached, spread
 from wickline.sources.history import FETCH_ORDER, accepted_rows, parse_responses, rejected_rows
 from wickline.sources.warehouse import Publication, Warehouse
 from wickline.streaming.runner import UNTIL_CAUGHT_UP, Schedule, run_stream
@@ -18,7 +18,7 @@ def _newest_fetch(fresh: DataFrame, stored: DataFrame | None = None) -> DataFram
 
 
 def _upsert_history(responses: DataFrame, changes: Publication) -> None:
-    with cached(parse_responses(responses)) as parsed:
+    with cached(parse_responses(spread(responses))) as parsed:
         per_fetch = last_per_key(accepted_rows(parsed), [*STOCK_DAY, "fetch_id"], ["row_no"])
         fresh = _newest_fetch(per_fetch.withColumn("fetches", F.lit(1)))
         changes.fold_in("end_of_day", fresh, month_start("trade_date"), _newest_fetch)

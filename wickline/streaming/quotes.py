@@ -153,7 +153,8 @@ def _raise_alerts(
         lambda day: (day > F.col("as_of")) & (day <= F.coalesce("next_bar", day)),
     )
     bases = averages.select("stock_code", F.explode(applies_on).alias("trade_date"), "ma20")
-    sides = {kind: gap_reaches(F.col("gap"), F.lit(kind), F.lit(percentage)) for kind in COMPARE_TYPES}
+    gap, limit = F.col("gap"), F.lit(percentage)
+    sides = {kind: gap_reaches(gap, F.lit(kind), limit) for kind in COMPARE_TYPES}
     alerts = (
         traded_quotes(on_open_days(dated_polls(polls), store.read("trading_calendar")))
         .join(bases, STOCK_DAY)

@@ -43,19 +43,19 @@ def run_stream(
     A batch's results, the state for the next batch and the batch's number are published together.
     A batch that Spark replays after a stop has therefore either left no trace or is skipped.
     """
+    checkpoint = f"{store.output.path}/_streams/{job}"
+    if (last := store.progress(job)) and last["checkpoint"] != checkpoint:
+        raise ValueError(f"{job} can only go on in the output folder of {last['checkpoint']}")
 
     def handle_once(batch: DataFrame, batch_id: int) -> None:
         published = store.progress(job)
-        if published is None or batch_id > published:
+        if published is None or batch_id > published["batch"]:
             with store.publish() as changes:
                 handle(batch, changes)
-                changes.progress[job] = batch_id
+                changes.progress[job] = {"checkpoint": checkpoint, "batch": batch_id}
 
-    writer = (
-        store.stream(source, schedule.files_per_batch)
-        .writeStream.foreachBatch(handle_once)
-        .option("checkpointLocation", f"{store.output.path}/_streams/{job}")
-    )
+    landing = store.stream(source, schedule.files_per_batch)
+    writer = landing.writeStream.foreachBatch(handle_once).option("checkpointLocation", checkpoint)
     if schedule.run_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -1,18 +1,20 @@
 """Streams that sum the feed up over time: minute candles, polling sessions and feed health.
 
-Each batch is aggregated on its own and then merged into the stored windows that it touches. So the
-newest windows are visible at once, where a watermark would hold them back until the next day's
-polls arrive, and no state is kept per poll.
+Each batch is aggregated together with the stored windows that it can still reach. So the newest
+windows are visible at once, where a watermark would hold them back until the next day's polls
+arrive, no poll is dropped for the sake of one, and no state is kept per poll.
 """
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.signals import PRICES
-from wickline.functions.times import seconds
+from wickline.functions.times import seconds, wall_clock
 from wickline.operators.feed import landed_later_than
 from wickline.operators.merges import together
 from wickline.operators.quotes import POLL_ORDER
@@ -26,54 +28,86 @@ SESSION_GAP_SECONDS = 30
 SLOW_LANDING_SECONDS = 10
 HEALTH_WINDOW = ("15 minutes", "5 minutes")
 
+# No poll changes a window whose time lies further back than this from its own.
+_REACH = timedelta(minutes=15)
 
-def _unseen(polls: DataFrame, changes: Publication, table: str) -> DataFrame:
-    """The polls that no earlier batch counted into the table.
+# A partition is named by the time before which its windows lie. This name sorts after all times.
+_RECENT = "recent"
 
-    Ids rise in the order of landing, so it is enough to remember the highest. Polls below it are
-    copies or came in a file out of turn; they are kept in ``<table>_out_of_turn`` for inspection.
+
+class _NewPolls(NamedTuple):
+    """The polls that no earlier batch had, and bounds on their times: None if none has a time."""
+
+    rows: DataFrame
+    earliest: datetime | None
+    latest: datetime | None
+
+
+def _new_polls(batch: DataFrame, changes: Publication, table: str, time: Column) -> _NewPolls:
+    """Ids rise in the order of landing, so remembering the highest is enough to skip copies.
+
+    Polls below it may also have come in a file out of turn; ``<table>_out_of_turn`` keeps them.
     """
-    mark = f"{table} last poll"
+    mark, poll_id = f"{table} last poll", F.col("poll_id")
     seen = changes.store.progress(mark)
-    lowest, highest = polls.agg(F.min("poll_id"), F.max("poll_id")).first()
+    is_new = F.lit(True) if seen is None else poll_id > seen
+    highest, earliest, latest, out_of_turn = batch.agg(
+        F.max(F.when(is_new, poll_id)),
+        F.min(F.when(is_new, time)),
+        F.max(F.when(is_new, time)),
+        F.count_if(poll_id < F.lit(seen)),
+    ).first()
     if highest is not None:
-        changes.progress[mark] = highest if seen is None else max(highest, seen)
-    if seen is None or lowest is None:
-        return polls
-    if lowest < seen:
-        changes.append(f"{table}_out_of_turn", polls.where(F.col("poll_id") < seen))
-    return polls.where(F.col("poll_id") > seen)
-
-
-def _minute_candles(pieces: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    return (
-        together(pieces, stored)
-        .groupBy("stock_code", "minute_start")
-        .agg(
-            F.min_by("open_price", "first_poll").alias("open_price"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max_by("close_price", "last_poll").alias("close_price"),
-            F.sum("quotes").alias("quotes"),
-            F.min("first_poll").alias("first_poll"),
-            F.max("last_poll").alias("last_poll"),
-        )
+        changes.progress[mark] = highest
+    if out_of_turn:
+        changes.append(f"{table}_out_of_turn", batch.where(poll_id < seen))
+    return _NewPolls(batch.where(is_new), earliest, latest)
+
+
+def _merge_windows(
+    changes: Publication,
+    table: str,
+    polls: _NewPolls,
+    pieces: DataFrame,
+    time: str,
+    join_pieces: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Join pieces of windows with the stored ones in reach. Earlier hours are not read again."""
+    in_reach, partition = [_RECENT], F.lit(_RECENT)
+    if polls.earliest is not None:
+        reach = f"{polls.earliest - _REACH:%Y%m%d%H%M}"
+        in_reach = [name for name in changes.store.partitions(table) if name > reach]
+        settled = (polls.latest - 2 * _REACH).replace(minute=0, second=0, microsecond=0)
+        is_settled = F.col(time) < wall_clock(settled)
+        partition = F.when(is_settled, f"{settled:%Y%m%d%H%M}").otherwise(_RECENT)
+    windows = join_pieces(together(pieces, changes.store.find(table, in_reach)))
+    changes.replace_partitions(table, windows, partition, covering=in_reach)
+
+
+def _minute_candles(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("stock_code", "minute_start").agg(
+        F.min_by("open_price", "first_poll").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "last_poll").alias("close_price"),
+        F.sum("quotes").alias("quotes"),
+        F.min("first_poll").alias("first_poll"),
+        F.max("last_poll").alias("last_poll"),
     )
 
 
 def _update_minute_bars(too_late: Column, batch: DataFrame, changes: Publication) -> None:
-    polls = _unseen(batch, changes, "minute_bars")
-    quotes = once_per_poll(traded_quotes(polls.where(~too_late)), "stock_code", "polled_at", "z")
-    pieces = quotes.select(
+    polls = _new_polls(batch, changes, "minute_bars", F.when(~too_late, F.col("polled_at")))
+    quotes = traded_quotes(polls.rows.where(~too_late))
+    pieces = once_per_poll(quotes, "stock_code", "polled_at", "z").select(
         "stock_code",
         F.window("polled_at", "1 minute")["start"].alias("minute_start"),
         *(F.col("z").alias(price) for price in PRICES),
         F.lit(1).alias("quotes"),
         *(F.struct(*POLL_ORDER).alias(end) for end in ("first_poll", "last_poll")),
     )
-    day = F.col("minute_start").cast("date")
-    changes.fold_in("minute_bars", _minute_candles(pieces), day, _minute_candles)
-    changes.append("late_polls", polls.where(too_late).distinct())
+    _merge_windows(changes, "minute_bars", polls, pieces, "minute_start", _minute_candles)
+    changes.append("late_polls", polls.rows.where(too_late).distinct())
 
 
 def stream_minute_bars(
@@ -106,38 +140,28 @@ def _joined(pieces: DataFrame, by: Column | str) -> DataFrame:
 
 
 def _sessions(pieces: DataFrame) -> DataFrame:
+    # Pieces that start within one gap's length always share a session. Joining those first leaves
+    # the per-stock window at most two rows a minute, however often the stock was polled.
+    coarse = _joined(pieces, F.window("first_poll", f"{SESSION_GAP_SECONDS} seconds")["start"])
     in_order = Window.partitionBy("stock_code").orderBy("first_poll")
     reached = F.max("last_poll").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_break = F.col("first_poll") - reached > seconds(SESSION_GAP_SECONDS)
-    numbered = pieces.withColumn("after_break", after_break).withColumn(
+    numbered = coarse.withColumn("after_break", after_break).withColumn(
         "breaks", F.count_if("after_break").over(in_order)
     )
     return _joined(numbered, "breaks")
 
 
-def _days_in_reach(polls: DataFrame, stored_days: list[str]) -> list[str]:
-    """The days on which a stored session may end if one of the polls is to join it."""
-    if not stored_days or (first := polls.agg(F.min("polled_at")).first()[0]) is None:
-        return []
-    first_day = (first - timedelta(seconds=SESSION_GAP_SECONDS)).date().isoformat()
-    return [day for day in stored_days if day >= first_day]
-
-
 def _update_sessions(too_late: Column, batch: DataFrame, changes: Publication) -> None:
-    store = changes.store
-    polls = _unseen(batch, changes, "poll_sessions").where(~too_late)
-    singles = once_per_poll(parse_polls(polls), "stock_code", "polled_at", "status").select(
+    polls = _new_polls(batch, changes, "poll_sessions", F.when(~too_late, F.col("polled_at")))
+    parsed = parse_polls(polls.rows.where(~too_late))
+    pieces = once_per_poll(parsed, "stock_code", "polled_at", "status").select(
         "stock_code",
         *(F.col("polled_at").alias(end) for end in ("first_poll", "last_poll")),
         F.lit(1).alias("polls"),
         (F.col("status") == OK).cast("int").alias("usable_polls"),
     )
-    # Polls within one gap's length always share a session. Joining those first leaves the
-    # per-stock window at most two rows a minute, however often the stock was polled.
-    pieces = _joined(singles, F.window("first_poll", f"{SESSION_GAP_SECONDS} seconds"))
-    days = _days_in_reach(polls, store.partitions("poll_sessions"))
-    sessions = _sessions(together(pieces, store.find("poll_sessions", days)))
-    changes.replace_partitions("poll_sessions", sessions, F.col("last_poll").cast("date"), days)
+    _merge_windows(changes, "poll_sessions", polls, pieces, "last_poll", _sessions)
 
 
 def stream_poll_sessions(
@@ -158,24 +182,23 @@ def stream_poll_sessions(
     return store.read("poll_sessions")
 
 
-def _added_up(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    counts = (F.sum(name).alias(name) for name in fresh.drop("window_start").columns)
-    return together(fresh, stored).groupBy("window_start").agg(*counts)
+def _added_up(pieces: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in pieces.drop("window_start").columns)
+    return pieces.groupBy("window_start").agg(*counts)
 
 
 def _update_health(batch: DataFrame, changes: Publication) -> None:
-    parsed = parse_polls(_unseen(batch, changes, "feed_health"))
-    failures = (UNREADABLE, NO_QUOTE, BAD_SIZE)
-    windows = (
-        once_per_poll(parsed, "polled_at", "landed_at", "status")
-        .groupBy(F.window("landed_at", *HEALTH_WINDOW)["start"].alias("window_start"))
-        .agg(
-            F.count("*").alias("polls"),
-            *(F.count_if(F.col("status") == status).alias(status) for status in failures),
-            F.count_if(landed_later_than(SLOW_LANDING_SECONDS)).alias("late"),
-        )
+    polls = _new_polls(batch, changes, "feed_health", F.col("landed_at"))
+    counted = {
+        "polls": F.lit(True),
+        **{status: F.col("status") == status for status in (UNREADABLE, NO_QUOTE, BAD_SIZE)},
+        "late": landed_later_than(SLOW_LANDING_SECONDS),
+    }
+    pieces = once_per_poll(parse_polls(polls.rows), "polled_at", "landed_at", "status").select(
+        F.window("landed_at", *HEALTH_WINDOW)["start"].alias("window_start"),
+        *(applies.cast("int").alias(name) for name, applies in counted.items()),
     )
-    changes.fold_in("feed_health", windows, F.year(F.col("window_start").cast("date")), _added_up)
+    _merge_windows(changes, "feed_health", polls, pieces, "window_start", _added_up)
 
 
 def stream_feed_health(
