@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.rough import rough_tables
+from tests.support import land
 from wickline.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -40,6 +40,11 @@ def large_market() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def rough_market(small_market, tmp_path_factory) -> str:
+    return land(str(tmp_path_factory.mktemp("rough")), **rough_tables(small_market))
+
+
 @pytest.fixture
 def data(tmp_path) -> str:
     return str(tmp_path / "data")

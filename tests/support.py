@@ -1,17 +1,21 @@
 """Writing small input tables and comparing results."""
 
+import io
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from wickline.plain_sql import statement
+from wickline.sources.files import Folder
 from wickline.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -35,8 +39,9 @@ def land(folder: str, **tables: Iterable[Mapping[str, Any]]) -> str:
     for name, rows in tables.items():
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        content = pa.Table.from_pylist(list(rows), arrow_schema(name))
-        pq.write_table(content, target / f"{uuid.uuid4().hex}.parquet")
+        # The file appears whole, because a running stream may be watching the folder.
+        pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(name)), target / "_landing")
+        (target / "_landing").rename(target / f"{uuid.uuid4().hex}.parquet")
     return folder
 
 
@@ -55,6 +60,30 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def stopped_at_publication(number: int = 1, once_visible: bool = False) -> Iterator[None]:
+    """Expect the block's job to die just before, or just after, that publication takes effect."""
+    create_text, done = Folder.create_text, []
+
+    def create_or_die(folder: Folder, name: str, content: str) -> bool:
+        done.append(name)
+        if len(done) < number or once_visible:
+            create_text(folder, name, content)
+        if len(done) == number:
+            raise OSError("stopped by the test")
+        return True
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(Folder, "create_text", create_or_die)
+        yield
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
