@@ -62,6 +62,7 @@ def _odd_calls() -> list[Record]:
 def _odd_rows() -> dict[str, list[Record]]:
     quote = samples.quote_payload
     section = [["股票"], samples.listing("ODD"), ["short"], samples.listing("BARE", ""), ["特別股"]]
+    no_last_session = [["2月30日", "農曆春節前最後交易日"], ["3月1日", ""]]
     skipped_hour = (datetime(2024, 3, 10, 2, 30) - samples.MORNING).total_seconds()
     moments = [0, 30, 60.000001, 53_990, 54_010, skipped_hour]
     return {
@@ -93,6 +94,7 @@ def _odd_rows() -> dict[str, list[Record]]:
             samples.register_page(4, section, mode=5),
             samples.register_page(5, [["x"], ["股票 特別股"]]),
         ],
+        "holiday_pages": [samples.page(1, samples.table(no_last_session), target_year=1999)],
         "holdings_pages": [samples.holdings_page(1, ["ODD", "ODD", ""])],
         "watchlist": [{"stock_code": " odd "}],
         "volume_thresholds": [samples.thresholds(n, 0.0, 0.5, 0.5, 0.0) for n in (-3, 0, 1, 5000)],

@@ -39,7 +39,7 @@ def test_a_stocks_last_records_are_picked_before_the_shuffle(spark, small_market
 
 def test_a_filter_does_not_parse_payloads_again(spark, small_market):
     plan = physical_plan(traded_quotes(Warehouse(spark, small_market).read("quote_polls")))
-    assert len(re.findall(r"from_json\([^ ]*MapType", plan)) == 1
+    assert len(re.findall(r"from_json\([^ ]*StructField\(z,", plan)) == 1
 
 
 def test_tidy_bars_need_one_shuffle_less(spark, data, out):

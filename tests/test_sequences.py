@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from wickline.operators import sequences
+from wickline.operators.skew import ROWS_PER_DRAW
 
 KEYS, ORDER = ["key"], ["time", "tie", "id"]
 
@@ -36,37 +37,38 @@ def per_key(rows: list[tuple]) -> list[list[tuple]]:
     return [list(group) for _, group in groupby(rows, lambda row: row[0])]
 
 
-@pytest.fixture(params=[3, 100, 10**9], ids=["many cuts", "few cuts", "no cuts"])
-def slice_rows(request) -> int:
+@pytest.fixture(params=[2, 12, 10**9], ids=["many cuts", "few cuts", "no cuts"])
+def rows_per_draw(request) -> int:
     return request.param
 
 
-def test_numbering(frame, ordered_rows, slice_rows):
+def test_numbering(frame, ordered_rows, rows_per_draw):
     expected = [(*row, n) for rows in per_key(ordered_rows) for n, row in enumerate(rows, 1)]
-    assert_same_rows(sequences.numbered(frame, KEYS, ORDER, "n", slice_rows).collect(), expected)
+    assert_same_rows(sequences.numbered(frame, KEYS, ORDER, "n", rows_per_draw).collect(), expected)
 
 
-def test_changes_go_on_from_an_earlier_run(spark, frame, ordered_rows, slice_rows):
+def test_changes_go_on_from_an_earlier_run(spark, frame, ordered_rows, rows_per_draw):
     before = spark.createDataFrame([("copies", 99, None, -1, None)], frame.schema)
     expected = [
         next(run)
         for (key, _), run in groupby(ordered_rows, lambda row: (row[0], row[4]))
         if key != "copies"
     ]
-    changed = sequences.changes_only(frame, KEYS, ORDER, ["value"], before, slice_rows)
+    changed = sequences.changes_only(frame, KEYS, ORDER, ["value"], before, rows_per_draw)
     assert_same_rows(changed.collect(), expected)
 
 
-def test_runs(frame, ordered_rows, slice_rows):
+def test_runs(frame, ordered_rows, rows_per_draw):
     expected = []
     for rows in per_key(ordered_rows):
         runs = [list(run) for _, run in groupby(rows, lambda row: row[4])]
         next_times = [run[0][1] for run in runs[1:]] + [None]
         expected += [(*run[0], len(run), run[-1][1], time) for run, time in zip(runs, next_times)]
-    assert_same_rows(sequences.runs(frame, KEYS, ORDER, ["value"], slice_rows).collect(), expected)
+    found = sequences.runs(frame, KEYS, ORDER, ["value"], rows_per_draw)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
     rows = spark.range(1_500_000).select(F.expr("if(id % 3 = 0, -1, id % 999) AS key"), "id")
-    slices = sequences._with_slices(rows, KEYS, ["id"], sequences.SLICE_ROWS)
+    slices = sequences._with_slices(rows, KEYS, ["id"], ROWS_PER_DRAW)
     assert slices.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 75_000

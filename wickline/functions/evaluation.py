@@ -1,6 +1,6 @@
 """Helpers for evaluating costly expressions and sets of rules."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,15 @@ def evaluated_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def interpreted(function: Callable[[Column], Column], value: Column) -> Column:
+    """``function(value)``, with the value computed once and outside generated code.
+
+    For regular expressions and casts from text this is about twice as fast. Generated code would
+    put a copy per column into one huge method, which the JVM is slow to compile for every query.
+    """
+    return F.get(F.transform(F.array(value), function), 0)
+
+
 def names_that_apply(rules: Mapping[str, Column]) -> Column:
     """An array of the names of all rules that are true. A null rule does not apply."""
     none = F.array().cast("array<string>")

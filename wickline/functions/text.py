@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickline.functions.evaluation import interpreted
+
 # The exchange counts years from 1912, which is its year 1.
 EXCHANGE_YEAR_OFFSET = 1911
 
@@ -30,9 +32,19 @@ def dashes_as_zeros(text: Column) -> Column:
     return F.replace(text, F.lit("-"), F.lit("0"))
 
 
+def _decimal(text: Column) -> Column:
+    return F.regexp_extract(without_commas(text), _DECIMAL_CHARACTERS, 0).try_cast("double")
+
+
+def _date(text: Column) -> Column:
+    year = F.regexp_extract(text, EXCHANGE_DATE, 1).try_cast("int") + EXCHANGE_YEAR_OFFSET
+    month_day = F.replace(F.regexp_extract(text, EXCHANGE_DATE, 2), F.lit("/"), F.lit("-"))
+    return F.concat(year.cast("string"), F.lit("-"), month_day).try_cast("date")
+
+
 def signed_number(text: Column) -> Column:
     """The value of a plain decimal with optional sign and commas, else null."""
-    return F.regexp_extract(without_commas(text), _DECIMAL_CHARACTERS, 0).try_cast("double")
+    return interpreted(_decimal, text)
 
 
 def feed_number(text: Column) -> Column:
@@ -42,14 +54,12 @@ def feed_number(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """The value of a text of ASCII digits that fits a bigint, else null."""
-    return F.regexp_extract(text, _DIGITS, 0).try_cast("bigint")
+    return interpreted(lambda each: F.regexp_extract(each, _DIGITS, 0).try_cast("bigint"), text)
 
 
 def exchange_date(text: Column) -> Column:
     """The date written as year/month/day in the exchange's era, or null if there is none."""
-    year = F.regexp_extract(text, EXCHANGE_DATE, 1).try_cast("int") + EXCHANGE_YEAR_OFFSET
-    month_day = F.replace(F.regexp_extract(text, EXCHANGE_DATE, 2), F.lit("/"), F.lit("-"))
-    return F.concat(year.cast("string"), F.lit("-"), month_day).try_cast("date")
+    return interpreted(_date, text)
 
 
 def notice_date(text: Column, year: Column) -> Column:

@@ -5,6 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EXCHANGE_TIME_ZONE = "Asia/Taipei"
+
+
+def exchange_now() -> Column:
+    """The time on the exchange's clock when the query starts."""
+    return F.convert_timezone(None, F.lit(EXCHANGE_TIME_ZONE), F.localtimestamp())
+
 
 def wall_clock(moment: datetime) -> Column:
     """A literal timestamp without zone."""

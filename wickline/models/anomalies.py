@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from wickline.functions.signals import DAILY_LIMIT
 from wickline.functions.times import seconds_between
 from wickline.operators.calendar import observed_calendar, with_open_flag
-from wickline.operators.latest import STOCK_DAY
+from wickline.operators.latest import STOCK, STOCK_DAY
 from wickline.operators.quotes import POLL_ORDER
 from wickline.operators.sequences import with_previous
+from wickline.operators.skew import skew_join
 from wickline.session import checkpointed
 from wickline.sources.polls import once_per_poll, usable_quotes
 
@@ -94,7 +95,7 @@ def scored_quotes(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     first_symptom = F.coalesce(*(F.when(F.col(f"{name}_score") >= 1, name) for name in symptoms))
     return (
         with_previous(readings, STOCK_DAY, POLL_ORDER, F.col("traded"), "traded_before")
-        .join(profiles, "stock_code", "left")
+        .transform(skew_join, profiles, STOCK, "poll_id", "left")
         .withColumns(scores)
         .select(
             "poll_id",

@@ -59,19 +59,19 @@ def _fit(examples: DataFrame, estimator: Estimator, neutral_labels: list[float])
 def rise_examples(traded_bars: DataFrame) -> DataFrame:
     """Per bar, what its candle, averages, oscillator and volume say, and whether the next rose."""
     close, move, volume = F.col("close_price"), F.col("move"), F.col("volume")
-    k, d, month = F.col("k_value"), F.col("d_value"), last_bars(20)
+    k, d, lately = F.col("k_value"), F.col("d_value"), last_bars(10)
     features = {
         "move": move,
-        "relative_move": _clipped(F.try_divide(move, F.avg(F.abs(move)).over(month)), -4, 4),
+        "relative_move": _clipped(F.try_divide(move, F.avg(F.abs(move)).over(lately)), -4, 4),
         "move_before": F.coalesce(previous(move), F.lit(0.0)),
         "body": limited_move(close, F.col("open_price")),
         "candle_class": F.when(F.col("up_down") == UNCLASSIFIED, 0).otherwise(F.col("up_down")),
         "above_ma5": limited_move(close, F.avg(close).over(last_bars(5))),
-        "above_ma20": limited_move(close, F.avg(close).over(month)),
-        "flat_days": F.avg((move == 0).cast("int")).over(month),
+        "above_ma10": limited_move(close, F.avg(close).over(lately)),
+        "flat_days": F.avg((move == 0).cast("int")).over(lately),
         "oscillator": _clipped(k / 50 - 1, -1, 1),
         "oscillator_lead": _clipped((k - d) / 50, -1, 1),
-        "volume": _clipped(F.log(F.try_divide(volume, F.avg(volume).over(month))), -3, 3),
+        "volume": _clipped(F.log(F.try_divide(volume, F.avg(volume).over(lately))), -3, 3),
     }
     bars = with_candle_class(traded_bars).withColumn("move", limited_move(close, previous(close)))
     return _examples(bars, features, label=(following(close) > close).cast("double"))

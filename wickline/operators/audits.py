@@ -15,8 +15,9 @@ from wickline.operators.calendar import (
     with_open_ordinal,
 )
 from wickline.operators.histories import following, previous
-from wickline.operators.latest import STOCK_DAY
+from wickline.operators.latest import STOCK, STOCK_DAY
 from wickline.operators.quotes import POLL_ORDER
+from wickline.operators.skew import skew_join
 from wickline.sources.polls import once_per_poll
 
 # Two prices agree if they differ by less than half a cent.
@@ -53,9 +54,9 @@ def with_bar_findings(
     }
     listed = stock_list.select("stock_code", F.lit(True).alias("listed")).distinct()
     return (
-        with_open_flag(daily_bars, calendar)
-        .join(repeated_days(daily_bars), STOCK_DAY, "left")
-        .join(listed, "stock_code", "left")
+        skew_join(daily_bars, listed, STOCK, "bar_id", "left")
+        .transform(skew_join, repeated_days(daily_bars), STOCK_DAY, "bar_id", "left")
+        .transform(with_open_flag, calendar)
         .select(*daily_bars.columns, names_that_apply(rules).alias("findings"))
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wickline.functions.money import cents, mean_price
 from wickline.functions.signals import line_cross
 from wickline.operators.histories import BY_DATE, by_date, previous
-from wickline.operators.latest import STOCK_DAY
+from wickline.operators.latest import STOCK, STOCK_DAY
+from wickline.operators.skew import skew_join
 from wickline.sources.schemas import AVERAGES, AVERAGE_LENGTHS
 
 # How many days before its own a close still enters an average.
@@ -72,7 +73,8 @@ def daily_averages(daily_bars: DataFrame, **totals: Column) -> DataFrame:
 
 def _apply(daily_bars: DataFrame, averages: DataFrame) -> DataFrame:
     fresh = averages.select(*STOCK_DAY, *AVERAGES)
-    return daily_bars.drop(*AVERAGES).join(fresh, STOCK_DAY).select(*daily_bars.columns)
+    refreshed = skew_join(daily_bars.drop(*AVERAGES), fresh, STOCK_DAY, "bar_id")
+    return refreshed.select(*daily_bars.columns)
 
 
 def refreshed_rows(daily_bars: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def refreshed_after_load(daily_bars: DataFrame, is_new: Column) -> DataFrame:
         )
     )
     nearby = (
-        daily_bars.join(reach, "stock_code")
+        skew_join(daily_bars, reach, STOCK, "bar_id")
         .where("trade_date BETWEEN first_needed AND last_affected")
         .select(*daily_bars.columns)
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wickline.operators.components import connected_components
 from wickline.operators.latest import with_listing
 from wickline.operators.neighbours import matrix
+from wickline.operators.skew import skew_join
 from wickline.session import checkpointed
 
 BLOCK_STOCKS = 2048
@@ -74,7 +75,7 @@ def correlated_groups(
     linkable = stocks.where(F.col("category").isNotNull() & (F.col("returns") >= min_dates))
     blocks = linkable.groupBy("category").agg(F.ceil(F.count("*") / block_stocks).alias("blocks"))
     links = (
-        linkable.join(blocks, "category")
+        skew_join(linkable, blocks, ["category"], "stock_code")
         .withColumn("block", F.pmod(F.xxhash64("stock_code"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
@@ -89,7 +90,7 @@ def correlated_groups(
     return (
         stocks.join(members, "stock_code", "left")
         .withColumn("group_code", F.coalesce("group_code", "stock_code"))
-        .join(sizes, "group_code", "left")
+        .transform(skew_join, sizes, ["group_code"], "stock_code", "left")
         .select("stock_code", "group_code", "group_size")
         .fillna({"group_size": 1})
     )

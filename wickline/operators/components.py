@@ -7,7 +7,8 @@ log n steps, the number of links never grows, and no node's neighbours are gathe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.session import checkpointed
+from wickline.operators.skew import skew_join
+from wickline.session import written_out
 
 
 def _least_parents(links: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(grandparents, "parent", "left").select(
+    return skew_join(links, grandparents, ["parent"], "node", "left").select(
         "node", F.coalesce("least", "parent").alias("parent")
     )
 
@@ -24,7 +25,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
     return (
-        links.join(_least_parents(links), "node")
+        skew_join(links, _least_parents(links), ["node"], "parent")
         .select(moved.alias("node"), F.col("least").alias("parent"))
         .distinct()
     )
@@ -41,7 +42,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """For every linked ``node`` but the least of its component, that least one as ``parent``."""
     ends = pairs.columns
     oriented = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = checkpointed(oriented.where("node != parent").distinct())
+    links = written_out(oriented.where("node != parent").distinct())
     while not _all_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = written_out(_small_star(_large_star(links)))
     return links

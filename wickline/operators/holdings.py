@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wickline.operators.calendar import in_date_order
 from wickline.operators.histories import previous
-from wickline.operators.latest import current_bars, traded
 
 ENTERED = "entered"
 LEFT = "left"
@@ -55,16 +54,15 @@ def with_top_holding_flag(listed: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def equal_weight_index(daily_bars: DataFrame, holdings: DataFrame) -> DataFrame:
+def equal_weight_index(traded_bars: DataFrame, holdings: DataFrame) -> DataFrame:
     """An index that moves by the mean growth of the members known before each day began."""
-    ever_held = daily_bars.join(holdings, "stock_code", "left_semi")
     held_that_day = F.expr(
         "stock_code = member AND date(since) < trade_date "
         "AND (until IS NULL OR trade_date <= date(until))"
     )
     level = INDEX_BASE * F.product("mean_growth").over(in_date_order("trade_date"))
     return (
-        traded(current_bars(ever_held))
+        traded_bars.join(holdings, "stock_code", "left_semi")
         .withColumn("growth", F.col("close_price") / previous("close_price"))
         .where(F.col("growth").isNotNull())
         .join(membership_spans(holdings), held_that_day)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.signals import GOLDEN_CROSS, HEAVY, VERY_HEAVY, is_advance, is_decline
-from wickline.operators.averages import with_calendar_averages
+from wickline.operators.averages import LOOK_BACK_DAYS, with_calendar_averages
 from wickline.operators.candles import with_candle_class
 from wickline.operators.crosses import with_kd_signal
 from wickline.operators.histories import following
@@ -38,6 +38,13 @@ def with_indicators(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame)
     )
 
 
+def needed_from(bars: DataFrame, first_date: Column) -> DataFrame:
+    """The current bars that indicators dated from ``first_date`` on can look back to."""
+    in_bar_windows = F.coalesce(following("trade_date", VOLUME_WINDOW), first_date) >= first_date
+    in_averages = F.col("trade_date") >= first_date - LOOK_BACK_DAYS
+    return bars.withColumn("_needed", in_bar_windows | in_averages).where("_needed").drop("_needed")
+
+
 def confirmed_crosses(indicators: DataFrame, within_bars: int = BARS_TO_CONFIRM) -> DataFrame:
     """The crosses that a heavy-volume candle in their direction confirms, at once or soon after."""
     day = F.struct(F.col("trade_date").alias("confirmed_on"), "up_down", "volume_type")

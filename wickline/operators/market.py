@@ -94,7 +94,8 @@ def top_movers(traded_bars: DataFrame, stock_list: DataFrame, count: int) -> Dat
     follows_directly = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     growth = F.when(follows_directly, F.col("close") / F.lag("close").over(by_month))
     growths = (
-        traded_bars.groupBy("stock_code", _month())
+        traded_bars.repartition("stock_code")
+        .groupBy("stock_code", _month())
         .agg(F.max_by("close_price", "trade_date").alias("close"))
         .withColumn("growth", growth)
         .where(F.col("growth").isNotNull())

@@ -111,7 +111,8 @@ class NeighbourSearch:
             yield pa.record_batch(
                 {
                     "stock_code": codes.take(query),
-                    "similarity": scores[query, match],
+                    # Unlike the matrix product, this gives equal vectors exactly equal values.
+                    "similarity": (asked[query] * offered[match]).sum(axis=1),
                     "distance": np.linalg.norm(asked[query] - offered[match], axis=1),
                     **{f"match_{name}": labels[name] for name in labels.schema.names},
                 }

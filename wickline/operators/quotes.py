@@ -9,6 +9,7 @@ from wickline.functions.text import clean_code
 from wickline.operators.calendar import join_by_date, listed_days, on_open_days
 from wickline.operators.latest import STOCK, STOCK_DAY, last_per_key
 from wickline.operators.sequences import runs
+from wickline.operators.skew import skew_join
 from wickline.sources.polls import (
     QUOTE_FIELDS,
     dated_polls,
@@ -29,10 +30,10 @@ def watched_codes(watchlist: DataFrame) -> DataFrame:
     return watchlist.select(clean_code("stock_code").alias("stock_code")).distinct()
 
 
-def of_watched_stocks(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
+def of_watched_stocks(landed: DataFrame, watchlist: DataFrame, row_id: str) -> DataFrame:
     """The landed rows of watched stocks, with clean codes."""
     cleaned = landed.withColumn("stock_code", clean_code("stock_code"))
-    return cleaned.join(watched_codes(watchlist), "stock_code", "left_semi")
+    return skew_join(cleaned, watched_codes(watchlist), STOCK, row_id, "left_semi")
 
 
 def is_among(stocks: str | Sequence[str] | None) -> Column:
@@ -45,7 +46,7 @@ def is_among(stocks: str | Sequence[str] | None) -> Column:
 
 def admitted_polls(polls: DataFrame, watchlist: DataFrame, calendar: DataFrame) -> DataFrame:
     """The polls of watched stocks on open days."""
-    return of_watched_stocks(on_open_days(dated_polls(polls), calendar), watchlist)
+    return of_watched_stocks(on_open_days(dated_polls(polls), calendar), watchlist, "poll_id")
 
 
 def gate_verdicts(polls: DataFrame, watchlist: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.times import month_start
-from wickline.operators.latest import STOCK_DAY
+from wickline.operators.latest import STOCK, STOCK_DAY
+from wickline.operators.skew import skew_join
 
 _BUCKET = ["stock_code", "month"]
 
@@ -22,24 +23,18 @@ def _per_month(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """
     months = F.collect_set(month_start("trade_date")).alias("months")
     wanted = F.filter("months", lambda m: m.between(month_start("start_date"), F.col("end_date")))
-    return requests.join(rows.groupBy("stock_code").agg(months), "stock_code").select(
-        *requests.columns, F.explode(wanted).alias("month")
-    )
+    stored = skew_join(requests, rows.groupBy("stock_code").agg(months), STOCK, "call_id")
+    return stored.select(*requests.columns, F.explode(wanted).alias("month"))
 
 
-def rows_in_ranges(
-    requests: DataFrame, rows: DataFrame, months_from: DataFrame | None = None
-) -> DataFrame:
+def rows_in_ranges(requests: DataFrame, rows: DataFrame, row_id: str) -> DataFrame:
     """Pair each request with its stock's rows from ``start_date`` through ``end_date``.
 
-    ``months_from`` names a frame that has all the rows' stocks and dates and is cheaper to read.
+    The rows are read more than once. ``row_id`` tells those of one stock apart.
     """
-    buckets = _per_month(requests, rows if months_from is None else months_from)
-    return (
-        buckets.join(rows.withColumn("month", month_start("trade_date")), _BUCKET)
-        .where(_within_range(F.col("trade_date")))
-        .drop("month")
-    )
+    monthly = rows.withColumn("month", month_start("trade_date"))
+    paired = skew_join(monthly, _per_month(requests, rows), _BUCKET, row_id)
+    return paired.where(_within_range(F.col("trade_date"))).drop("month")
 
 
 def mean_close_in_ranges(requests: DataFrame, stock_data: DataFrame) -> DataFrame:
@@ -68,8 +63,7 @@ def mean_close_in_ranges(requests: DataFrame, stock_data: DataFrame) -> DataFram
         return F.sum(F.when(covered, F.col(figure)).otherwise(part))
 
     means = (
-        _per_month(requests, stock_data)
-        .join(months, _BUCKET)
+        skew_join(_per_month(requests, stock_data), months, _BUCKET, "call_id")
         .groupBy("call_id")
         .agg(F.try_divide(inside("total"), inside("count")).alias("avg_price"))
     )

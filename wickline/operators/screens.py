@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickline.functions.signals import ABOVE, BELOW, PRICES, gap_reaches, percent_gap
 from wickline.operators.averages import LOOK_BACK_DAYS, daily_averages, refreshed_rows
 from wickline.operators.calendar import join_by_date, open_days, walk_open_days
-from wickline.session import checkpointed
+from wickline.session import written_out
 from wickline.sources.schemas import AVERAGES
 
 SCREEN_COLUMNS = (*PRICES, "volume", *AVERAGES, "k_value", "d_value")
@@ -56,7 +56,7 @@ def screened_stocks(
         F.lit(True).alias("include_today"),
         F.lit("forward").alias("direction"),
     )
-    days = checkpointed(walk_open_days(walks, calendar).withColumnRenamed("cal_date", "trade_date"))
+    days = written_out(walk_open_days(walks, calendar).withColumnRenamed("cal_date", "trade_date"))
     named = F.array_union(F.collect_set("ma1_col"), F.collect_set("ma2_col"))
     columns, first, last = days.agg(named, F.min("trade_date"), F.max("trade_date")).first()
     if not columns:

@@ -1,7 +1,7 @@
 """Order-dependent operators for keys of any size.
 
 A plain window hands all rows of a key to one task, and one stock may own a third of all polls. So
-each key's rows are first cut into slices at rows drawn by hash. An ordinary key is not drawn and
+each key's rows are first cut into slices at sampled rows. An ordinary key is hardly sampled and
 stays whole; a hot key gets slices in proportion to its size. Windows then run per slice, and only
 the slices' edges are reconciled. No result depends on where the cuts fall.
 
@@ -13,41 +13,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_ROWS = 8192
-CUTS_PER_PARTITION = 16
-MAX_CUTS = 2**17 - 1
+from wickline.operators.skew import ROWS_PER_DRAW, draw_budget, drawn_rows
+
+# Cutting at every drawn row would give very uneven slices.
+DRAWS_PER_SLICE = 8
 
 
 def _with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_draw: int
 ) -> DataFrame:
     """Add ``_slice``, ``_key_is_cut``, and ``_ends_slice`` for the drawn rows themselves."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    budget = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
-    draw = F.xxhash64(*order)
+    most_cuts = draw_budget(rows.sparkSession) // DRAWS_PER_SLICE
+    in_order = F.sort_array(F.collect_list(F.struct(*order)))
     cuts = (
-        rows.where(draw < 2**64 // max(slice_rows, 2) - 2**63)
-        .select(*keys, F.struct(*order).alias("_cut"), draw.alias("_draw"))
-        .orderBy("_draw", *keys, "_cut")
-        .limit(budget)
+        drawn_rows(rows, keys, order, rows_per_draw)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .agg(F.filter(in_order, lambda _, n: (n + 1) % DRAWS_PER_SLICE == 0).alias("_cuts"))
+        .where(F.size("_cuts") > 0)
     )
     # The budget bounds the broadcast. A row's slice is the number of cuts before it, found by a
     # binary search with one projection per step, which stays inside generated code.
     located = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
         {"_place": F.struct(*order), "_slice": F.lit(0)}
     )
-    found, place = F.col("_slice"), F.col("_place")
-    for step in (2**bit for bit in reversed(range(budget.bit_length()))):
-        beyond = F.get("_cuts", found + (step - 1)) < place
-        located = located.withColumn("_slice", found + F.when(beyond, step).otherwise(0))
-    return located.select(
-        *rows.columns,
-        "_slice",
-        F.col("_cuts").isNotNull().alias("_key_is_cut"),
-        F.get("_cuts", found).eqNullSafe(place).alias("_ends_slice"),
-    )
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        advance = f"if(get(_cuts, _slice + {step - 1}) < _place, {step}, 0)"
+        located = located.withColumn("_slice", F.expr(f"_slice + {advance}"))
+    return located.selectExpr(
+        "*", "_cuts IS NOT NULL AS _key_is_cut", "get(_cuts, _slice) <=> _place AS _ends_slice"
+    ).drop("_cuts", "_place")
 
 
 def numbered(
@@ -55,10 +49,10 @@ def numbered(
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
-    slice_rows: int = SLICE_ROWS,
+    rows_per_draw: int = ROWS_PER_DRAW,
 ) -> DataFrame:
     """Add a column that numbers each key's rows from 1."""
-    sliced = _with_slices(rows, keys, order, slice_rows)
+    sliced = _with_slices(rows, keys, order, rows_per_draw)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only cut keys need offsets, so there are at most two of them per cut.
     offsets = (
@@ -79,13 +73,13 @@ def with_previous(
     order: Sequence[str],
     value: Column,
     name: str,
-    slice_rows: int = SLICE_ROWS,
+    rows_per_draw: int = ROWS_PER_DRAW,
 ) -> DataFrame:
     """Add a column with the value on the key's previous row, null on its first."""
     # The row that ends a slice is also lent to the next one, as its first row's predecessor.
     loans = F.when(F.col("_ends_slice"), F.lit([0, 1])).otherwise(F.lit([0]))
     return (
-        _with_slices(rows, keys, order, slice_rows)
+        _with_slices(rows, keys, order, rows_per_draw)
         .withColumn("_lent", F.explode(loans))
         .withColumn("_slice", F.col("_slice") + F.col("_lent"))
         .withColumn(name, F.lag(value).over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
@@ -100,7 +94,7 @@ def changes_only(
     order: Sequence[str],
     values: Sequence[str],
     before: DataFrame | None = None,
-    slice_rows: int = SLICE_ROWS,
+    rows_per_draw: int = ROWS_PER_DRAW,
 ) -> DataFrame:
     """Each key's first row and every row whose values differ from the one before: AABA gives ABA.
 
@@ -112,7 +106,7 @@ def changes_only(
         sequence = sequence.unionByName(before.select(*rows.columns, F.lit(False).alias("_new")))
     value = F.struct(*values)
     return (
-        with_previous(sequence, keys, ["_new", *order], value, "_previous", slice_rows)
+        with_previous(sequence, keys, ["_new", *order], value, "_previous", rows_per_draw)
         .where(F.col("_new") & ~value.eqNullSafe(F.col("_previous")))
         .select(*rows.columns)
     )
@@ -153,7 +147,7 @@ def runs(
     keys: Sequence[str],
     order: Sequence[str],
     values: Sequence[str],
-    slice_rows: int = SLICE_ROWS,
+    rows_per_draw: int = ROWS_PER_DRAW,
 ) -> DataFrame:
     """The first row of every longest stretch of a key's rows with equal values.
 
@@ -161,7 +155,7 @@ def runs(
     (``run_last``) and of the row after it (``run_next``, null at the end).
     """
     value, place = F.struct(*values), F.col(order[0])
-    single_rows = _with_slices(rows, keys, order, slice_rows).withColumns(
+    single_rows = _with_slices(rows, keys, order, rows_per_draw).withColumns(
         {
             "run_length": F.lit(1).cast("bigint"),
             "run_last": place,

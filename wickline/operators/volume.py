@@ -12,6 +12,7 @@ from wickline.functions.signals import volume_class
 from wickline.operators.calendar import with_open_flag
 from wickline.operators.histories import BY_DATE, map_histories
 from wickline.operators.latest import STOCK_DAY
+from wickline.operators.skew import skew_join
 
 # Up to this length a window is ranked inside the JVM, with one lag per earlier bar.
 SHORT_WINDOW = 32
@@ -72,7 +73,9 @@ def _shares() -> Column:
 
 
 def _with_class(ranked: DataFrame, thresholds: DataFrame) -> DataFrame:
-    settings = thresholds.select("compare_with", _shares().alias("shares"))
+    # Ranking has already checked that there are at most MAX_LENGTHS of these.
+    usable = thresholds.where(F.col("compare_with") >= 1)
+    settings = F.broadcast(usable.select("compare_with", _shares().alias("shares")))
     kind = volume_class(*map(F.col, ("volume_rank", "compare_with", "shares", "is_open")))
     return ranked.join(settings, "compare_with", "left").withColumn("volume_type", kind)
 
@@ -90,11 +93,11 @@ def volume_classes(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame)
 def requested_volume_classes(
     requests: DataFrame, bars: DataFrame, calendar: DataFrame, thresholds: DataFrame
 ) -> DataFrame:
-    """Add ``volume_type`` to requests that name a ``stock_code``, ``on_date`` and ``day_count``."""
+    """Add ``volume_type`` to calls that name a ``stock_code``, ``on_date`` and ``day_count``."""
     ranks = _ranks_by_length(bars, thresholds).withColumnRenamed("trade_date", "on_date")
     ranked = (
-        with_open_flag(requests, calendar, "on_date")
-        .join(ranks, ["stock_code", "on_date"], "left")
+        skew_join(requests, ranks, ["stock_code", "on_date"], "call_id", "left")
+        .transform(with_open_flag, calendar, "on_date")
         .withColumn("compare_with", F.col("day_count").cast("bigint"))
         .withColumn("volume_rank", F.col("ranks")[F.col("compare_with")])
     )

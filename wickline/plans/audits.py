@@ -57,4 +57,4 @@ def live_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Warehouse(spark, data_dir)
     official = official_rows(parse_responses(store.documents("history_responses")))
-    return live_agreement(traded_quotes(store.read("quote_polls")), official)
+    return live_agreement(traded_quotes(store.documents("quote_polls")), official)

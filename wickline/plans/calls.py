@@ -7,11 +7,14 @@ from wickline.operators.calendar import walk_open_days
 from wickline.operators.calls import calls_of, problems
 from wickline.operators.candles import candle_classes
 from wickline.operators.crosses import kd_crosses
-from wickline.operators.latest import STOCK_DAY, current_bars
+from wickline.operators.latest import STOCK_DAY
 from wickline.operators.ranges import mean_close_in_ranges, rows_in_ranges
 from wickline.operators.screens import screened_stocks
+from wickline.operators.skew import skew_join
 from wickline.operators.volume import requested_volume_classes
+from wickline.plans.inputs import read_bars
 from wickline.reporting import report
+from wickline.session import checkpointed
 from wickline.sources.warehouse import Warehouse
 
 
@@ -23,8 +26,7 @@ def _checked_calls(store: Warehouse, routine: str) -> DataFrame:
 
 
 def _bars_asked_for(store: Warehouse, calls: DataFrame) -> DataFrame:
-    stocks = calls.select("stock_code").distinct()
-    return store.read("daily_bars").join(stocks, "stock_code", "left_semi")
+    return read_bars(store).join(calls.select("stock_code").distinct(), "stock_code", "left_semi")
 
 
 def data_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def data_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Warehouse(spark, data_dir)
     calls = calls_of(store.read("procedure_calls"), "data_by_date_range")
     quotes = store.read("stock_data")
-    return rows_in_ranges(calls, quotes).select("call_id", *quotes.columns)
+    return rows_in_ranges(calls, quotes, "record_id").select("call_id", *quotes.columns)
 
 
 def avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +63,9 @@ def candlestick_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for one stock's candle class on one day. No bar gives no row."""
     store = Warehouse(spark, data_dir)
     calls = calls_of(store.read("procedure_calls"), "candlestick")
-    classes = candle_classes(current_bars(_bars_asked_for(store, calls)))
-    answered = calls.withColumnRenamed("on_date", "trade_date").join(classes, STOCK_DAY)
-    return answered.select("call_id", *classes.columns)
+    classes = candle_classes(_bars_asked_for(store, calls))
+    asked = calls.withColumnRenamed("on_date", "trade_date")
+    return skew_join(asked, classes, STOCK_DAY, "call_id").select("call_id", *classes.columns)
 
 
 def ma_gap_screen(spark: SparkSession, data_dir: str, *, allow_nulls: bool = False) -> DataFrame:
@@ -84,9 +86,8 @@ def kd_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Warehouse(spark, data_dir)
     calls = calls_of(store.read("procedure_calls"), "kd_cross")
-    stored = _bars_asked_for(store, calls)
-    crosses = kd_crosses(current_bars(stored)).select(*STOCK_DAY, "result")
-    return rows_in_ranges(calls, crosses, months_from=stored).select("call_id", *crosses.columns)
+    crosses = checkpointed(kd_crosses(_bars_asked_for(store, calls)).select(*STOCK_DAY, "result"))
+    return rows_in_ranges(calls, crosses, "trade_date").select("call_id", *crosses.columns)
 
 
 def volume_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def volume_type(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = _checked_calls(store, "volume_type")
     return requested_volume_classes(
         calls,
-        current_bars(_bars_asked_for(store, calls)),
+        _bars_asked_for(store, calls),
         store.read("trading_calendar"),
         store.read("volume_thresholds"),
     ).select("call_id", "volume_type")

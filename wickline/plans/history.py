@@ -76,8 +76,8 @@ def history_backfill(
     rows loaded so far.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    responses = of_watched_stocks(store.documents("history_responses"), store.read("watchlist"))
-    responses = responses.where(is_among(stocks))
+    landed, watchlist = store.documents("history_responses"), store.read("watchlist")
+    responses = of_watched_stocks(landed, watchlist, "fetch_id").where(is_among(stocks))
     if months is not None:
         asked = [request_date(F.lit(month)) for month in months]
         responses = responses.where(F.col("request_date").isin(asked))

@@ -113,7 +113,7 @@ def quote_anomalies(
     than the quote before). Publishes what was learned as ``quote_profiles``.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    readings = quote_readings(store.read("quote_polls"))
+    readings = quote_readings(store.documents("quote_polls"))
     with store.publish() as changes:
         profiles = changes.replace("quote_profiles", stock_profiles(readings))
     scored = scored_quotes(readings, profiles)

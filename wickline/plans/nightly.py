@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.times import exchange_now
 from wickline.operators.audits import repeated_days
 from wickline.operators.calendar import on_open_days
-from wickline.operators.indicators import INDICATOR_COLUMNS, with_indicators
+from wickline.operators.indicators import INDICATOR_COLUMNS, needed_from, with_indicators
 from wickline.operators.latest import STOCK_DAY, current_bars, end_of_day_quotes, official_rows
 from wickline.operators.merges import BAR_COLUMNS, KEPT, as_bars, fresh_id, mended_bars
 from wickline.plans.inputs import read_bars
@@ -34,7 +35,7 @@ def _extend_bars(store: Warehouse, changes: Publication) -> dict[str, DataFrame]
         on_open_days(traded, store.read("trading_calendar"))
         .join(stored, STOCK_DAY, "left_anti")
         .withColumn("bar_id", fresh_id(store.last_id("daily_bars")))
-        .withColumn("loaded_at", F.localtimestamp())
+        .withColumn("loaded_at", exchange_now())
     )
     # Superseded rows are dropped once. Later nights find the table tidy and only append to it.
     if not store.fact("daily_bars", "one_per_day"):
@@ -47,8 +48,9 @@ def _compute_signals(store: Warehouse, changes: Publication) -> dict[str, DataFr
     bars, added = store.read("daily_bars"), store.read("nightly_bars")
     if repeated := repeated_days(bars).first():
         raise ValueError(f"{repeated.stock_code} has several bars on {repeated.trade_date}")
+    first_added = added.groupBy("stock_code").agg(F.min("trade_date").alias("first_added"))
     indicators = with_indicators(
-        bars.join(added, "stock_code", "left_semi"),
+        needed_from(bars.join(first_added, "stock_code"), F.col("first_added")),
         store.read("trading_calendar"),
         store.read("volume_thresholds"),
     )
@@ -94,7 +96,7 @@ def daily_bars_merge(
     loaded_at = F.when(F.col("merge_action") == KEPT, F.col("loaded_at"))
     bookkeeping = {
         "bar_id": F.coalesce("bar_id", fresh_id(store.last_id("daily_bars"))),
-        "loaded_at": loaded_at.otherwise(F.localtimestamp()),
+        "loaded_at": loaded_at.otherwise(exchange_now()),
     }
     with store.publish() as changes:
         written = changes.replace("daily_bars", merged.withColumns(bookkeeping), one_per_day=True)

@@ -17,7 +17,7 @@ def quote_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per poll, without copies. ``status`` is ok, unreadable, no_quote or bad_size.
     """
-    parsed = parse_polls(Warehouse(spark, data_dir).read("quote_polls"))
+    parsed = parse_polls(Warehouse(spark, data_dir).documents("quote_polls"))
     columns = ("stock_code", "polled_at", "trade_date", "status", *QUOTE_FIELDS, "d")
     return once_per_poll(parsed, *columns)
 
@@ -28,7 +28,7 @@ def quote_change_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     A quote stood from ``valid_from`` up to ``valid_to``, for ``polls`` polls. Polls that landed
     late take their true place.
     """
-    return standing_quotes(Warehouse(spark, data_dir).read("quote_polls")).select(
+    return standing_quotes(Warehouse(spark, data_dir).documents("quote_polls")).select(
         "poll_id", "stock_code", "trade_time", "z", "v", "valid_from", "valid_to", "polls"
     )
 
@@ -52,7 +52,7 @@ def quotes_to_daily_bars(
     days that the run covers: ``days``, or all that have candles.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    candles = daily_candles(store.read("quote_polls"), store.read("trading_calendar"))
+    candles = daily_candles(store.documents("quote_polls"), store.read("trading_calendar"))
     if days is not None:
         candles = candles.where(F.col("trade_date").isin(*days))
     with store.publish() as changes:

@@ -9,12 +9,13 @@ WITH named AS (
 ),
 dated AS (
     SELECT *, try_cast(concat_ws('-', target_year, said.m, said.d) AS DATE) AS cal_date
-    FROM named WHERE cal_date IS NOT NULL
+    FROM named WHERE said.m <> ''
 )
 SELECT page_id, target_year, cal_date, arg_max(holiday_name, place) AS holiday_name,
        cal_date IS NOT DISTINCT FROM (
-           SELECT arg_min(s.cal_date, s.place) FROM dated s
+           SELECT first(s.cal_date ORDER BY s.place) FROM dated s
            WHERE s.page_id = dated.page_id AND contains(s.holiday_name, '農曆春節前最後交易日')
        ) AS last_session
 FROM dated
+WHERE cal_date IS NOT NULL
 GROUP BY page_id, target_year, cal_date

@@ -55,13 +55,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, so that later joins are planned by the true size.
+
+    A checkpoint keeps the estimate of the plan it came from, which multiplies with every join.
+    """
+    path = new_run_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has at most one split per core. A larger one is left as it is.
+    """Deal out a scan that would leave cores idle. A larger one is left as it is.
 
-    Responses and pages compress so well that one small file can hold minutes of parsing.
+    Payloads and pages compress so well that one small file can hold minutes of parsing.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 @contextmanager

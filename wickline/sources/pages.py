@@ -15,6 +15,8 @@ TOP_HOLDINGS = 10
 # How a notice names the last trading day before the Lunar New Year.
 LAST_SESSION_NAME = "農曆春節前最後交易日"
 
+_UNDATED = "no_date"
+
 
 def table_rows(pages: DataFrame) -> DataFrame:
     """One row per table row, with ``table_no``, ``row_no`` and the texts of its ``cells``."""
@@ -40,7 +42,7 @@ def notice_rows(holiday_pages: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("cal_date").isNotNull(), OK)
         .when(F.col("date_text").rlike(MONTH_AND_DAY), "impossible_date")
-        .otherwise("no_date")
+        .otherwise(_UNDATED)
     )
     return (
         table_rows(holiday_pages)
@@ -62,12 +64,13 @@ def holidays(rows: DataFrame) -> DataFrame:
     """One row per notice and date among :func:`notice_rows`, named by the date's last row.
 
     The closed days that follow the last session before the Lunar New Year inherit its name, so
-    ``last_session`` is true only for the first row of a page that bears it.
+    ``last_session`` is true only for the first dated row of a page that bears it. If that date is
+    impossible, no later one takes its place.
     """
     names_session = F.when(F.col("holiday_name").contains(LAST_SESSION_NAME), F.col("place"))
     first_on_page = F.min("session_place").over(Window.partitionBy("page_id"))
     return (
-        rows.where(F.col("cal_date").isNotNull())
+        rows.where(F.col("status") != _UNDATED)
         .groupBy("page_id", "target_year", "fetched_at", "cal_date")
         .agg(
             F.max_by("holiday_name", "place").alias("holiday_name"),
@@ -76,6 +79,7 @@ def holidays(rows: DataFrame) -> DataFrame:
         .withColumn(
             "last_session", F.coalesce(F.col("session_place") == first_on_page, F.lit(False))
         )
+        .where(F.col("cal_date").isNotNull())
         .drop("session_place")
     )
 

@@ -14,6 +14,8 @@ BAD_SIZE = "bad_size"
 DECIMAL_FIELDS = ("z", "y", "o", "h", "l", "v")
 QUOTE_FIELDS = ("trade_time", "tv", *DECIMAL_FIELDS)
 
+_PAYLOAD_FIELDS = ", ".join(f"{name}: string" for name in ("t", "tv", *DECIMAL_FIELDS))
+
 
 def dated_polls(polls: DataFrame) -> DataFrame:
     """The polls with a clean ``stock_code`` and the ``trade_date`` on which they were taken."""
@@ -27,10 +29,13 @@ def parse_polls(polls: DataFrame) -> DataFrame:
 
     This works row by row, on streams too, so copies of a poll stay.
     """
-    quote = F.get("items", 0)
-    size = whole_number(dashes_as_zeros(F.trim(F.coalesce(quote["tv"], F.lit("0")))))
-    has_quote = F.coalesce(F.size(quote) > 0, F.lit(False))
-    usable = F.col("tv").isNotNull()
+    size = whole_number(dashes_as_zeros(F.expr("trim(coalesce(quote.tv, '0'))")))
+    # An object with none of the declared fields is still a quote, unless it is empty.
+    has_quote = F.expr(
+        "quote.tv IS NOT NULL "
+        "OR quote IS NOT NULL AND get_json_object(payload, '$.msgArray[0]') <> '{}'"
+    )
+    usable = F.expr("tv IS NOT NULL")
     status = (
         F.when(usable, OK)
         .when(has_quote, BAD_SIZE)
@@ -38,15 +43,16 @@ def parse_polls(polls: DataFrame) -> DataFrame:
         .otherwise(UNREADABLE)
     )
     fields = {
-        "trade_time": F.coalesce(quote["t"], F.lit(END_OF_DAY)),
-        **{name: feed_number(quote[name]) for name in DECIMAL_FIELDS},
+        "trade_time": F.coalesce("quote.t", F.lit(END_OF_DAY)),
+        **{name: feed_number(F.col(f"quote.{name}")) for name in DECIMAL_FIELDS},
     }
     return (
-        with_payload_items(dated_polls(polls), "msgArray", "map<string, string>")
+        with_payload_items(dated_polls(polls), "msgArray", f"struct<{_PAYLOAD_FIELDS}>")
+        .withColumn("quote", F.get("items", 0))
         .withColumn("tv", F.when(has_quote, size))
         .withColumns({"status": status} | {n: F.when(usable, value) for n, value in fields.items()})
-        .withColumn("d", F.when(F.col("z") == 0, 0.0).otherwise(F.col("z") - F.col("y")))
-        .drop("readable", "items")
+        .withColumn("d", F.expr("if(z = 0, 0, z - y)"))
+        .drop("readable", "items", "quote")
     )
 
 

@@ -120,7 +120,7 @@ class Warehouse:
         return rows
 
     def documents(self, name: str) -> DataFrame:
-        """A table of responses or pages, for a job that is going to parse them."""
+        """A table of payloads or pages, for a job that is going to parse them."""
         return spread(self.read(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -16,8 +16,9 @@ from wickline.operators.latest import STOCK, STOCK_DAY, last_per_key
 from wickline.operators.merges import together
 from wickline.operators.quotes import POLL_ORDER, admitted_polls, as_quote_records, forming_candles
 from wickline.operators.screens import COMPARE_TYPES
+from wickline.operators.skew import skew_join
 from wickline.plans.quote_table import append_changed_quotes
-from wickline.session import cached
+from wickline.session import cached, spread
 from wickline.sources.payloads import OK
 from wickline.sources.polls import (
     dated_polls,
@@ -35,10 +36,10 @@ _ALERT_KEY = [*STOCK_DAY, "compare_type"]
 
 def _ingest(polls: DataFrame, changes: Publication) -> None:
     store = changes.store
-    admitted = admitted_polls(polls, store.read("watchlist"), store.read("trading_calendar"))
+    admitted = admitted_polls(spread(polls), *map(store.read, ("watchlist", "trading_calendar")))
     if (last := store.find("live_quotes_last")) is not None:
         written_up_to = last.select("stock_code", F.col("poll_id").alias("last_written"))
-        admitted = admitted.join(written_up_to, "stock_code", "left").where(
+        admitted = skew_join(admitted, written_up_to, STOCK, "poll_id", "left").where(
             "last_written IS NULL OR poll_id > last_written"
         )
     usable, reason = F.col("status") == OK, F.col("status").alias("reason")
@@ -72,7 +73,7 @@ def live_quote_ingest(
 
 def _update_board(polls: DataFrame, changes: Publication) -> None:
     last_trade = F.when(F.col("z") > 0, F.struct(*POLL_ORDER, "z")).alias("last_trade")
-    fresh = usable_quotes(polls).select(
+    fresh = usable_quotes(spread(polls)).select(
         "stock_code", "poll_id", "polled_at", "trade_time", "y", "v", last_trade
     )
     known = together(fresh, changes.store.find("quote_board"))
@@ -111,7 +112,7 @@ def _with_stored_candles(fresh: DataFrame, store: Warehouse, first_day: date) ->
 
 def _update_candles(polls: DataFrame, changes: Publication) -> None:
     store, in_reach = changes.store, F.lit(True)
-    quoted = forming_candles(polls, store.read("trading_calendar"))
+    quoted = forming_candles(spread(polls), store.read("trading_calendar"))
     if store.table("live_candles") is not None:
         first_day = dated_polls(polls).agg(F.min("trade_date")).first()[0]
         if first_day is None:
@@ -155,9 +156,9 @@ def _raise_alerts(
     bases = averages.select("stock_code", F.explode(applies_on).alias("trade_date"), "ma20")
     gap, limit = F.col("gap"), F.lit(percentage)
     sides = {kind: gap_reaches(gap, F.lit(kind), limit) for kind in COMPARE_TYPES}
+    in_session = on_open_days(dated_polls(spread(polls)), store.read("trading_calendar"))
     alerts = (
-        traded_quotes(on_open_days(dated_polls(polls), store.read("trading_calendar")))
-        .join(bases, STOCK_DAY)
+        skew_join(traded_quotes(in_session), bases, STOCK_DAY, "poll_id")
         .withColumn("gap", percent_gap(F.col("z"), F.col("ma20")))
         .withColumn("compare_type", F.explode(names_that_apply(sides)))
         .groupBy(*_ALERT_KEY)

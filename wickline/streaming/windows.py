@@ -18,6 +18,7 @@ from wickline.functions.times import seconds, wall_clock
 from wickline.operators.feed import landed_later_than
 from wickline.operators.merges import together
 from wickline.operators.quotes import POLL_ORDER
+from wickline.session import spread
 from wickline.sources.payloads import OK, UNREADABLE
 from wickline.sources.polls import BAD_SIZE, NO_QUOTE, once_per_poll, parse_polls, traded_quotes
 from wickline.sources.warehouse import Publication, Warehouse
@@ -98,7 +99,7 @@ def _minute_candles(pieces: DataFrame) -> DataFrame:
 
 def _update_minute_bars(too_late: Column, batch: DataFrame, changes: Publication) -> None:
     polls = _new_polls(batch, changes, "minute_bars", F.when(~too_late, F.col("polled_at")))
-    quotes = traded_quotes(polls.rows.where(~too_late))
+    quotes = traded_quotes(spread(polls.rows).where(~too_late))
     pieces = once_per_poll(quotes, "stock_code", "polled_at", "z").select(
         "stock_code",
         F.window("polled_at", "1 minute")["start"].alias("minute_start"),
@@ -154,7 +155,7 @@ def _sessions(pieces: DataFrame) -> DataFrame:
 
 def _update_sessions(too_late: Column, batch: DataFrame, changes: Publication) -> None:
     polls = _new_polls(batch, changes, "poll_sessions", F.when(~too_late, F.col("polled_at")))
-    parsed = parse_polls(polls.rows.where(~too_late))
+    parsed = parse_polls(spread(polls.rows).where(~too_late))
     pieces = once_per_poll(parsed, "stock_code", "polled_at", "status").select(
         "stock_code",
         *(F.col("polled_at").alias(end) for end in ("first_poll", "last_poll")),
@@ -194,7 +195,8 @@ def _update_health(batch: DataFrame, changes: Publication) -> None:
         **{status: F.col("status") == status for status in (UNREADABLE, NO_QUOTE, BAD_SIZE)},
         "late": landed_later_than(SLOW_LANDING_SECONDS),
     }
-    pieces = once_per_poll(parse_polls(polls.rows), "polled_at", "landed_at", "status").select(
+    parsed = parse_polls(spread(polls.rows))
+    pieces = once_per_poll(parsed, "polled_at", "landed_at", "status").select(
         F.window("landed_at", *HEALTH_WINDOW)["start"].alias("window_start"),
         *(applies.cast("int").alias(name) for name, applies in counted.items()),
     )
