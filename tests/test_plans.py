@@ -42,11 +42,11 @@ def test_a_filter_does_not_parse_payloads_again(spark, small_market):
     assert len(re.findall(r"from_json\([^ ]*StructField\(z,", plan)) == 1
 
 
-def test_tidy_bars_need_one_shuffle_less(spark, data, out):
+def test_bars_are_shuffled_once_and_tidy_ones_are_not_searched_for_repeats(spark, data, out):
     land(data, daily_bars=samples.bars("A", [1, 2]), stock_data=[])
     nightly.daily_bars_merge(spark, data, output_dir=out)
-    plans = (physical_plan(candles.candlestick_all(spark, folder)) for folder in (data, out))
-    assert [steps(plan, "Exchange") for plan in plans] == [2, 1]
+    plans = [physical_plan(candles.candlestick_all(spark, folder)) for folder in (data, out)]
+    assert [(steps(plan, "Exchange"), steps(plan, "Window")) for plan in plans] == [(1, 2), (1, 1)]
 
 
 def test_kernels_see_whole_histories_however_small_the_batches(spark, small_market):

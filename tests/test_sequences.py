@@ -30,7 +30,9 @@ def ordered_rows() -> list[tuple]:
 def frame(spark, ordered_rows):
     shuffled = random.Random(2).sample(ordered_rows, len(ordered_rows))
     schema = "key string, time int, tie string, id int, value string"
-    return spark.createDataFrame(shuffled, schema).cache()
+    never_small = spark.newSession()
+    never_small.conf.set("spark.sql.files.openCostInBytes", 0)
+    return never_small.createDataFrame(shuffled, schema).cache()
 
 
 def per_key(rows: list[tuple]) -> list[list[tuple]]:

@@ -1,11 +1,16 @@
-"""Salted joins give what plain joins give, and spread a hot key over the tasks."""
+"""Hot keys are spread over the tasks, and the ways of doing that change no result."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, physical_plan, tuples
-from wickline.operators.skew import skew_join
-from wickline.plans import audits, averages, calls
+from tests.rough import HOT_STOCK
+from tests.support import assert_matches_sql, land, physical_plan, stored_rows, tuples
+from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, hot_keys_apart, skew_join
+from wickline.plans import audits, averages, backtests, calls, candles, polls, quote_table, signals
+from wickline.sources.schemas import ID_COLUMNS, SCHEMAS
+from wickline.sources.warehouse import Warehouse
 from wickline.streaming import quotes
 
 
@@ -13,10 +18,22 @@ from wickline.streaming import quotes
 def nothing_is_small(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session
 
 
+@pytest.fixture(scope="module")
+def hot_market(rough_market, tmp_path_factory) -> str:
+    """The rough market with so many rows of one stock that sampling finds it hot."""
+    tables, chance = {name: stored_rows(rough_market, name) for name in SCHEMAS}, random.Random(4)
+    for name, row_id in (ID_COLUMNS | {"quote_polls": "poll_id"}).items():
+        drawn = chance.choices(tables[name], k=2 * HOT_DRAWS * ROWS_PER_DRAW)
+        hot = ({"stock_code": HOT_STOCK, row_id: 10**12 + n} for n in range(len(drawn)))
+        tables[name] += [row | moved for row, moved in zip(drawn, hot)]
+    return land(str(tmp_path_factory.mktemp("hot")), **tables)
+
+
 def skewed(spark, count: int):
     return spark.range(count).selectExpr("if(id % 3 = 0, 0, nullif(id % 1000, 1)) AS key", "id")
 
@@ -43,16 +60,38 @@ def test_a_small_side_is_broadcast_instead(spark):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize("table", ["daily_bars", "stock_data"])
+def test_only_the_hot_stock_is_handled_apart(nothing_is_small, hot_market, table):
+    marked = hot_keys_apart(
+        Warehouse(nothing_is_small, hot_market).read(table).withColumn("hot", F.lit(False)),
+        ["stock_code"],
+        ID_COLUMNS[table],
+        lambda rows: rows.withColumn("hot", F.lit(True)),
+    )
+    assert marked.where(F.col("hot") != (F.col("stock_code") == HOT_STOCK)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "job",
     [
         audits.bar_validation,
+        audits.missing_bar_spans,
         averages.ma_incremental,
+        backtests.ma_gap_sweep,
         calls.avg_price,
-        calls.data_by_date_range,
+        calls.kd_cross,
         calls.volume_type,
-        quotes.stream_ma_gap_alerts,
+        candles.ohlcv_extract,
+        polls.quote_change_replay,
+        quote_table.stock_data_compact,
+        signals.rising_all_dates,
+        quotes.live_quote_ingest,
     ],
 )
-def test_jobs_give_the_same_rows_when_their_joins_are_salted(nothing_is_small, rough_market, job):
+def test_jobs_match_their_sql_when_a_stock_is_hot(nothing_is_small, hot_market, job):
+    assert assert_matches_sql(job(nothing_is_small, hot_market), job.__name__, hot_market) > 0
+
+
+@pytest.mark.parametrize("job", [calls.data_by_date_range, quotes.stream_ma_gap_alerts])
+def test_jobs_match_their_sql_when_no_stock_is_hot(nothing_is_small, rough_market, job):
     assert assert_matches_sql(job(nothing_is_small, rough_market), job.__name__, rough_market) > 0

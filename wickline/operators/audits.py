@@ -17,7 +17,7 @@ from wickline.operators.calendar import (
 from wickline.operators.histories import following, previous
 from wickline.operators.latest import STOCK, STOCK_DAY
 from wickline.operators.quotes import POLL_ORDER
-from wickline.operators.skew import skew_join
+from wickline.operators.skew import hot_keys_apart, skew_join
 from wickline.sources.polls import once_per_poll
 
 # Two prices agree if they differ by less than half a cent.
@@ -28,13 +28,15 @@ def _agree(first: Column, second: Column) -> Column:
     return F.abs(first - second) < PRICE_TOLERANCE
 
 
+def _stored_days(daily_bars: DataFrame) -> DataFrame:
+    return daily_bars.groupBy(*STOCK_DAY).agg(
+        F.count("*").alias("stored_rows"), F.max("bar_id").alias("current_bar_id")
+    )
+
+
 def repeated_days(daily_bars: DataFrame) -> DataFrame:
     """The stock and date pairs that have several rows, with their number and the current one."""
-    return (
-        daily_bars.groupBy(*STOCK_DAY)
-        .agg(F.count("*").alias("stored_rows"), F.max("bar_id").alias("current_bar_id"))
-        .where(F.col("stored_rows") > 1)
-    )
+    return _stored_days(daily_bars).where(F.col("stored_rows") > 1)
 
 
 def with_bar_findings(
@@ -50,12 +52,17 @@ def with_bar_findings(
         "bad_range": (high < F.greatest(*PRICES)) | (low > F.least(*PRICES)),
         "negative_volume": volume < 0,
         "not_open_day": ~F.col("is_open"),
-        "unlisted_stock": F.col("listed").isNull(),
+        "unlisted_stock": F.col("unlisted"),
     }
     listed = stock_list.select("stock_code", F.lit(True).alias("listed")).distinct()
+    doubtful_days = (
+        _stored_days(daily_bars)
+        .join(listed, "stock_code", "left")
+        .withColumn("unlisted", F.col("listed").isNull())
+        .where("stored_rows > 1 OR unlisted")
+    )
     return (
-        skew_join(daily_bars, listed, STOCK, "bar_id", "left")
-        .transform(skew_join, repeated_days(daily_bars), STOCK_DAY, "bar_id", "left")
+        skew_join(daily_bars, doubtful_days, STOCK_DAY, "bar_id", "left")
         .transform(with_open_flag, calendar)
         .select(*daily_bars.columns, names_that_apply(rules).alias("findings"))
     )
@@ -69,7 +76,13 @@ def missing_spans(daily_bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     ordinal = F.col("open_ordinal")
     days = open_days(calendar)
-    stored = daily_bars.select(*STOCK_DAY).distinct()
+    stored = hot_keys_apart(
+        daily_bars,
+        STOCK,
+        "bar_id",
+        hot=lambda rows: rows.select(*STOCK_DAY).distinct(),
+        ordinary=lambda rows: rows.select(*STOCK_DAY),
+    )
     return (
         with_open_ordinal(stored, calendar, dates_from=daily_bars)
         .withColumn("at_end", previous(ordinal).isNull() | following(ordinal).isNull())

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wickline.functions.money import cents, mean_price
 from wickline.functions.signals import line_cross
-from wickline.operators.histories import BY_DATE, by_date, previous
-from wickline.operators.latest import STOCK, STOCK_DAY
-from wickline.operators.skew import skew_join
+from wickline.operators.histories import BY_DATE, previous
+from wickline.operators.latest import STOCK, STOCK_DAY, is_last_of_day, last_per_key
+from wickline.operators.skew import hot_keys_apart, skew_join
+from wickline.session import written_out
 from wickline.sources.schemas import AVERAGES, AVERAGE_LENGTHS
 
 # How many days before its own a close still enters an average.
@@ -21,7 +22,7 @@ _TRADED_DAYS = "ROWS"
 
 
 def _with_averages(days: DataFrame, frame: str, lengths: Sequence[int]) -> DataFrame:
-    """Turn each day's ``cents`` and ``closes`` into averages.
+    """Turn the ``cents`` and the number of ``closes`` that each row stands for into averages.
 
     Spark adds up a sliding frame anew for every row. A difference of two running sums costs the
     same for every length, and in whole cents it is exact.
@@ -46,7 +47,7 @@ def _as_days(bars: DataFrame) -> DataFrame:
 
 
 def with_calendar_averages(bars: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS) -> DataFrame:
-    """Set ``maN`` of current bars to the mean close of the N calendar days through each."""
+    """Set ``maN`` of bars to the mean close of the N calendar days through each."""
     return _with_averages(_as_days(bars), _CALENDAR_DAYS, lengths)
 
 
@@ -57,56 +58,53 @@ def with_traded_day_averages(
     return _with_averages(_as_days(bars), _TRADED_DAYS, lengths)
 
 
-def daily_averages(daily_bars: DataFrame, **totals: Column) -> DataFrame:
-    """The calendar-day averages per stock and date, in which every stored row counts.
+def _summed_days(daily_bars: DataFrame) -> DataFrame:
+    totals = {name: F.sum(name) for name in ("cents", "closes")}
+    return last_per_key(_as_days(daily_bars), STOCK_DAY, ["bar_id"], **totals)
 
-    Rows are summed per day first, so repeats never reach the window. ``totals`` are further
-    aggregates over each day's rows.
-    """
-    days = daily_bars.groupBy(*STOCK_DAY).agg(
-        F.sum(cents("close_price")).alias("cents"),
-        F.count("close_price").alias("closes"),
-        *(total.alias(name) for name, total in totals.items()),
-    )
-    return _with_averages(days, _CALENDAR_DAYS, AVERAGE_LENGTHS)
+
+def daily_averages(daily_bars: DataFrame) -> DataFrame:
+    """The current bars with calendar-day averages in which every stored row counts."""
+    pieces = hot_keys_apart(daily_bars, STOCK, "bar_id", hot=_summed_days, ordinary=_as_days)
+    marked = pieces.withColumn("_current", is_last_of_day("bar_id"))
+    averaged = _with_averages(marked, _CALENDAR_DAYS, AVERAGE_LENGTHS)
+    return averaged.where("_current").drop("_current")
 
 
-def _apply(daily_bars: DataFrame, averages: DataFrame) -> DataFrame:
-    fresh = averages.select(*STOCK_DAY, *AVERAGES)
-    refreshed = skew_join(daily_bars.drop(*AVERAGES), fresh, STOCK_DAY, "bar_id")
-    return refreshed.select(*daily_bars.columns)
+def _refreshed_by_day(daily_bars: DataFrame) -> DataFrame:
+    days = _with_averages(_summed_days(daily_bars), _CALENDAR_DAYS, AVERAGE_LENGTHS)
+    averages = days.select(*STOCK_DAY, *AVERAGES)
+    return skew_join(daily_bars.drop(*AVERAGES), averages, STOCK_DAY, "bar_id")
 
 
 def refreshed_rows(daily_bars: DataFrame) -> DataFrame:
-    """Every stored row with its averages computed anew."""
-    return _apply(daily_bars, daily_averages(daily_bars))
+    """Every stored row with its averages computed anew.
+
+    A hot stock's rows stay out of the window: they are summed per day and get their day's averages.
+    """
+    return hot_keys_apart(
+        daily_bars, STOCK, "bar_id", hot=_refreshed_by_day, ordinary=with_calendar_averages
+    )
 
 
 def refreshed_after_load(daily_bars: DataFrame, is_new: Column) -> DataFrame:
-    """The rows whose averages a new row can have changed, with those computed anew.
+    """The new averages of the rows whose averages a new row can have changed.
 
-    Only stocks with new rows are shuffled, and only as far back as their averages reach.
+    Only rows within an average's reach of a new row take part.
     """
-    reach = (
-        daily_bars.where(is_new)
-        .groupBy("stock_code")
-        .agg(
-            (F.min("trade_date") - LOOK_BACK_DAYS).alias("first_needed"),
-            (F.max("trade_date") + LOOK_BACK_DAYS).alias("last_affected"),
-        )
-    )
-    nearby = (
-        skew_join(daily_bars, reach, STOCK, "bar_id")
-        .where("trade_date BETWEEN first_needed AND last_affected")
-        .select(*daily_bars.columns)
-    )
-    last_new_date = F.max(F.when(F.col("has_new"), F.col("trade_date"))).over(by_date())
-    affected = (
-        daily_averages(nearby, has_new=F.bool_or(is_new))
-        .withColumn("last_new_date", last_new_date)
-        .where(F.datediff("trade_date", "last_new_date") <= LOOK_BACK_DAYS)
+    new_dates = F.collect_set("trade_date").alias("new_dates")
+    loads = daily_bars.where(is_new).groupBy("stock_code").agg(new_dates)
+
+    def after_new_row(least: int, most: int) -> Column:
+        return F.exists("new_dates", lambda new: F.datediff("trade_date", new).between(least, most))
+
+    nearby = written_out(
+        skew_join(daily_bars, loads, STOCK, "bar_id")
+        .where(after_new_row(-LOOK_BACK_DAYS, LOOK_BACK_DAYS))
+        .withColumn("affected", after_new_row(0, LOOK_BACK_DAYS))
+        .select("bar_id", *STOCK_DAY, "close_price", "affected")
     )
-    return _apply(nearby, affected)
+    return refreshed_rows(nearby).where("affected").select("bar_id", *STOCK_DAY, *AVERAGES)
 
 
 def average_crosses(averages: DataFrame, fast: str, slow: str) -> DataFrame:

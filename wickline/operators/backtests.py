@@ -12,7 +12,7 @@ from wickline.operators.averages import daily_averages
 from wickline.operators.calendar import with_open_ordinal
 from wickline.operators.crosses import kd_crosses, with_kd_signal
 from wickline.operators.histories import following, previous
-from wickline.operators.latest import current_bars
+from wickline.operators.latest import daily_histories, traded
 from wickline.operators.screens import COMPARE_TYPES
 from wickline.sources.schemas import AVERAGE_LENGTHS
 
@@ -36,7 +36,7 @@ def cross_outcomes(
         later = F.max(F.when(F.col("is_open"), close)).over(target_day)
         return F.struct(F.lit(horizon).alias("horizon"), (later / close).alias("growth"))
 
-    signals = with_kd_signal(current_bars(daily_bars))
+    signals = with_kd_signal(daily_histories(daily_bars, "bar_id"))
     return (
         with_open_ordinal(signals, calendar, dates_from=daily_bars)
         .withColumn("outcomes", F.array(*map(outcome, horizons)))
@@ -101,8 +101,7 @@ def gap_rule_sweep(
     gap = F.coalesce(percent_gap(F.col("value"), F.col("base")), F.lit(0.0))
     band = F.greatest(F.least(gap, F.lit(widest)), F.lit(-widest)).cast("int")
     histogram = (
-        daily_averages(daily_bars, close_price=F.max_by("close_price", "bar_id"))
-        .where(F.col("close_price") > 0)
+        traded(daily_averages(daily_bars))
         .withColumn("growth", following("close_price", horizon) / F.col("close_price"))
         .where(F.col("growth").isNotNull())
         .select("growth", F.inline(F.array(*compared)))

@@ -37,7 +37,6 @@ def roll_up(bars: DataFrame, kinds: tuple[str, ...] = PERIOD_KINDS) -> DataFrame
     starts = F.create_map(*(item for k in kinds for item in (F.lit(k), F.trunc("trade_date", k))))
     return (
         bars.where(all_positive(*PRICES))
-        .repartition("stock_code")
         .select("*", F.explode(starts).alias("period_kind", "period_start"))
         .groupBy("stock_code", "period_kind", "period_start")
         .agg(

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.operators.skew import hot_keys_apart
 from wickline.sources.history import FETCH_ORDER, accepted_rows
 from wickline.sources.schemas import END_OF_DAY
 
@@ -14,7 +15,9 @@ STOCK_DAY = ["stock_code", "trade_date"]
 UNKNOWN = "unknown"
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
     """Each key's last row in an order without ties, plus any named aggregates over all its rows.
 
     This is an aggregation and not a window, so a key's rows are reduced before the shuffle.
@@ -29,12 +32,25 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     return grouped.agg(last, *summed).select(*keys, "_last.*", *totals)
 
 
-def current_bars(daily_bars: DataFrame) -> DataFrame:
-    """One bar per stock and date: the one loaded last.
+def is_last_of_day(row_id: str) -> Column:
+    """Whether a row has its stock's highest id on its date. Needs hot stocks reduced first."""
+    next_date = F.lead("trade_date").over(Window.partitionBy(*STOCK).orderBy("trade_date", row_id))
+    return ~F.col("trade_date").eqNullSafe(next_date)
+
 
-    From here on the calendar bounds a stock's rows, however many the table held for it. That is
-    what makes windows over a stock's bars safe.
+def daily_histories(rows: DataFrame, row_id: str) -> DataFrame:
+    """Per stock and date the row with the highest id, partitioned by stock and sorted by date.
+
+    Hot stocks are reduced before the shuffle. All others hardly have repeats to reduce, so they are
+    shuffled only once, into the order that later windows need. From here on the calendar bounds a
+    stock's rows, which is what makes those windows safe.
     """
+    even = hot_keys_apart(rows, STOCK, row_id, lambda hot: last_per_key(hot, STOCK_DAY, [row_id]))
+    return even.withColumn("_current", is_last_of_day(row_id)).where("_current").drop("_current")
+
+
+def current_bars(daily_bars: DataFrame) -> DataFrame:
+    """Per stock and date the bar loaded last, partitioned by both for a join on them."""
     return last_per_key(daily_bars, STOCK_DAY, ["bar_id"])
 
 
@@ -43,11 +59,18 @@ def traded(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("close_price") > 0)
 
 
+def _end_of_day_rows(stock_data: DataFrame) -> DataFrame:
+    return stock_data.where(F.col("trade_time") == END_OF_DAY)
+
+
 def end_of_day_quotes(stock_data: DataFrame) -> DataFrame:
-    """One end-of-day row per stock and date: the one stored last."""
-    return last_per_key(
-        stock_data.where(F.col("trade_time") == END_OF_DAY), STOCK_DAY, ["record_id"]
-    )
+    """Per stock and date the end-of-day row stored last, partitioned by both for a join on them."""
+    return last_per_key(_end_of_day_rows(stock_data), STOCK_DAY, ["record_id"])
+
+
+def end_of_day_histories(stock_data: DataFrame) -> DataFrame:
+    """The same rows as :func:`end_of_day_quotes`, arranged for work on each stock's history."""
+    return daily_histories(_end_of_day_rows(stock_data), "record_id")
 
 
 def official_rows(parsed_history: DataFrame) -> DataFrame:

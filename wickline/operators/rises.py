@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.histories import by_date, last_bars, previous
 from wickline.operators.latest import STOCK, STOCK_DAY
+from wickline.operators.skew import hot_keys_apart
 
 # A stock is rising if more than RISES_TO_BEAT of its last RECENT_RECORDS records rose.
 RECENT_RECORDS = 5
@@ -19,30 +20,36 @@ def _last_records(stock_data: DataFrame, keys: Sequence[str], count: int) -> Dat
     """Each key's last records. Spark applies the rank test before the shuffle as well as after."""
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, RECORD_ORDER))
     ranked = stock_data.withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") <= count)
+    return ranked.where(F.col("recency") <= count).drop("recency")
 
 
-def _rises_at_last_record(stock_data: DataFrame, keys: Sequence[str], records: int) -> DataFrame:
-    # The rises of the last N records depend on the last N + 1, however many a key has.
+def _rises_per_day(records: DataFrame, count: int) -> DataFrame:
     in_order = Window.partitionBy("stock_code").orderBy(*RECORD_ORDER)
-    rises = F.count_if("rose").over(in_order.rowsBetween(1 - records, 0))
+    neighbours = {
+        "rose": F.col("c") > F.lag("c").over(in_order),
+        "next_date": F.lead("trade_date").over(in_order),
+    }
+    rises = F.count_if("rose").over(in_order.rowsBetween(1 - count, 0))
     return (
-        _last_records(stock_data, keys, records + 1)
-        .withColumn("rose", F.col("c") > F.lag("c").over(in_order))
+        records.withColumns(neighbours)
         .withColumn("days_price_up", rises.cast("int"))
-        .where(F.col("recency") == 1)
-        .select(*keys, "days_price_up")
+        .where("next_date IS DISTINCT FROM trade_date")
     )
 
 
 def latest_rises(stock_data: DataFrame, records: int = RECENT_RECORDS) -> DataFrame:
     """Per stock, ``days_price_up``: how many of its last records closed above the one before."""
-    return _rises_at_last_record(stock_data, STOCK, records)
+    # The rises of the last N records depend on the last N + 1, however many a stock has.
+    rises = _rises_per_day(_last_records(stock_data, STOCK, records + 1), records)
+    return rises.where(F.col("next_date").isNull()).select("stock_code", "days_price_up")
 
 
 def rises_by_date(stock_data: DataFrame, records: int = RECENT_RECORDS) -> DataFrame:
     """:func:`latest_rises` as it stood at the end of each of a stock's dates."""
-    return _rises_at_last_record(stock_data, STOCK_DAY, records)
+    needed = hot_keys_apart(
+        stock_data, STOCK, "record_id", lambda hot: _last_records(hot, STOCK_DAY, records + 1)
+    )
+    return _rises_per_day(needed, records).select(*STOCK_DAY, "days_price_up")
 
 
 def with_recent_rises(bars: DataFrame, records: int = RECENT_RECORDS) -> DataFrame:

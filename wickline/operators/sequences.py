@@ -13,22 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.skew import ROWS_PER_DRAW, draw_budget, drawn_rows
-
-# Cutting at every drawn row would give very uneven slices.
-DRAWS_PER_SLICE = 8
+from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, draw_budget, drawn_rows, fits_one_task
 
 
 def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_draw: int
 ) -> DataFrame:
     """Add ``_slice``, ``_key_is_cut``, and ``_ends_slice`` for the drawn rows themselves."""
-    most_cuts = draw_budget(rows.sparkSession) // DRAWS_PER_SLICE
+    if fits_one_task(rows):
+        return rows.selectExpr("*", "0 AS _slice", "false AS _key_is_cut", "false AS _ends_slice")
+    # Cutting at every drawn row would give very uneven slices.
+    most_cuts = draw_budget(rows.sparkSession) // HOT_DRAWS
     in_order = F.sort_array(F.collect_list(F.struct(*order)))
     cuts = (
         drawn_rows(rows, keys, order, rows_per_draw)
         .groupBy(*keys)
-        .agg(F.filter(in_order, lambda _, n: (n + 1) % DRAWS_PER_SLICE == 0).alias("_cuts"))
+        .agg(F.filter(in_order, lambda _, n: (n + 1) % HOT_DRAWS == 0).alias("_cuts"))
         .where(F.size("_cuts") > 0)
     )
     # The budget bounds the broadcast. A row's slice is the number of cuts before it, found by a
@@ -163,11 +163,10 @@ def runs(
         }
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    # Only a slice's first and last piece can go on beyond it. These meet in slice -1 of their key.
-    at_edge = (F.row_number().over(in_slice) == 1) | F.col("run_next").isNull()
-    pieces = _fuse(single_rows, in_slice, value, place).withColumn(
-        "_slice", F.when(at_edge, -1).otherwise(F.col("_slice"))
-    )
-    return _fuse(pieces, in_slice, value, place).select(
-        *rows.columns, "run_length", "run_last", "run_next"
-    )
+    pieces = _fuse(single_rows, in_slice, value, place)
+    if not fits_one_task(rows):
+        # Only a slice's first and last piece can go on beyond it. They meet in slice -1 of the key.
+        at_edge = (F.row_number().over(in_slice) == 1) | F.col("run_next").isNull()
+        regrouped = pieces.withColumn("_slice", F.when(at_edge, -1).otherwise(F.col("_slice")))
+        pieces = _fuse(regrouped, in_slice, value, place)
+    return pieces.select(*rows.columns, "run_length", "run_last", "run_next")

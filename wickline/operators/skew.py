@@ -1,6 +1,6 @@
-"""Finding hot keys from a bounded sample, and joining on them without overloading a task."""
+"""Finding hot keys from a bounded sample, so that they can be handled apart or salted."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ ROWS_PER_DRAW = 2048
 DRAWS_PER_PARTITION = 64
 MAX_DRAWS = 2**18 - 1
 
+# A key with this many draws is hot. With the budget used up, that is an eighth of a task's rows.
+HOT_DRAWS = 8
+
 
 def draw_budget(spark: SparkSession) -> int:
     """The most rows that a sample holds: enough to even out the tasks, few enough to broadcast."""
@@ -31,11 +34,47 @@ def drawn_rows(
     return buckets.agg(F.min_by(F.struct(*keys, *by), draw).alias("_drawn")).select("_drawn.*")
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates the rows to be within its limit for broadcasting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= settings.autoBroadcastJoinThreshold()
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
+
+
+def _can_be_broadcast(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are within Spark's smallest input split, so that no key can be too large."""
+    return _estimated_bytes(rows) < _settings(rows).filesOpenCostInBytes()
+
+
+def _draws_per_key(
+    rows: DataFrame, keys: Sequence[str], row_id: str, least: int, rows_per_draw: int
+) -> DataFrame:
+    drawn = drawn_rows(rows, keys, [row_id], rows_per_draw)
+    counted = drawn.groupBy(*keys).agg(F.count("*").alias("_draws"))
+    return F.broadcast(counted.where(F.col("_draws") >= least))
+
+
+def hot_keys_apart(
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    hot: Callable[[DataFrame], DataFrame],
+    ordinary: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Transform the rows of hot keys in one way, all others in a cheaper way, and unite them.
+
+    A key's rows all go the same way. If no key is hot, adaptive execution drops that branch.
+    """
+    if fits_one_task(rows):
+        return ordinary(rows)
+    hot_keys = _draws_per_key(rows, keys, row_id, HOT_DRAWS, ROWS_PER_DRAW)
+    usual, crowded = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
+    return ordinary(usual.select(*rows.columns)).unionByName(hot(crowded))
 
 
 def skew_join(
@@ -53,13 +92,12 @@ def skew_join(
     it does not split a join whose other side was just aggregated by the same key.
     """
     keys = list(keys)
-    if _is_small(other) or _is_small(rows):
+    if _can_be_broadcast(other) or _can_be_broadcast(rows):
         return rows.join(other, keys, how)
-    draws = drawn_rows(rows, keys, [row_id], rows_per_draw).groupBy(*keys)
-    hot_keys = F.broadcast(draws.agg(F.count("*").alias("_parts")).where(F.col("_parts") > 1))
-    parts = F.coalesce("_parts", F.lit(1))
-    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.hash(row_id), parts))
-    repeated = other.join(hot_keys, keys, "left").withColumn(
+    draws = _draws_per_key(rows, keys, row_id, 2, rows_per_draw)
+    parts = F.coalesce("_draws", F.lit(1))
+    salted = rows.join(draws, keys, "left").withColumn("_salt", F.pmod(F.hash(row_id), parts))
+    repeated = other.join(draws, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
     )
-    return salted.drop("_parts").join(repeated.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_draws").join(repeated.drop("_draws"), [*keys, "_salt"], how).drop("_salt")

@@ -75,7 +75,7 @@ def ma_incremental(
         is_new = loaded_at > wall_clock(datetime.fromisoformat(reached))
     else:
         is_new = loaded_at >= wall_clock(since or FIRST_REFRESH_SINCE)
-    refreshed = checkpointed(refreshed_after_load(stored, is_new).select(*_AVERAGE_ROW))
+    refreshed = checkpointed(refreshed_after_load(stored, is_new))
     with store.publish() as changes:
         changes.fold_in("moving_averages", refreshed, month_start("trade_date"), _by_bar_id)
         if newest := stored.where(is_new).agg(F.max(loaded_at)).first()[0]:

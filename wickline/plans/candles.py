@@ -17,6 +17,8 @@ from wickline.plans.inputs import read_bars
 from wickline.reporting import report_counts
 from wickline.sources.warehouse import Warehouse
 
+_STRETCH_ROWS = 20_000
+
 
 def candlestick_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every stock's every daily candle against the one before.
@@ -65,11 +67,14 @@ def ohlcv_extract(
     series = numbered(
         chosen.select("bar_id", *STOCK_DAY, *figures), STOCK, ["trade_date", "bar_id"], "seq_no"
     )
+    bucket = F.crc32("stock_code") % buckets
+    # A very long series continues in further files, so that no task has to write all of it.
+    files = series.withColumn("file", F.struct(bucket, F.floor(F.col("seq_no") / _STRETCH_ROWS)))
     with store.publish() as changes:
         return changes.replace_partitions(
             name,
-            series.select("stock_code", "seq_no", "trade_date", *figures),
-            F.crc32("stock_code") % buckets,
+            files.hint("rebalance", "file").select("stock_code", "seq_no", "trade_date", *figures),
+            bucket,
             covering=store.partitions(name),
             sort_by=["stock_code", "seq_no"],
             gather=True,

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from wickline.operators.latest import current_bars, traded
+from wickline.operators.latest import daily_histories, traded
 from wickline.sources.warehouse import Warehouse
 
 
 def read_bars(store: Warehouse) -> DataFrame:
-    """One bar per stock and date. A table that was published that way saves every job a shuffle."""
+    """One bar per stock and date. A table that was published that way is taken as it is."""
     stored = store.read("daily_bars")
-    return stored if store.fact("daily_bars", "one_per_day") else current_bars(stored)
+    return stored if store.fact("daily_bars", "one_per_day") else daily_histories(stored, "bar_id")
 
 
 def read_traded_bars(store: Warehouse) -> DataFrame:

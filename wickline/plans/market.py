@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators.candles import candle_classes
 from wickline.operators.histories import log_returns
 from wickline.operators.holdings import equal_weight_index
-from wickline.operators.latest import end_of_day_quotes
+from wickline.operators.latest import end_of_day_histories
 from wickline.operators.market import (
     betas,
     breadth,
@@ -52,7 +52,7 @@ def category_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rollup_level`` is 0 for a category, 1 for a market and 2 for the month's total.
     """
     store = Warehouse(spark, data_dir)
-    return turnover(end_of_day_quotes(store.read("stock_data")), store.read("stock_list"))
+    return turnover(end_of_day_histories(store.read("stock_data")), store.read("stock_list"))
 
 
 def category_top_movers(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:

@@ -39,7 +39,7 @@ def _extend_bars(store: Warehouse, changes: Publication) -> dict[str, DataFrame]
     )
     # Superseded rows are dropped once. Later nights find the table tidy and only append to it.
     if not store.fact("daily_bars", "one_per_day"):
-        changes.replace("daily_bars", current_bars(stored))
+        changes.replace("daily_bars", read_bars(store))
     added = changes.replace("nightly_bars", missing, also_append_to="daily_bars", one_per_day=True)
     return {"added": added}
 
@@ -92,7 +92,9 @@ def daily_bars_merge(
     date; changed rows count as newly loaded, so the next incremental refresh finds them.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    merged = mended_bars(read_bars(store), end_of_day_quotes(store.read("stock_data")))
+    merged = mended_bars(
+        current_bars(store.read("daily_bars")), end_of_day_quotes(store.read("stock_data"))
+    )
     loaded_at = F.when(F.col("merge_action") == KEPT, F.col("loaded_at"))
     bookkeeping = {
         "bar_id": F.coalesce("bar_id", fresh_id(store.last_id("daily_bars"))),

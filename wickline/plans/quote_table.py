@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.audits import restored_signs
-from wickline.operators.latest import STOCK, end_of_day_quotes, last_per_key
+from wickline.operators.latest import STOCK, end_of_day_histories, last_per_key
 from wickline.operators.merges import ordered_id, together, without_averages
 from wickline.operators.rises import RECORD_ORDER
 from wickline.operators.sequences import changes_only, runs
@@ -59,4 +59,4 @@ def price_change_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``signed_d`` is null where the move since the previous stored close is not the stored change.
     """
-    return restored_signs(end_of_day_quotes(Warehouse(spark, data_dir).read("stock_data")))
+    return restored_signs(end_of_day_histories(Warehouse(spark, data_dir).read("stock_data")))
