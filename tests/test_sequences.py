@@ -72,5 +72,5 @@ def test_runs(frame, ordered_rows, rows_per_draw):
 
 def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark):
     rows = spark.range(1_500_000).select(F.expr("if(id % 3 = 0, -1, id % 999) AS key"), "id")
-    slices = sequences._with_slices(rows, KEYS, ["id"], ROWS_PER_DRAW)
+    slices = sequences._sliced(rows, KEYS, ["id"], ROWS_PER_DRAW)
     assert slices.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 75_000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rough import HOT_STOCK
 from tests.support import assert_matches_sql, land, physical_plan, stored_rows, tuples
-from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, hot_keys_apart, skew_join
+from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, hot_stocks_apart, skew_join
 from wickline.plans import audits, averages, backtests, calls, candles, polls, quote_table, signals
 from wickline.sources.schemas import ID_COLUMNS, SCHEMAS
 from wickline.sources.warehouse import Warehouse
@@ -62,9 +62,8 @@ def test_a_small_side_is_broadcast_instead(spark):
 
 @pytest.mark.parametrize("table", ["daily_bars", "stock_data"])
 def test_only_the_hot_stock_is_handled_apart(nothing_is_small, hot_market, table):
-    marked = hot_keys_apart(
+    marked = hot_stocks_apart(
         Warehouse(nothing_is_small, hot_market).read(table).withColumn("hot", F.lit(False)),
-        ["stock_code"],
         ID_COLUMNS[table],
         lambda rows: rows.withColumn("hot", F.lit(True)),
     )

@@ -94,8 +94,8 @@ def scored_quotes(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     scores = {f"{name}_score": F.greatest(score, F.lit(0.0)) for name, score in symptoms.items()}
     first_symptom = F.coalesce(*(F.when(F.col(f"{name}_score") >= 1, name) for name in symptoms))
     return (
-        with_previous(readings, STOCK_DAY, POLL_ORDER, F.col("traded"), "traded_before")
-        .transform(skew_join, profiles, STOCK, "poll_id", "left")
+        skew_join(readings, profiles, STOCK, "poll_id", "left")
+        .transform(with_previous, STOCK_DAY, POLL_ORDER, F.col("traded"), "traded_before")
         .withColumns(scores)
         .select(
             "poll_id",

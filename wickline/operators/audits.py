@@ -15,9 +15,9 @@ from wickline.operators.calendar import (
     with_open_ordinal,
 )
 from wickline.operators.histories import following, previous
-from wickline.operators.latest import STOCK, STOCK_DAY
+from wickline.operators.latest import STOCK_DAY
 from wickline.operators.quotes import POLL_ORDER
-from wickline.operators.skew import hot_keys_apart, skew_join
+from wickline.operators.skew import hot_stocks_apart, skew_join
 from wickline.sources.polls import once_per_poll
 
 # Two prices agree if they differ by less than half a cent.
@@ -76,9 +76,8 @@ def missing_spans(daily_bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """
     ordinal = F.col("open_ordinal")
     days = open_days(calendar)
-    stored = hot_keys_apart(
+    stored = hot_stocks_apart(
         daily_bars,
-        STOCK,
         "bar_id",
         hot=lambda rows: rows.select(*STOCK_DAY).distinct(),
         ordinary=lambda rows: rows.select(*STOCK_DAY),

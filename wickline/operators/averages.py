@@ -9,7 +9,7 @@ from wickline.functions.money import cents, mean_price
 from wickline.functions.signals import line_cross
 from wickline.operators.histories import BY_DATE, previous
 from wickline.operators.latest import STOCK, STOCK_DAY, is_last_of_day, last_per_key
-from wickline.operators.skew import hot_keys_apart, skew_join
+from wickline.operators.skew import hot_stocks_apart, skew_join
 from wickline.session import written_out
 from wickline.sources.schemas import AVERAGES, AVERAGE_LENGTHS
 
@@ -65,7 +65,7 @@ def _summed_days(daily_bars: DataFrame) -> DataFrame:
 
 def daily_averages(daily_bars: DataFrame) -> DataFrame:
     """The current bars with calendar-day averages in which every stored row counts."""
-    pieces = hot_keys_apart(daily_bars, STOCK, "bar_id", hot=_summed_days, ordinary=_as_days)
+    pieces = hot_stocks_apart(daily_bars, "bar_id", hot=_summed_days, ordinary=_as_days)
     marked = pieces.withColumn("_current", is_last_of_day("bar_id"))
     averaged = _with_averages(marked, _CALENDAR_DAYS, AVERAGE_LENGTHS)
     return averaged.where("_current").drop("_current")
@@ -82,8 +82,8 @@ def refreshed_rows(daily_bars: DataFrame) -> DataFrame:
 
     A hot stock's rows stay out of the window: they are summed per day and get their day's averages.
     """
-    return hot_keys_apart(
-        daily_bars, STOCK, "bar_id", hot=_refreshed_by_day, ordinary=with_calendar_averages
+    return hot_stocks_apart(
+        daily_bars, "bar_id", hot=_refreshed_by_day, ordinary=with_calendar_averages
     )
 
 

@@ -62,8 +62,7 @@ def equal_weight_index(traded_bars: DataFrame, holdings: DataFrame) -> DataFrame
     )
     level = INDEX_BASE * F.product("mean_growth").over(in_date_order("trade_date"))
     return (
-        traded_bars.join(holdings, "stock_code", "left_semi")
-        .withColumn("growth", F.col("close_price") / previous("close_price"))
+        traded_bars.withColumn("growth", F.col("close_price") / previous("close_price"))
         .where(F.col("growth").isNotNull())
         .join(membership_spans(holdings), held_that_day)
         .groupBy("trade_date")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.operators.skew import hot_keys_apart
+from wickline.operators.skew import hot_stocks_apart
 from wickline.sources.history import FETCH_ORDER, accepted_rows
 from wickline.sources.schemas import END_OF_DAY
 
@@ -32,21 +32,27 @@ def last_per_key(
     return grouped.agg(last, *summed).select(*keys, "_last.*", *totals)
 
 
+def of_stocks(rows: DataFrame, stocks: DataFrame | None) -> DataFrame:
+    """The rows of the stocks that occur in another frame; None stands for all stocks."""
+    return rows if stocks is None else rows.join(stocks.select(STOCK).distinct(), STOCK, "semi")
+
+
 def is_last_of_day(row_id: str) -> Column:
     """Whether a row has its stock's highest id on its date. Needs hot stocks reduced first."""
     next_date = F.lead("trade_date").over(Window.partitionBy(*STOCK).orderBy("trade_date", row_id))
     return ~F.col("trade_date").eqNullSafe(next_date)
 
 
-def daily_histories(rows: DataFrame, row_id: str) -> DataFrame:
+def daily_histories(rows: DataFrame, row_id: str, stocks: DataFrame | None = None) -> DataFrame:
     """Per stock and date the row with the highest id, partitioned by stock and sorted by date.
 
     Hot stocks are reduced before the shuffle. All others hardly have repeats to reduce, so they are
     shuffled only once, into the order that later windows need. From here on the calendar bounds a
-    stock's rows, which is what makes those windows safe.
+    stock's rows, which is what makes those windows safe. ``stocks`` limits them to its codes.
     """
-    even = hot_keys_apart(rows, STOCK, row_id, lambda hot: last_per_key(hot, STOCK_DAY, [row_id]))
-    return even.withColumn("_current", is_last_of_day(row_id)).where("_current").drop("_current")
+    even = hot_stocks_apart(rows, row_id, lambda hot: last_per_key(hot, STOCK_DAY, [row_id]))
+    marked = of_stocks(even, stocks).withColumn("_current", is_last_of_day(row_id))
+    return marked.where("_current").drop("_current")
 
 
 def current_bars(daily_bars: DataFrame) -> DataFrame:

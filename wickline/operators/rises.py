@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.histories import by_date, last_bars, previous
 from wickline.operators.latest import STOCK, STOCK_DAY
-from wickline.operators.skew import hot_keys_apart
+from wickline.operators.skew import hot_stocks_apart
 
 # A stock is rising if more than RISES_TO_BEAT of its last RECENT_RECORDS records rose.
 RECENT_RECORDS = 5
@@ -46,8 +46,8 @@ def latest_rises(stock_data: DataFrame, records: int = RECENT_RECORDS) -> DataFr
 
 def rises_by_date(stock_data: DataFrame, records: int = RECENT_RECORDS) -> DataFrame:
     """:func:`latest_rises` as it stood at the end of each of a stock's dates."""
-    needed = hot_keys_apart(
-        stock_data, STOCK, "record_id", lambda hot: _last_records(hot, STOCK_DAY, records + 1)
+    needed = hot_stocks_apart(
+        stock_data, "record_id", lambda hot: _last_records(hot, STOCK_DAY, records + 1)
     )
     return _rises_per_day(needed, records).select(*STOCK_DAY, "days_price_up")
 

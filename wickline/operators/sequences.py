@@ -1,9 +1,8 @@
 """Order-dependent operators for keys of any size.
 
 A plain window hands all rows of a key to one task, and one stock may own a third of all polls. So
-each key's rows are first cut into slices at sampled rows. An ordinary key is hardly sampled and
-stays whole; a hot key gets slices in proportion to its size. Windows then run per slice, and only
-the slices' edges are reconciled. No result depends on where the cuts fall.
+a hot key's rows are first cut into slices at sampled rows, in proportion to its size. Windows then
+run per slice, and only the slices' edges are reconciled. No result depends on where the cuts fall.
 
 Keys must not be null, and ``order`` must tell all rows of a key apart.
 """
@@ -13,27 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, draw_budget, drawn_rows, fits_one_task
+from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, hot_keys
 
 
-def _with_slices(
+def _sliced(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_draw: int
-) -> DataFrame:
-    """Add ``_slice``, ``_key_is_cut``, and ``_ends_slice`` for the drawn rows themselves."""
-    if fits_one_task(rows):
-        return rows.selectExpr("*", "0 AS _slice", "false AS _key_is_cut", "false AS _ends_slice")
+) -> DataFrame | None:
+    """The rows with ``_slice``, ``_key_is_cut`` and ``_ends_slice``; None if no key is hot."""
     # Cutting at every drawn row would give very uneven slices.
-    most_cuts = draw_budget(rows.sparkSession) // HOT_DRAWS
-    in_order = F.sort_array(F.collect_list(F.struct(*order)))
-    cuts = (
-        drawn_rows(rows, keys, order, rows_per_draw)
-        .groupBy(*keys)
-        .agg(F.filter(in_order, lambda _, n: (n + 1) % HOT_DRAWS == 0).alias("_cuts"))
-        .where(F.size("_cuts") > 0)
-    )
-    # The budget bounds the broadcast. A row's slice is the number of cuts before it, found by a
-    # binary search with one projection per step, which stays inside generated code.
-    located = rows.join(F.broadcast(cuts), list(keys), "left").withColumns(
+    drawn = F.sort_array(F.collect_list(F.struct(*order)))
+    thinned = F.filter(drawn, lambda _, index: (index + 1) % HOT_DRAWS == 0).alias("_cuts")
+    cuts = hot_keys(rows, keys, order, thinned, rows_per_draw)
+    if cuts is None:
+        return None
+    most_cuts = max(count for (count,) in cuts.select(F.size("_cuts")).collect())
+    # A row's slice is the number of cuts before it. The binary search takes one projection per
+    # step, which stays inside generated code and never copies the cuts.
+    located = rows.join(cuts, list(keys), "left").withColumns(
         {"_place": F.struct(*order), "_slice": F.lit(0)}
     )
     for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
@@ -44,6 +39,10 @@ def _with_slices(
     ).drop("_cuts", "_place")
 
 
+def _in_order(order: Sequence[str], *partition: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order)
+
+
 def numbered(
     rows: DataFrame,
     keys: Sequence[str],
@@ -52,8 +51,10 @@ def numbered(
     rows_per_draw: int = ROWS_PER_DRAW,
 ) -> DataFrame:
     """Add a column that numbers each key's rows from 1."""
-    sliced = _with_slices(rows, keys, order, rows_per_draw)
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = _sliced(rows, keys, order, rows_per_draw)
+    if sliced is None:
+        return rows.withColumn(name, F.row_number().over(_in_order(order, *keys)))
+    earlier = _in_order(["_slice"], *keys).rowsBetween(Window.unboundedPreceding, -1)
     # Only cut keys need offsets, so there are at most two of them per cut.
     offsets = (
         sliced.where("_key_is_cut")
@@ -61,7 +62,7 @@ def numbered(
         .count()
         .select(*keys, "_slice", F.sum("count").over(earlier).alias("_offset"))
     )
-    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    in_slice = F.row_number().over(_in_order(order, *keys, "_slice"))
     return sliced.join(F.broadcast(offsets), [*keys, "_slice"], "left").select(
         *rows.columns, (F.coalesce("_offset", F.lit(0)) + in_slice).cast("int").alias(name)
     )
@@ -76,13 +77,15 @@ def with_previous(
     rows_per_draw: int = ROWS_PER_DRAW,
 ) -> DataFrame:
     """Add a column with the value on the key's previous row, null on its first."""
+    sliced = _sliced(rows, keys, order, rows_per_draw)
+    if sliced is None:
+        return rows.withColumn(name, F.lag(value).over(_in_order(order, *keys)))
     # The row that ends a slice is also lent to the next one, as its first row's predecessor.
     loans = F.when(F.col("_ends_slice"), F.lit([0, 1])).otherwise(F.lit([0]))
     return (
-        _with_slices(rows, keys, order, rows_per_draw)
-        .withColumn("_lent", F.explode(loans))
+        sliced.withColumn("_lent", F.explode(loans))
         .withColumn("_slice", F.col("_slice") + F.col("_lent"))
-        .withColumn(name, F.lag(value).over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+        .withColumn(name, F.lag(value).over(_in_order(order, *keys, "_slice")))
         .where(F.col("_lent") == 0)
         .select(*rows.columns, name)
     )
@@ -155,18 +158,18 @@ def runs(
     (``run_last``) and of the row after it (``run_next``, null at the end).
     """
     value, place = F.struct(*values), F.col(order[0])
-    single_rows = _with_slices(rows, keys, order, rows_per_draw).withColumns(
-        {
-            "run_length": F.lit(1).cast("bigint"),
-            "run_last": place,
-            "run_next": F.lit(None).cast(rows.schema[order[0]].dataType),
-        }
+    single_row = {
+        "run_length": F.lit(1).cast("bigint"),
+        "run_last": place,
+        "run_next": F.lit(None).cast(rows.schema[order[0]].dataType),
+    }
+    sliced = _sliced(rows, keys, order, rows_per_draw)
+    if sliced is None:
+        return _fuse(rows.withColumns(single_row), _in_order(order, *keys), value, place)
+    in_slice = _in_order(order, *keys, "_slice")
+    # Only a slice's first and last piece can go on beyond it. These meet in slice -1 of their key.
+    at_edge = (F.row_number().over(in_slice) == 1) | F.col("run_next").isNull()
+    pieces = _fuse(sliced.withColumns(single_row), in_slice, value, place).withColumn(
+        "_slice", F.when(at_edge, -1).otherwise(F.col("_slice"))
     )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    pieces = _fuse(single_rows, in_slice, value, place)
-    if not fits_one_task(rows):
-        # Only a slice's first and last piece can go on beyond it. They meet in slice -1 of the key.
-        at_edge = (F.row_number().over(in_slice) == 1) | F.col("run_next").isNull()
-        regrouped = pieces.withColumn("_slice", F.when(at_edge, -1).otherwise(F.col("_slice")))
-        pieces = _fuse(regrouped, in_slice, value, place)
-    return pieces.select(*rows.columns, "run_length", "run_last", "run_next")
+    return _fuse(pieces, in_slice, value, place).select(*rows.columns, *single_row)

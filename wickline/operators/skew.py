@@ -1,37 +1,23 @@
-"""Finding hot keys from a bounded sample, so that they can be handled apart or salted."""
+"""Finding hot keys from a bounded sample, so that they can be handled apart or salted.
+
+The sample costs one scan of the key and id columns. In return, data without a hot key gets the
+plain plan, with nothing to pay for skew that is not there.
+"""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One row in this many is drawn, up to the budget.
+# One row in this many is drawn, but no more than even out the tasks and are safe to broadcast.
 ROWS_PER_DRAW = 2048
 DRAWS_PER_PARTITION = 64
-MAX_DRAWS = 2**18 - 1
+MAX_DRAWS = 250_000
 
-# A key with this many draws is hot. With the budget used up, that is an eighth of a task's rows.
+# A key with this many draws is hot. In a large table, that is an eighth of a task's rows.
 HOT_DRAWS = 8
 
-
-def draw_budget(spark: SparkSession) -> int:
-    """The most rows that a sample holds: enough to even out the tasks, few enough to broadcast."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(DRAWS_PER_PARTITION * partitions - 1, MAX_DRAWS)
-
-
-def drawn_rows(
-    rows: DataFrame, keys: Sequence[str], by: Sequence[str], rows_per_draw: int = ROWS_PER_DRAW
-) -> DataFrame:
-    """The ``keys`` and ``by`` columns of a uniform sample, in which hot keys occur often.
-
-    Rows are drawn by their hash, so a retried task draws the same ones. Each hash bucket keeps one
-    row, which bounds the sample however many rows there are.
-    """
-    draw = F.xxhash64(*keys, *by)
-    drawn = rows.select(*keys, *by).where(draw < 2**64 // max(rows_per_draw, 2) - 2**63)
-    buckets = drawn.groupBy(F.pmod(draw, draw_budget(rows.sparkSession)))
-    return buckets.agg(F.min_by(F.struct(*keys, *by), draw).alias("_drawn")).select("_drawn.*")
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -46,35 +32,46 @@ def _can_be_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the rows are within Spark's smallest input split, so that no key can be too large."""
-    return _estimated_bytes(rows) < _settings(rows).filesOpenCostInBytes()
-
-
-def _draws_per_key(
-    rows: DataFrame, keys: Sequence[str], row_id: str, least: int, rows_per_draw: int
-) -> DataFrame:
-    drawn = drawn_rows(rows, keys, [row_id], rows_per_draw)
-    counted = drawn.groupBy(*keys).agg(F.count("*").alias("_draws"))
-    return F.broadcast(counted.where(F.col("_draws") >= least))
-
-
-def hot_keys_apart(
+def hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
-    row_id: str,
-    hot: Callable[[DataFrame], DataFrame],
-    ordinary: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Transform the rows of hot keys in one way, all others in a cheaper way, and unite them.
+    by: Sequence[str],
+    summary: Column,
+    rows_per_draw: int = ROWS_PER_DRAW,
+) -> DataFrame | None:
+    """The hot keys, each with a summary of its drawn rows, ready to broadcast; None if none is hot.
 
-    A key's rows all go the same way. If no key is hot, adaptive execution drops that branch.
+    Rows are drawn by the hash of their ``by`` columns. Each hash bucket keeps one row, which bounds
+    the sample however many rows there are. Rows that fit Spark's smallest split have no hot key.
     """
-    if fits_one_task(rows):
+    spark, settings = rows.sparkSession, _settings(rows)
+    if _estimated_bytes(rows) < settings.filesOpenCostInBytes():
+        return None
+    buckets = min(DRAWS_PER_PARTITION * settings.numShufflePartitions(), MAX_DRAWS)
+    draw = F.xxhash64(*keys, *by)
+    hot = (
+        rows.where(draw < 2**64 // max(rows_per_draw, 2) - 2**63)
+        .groupBy(F.pmod(draw, buckets))
+        .agg(F.min_by(F.struct(*keys, *by), draw).alias("_drawn"))
+        .select("_drawn.*")
+        .groupBy(*keys)
+        .agg(summary, (F.count("*") >= HOT_DRAWS).alias("_hot"))
+        .where("_hot")
+        .drop("_hot")
+    )
+    found = hot.toArrow()
+    return F.broadcast(spark.createDataFrame(found, hot.schema)) if len(found) else None
+
+
+def hot_stocks_apart(
+    rows: DataFrame, row_id: str, hot: Transform, ordinary: Transform = lambda rows: rows
+) -> DataFrame:
+    """Transform the rows of hot stocks in one way, all others in a cheaper way, and unite them."""
+    stocks = hot_keys(rows, ["stock_code"], [row_id], F.count("*"))
+    if stocks is None:
         return ordinary(rows)
-    hot_keys = _draws_per_key(rows, keys, row_id, HOT_DRAWS, ROWS_PER_DRAW)
-    usual, crowded = (rows.join(hot_keys, list(keys), how) for how in ("left_anti", "left_semi"))
-    return ordinary(usual.select(*rows.columns)).unionByName(hot(crowded))
+    is_hot = F.col("stock_code").isin([stock.stock_code for stock in stocks.collect()])
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
 def skew_join(
@@ -87,17 +84,18 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left or left semi join in which one key may own a large share of ``rows``.
 
-    Unless a side is small, a key's rows are salted into as many parts as it has draws, and its rows
-    in ``other`` are repeated for each part. Adaptive execution cannot be left to do this, because
-    it does not split a join whose other side was just aggregated by the same key.
+    Unless a side is small, a hot key's rows are salted into as many parts as it has draws, and its
+    rows in ``other`` are repeated for each part. Adaptive execution cannot be left to do this,
+    because it does not split a join whose other side was just aggregated by the same key.
     """
-    keys = list(keys)
-    if _can_be_broadcast(other) or _can_be_broadcast(rows):
+    keys, hot = list(keys), None
+    if not (_can_be_broadcast(other) or _can_be_broadcast(rows)):
+        hot = hot_keys(rows, keys, [row_id], F.count("*").alias("_parts"), rows_per_draw)
+    if hot is None:
         return rows.join(other, keys, how)
-    draws = _draws_per_key(rows, keys, row_id, 2, rows_per_draw)
-    parts = F.coalesce("_draws", F.lit(1))
-    salted = rows.join(draws, keys, "left").withColumn("_salt", F.pmod(F.hash(row_id), parts))
-    repeated = other.join(draws, keys, "left").withColumn(
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(row_id), parts))
+    repeated = other.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
     )
-    return salted.drop("_draws").join(repeated.drop("_draws"), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop("_parts").join(repeated.drop("_parts"), [*keys, "_salt"], how).drop("_salt")

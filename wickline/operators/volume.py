@@ -60,48 +60,55 @@ def configured_lengths(thresholds: DataFrame) -> list[int]:
     return lengths
 
 
-def _ranks_by_length(bars: DataFrame, thresholds: DataFrame) -> DataFrame:
-    lengths = configured_lengths(thresholds)
-    pairs = (item for n in lengths for item in (F.lit(n), F.col(f"rank_{n}")))
-    return with_volume_ranks(bars.select(*STOCK_DAY, "volume"), lengths).select(
-        *STOCK_DAY, F.create_map(*pairs).cast("map<bigint, int>").alias("ranks")
-    )
+def _rank_arrays(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    ranks = F.array(*(f"rank_{length}" for length in lengths)).cast("array<int>")
+    ranked = with_volume_ranks(bars.select(*STOCK_DAY, "volume"), lengths)
+    return ranked.select(*STOCK_DAY, ranks.alias("ranks"))
 
 
 def _shares() -> Column:
     return F.struct("very_high_volume", "high_volume", "low_volume", "very_low_volume")
 
 
-def _with_class(ranked: DataFrame, thresholds: DataFrame) -> DataFrame:
-    # Ranking has already checked that there are at most MAX_LENGTHS of these.
-    usable = thresholds.where(F.col("compare_with") >= 1)
-    settings = F.broadcast(usable.select("compare_with", _shares().alias("shares")))
-    kind = volume_class(*map(F.col, ("volume_rank", "compare_with", "shares", "is_open")))
-    return ranked.join(settings, "compare_with", "left").withColumn("volume_type", kind)
+def _settings(thresholds: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Per configured length, of which there are few, its ``shares`` and ``place`` in the ranks."""
+    place = F.array_position(F.lit(list(lengths)).cast("array<bigint>"), F.col("compare_with")) - 1
+    settings = thresholds.select(
+        "compare_with", _shares().alias("shares"), place.cast("int").alias("place")
+    )
+    return F.broadcast(settings.where(F.col("place") >= 0))
+
+
+def _volume_type() -> Column:
+    inputs = map(F.col, ("volume_rank", "compare_with", "shares", "is_open"))
+    return volume_class(*inputs).alias("volume_type")
 
 
 def volume_classes(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The rank and class of every current bar's volume for every configured length."""
-    ranked = with_open_flag(_ranks_by_length(bars, thresholds), calendar).select(
-        "*", F.explode("ranks").alias("compare_with", "volume_rank")
-    )
-    return _with_class(ranked, thresholds).select(
-        *STOCK_DAY, "compare_with", "volume_rank", "volume_type"
+    lengths = configured_lengths(thresholds)
+    return (
+        with_open_flag(_rank_arrays(bars, lengths), calendar)
+        .select("*", F.posexplode("ranks").alias("place", "volume_rank"))
+        .join(_settings(thresholds, lengths), "place")
+        .select(*STOCK_DAY, "compare_with", "volume_rank", _volume_type())
     )
 
 
 def requested_volume_classes(
-    requests: DataFrame, bars: DataFrame, calendar: DataFrame, thresholds: DataFrame
+    calls: DataFrame, bars: DataFrame, calendar: DataFrame, thresholds: DataFrame
 ) -> DataFrame:
-    """Add ``volume_type`` to calls that name a ``stock_code``, ``on_date`` and ``day_count``."""
-    ranks = _ranks_by_length(bars, thresholds).withColumnRenamed("trade_date", "on_date")
+    """Per ``call_id``, the class for its ``stock_code``, ``on_date`` and ``day_count``."""
+    lengths = configured_lengths(thresholds)
+    ranks = _rank_arrays(bars, lengths).withColumnRenamed("trade_date", "on_date")
+    # An inner join lets few calls be broadcast to the bars. The others rejoin afterwards.
     ranked = (
-        skew_join(requests, ranks, ["stock_code", "on_date"], "call_id", "left")
-        .transform(with_open_flag, calendar, "on_date")
-        .withColumn("compare_with", F.col("day_count").cast("bigint"))
-        .withColumn("volume_rank", F.col("ranks")[F.col("compare_with")])
+        skew_join(calls, ranks, ["stock_code", "on_date"], "call_id")
+        .join(_settings(thresholds, lengths), F.expr("day_count = compare_with"))
+        .selectExpr("call_id", "compare_with", "shares", "ranks[place] AS volume_rank")
     )
-    return _with_class(ranked, thresholds).select(*requests.columns, "volume_type")
+    answered = with_open_flag(calls, calendar, "on_date").join(ranked, "call_id", "left")
+    return answered.select("call_id", _volume_type())
 
 
 def with_volume_class(

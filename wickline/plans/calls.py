@@ -25,10 +25,6 @@ def _checked_calls(store: Warehouse, routine: str) -> DataFrame:
     return calls_of(calls, routine)
 
 
-def _bars_asked_for(store: Warehouse, calls: DataFrame) -> DataFrame:
-    return read_bars(store).join(calls.select("stock_code").distinct(), "stock_code", "left_semi")
-
-
 def data_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a stock's stored quotes within a date range, both ends included."""
     store = Warehouse(spark, data_dir)
@@ -63,7 +59,7 @@ def candlestick_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for one stock's candle class on one day. No bar gives no row."""
     store = Warehouse(spark, data_dir)
     calls = calls_of(store.read("procedure_calls"), "candlestick")
-    classes = candle_classes(_bars_asked_for(store, calls))
+    classes = candle_classes(read_bars(store, calls))
     asked = calls.withColumnRenamed("on_date", "trade_date")
     return skew_join(asked, classes, STOCK_DAY, "call_id").select("call_id", *classes.columns)
 
@@ -86,7 +82,7 @@ def kd_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Warehouse(spark, data_dir)
     calls = calls_of(store.read("procedure_calls"), "kd_cross")
-    crosses = checkpointed(kd_crosses(_bars_asked_for(store, calls)).select(*STOCK_DAY, "result"))
+    crosses = checkpointed(kd_crosses(read_bars(store, calls)).select(*STOCK_DAY, "result"))
     return rows_in_ranges(calls, crosses, "trade_date").select("call_id", *crosses.columns)
 
 
@@ -98,12 +94,8 @@ def volume_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Warehouse(spark, data_dir)
     calls = _checked_calls(store, "volume_type")
-    return requested_volume_classes(
-        calls,
-        _bars_asked_for(store, calls),
-        store.read("trading_calendar"),
-        store.read("volume_thresholds"),
-    ).select("call_id", "volume_type")
+    calendar, thresholds = store.read("trading_calendar"), store.read("volume_thresholds")
+    return requested_volume_classes(calls, read_bars(store, calls), calendar, thresholds)
 
 
 def call_problems(spark: SparkSession, data_dir: str) -> DataFrame:

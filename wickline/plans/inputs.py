@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from wickline.operators.latest import daily_histories, traded
+from wickline.operators.latest import daily_histories, of_stocks, traded
 from wickline.sources.warehouse import Warehouse
 
 
-def read_bars(store: Warehouse) -> DataFrame:
-    """One bar per stock and date. A table that was published that way is taken as it is."""
+def read_bars(store: Warehouse, stocks: DataFrame | None = None) -> DataFrame:
+    """One bar per stock and date, of all stocks or of those that occur in ``stocks``."""
     stored = store.read("daily_bars")
-    return stored if store.fact("daily_bars", "one_per_day") else daily_histories(stored, "bar_id")
+    if store.fact("daily_bars", "one_per_day"):
+        return of_stocks(stored, stocks)
+    return daily_histories(stored, "bar_id", stocks)
 
 
-def read_traded_bars(store: Warehouse) -> DataFrame:
-    """One bar per stock and date on which it has a close above 0."""
-    return traded(read_bars(store))
+def read_traded_bars(store: Warehouse, stocks: DataFrame | None = None) -> DataFrame:
+    """Those of :func:`read_bars` that have a close above 0."""
+    return traded(read_bars(store, stocks))

@@ -74,4 +74,4 @@ def top_holdings_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Warehouse(spark, data_dir)
     holdings = largest_holdings(store.read("holdings_pages"))
-    return equal_weight_index(read_traded_bars(store), holdings)
+    return equal_weight_index(read_traded_bars(store, holdings), holdings)
