@@ -28,7 +28,7 @@ FRESH_SECONDS = 300
 SPREADS_TOLERATED = 6
 LEAST_MOVE_TOLERANCE = 1.5 * DAILY_LIMIT
 LEAST_RANGE_TOLERANCE = 0.01
-LEAST_AGE_TOLERANCE = 120
+LEAST_AGE_TOLERANCE = 30
 REWIND_TOLERANCE = 10
 
 _ACCURACY = 200
@@ -89,7 +89,7 @@ def scored_quotes(readings: DataFrame, profiles: DataFrame) -> DataFrame:
         "price_slip": F.abs(deviation("move", LEAST_MOVE_TOLERANCE)),
         "outside_range": F.col("excess") / F.greatest("move_spread", F.lit(LEAST_RANGE_TOLERANCE)),
         "frozen": deviation("age", LEAST_AGE_TOLERANCE),
-        "rewound": (F.col("traded_before") - F.col("traded")) / REWIND_TOLERANCE,
+        "rewound": F.log2(1 + (F.col("traded_before") - F.col("traded")) / REWIND_TOLERANCE),
     }
     scores = {f"{name}_score": F.greatest(score, F.lit(0.0)) for name, score in symptoms.items()}
     first_symptom = F.coalesce(*(F.when(F.col(f"{name}_score") >= 1, name) for name in symptoms))

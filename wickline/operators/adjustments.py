@@ -14,7 +14,7 @@ from wickline.operators.audits import PRICE_TOLERANCE
 from wickline.operators.calendar import observed_calendar, with_open_ordinal
 from wickline.operators.candles import closes_in_range
 from wickline.operators.histories import previous
-from wickline.operators.latest import STOCK_DAY, last_per_key
+from wickline.operators.latest import STOCK_DAY, daily_histories, traded
 from wickline.operators.merges import as_bars
 from wickline.session import checkpointed
 
@@ -29,18 +29,18 @@ SPLIT_FACTOR = 0.8
 # On a day marked as not comparable, an open at most this share of the last close is a dividend.
 MARKED_DAY_FACTOR = 0.98
 
+_OFFICIAL_ID = 2**63 - 1
 
-def price_history(bars: DataFrame, official: DataFrame) -> DataFrame:
-    """One candle per stock and traded date: the official one if there is one, else the bar."""
-    columns = [*STOCK_DAY, *PRICES, "volume"]
-    candles = bars.select(*columns, F.lit(False).alias("official")).unionByName(
-        as_bars(official, "signed_d").withColumn("official", F.lit(True)), allowMissingColumns=True
-    )
-    return last_per_key(candles.where(F.col("close_price") > 0), STOCK_DAY, ["official"])
+
+def candidate_candles(daily_bars: DataFrame, official: DataFrame) -> DataFrame:
+    """The stored bars and the traded official rows, which get the highest ``bar_id`` there is."""
+    stored = daily_bars.select("bar_id", *STOCK_DAY, *PRICES, "volume")
+    fetched = traded(as_bars(official, "signed_d")).withColumn("bar_id", F.lit(_OFFICIAL_ID))
+    return stored.unionByName(checkpointed(fetched), allowMissingColumns=True)
 
 
-def with_actions(history: DataFrame) -> DataFrame:
-    """Add each day's ``action``, the ``action_factor`` on earlier prices and its ``evidence``.
+def history_with_actions(candidates: DataFrame) -> DataFrame:
+    """Per stock and traded date, its candle, ``action``, ``action_factor`` and ``evidence``.
 
     Nothing is concluded across a missing session or from a close outside its own candle, because
     then the real previous close is unknown.
@@ -52,7 +52,8 @@ def with_actions(history: DataFrame) -> DataFrame:
     base = F.col("close_price") - F.col("signed_d")
     stated = F.when((base > 0) & (F.abs(base - before) >= PRICE_TOLERANCE), base / before)
     jump = F.when(opened.between(F.col("low_price"), F.col("high_price")), opened / before)
-    fall_that_counts = F.when(F.col("official"), MARKED_DAY_FACTOR).otherwise(SPLIT_FACTOR)
+    is_official = F.col("bar_id") == _OFFICIAL_ID
+    fall_that_counts = F.when(is_official, MARKED_DAY_FACTOR).otherwise(SPLIT_FACTOR)
     estimated = F.when((jump <= fall_that_counts) | (jump >= 1 / SPLIT_FACTOR), jump)
     found = F.when(closes_in_range(), F.when(base.isNull(), estimated).otherwise(stated))
     action = (
@@ -61,9 +62,11 @@ def with_actions(history: DataFrame) -> DataFrame:
         .when(factor >= 1 / SPLIT_FACTOR, REVERSE_SPLIT)
     )
     evidence = F.when(base.isNull(), "opening_jump").otherwise("stated_change")
-    candles = checkpointed(history)
+    candles = traded(daily_histories(candidates, "bar_id"))
+    sessions = checkpointed(observed_calendar(traded(candidates)))
+    dates = sessions.select(F.col("cal_date").alias("trade_date"))
     return (
-        with_open_ordinal(candles, observed_calendar(candles))
+        with_open_ordinal(candles, sessions, dates_from=dates)
         .withColumn("previous_close", F.when(follows_directly, previous(sound_close)))
         .withColumn("action_factor", found)
         .withColumns(

@@ -1,13 +1,14 @@
 """Moving averages of the close, over calendar days or over traded days."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.money import cents, mean_price
 from wickline.functions.signals import line_cross
-from wickline.operators.histories import BY_DATE, previous
+from wickline.operators.histories import BY_DATE, following, previous
 from wickline.operators.latest import STOCK, STOCK_DAY, is_last_of_day, last_per_key
 from wickline.operators.skew import hot_stocks_apart, skew_join
 from wickline.session import written_out
@@ -92,21 +93,43 @@ def refreshed_after_load(daily_bars: DataFrame, is_new: Column) -> DataFrame:
 
     Only rows within an average's reach of a new row take part.
     """
-    new_dates = F.collect_set("trade_date").alias("new_dates")
-    loads = daily_bars.where(is_new).groupBy("stock_code").agg(new_dates)
+    # New dates within one block of days affect one unbroken span, so a stock has very few spans.
+    block = F.floor(F.unix_date("trade_date") / LOOK_BACK_DAYS)
+    span = F.struct(
+        F.min("trade_date").alias("first"), (F.max("trade_date") + LOOK_BACK_DAYS).alias("last")
+    )
+    affected = (
+        daily_bars.where(is_new)
+        .groupBy("stock_code", block)
+        .agg(span.alias("span"))
+        .groupBy("stock_code")
+        .agg(F.collect_list("span").alias("spans"))
+    )
 
-    def after_new_row(least: int, most: int) -> Column:
-        return F.exists("new_dates", lambda new: F.datediff("trade_date", new).between(least, most))
+    def in_span(days_before: int) -> Column:
+        return F.expr(f"exists(spans, s -> trade_date BETWEEN s.first - {days_before} AND s.last)")
 
     nearby = written_out(
-        skew_join(daily_bars, loads, STOCK, "bar_id")
-        .where(after_new_row(-LOOK_BACK_DAYS, LOOK_BACK_DAYS))
-        .withColumn("affected", after_new_row(0, LOOK_BACK_DAYS))
-        .select("bar_id", *STOCK_DAY, "close_price", "affected")
+        skew_join(daily_bars, affected, STOCK, "bar_id")
+        .where(in_span(days_before=LOOK_BACK_DAYS))
+        .select("bar_id", *STOCK_DAY, "close_price", in_span(days_before=0).alias("affected"))
     )
     return refreshed_rows(nearby).where("affected").select("bar_id", *STOCK_DAY, *AVERAGES)
 
 
+def averages_before(daily_bars: DataFrame, days: Collection[date]) -> DataFrame:
+    """Per stock and each of the days, the averages of the stock's latest bar before that day."""
+    applies_on = F.filter(
+        F.lit(sorted(days)).cast("array<date>"),
+        lambda day: (day > F.col("trade_date")) & (day <= F.coalesce("next_bar", day)),
+    )
+    return (
+        daily_averages(daily_bars)
+        .withColumn("next_bar", following("trade_date"))
+        .select("stock_code", F.explode(applies_on).alias("trade_date"), *AVERAGES)
+    )
+
+
 def average_crosses(averages: DataFrame, fast: str, slow: str) -> DataFrame:
     """The days on which one average crosses another, with the kind of cross as ``result``."""
     cross = line_cross(F.col(fast), F.col(slow), previous(fast), previous(slow))

@@ -1,7 +1,6 @@
 """Ways to walk each stock's bars in date order. All expect at most one row per stock and date."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,6 @@ BY_DATE = "PARTITION BY stock_code ORDER BY trade_date"
 Kernel = Callable[..., Sequence[np.ndarray]]
 
 
-@cache
 def by_date() -> WindowSpec:
     """Each stock's bars in date order."""
     return Window.partitionBy("stock_code").orderBy("trade_date")

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.adjustments import back_adjusted, price_history, with_actions
+from wickline.operators.adjustments import back_adjusted, candidate_candles, history_with_actions
 from wickline.operators.latest import STOCK_DAY, official_rows
-from wickline.plans.inputs import read_bars
 from wickline.sources.history import parse_responses
 from wickline.sources.warehouse import Warehouse
 
 
-def _history_with_actions(store: Warehouse) -> DataFrame:
+def _read_history(store: Warehouse) -> DataFrame:
     official = official_rows(parse_responses(store.documents("history_responses")))
-    return with_actions(price_history(read_bars(store), official))
+    return history_with_actions(candidate_candles(store.read("daily_bars"), official))
 
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +20,7 @@ def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     ``evidence`` is stated_change where the exchange's figures give the factor exactly, and
     opening_jump where it is estimated from the open.
     """
-    days = _history_with_actions(Warehouse(spark, data_dir))
+    days = _read_history(Warehouse(spark, data_dir))
     return days.where(F.col("action").isNotNull()).select(
         *STOCK_DAY, "action", "action_factor", "previous_close", "evidence"
     )
@@ -33,4 +32,4 @@ def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     One candle per stock and traded date, under the bars' column names, so the candle and average
     operators accept the result. Prices are the traded ones times ``price_factor``.
     """
-    return back_adjusted(_history_with_actions(Warehouse(spark, data_dir)))
+    return back_adjusted(_read_history(Warehouse(spark, data_dir)))

@@ -62,7 +62,7 @@ def category_top_movers(spark: SparkSession, data_dir: str, *, count: int = 5) -
 
 
 def volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate monthly volume cut-offs per category, to judge a stock's volume among its peers."""
+    """Estimate monthly volume cut-offs per category, to compare a stock with its peers."""
     store = Warehouse(spark, data_dir)
     return volume_cutoffs(read_bars(store), store.read("stock_list"))
 

@@ -1,24 +1,23 @@
 """Streams that keep quotes, the quote board, forming candles and alerts up to date."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.evaluation import names_that_apply
 from wickline.functions.signals import gap_reaches, percent_gap
-from wickline.operators.averages import daily_averages
+from wickline.operators.averages import averages_before
 from wickline.operators.calendar import on_open_days
 from wickline.operators.candles import with_candle_class
-from wickline.operators.histories import following, previous
+from wickline.operators.histories import previous
 from wickline.operators.latest import STOCK, STOCK_DAY, last_per_key
 from wickline.operators.merges import together
 from wickline.operators.quotes import POLL_ORDER, admitted_polls, as_quote_records, forming_candles
 from wickline.operators.screens import COMPARE_TYPES
 from wickline.operators.skew import skew_join
 from wickline.plans.quote_table import append_changed_quotes
-from wickline.session import cached, spread
+from wickline.session import cached, spread, written_out
 from wickline.sources.payloads import OK
 from wickline.sources.polls import (
     dated_polls,
@@ -32,6 +31,7 @@ from wickline.sources.warehouse import Publication, Warehouse
 from wickline.streaming.runner import UNTIL_CAUGHT_UP, Schedule, run_stream
 
 _ALERT_KEY = [*STOCK_DAY, "compare_type"]
+_ALERT_FIGURES = ("poll_id", "z", "ma20", "gap")
 
 
 def _ingest(polls: DataFrame, changes: Publication) -> None:
@@ -144,29 +144,36 @@ def stream_live_candlestick(
     return store.read("live_candles").select(*STOCK_DAY, "close_price", "up_down")
 
 
-def _raise_alerts(
-    averages: DataFrame, percentage: float, polls: DataFrame, changes: Publication
-) -> None:
-    store = changes.store
-    days = [day for (day,) in dated_polls(polls).select("trade_date").distinct().collect()]
-    applies_on = F.filter(
-        F.lit(days).cast("array<date>"),
-        lambda day: (day > F.col("as_of")) & (day <= F.coalesce("next_bar", day)),
-    )
-    bases = averages.select("stock_code", F.explode(applies_on).alias("trade_date"), "ma20")
-    gap, limit = F.col("gap"), F.lit(percentage)
-    sides = {kind: gap_reaches(gap, F.lit(kind), limit) for kind in COMPARE_TYPES}
-    in_session = on_open_days(dated_polls(spread(polls)), store.read("trading_calendar"))
-    alerts = (
-        skew_join(traded_quotes(in_session), bases, STOCK_DAY, "poll_id")
-        .withColumn("gap", percent_gap(F.col("z"), F.col("ma20")))
-        .withColumn("compare_type", F.explode(names_that_apply(sides)))
-        .groupBy(*_ALERT_KEY)
-        .agg(*(F.min_by(name, "poll_id").alias(name) for name in ("poll_id", "z", "ma20", "gap")))
-    )
-    if (raised := store.find("gap_alerts")) is not None:
-        alerts = alerts.join(raised.where(F.col("trade_date").isin(days)), _ALERT_KEY, "left_anti")
-    changes.append("gap_alerts", alerts)
+class _GapAlerts:
+    """A batch handler that goes through the bars once per day of polls, not once per batch."""
+
+    def __init__(self, percentage: float):
+        self._percentage = percentage
+        self._days: set[date] = set()
+        self._averages: DataFrame | None = None
+
+    def _averages_for(self, store: Warehouse, days: set[date]) -> DataFrame:
+        if self._averages is None or days - self._days:
+            added = averages_before(store.read("daily_bars"), days - self._days)
+            self._averages = together(written_out(added.select(*STOCK_DAY, "ma20")), self._averages)
+            self._days |= days
+        return self._averages
+
+    def __call__(self, polls: DataFrame, changes: Publication) -> None:
+        store, gap, limit = changes.store, F.col("gap"), F.lit(self._percentage)
+        days = {day for (day,) in dated_polls(polls).select("trade_date").distinct().collect()}
+        sides = {kind: gap_reaches(gap, F.lit(kind), limit) for kind in COMPARE_TYPES}
+        alerts = (
+            traded_quotes(on_open_days(dated_polls(spread(polls)), store.read("trading_calendar")))
+            .transform(skew_join, self._averages_for(store, days), STOCK_DAY, "poll_id")
+            .withColumn("gap", percent_gap(F.col("z"), F.col("ma20")))
+            .withColumn("compare_type", F.explode(names_that_apply(sides)))
+            .groupBy(*_ALERT_KEY)
+            .agg(*(F.min_by(name, "poll_id").alias(name) for name in _ALERT_FIGURES))
+        )
+        if (raised := store.find("gap_alerts", days)) is not None:
+            alerts = together(alerts.join(raised, _ALERT_KEY, "left_anti"), raised)
+        changes.replace_partitions("gap_alerts", alerts, F.col("trade_date"))
 
 
 def stream_ma_gap_alerts(
@@ -180,16 +187,8 @@ def stream_ma_gap_alerts(
     """Alert once a day when a stock's live price is far above or below its 20-day average.
 
     The average is that of the stock's latest bar before the day, among the bars stored when the run
-    starts. Appends to ``gap_alerts`` the first poll per stock, day and side.
+    first sees that day. Adds to ``gap_alerts`` the first poll per stock, day and side.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    averages = daily_averages(store.read("daily_bars")).select(
-        "stock_code",
-        F.col("trade_date").alias("as_of"),
-        following("trade_date").alias("next_bar"),
-        "ma20",
-    )
-    with cached(averages):
-        handle = partial(_raise_alerts, averages, percentage)
-        run_stream(store, "stream_ma_gap_alerts", "quote_polls", handle, schedule)
+    run_stream(store, "stream_ma_gap_alerts", "quote_polls", _GapAlerts(percentage), schedule)
     return store.read("gap_alerts")

@@ -30,8 +30,11 @@ UNTIL_CAUGHT_UP = Schedule(run_seconds=None)
 
 
 def _finish_current_batch(query: StreamingQuery) -> None:
-    seen = query.lastProgress
-    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == seen:
+    def last_finished() -> str | None:
+        return (query.lastProgress or {}).get("timestamp")
+
+    before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
         query.awaitTermination(_POLL_SECONDS)
 
 
