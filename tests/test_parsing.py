@@ -43,6 +43,7 @@ READINGS = {
         "&nbsp;&#160;\N{IDEOGRAPHIC SPACE}a&emsp;": "a",
         "&amp;lt; &lt;b&gt; &#x41;&#128512;&apos;&quot;": "&lt; <b> A\N{GRINNING FACE}'\"",
         "1 < 2 & 3 &unknown;": "1 < 2 & 3 &unknown;",
+        "&nbsp&#65&#x42 &amp c": "AB & c",
         "<span></span>": "",
     },
 }

@@ -1,6 +1,7 @@
 """Hot keys are spread over the tasks, and the ways of doing that change no result."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,14 @@ def test_salting_changes_no_result(nothing_is_small, how):
     assert tuples(salted) == tuples(rows.join(other, "key", how))
 
 
+def test_salting_both_sides_changes_no_result(nothing_is_small):
+    rows = skewed(nothing_is_small, 300)
+    other = nothing_is_small.range(200).selectExpr("least(id % 4, id % 50) AS key", "id AS partner")
+    salted = skew_join(rows, other, ["key"], "id", other_id="partner", rows_per_draw=2)
+    assert re.search(r"hashpartitioning\(key\S+ _salt\S+ _other_salt", physical_plan(salted))
+    assert tuples(salted) == tuples(rows.join(other, "key"))
+
+
 def test_no_task_gets_a_hot_key_whole(nothing_is_small):
     other = nothing_is_small.range(1000).selectExpr("id AS key")
     joined = skew_join(skewed(nothing_is_small, 1_000_000), other, ["key"], "id")

@@ -15,6 +15,7 @@ _REST_OF_TAG = rf"(?:[^>=]++|{_VALUE})*+>"
 _ANY_TAG = rf"</?[A-Za-z]{_REST_OF_TAG}"
 _NOT_SHOWN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 _CLASSES = rf"""(?i)\A(?>[^>=]|{_VALUE})*?(?<=[\s"'/])class\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
+_UNENDED_ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|nbsp|amp|lt|gt|quot)(?!;)"
 
 # Apache Commons Text is part of every Spark distribution.
 _ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
@@ -52,8 +53,9 @@ def cells(row: Column) -> Column:
 def text(cell: Column) -> Column:
     """What a reader sees in a cell: no tags, entities decoded, no white space at the ends."""
     bare = F.when(cell.contains("<"), F.regexp_replace(cell, _ANY_TAG, "")).otherwise(cell)
-    # The decoder knows the HTML 4 names, which lack the apostrophe.
-    known = F.replace(bare, F.lit("&apos;"), F.lit("&#39;"))
+    # The decoder needs the semicolon, and its HTML 4 names lack the apostrophe.
+    ended = F.regexp_replace(bare, _UNENDED_ENTITY, "$0;")
+    known = F.replace(ended, F.lit("&apos;"), F.lit("&#39;"))
     decoded = F.when(cell.contains("&"), F.try_reflect(*map(F.lit, _ENTITY_DECODER), known))
     return F.btrim(F.coalesce(decoded, bare), F.lit(WHITE_SPACE))
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.models.forecasts import limited_move
-from wickline.operators.calendar import join_by_date
 from wickline.operators.histories import previous
 from wickline.operators.latest import with_listing
-from wickline.session import checkpointed
+from wickline.operators.skew import skew_join
+from wickline.session import checkpointed, written_out
 
 MIN_BARS = 120
 
@@ -35,19 +35,19 @@ def _scaled_moves(traded_bars: DataFrame, min_bars: int) -> DataFrame:
 
 def _affinities(moves: DataFrame) -> DataFrame:
     """Per stock and category, how closely the stock follows it beyond following the market."""
-    market = moves.groupBy(F.col("trade_date").alias("cal_date")).agg(F.avg("move").alias("market"))
-    totals = (
-        moves.where(F.col("category").isNotNull())
-        .groupBy("trade_date", F.col("category").alias("candidate"))
+    same_day = Window.partitionBy("trade_date")
+    totals = written_out(
+        moves.groupBy("trade_date", F.col("category").alias("candidate"))
         .agg(F.sum("move").alias("total"), F.count("*").alias("members"))
+        .withColumn("market", F.sum("total").over(same_day) / F.sum("members").over(same_day))
+        .where(F.col("candidate").isNotNull())
     )
     own = F.col("category").eqNullSafe(F.col("candidate")).cast("int")
     others = F.col("members") - own
     peers = (F.col("total") - own * F.col("move")) / others - F.col("market")
     agreement = F.sum((F.col("move") - F.col("market")) * peers)
     return (
-        join_by_date(moves, "trade_date", market, "inner")
-        .join(totals, "trade_date")
+        skew_join(moves, totals, ["trade_date"], "stock_code")
         .where(others > 0)
         .groupBy("stock_code", "candidate")
         .agg(F.try_divide(agreement, F.sqrt(F.sum(peers * peers))).alias("affinity"))

@@ -30,10 +30,9 @@ def watched_codes(watchlist: DataFrame) -> DataFrame:
     return watchlist.select(clean_code("stock_code").alias("stock_code")).distinct()
 
 
-def of_watched_stocks(landed: DataFrame, watchlist: DataFrame, row_id: str) -> DataFrame:
-    """The landed rows of watched stocks, with clean codes."""
-    cleaned = landed.withColumn("stock_code", clean_code("stock_code"))
-    return skew_join(cleaned, watched_codes(watchlist), STOCK, row_id, "left_semi")
+def of_watched_stocks(rows: DataFrame, watchlist: DataFrame, row_id: str) -> DataFrame:
+    """The rows whose code, which must be clean already, is on the watchlist."""
+    return skew_join(rows, watched_codes(watchlist), STOCK, row_id, "left_semi")
 
 
 def is_among(stocks: str | Sequence[str] | None) -> Column:
@@ -44,9 +43,9 @@ def is_among(stocks: str | Sequence[str] | None) -> Column:
     return F.col("stock_code").isin([clean_code(F.lit(code)) for code in codes])
 
 
-def admitted_polls(polls: DataFrame, watchlist: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The polls of watched stocks on open days."""
-    return of_watched_stocks(on_open_days(dated_polls(polls), calendar), watchlist, "poll_id")
+def open_day_polls(polls: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The polls that were taken on open days."""
+    return on_open_days(dated_polls(polls), calendar)
 
 
 def gate_verdicts(polls: DataFrame, watchlist: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -84,7 +83,7 @@ def standing_quotes(polls: DataFrame) -> DataFrame:
 
 def forming_candles(polls: DataFrame, calendar: DataFrame) -> DataFrame:
     """The day's candle as each traded quote of an open day shows it. Copies stay."""
-    return traded_quotes(on_open_days(dated_polls(polls), calendar)).select(
+    return traded_quotes(open_day_polls(polls, calendar)).select(
         *STOCK_DAY,
         *POLL_ORDER,
         F.nullifzero("o").alias("open_price"),

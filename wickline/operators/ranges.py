@@ -33,7 +33,7 @@ def rows_in_ranges(requests: DataFrame, rows: DataFrame, row_id: str) -> DataFra
     The rows are read more than once. ``row_id`` tells those of one stock apart.
     """
     monthly = rows.withColumn("month", month_start("trade_date"))
-    paired = skew_join(monthly, _per_month(requests, rows), _BUCKET, row_id)
+    paired = skew_join(monthly, _per_month(requests, rows), _BUCKET, row_id, other_id="call_id")
     return paired.where(_within_range(F.col("trade_date"))).drop("month")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wickline.functions.signals import ABOVE, BELOW, PRICES, gap_reaches, percent_gap
 from wickline.operators.averages import LOOK_BACK_DAYS, daily_averages, refreshed_rows
 from wickline.operators.calendar import join_by_date, open_days, walk_open_days
+from wickline.operators.skew import skew_join
 from wickline.session import written_out
 from wickline.sources.schemas import AVERAGES
 
@@ -69,7 +70,7 @@ def screened_stocks(
     return (
         _figures(needed, columns)
         .select("stock_code", "trade_date", F.array(*columns).alias("figures"))
-        .join(days.withColumns(places), "trade_date")
+        .transform(skew_join, days.withColumns(places), ["trade_date"], "stock_code")
         .where(lacking | hit)
         .groupBy("call_id", "stock_code")
         .agg(F.bool_or(lacking).alias("lacking"))

@@ -74,12 +74,25 @@ def hot_stocks_apart(
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
+def _salted(
+    split: DataFrame, repeated: DataFrame, hot: DataFrame, row_id: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of one side one of its key's salts, and each row of the other side them all."""
+    keys, parts = hot.drop("_parts").columns, F.coalesce("_parts", F.lit(1))
+    one_salt, all_salts = F.pmod(F.hash(row_id), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    return (
+        split.join(hot, keys, "left").withColumn(salt, one_salt).drop("_parts"),
+        repeated.join(hot, keys, "left").withColumn(salt, all_salts).drop("_parts"),
+    )
+
+
 def skew_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     row_id: str,
     how: str = "inner",
+    other_id: str | None = None,
     rows_per_draw: int = ROWS_PER_DRAW,
 ) -> DataFrame:
     """An inner, left or left semi join in which one key may own a large share of ``rows``.
@@ -87,15 +100,22 @@ def skew_join(
     Unless a side is small, a hot key's rows are salted into as many parts as it has draws, and its
     rows in ``other`` are repeated for each part. Adaptive execution cannot be left to do this,
     because it does not split a join whose other side was just aggregated by the same key.
+
+    With ``other_id``, an inner join also salts the keys that are hot in ``other``.
     """
-    keys, hot = list(keys), None
-    if not (_can_be_broadcast(other) or _can_be_broadcast(rows)):
-        hot = hot_keys(rows, keys, [row_id], F.count("*").alias("_parts"), rows_per_draw)
-    if hot is None:
-        return rows.join(other, keys, how)
-    parts = F.coalesce("_parts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(row_id), parts))
-    repeated = other.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
-    )
-    return salted.drop("_parts").join(repeated.drop("_parts"), [*keys, "_salt"], how).drop("_salt")
+    if other_id and how != "inner":
+        raise ValueError("only an inner join can be salted on both sides")
+    if _can_be_broadcast(other) or _can_be_broadcast(rows):
+        return rows.join(other, list(keys), how)
+    # Parts of the two sides multiply, so each side needs only the square root.
+    parts = (F.ceil(F.sqrt(F.count("*"))) if other_id else F.count("*")).alias("_parts")
+    hot_in_rows = hot_keys(rows, keys, [row_id], parts, rows_per_draw)
+    hot_in_other = hot_keys(other, keys, [other_id], parts, rows_per_draw) if other_id else None
+    salts = []
+    if hot_in_rows is not None:
+        salts.append("_salt")
+        rows, other = _salted(rows, other, hot_in_rows, row_id, salts[-1])
+    if hot_in_other is not None:
+        salts.append("_other_salt")
+        other, rows = _salted(other, rows, hot_in_other, other_id, salts[-1])
+    return rows.join(other, [*keys, *salts], how).drop(*salts)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.text import clean_code
 from wickline.operators.backfill import FAILED, TODO, request_date, request_states
 from wickline.operators.latest import STOCK_DAY, end_of_day_quotes, official_rows
 from wickline.operators.merges import fresh_id, merge, with_merged_figures
@@ -76,8 +77,9 @@ def history_backfill(
     rows loaded so far.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    landed, watchlist = store.documents("history_responses"), store.read("watchlist")
-    responses = of_watched_stocks(landed, watchlist, "fetch_id").where(is_among(stocks))
+    landed = store.documents("history_responses").withColumn("stock_code", clean_code("stock_code"))
+    chosen = landed.where(is_among(stocks))
+    responses = of_watched_stocks(chosen, store.read("watchlist"), "fetch_id")
     if months is not None:
         asked = [request_date(F.lit(month)) for month in months]
         responses = responses.where(F.col("request_date").isin(asked))

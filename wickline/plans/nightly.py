@@ -9,7 +9,13 @@ from wickline.functions.times import exchange_now
 from wickline.operators.audits import repeated_days
 from wickline.operators.calendar import on_open_days
 from wickline.operators.indicators import INDICATOR_COLUMNS, needed_from, with_indicators
-from wickline.operators.latest import STOCK_DAY, current_bars, end_of_day_quotes, official_rows
+from wickline.operators.latest import (
+    STOCK_DAY,
+    current_bars,
+    end_of_day_quotes,
+    official_rows,
+    traded,
+)
 from wickline.operators.merges import BAR_COLUMNS, KEPT, as_bars, fresh_id, mended_bars
 from wickline.plans.inputs import read_bars
 from wickline.reporting import report, report_counts
@@ -29,32 +35,35 @@ def _load_history(store: Warehouse, changes: Publication) -> dict[str, DataFrame
 
 
 def _extend_bars(store: Warehouse, changes: Publication) -> dict[str, DataFrame]:
-    stored = store.read("daily_bars")
-    traded = store.read("nightly_history").where(F.col("close_price") > 0)
+    bars = read_bars(store)
+    # Superseded rows are dropped once. Later nights find the table tidy and only append to it.
+    if not store.fact("daily_bars", "one_per_day"):
+        bars = changes.replace("daily_bars", bars)
     missing = (
-        on_open_days(traded, store.read("trading_calendar"))
-        .join(stored, STOCK_DAY, "left_anti")
+        on_open_days(traded(store.read("nightly_history")), store.read("trading_calendar"))
+        .join(bars, STOCK_DAY, "left_anti")
         .withColumn("bar_id", fresh_id(store.last_id("daily_bars")))
         .withColumn("loaded_at", exchange_now())
     )
-    # Superseded rows are dropped once. Later nights find the table tidy and only append to it.
-    if not store.fact("daily_bars", "one_per_day"):
-        changes.replace("daily_bars", read_bars(store))
     added = changes.replace("nightly_bars", missing, also_append_to="daily_bars", one_per_day=True)
     return {"added": added}
 
 
 def _compute_signals(store: Warehouse, changes: Publication) -> dict[str, DataFrame]:
-    bars, added = store.read("daily_bars"), store.read("nightly_bars")
+    bars = store.read("daily_bars")
     if repeated := repeated_days(bars).first():
         raise ValueError(f"{repeated.stock_code} has several bars on {repeated.trade_date}")
-    first_added = added.groupBy("stock_code").agg(F.min("trade_date").alias("first_added"))
+    first_added = (
+        store.read("nightly_bars")
+        .groupBy("stock_code")
+        .agg(F.min("trade_date").alias("first_date"), F.min("bar_id").alias("first_id"))
+    )
     indicators = with_indicators(
-        needed_from(bars.join(first_added, "stock_code"), F.col("first_added")),
+        needed_from(bars.join(first_added, "stock_code"), F.col("first_date")),
         store.read("trading_calendar"),
         store.read("volume_thresholds"),
     )
-    signals = indicators.join(added.select("bar_id"), "bar_id").select(*INDICATOR_COLUMNS)
+    signals = indicators.where("bar_id >= first_id").select(*INDICATOR_COLUMNS)
     return {"signals": changes.append("nightly_signals", signals.drop("kd_signal"))}
 
 

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from wickline.functions.evaluation import names_that_apply
 from wickline.functions.signals import gap_reaches, percent_gap
 from wickline.operators.averages import averages_before
-from wickline.operators.calendar import on_open_days
 from wickline.operators.candles import with_candle_class
 from wickline.operators.histories import previous
 from wickline.operators.latest import STOCK, STOCK_DAY, last_per_key
 from wickline.operators.merges import together
-from wickline.operators.quotes import POLL_ORDER, admitted_polls, as_quote_records, forming_candles
+from wickline.operators.quotes import (
+    POLL_ORDER,
+    as_quote_records,
+    forming_candles,
+    of_watched_stocks,
+    open_day_polls,
+)
 from wickline.operators.screens import COMPARE_TYPES
 from wickline.operators.skew import skew_join
 from wickline.plans.quote_table import append_changed_quotes
@@ -34,22 +39,28 @@ _ALERT_KEY = [*STOCK_DAY, "compare_type"]
 _ALERT_FIGURES = ("poll_id", "z", "ma20", "gap")
 
 
+def _admitted_records(polls: DataFrame, store: Warehouse) -> DataFrame:
+    """The watched stocks' polls of open days that are not yet written; failed ones with payload."""
+    parsed = parse_polls(open_day_polls(spread(polls), store.read("trading_calendar")))
+    records = as_quote_records(parsed).withColumn(
+        "payload", F.when(F.col("status") != OK, F.col("payload"))
+    )
+    # Copies go before the joins, because no salt can tell them apart.
+    distinct = once_per_poll(records, "stock_code", "status", "payload", *QUOTE_RECORD)
+    admitted = of_watched_stocks(distinct, store.read("watchlist"), "poll_id")
+    if (last := store.find("live_quotes_last")) is None:
+        return admitted
+    written_up_to = last.select("stock_code", F.col("poll_id").alias("last_written"))
+    compared = skew_join(admitted, written_up_to, STOCK, "poll_id", "left")
+    return compared.where("last_written IS NULL OR poll_id > last_written")
+
+
 def _ingest(polls: DataFrame, changes: Publication) -> None:
-    store = changes.store
-    admitted = admitted_polls(spread(polls), *map(store.read, ("watchlist", "trading_calendar")))
-    if (last := store.find("live_quotes_last")) is not None:
-        written_up_to = last.select("stock_code", F.col("poll_id").alias("last_written"))
-        admitted = skew_join(admitted, written_up_to, STOCK, "poll_id", "left").where(
-            "last_written IS NULL OR poll_id > last_written"
-        )
     usable, reason = F.col("status") == OK, F.col("status").alias("reason")
-    records = as_quote_records(parse_polls(admitted)).withColumn(
-        "payload", F.when(~usable, F.col("payload"))
-    )
-    with cached(once_per_poll(records, "stock_code", "status", "payload", *QUOTE_RECORD)) as parsed:
-        append_changed_quotes(changes, "live_quotes", parsed.where(usable), ["poll_id"])
+    with cached(_admitted_records(polls, changes.store)) as records:
+        append_changed_quotes(changes, "live_quotes", records.where(usable), ["poll_id"])
         changes.append(
-            "live_rejects", parsed.where(~usable).select("poll_id", *STOCK_DAY, reason, "payload")
+            "live_rejects", records.where(~usable).select("poll_id", *STOCK_DAY, reason, "payload")
         )
 
 
@@ -163,9 +174,12 @@ class _GapAlerts:
         store, gap, limit = changes.store, F.col("gap"), F.lit(self._percentage)
         days = {day for (day,) in dated_polls(polls).select("trade_date").distinct().collect()}
         sides = {kind: gap_reaches(gap, F.lit(kind), limit) for kind in COMPARE_TYPES}
+        # Only the first poll at each price can raise an alert, so a busy stock brings few rows.
         alerts = (
-            traded_quotes(on_open_days(dated_polls(spread(polls)), store.read("trading_calendar")))
-            .transform(skew_join, self._averages_for(store, days), STOCK_DAY, "poll_id")
+            traded_quotes(open_day_polls(spread(polls), store.read("trading_calendar")))
+            .groupBy(*STOCK_DAY, "z")
+            .agg(F.min("poll_id").alias("poll_id"))
+            .join(self._averages_for(store, days), STOCK_DAY)
             .withColumn("gap", percent_gap(F.col("z"), F.col("ma20")))
             .withColumn("compare_type", F.explode(names_that_apply(sides)))
             .groupBy(*_ALERT_KEY)
