@@ -79,10 +79,10 @@ class NeighbourSearch:
 
         The latter are prefixed with ``match_``. The queries are read several times.
         """
-        first = queries.limit(self.exact_queries + 1).toArrow()
-        if len(first) <= self.exact_queries:
-            return self._scan(first, corpus, self.count)
-        return self._search_cells(queries, corpus)
+        query_total = queries.count()
+        if query_total <= self.exact_queries:
+            return self._scan(queries.toArrow(), corpus, self.count)
+        return self._search_cells(queries, query_total, corpus)
 
     def _directions(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         vectors = np.nan_to_num(matrix(rows["vector"]))
@@ -175,8 +175,8 @@ class NeighbourSearch:
                 needed.append(np.sort(turn[similarity >= min(least, similarity[place])])[place])
         return int(np.quantile(needed or [len(centres)], self.quality, method="higher"))
 
-    def _search_cells(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-        query_total, corpus_total = queries.count(), corpus.count()
+    def _search_cells(self, queries: DataFrame, query_total: int, corpus: DataFrame) -> DataFrame:
+        corpus_total = corpus.count()
         affordable = _SAMPLE_NUMBERS // (_SAMPLE_ROWS_PER_CELL * len(queries.first()["vector"]))
         # Placing the corpus costs more with more cells, and searching it less; this evens them.
         balanced = 4 * math.isqrt(query_total)

@@ -70,8 +70,9 @@ def hot_stocks_apart(
     stocks = hot_keys(rows, ["stock_code"], [row_id], F.count("*"))
     if stocks is None:
         return ordinary(rows)
-    is_hot = F.col("stock_code").isin([stock.stock_code for stock in stocks.collect()])
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    code = F.col("stock_code")
+    is_hot = code.isin([stock.stock_code for stock in stocks.collect()])
+    return ordinary(rows.where(~is_hot | code.isNull())).unionByName(hot(rows.where(is_hot)))
 
 
 def _salted(
