@@ -116,6 +116,12 @@ def test_searching_cells_finds_nearly_the_best_shapes(spark, medium_market):
     assert share_of_close_shapes(found.toPandas(), medium_market, 1.2) >= 0.9
 
 
+def test_a_stock_in_a_nearly_empty_cell_still_gets_all_its_neighbours(spark, medium_market):
+    vectors = return_vectors(read_traded_bars(Warehouse(spark, medium_market)), 2024)
+    found = similar_movers(vectors, 5, 60, exact_queries=1, cell_rows=4, quality=0).toPandas()
+    assert 0 < share_of_close_neighbours(found, medium_market, 0.02) < 1
+
+
 def test_a_lone_stock_has_no_neighbour(spark, data):
     land(data, daily_bars=priced("A", walk(0)))
     assert similar_stocks(spark, data).isEmpty()

@@ -126,6 +126,16 @@ def test_a_timed_run_ingests_what_lands_meanwhile_and_stops(spark, data, out):
     assert tuples(rejects, "poll_id", "reason", "payload") == [(4, "unreadable", "cut off")]
 
 
+def test_ingest_skips_a_copy_and_sets_aside_a_poll_that_comes_out_of_turn(spark, data, out):
+    older, newer = (poll(n, "A", n, quote_payload(z=str(n))) for n in (1, 2))
+    land(data, watchlist=[{"stock_code": "A"}], trading_calendar=samples.calendar(1))
+    land_in_turn(data, "quote_polls", [newer], [older, newer])
+    written = quotes.live_quote_ingest(spark, data, output_dir=out, schedule=FILE_BY_FILE)
+    assert tuples(written, "poll_id") == [(2,)]
+    rejects = read_table(spark, out, "live_rejects")
+    assert tuples(rejects, "poll_id", "reason") == [(1, "out_of_turn")]
+
+
 def test_a_stream_without_input_gives_an_empty_table_and_is_bound_to_its_folder(spark, tmp_path):
     (tmp_path / "quote_polls.parquet").mkdir()
     out = str(tmp_path / "out")

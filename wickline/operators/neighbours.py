@@ -184,8 +184,17 @@ class NeighbourSearch:
         centres = self._centres(_sample(corpus, corpus_total, cells * _SAMPLE_ROWS_PER_CELL), cells)
         placed = self._in_cells(corpus, centres, 1)
         probes = self._probes_needed(_sample(queries, query_total, _TRIAL_QUERIES), placed, centres)
-        matches = self._search_tiles(self._in_cells(queries, centres, probes), placed)
-        return self._ranked(matches.select(*self._match_schema(corpus).names), self.count)
+
+        def search(asked: DataFrame, cells_each: int) -> DataFrame:
+            matches = self._search_tiles(self._in_cells(asked, centres, cells_each), placed)
+            return self._ranked(matches.select(*self._match_schema(corpus).names), self.count)
+
+        found = checkpointed(search(queries, probes))
+        # A query whose cells hold too few rows of other stocks searches all cells instead.
+        short = queries.join(found.where(F.col("rank") == self.count), "stock_code", "left_anti")
+        if short.isEmpty():
+            return found
+        return found.join(short, "stock_code", "left_anti").unionByName(search(short, len(centres)))
 
     def _search_tiles(self, probing: DataFrame, placed: DataFrame) -> DataFrame:
         def parts(rows: DataFrame, name: str) -> DataFrame:

@@ -50,7 +50,7 @@ def return_vectors(traded_bars: DataFrame, year: int) -> DataFrame:
     )
 
 
-def similar_movers(vectors: DataFrame, count: int, min_returns: int, **tuning: int) -> DataFrame:
+def similar_movers(vectors: DataFrame, count: int, min_returns: int, **tuning: float) -> DataFrame:
     """For each stock with enough returns, the ``count`` others with the greatest cosine to it."""
     eligible = vectors.where((F.col("returns") >= min_returns) & F.col("moved"))
     stocks = checkpointed(eligible.select("stock_code", "vector"))
@@ -63,7 +63,7 @@ def similar_movers(vectors: DataFrame, count: int, min_returns: int, **tuning: i
     )
 
 
-def look_alike_charts(traded_bars: DataFrame, bars: int = SHAPE_BARS, **tuning: int) -> DataFrame:
+def look_alike_charts(traded_bars: DataFrame, bars: int = SHAPE_BARS, **tuning: float) -> DataFrame:
     """For each stock's latest shape, the nearest shape in any other stock's history.
 
     A shape is a stretch of closes, standardised. All shapes have the same length, so the nearest is

@@ -40,7 +40,7 @@ _ALERT_FIGURES = ("poll_id", "z", "ma20", "gap")
 
 
 def _admitted_records(polls: DataFrame, store: Warehouse) -> DataFrame:
-    """The watched stocks' polls of open days that are not yet written; failed ones with payload."""
+    """The watched stocks' polls of open days, parsed. Only failed ones keep their payload."""
     parsed = parse_polls(open_day_polls(spread(polls), store.read("trading_calendar")))
     records = as_quote_records(parsed).withColumn(
         "payload", F.when(F.col("status") != OK, F.col("payload"))
@@ -51,8 +51,8 @@ def _admitted_records(polls: DataFrame, store: Warehouse) -> DataFrame:
     if (last := store.find("live_quotes_last")) is None:
         return admitted
     written_up_to = last.select("stock_code", F.col("poll_id").alias("last_written"))
-    compared = skew_join(admitted, written_up_to, STOCK, "poll_id", "left")
-    return compared.where("last_written IS NULL OR poll_id > last_written")
+    status = F.expr("if(poll_id < last_written, 'out_of_turn', status)")
+    return skew_join(admitted, written_up_to, STOCK, "poll_id", "left").withColumn("status", status)
 
 
 def _ingest(polls: DataFrame, changes: Publication) -> None:
@@ -75,7 +75,8 @@ def live_quote_ingest(
 
     A quote is written if it differs from the stock's previous one, which is remembered across
     restarts. Appends to ``stock_data`` and, with the poll ids, to ``live_quotes``, which is
-    returned. Polls without a usable quote go to ``live_rejects``.
+    returned. Polls without a usable quote go to ``live_rejects``, as do those that land after a
+    later poll of their stock has been written.
     """
     store = Warehouse(spark, data_dir, output_dir)
     run_stream(store, "live_quote_ingest", "quote_polls", _ingest, schedule)

@@ -30,11 +30,17 @@ UNTIL_CAUGHT_UP = Schedule(run_seconds=None)
 
 
 def _finish_current_batch(query: StreamingQuery) -> None:
+    """Wait for the batch in progress, or for the first one if the stream is still starting."""
+
     def last_finished() -> str | None:
         return (query.lastProgress or {}).get("timestamp")
 
+    def is_busy() -> bool:
+        status = query.status
+        return status["isTriggerActive"] or status["message"].startswith("Initializing")
+
     before = last_finished()
-    while query.isActive and query.status["isTriggerActive"] and last_finished() == before:
+    while query.isActive and is_busy() and last_finished() == before:
         query.awaitTermination(_POLL_SECONDS)
 
 
