@@ -1,16 +1,22 @@
-import logging
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.rough import rough_tables
-from tests.support import land
+from tests.support import land, physical_plan
+from wickline.reporting import take_reports
 from wickline.session import build_session
 
 
+def stored_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
@@ -29,17 +35,17 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def small_market() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_market() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_market() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return stored_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +64,26 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def reports(caplog) -> Callable[[], list[str]]:
-    """Turns run reports on and gives the lines logged so far."""
-    caplog.set_level(logging.INFO, "wickline")
-    return lambda: [record.getMessage() for record in caplog.records if record.name == "wickline"]
+def reports() -> Callable[[], list[str]]:
+    """Gives a line for each row that the test's jobs have reported so far."""
+    lines = []
+
+    def so_far() -> list[str]:
+        lines.extend(f"{title}: {row}" for title, rows in take_reports() for row in rows)
+        return lines
+
+    take_reports()
+    return so_far
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all that the test writes, intermediate results included."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, frame: DataFrame) -> None:
+        plans.append(physical_plan(frame))
+        create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
+    return plans

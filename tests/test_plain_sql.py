@@ -15,7 +15,7 @@ BATCH_JOBS = {
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_sql_on_a_rough_market(spark, rough_market, name):
+def test_job_matches_its_sql_on_a_rough_market(spark, rough_market, name, written_plans):
     result = BATCH_JOBS[name](spark, rough_market)
     assert assert_matches_sql(result, name, rough_market) > 0
-    assert UNWANTED_STEPS.isdisjoint(physical_plan(result).split())
+    assert UNWANTED_STEPS.isdisjoint(" ".join([*written_plans, physical_plan(result)]).split())

@@ -80,7 +80,7 @@ def ma_incremental(
         changes.fold_in("moving_averages", refreshed, month_start("trade_date"), _by_bar_id)
         if newest := stored.where(is_new).agg(F.max(loaded_at)).first()[0]:
             changes.progress["ma_incremental"] = newest.isoformat()
-    report_counts("averages", refreshed=refreshed)
+    report_counts("averages", refreshed=refreshed.count())
     return refreshed
 
 

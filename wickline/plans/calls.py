@@ -21,7 +21,7 @@ from wickline.sources.warehouse import Warehouse
 def _checked_calls(store: Warehouse, routine: str) -> DataFrame:
     calls = store.read("procedure_calls").where(F.col("proc_name") == routine)
     calendar = store.read("trading_calendar")
-    report(f"{routine} calls", lambda: problems(calls, calendar).groupBy("problem").count())
+    report(f"{routine} calls", problems(calls, calendar).groupBy("problem").count())
     return calls_of(calls, routine)
 
 

@@ -27,7 +27,8 @@ def candlestick_all(spark: SparkSession, data_dir: str) -> DataFrame:
     negative number for a fall. It is 0 for an equal close and 99 where that cannot be told.
     """
     store = Warehouse(spark, data_dir)
-    report_counts("stock and date pairs", with_several_rows=repeated_days(store.read("daily_bars")))
+    repeated = repeated_days(store.read("daily_bars")).count()
+    report_counts("stock and date pairs", with_several_rows=repeated)
     return candle_classes(read_bars(store))
 
 
@@ -77,7 +78,6 @@ def ohlcv_extract(
             bucket,
             covering=store.partitions(name),
             sort_by=["stock_code", "seq_no"],
-            gather=True,
             buckets=buckets,
         )
 

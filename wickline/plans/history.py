@@ -13,8 +13,9 @@ from wickline.operators.merges import fresh_id, merge, with_merged_figures
 from wickline.operators.quotes import is_among, of_watched_stocks
 from wickline.plans.quote_table import append_changed_quotes
 from wickline.reporting import report, report_counts
-from wickline.session import cached
+from wickline.session import cached, written_out
 from wickline.sources.history import accepted_rows, parse_responses, rejected_rows
+from wickline.sources.payloads import OK
 from wickline.sources.schemas import END_OF_DAY, FIGURES, QUOTE_RECORD
 from wickline.sources.warehouse import Warehouse
 
@@ -27,9 +28,9 @@ def history_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     ``status`` is ok, short, bad_date or bad_count. Responses without rows are counted in the report
     and listed by :func:`history_rejects`.
     """
-    parsed = parse_responses(Warehouse(spark, data_dir).documents("history_responses"))
+    parsed = written_out(parse_responses(Warehouse(spark, data_dir).documents("history_responses")))
     has_row = F.col("row_no").isNotNull()
-    report("responses without rows", lambda: parsed.where(~has_row).groupBy("status").count())
+    report("responses without rows", parsed.where(~has_row).groupBy("status").count())
     return parsed.where(has_row)
 
 
@@ -58,7 +59,7 @@ def backfill_grid(
     with store.publish() as changes:
         grid = changes.replace("backfill_grid", request_states(*inputs, first_month, last_month))
         changes.replace("backfill_work", grid.where(F.col("status").isin(FAILED, TODO)))
-    report("requests", lambda: grid.groupBy("status").count())
+    report("requests", grid.groupBy("status").count())
     return grid
 
 
@@ -89,10 +90,11 @@ def history_backfill(
         records = accepted_rows(parsed).withColumn("trade_time", F.lit(END_OF_DAY))
         with store.publish() as changes:
             written = append_changed_quotes(changes, "history_quotes", records, _ARRIVAL_ORDER)
-            rejected = changes.append("history_rejects", rejected_rows(parsed))
+            changes.append("history_rejects", rejected_rows(parsed))
             changes.append("loaded_responses", parsed.select("fetch_id").distinct())
-        skipped = records.join(written, _ARRIVAL_ORDER, "left_anti")
-        report_counts("rows", written=written, skipped=skipped, rejected=rejected)
+        accepted, rows = parsed.agg(F.count_if(F.col("status") == OK), F.count("*")).first()
+        added = written.count()
+        report_counts("rows", written=added, skipped=accepted - added, rejected=rows - accepted)
     return store.read("history_quotes").select(*_ARRIVAL_ORDER, "stock_code", *QUOTE_RECORD)
 
 
@@ -114,5 +116,5 @@ def history_upsert(
         outcome = changes.replace("history_merge", merged.withColumn("record_id", record_id))
         changes.replace("stock_data", with_merged_figures(stored, outcome))
         changes.replace("history_merge_rejects", rejected_rows(parsed))
-    report("merged", lambda: outcome.groupBy("merge_action").count())
+    report("merged", outcome.groupBy("merge_action").count())
     return outcome.select(*STOCK_DAY, *FIGURES, "merge_action")

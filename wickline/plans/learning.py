@@ -52,7 +52,7 @@ def next_day_rise(
     past = forecasts.known_before(examples, score_from)
     model = _model(store, "rise_model", lambda: forecasts.fit_rise_model(past), use_saved_model)
     scored = forecasts.rise_probabilities(model, examples.where(F.col("trade_date") >= score_from))
-    report("log loss", lambda: forecasts.log_losses(scored, past))
+    report("log loss", forecasts.log_losses(scored, past))
     return scored
 
 
@@ -74,7 +74,7 @@ def volume_forecast(
     past = forecasts.known_before(examples, score_from)
     model = _model(store, "volume_model", lambda: forecasts.fit_volume_model(past), use_saved_model)
     scored = forecasts.volume_forecasts(model, examples.where(F.col("trade_date") >= score_from))
-    report("mean squared log error", lambda: forecasts.squared_log_errors(scored))
+    report("mean squared log error", forecasts.squared_log_errors(scored))
     return scored.drop("volume")
 
 
@@ -89,7 +89,7 @@ def stock_clusters(
     clustered = with_cluster(stock_traits(read_bars(store)), clusters)
     with store.publish() as changes:
         centres = changes.replace("cluster_centres", cluster_centres(clustered))
-    report("cluster", lambda: centres.orderBy("cluster_id"))
+    report("cluster", centres.orderBy("cluster_id"))
     return clustered
 
 
@@ -99,8 +99,8 @@ def category_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     A prediction never uses the stock's own listing, so the reported accuracy is a held-out one.
     """
     store = Warehouse(spark, data_dir)
-    inferred = inferred_categories(read_traded_bars(store), store.read("stock_list"))
-    report("accuracy", lambda: accuracies(inferred))
+    inferred = checkpointed(inferred_categories(read_traded_bars(store), store.read("stock_list")))
+    report("accuracy", accuracies(inferred))
     return inferred
 
 
@@ -116,6 +116,6 @@ def quote_anomalies(
     readings = quote_readings(store.documents("quote_polls"))
     with store.publish() as changes:
         profiles = changes.replace("quote_profiles", stock_profiles(readings))
-    scored = scored_quotes(readings, profiles)
-    report("quotes", lambda: scored.groupBy("symptom").count())
+    scored = checkpointed(scored_quotes(readings, profiles))
+    report("quotes", scored.groupBy("symptom").count())
     return scored

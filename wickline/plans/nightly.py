@@ -88,7 +88,7 @@ def nightly_run(spark: SparkSession, data_dir: str, *, output_dir: str | None =
         with store.publish() as changes:
             outputs = STAGES[stage](store, changes)
             changes.progress["nightly_run"] = pending
-        report_counts(f"stage {stage}", **outputs)
+        report_counts(f"stage {stage}", **{name: rows.count() for name, rows in outputs.items()})
     return store.read("nightly_signals")
 
 
@@ -111,5 +111,5 @@ def daily_bars_merge(
     }
     with store.publish() as changes:
         written = changes.replace("daily_bars", merged.withColumns(bookkeeping), one_per_day=True)
-    report("merged", lambda: written.groupBy("merge_action").count())
+    report("merged", written.groupBy("merge_action").count())
     return written.select(*STOCK_DAY, *BAR_COLUMNS.values(), "k_value", "d_value", "merge_action")

@@ -50,7 +50,7 @@ def stock_data_compact(
     )
     with store.publish() as changes:
         written = changes.replace("stock_data", firsts)
-    report_counts("compacted", before=stored, after=written)
+    report_counts("compacted", before=stored.count(), after=written.count())
     return written.select("record_id", "stock_code", *QUOTE_RECORD, "copies")
 
 

@@ -1,25 +1,43 @@
-"""Run reports, logged at INFO level on the ``wickline`` logger.
+"""Run reports: short summaries that jobs make of their work, such as counts per reason or per year.
 
-A report costs a Spark job, so it is computed only when that level is enabled. The command line
-enables it.
+Every report is kept for :func:`take_reports` and logged at INFO level on the ``wickline`` logger.
 """
 
 import logging
-from collections.abc import Callable
+from collections import deque
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 LOG = logging.getLogger("wickline")
 
 
-def report(title: str, summary: Callable[[], DataFrame]) -> None:
-    """Log each row of a short summary, such as counts per reason or per year."""
-    if LOG.isEnabledFor(logging.INFO):
-        for row in summary().toLocalIterator():
-            LOG.info("%s: %s", title, row.asDict())
+class Report(NamedTuple):
+    """A title and the rows of its summary."""
 
+    title: str
+    rows: list[dict[str, Any]]
 
-def report_counts(title: str, **parts: DataFrame) -> None:
-    """Log how many rows each named part has."""
-    if LOG.isEnabledFor(logging.INFO):
-        LOG.info("%s: %s", title, {name: rows.count() for name, rows in parts.items()})
+
+_UNREAD: deque[Report] = deque(maxlen=1000)
+
+
+def _issue(title: str, rows: list[dict[str, Any]]) -> None:
+    _UNREAD.append(Report(title, rows))
+    for row in rows:
+        LOG.info("%s: %s", title, row)
+
+
+def report(title: str, summary: DataFrame) -> None:
+    """Report the rows of a summary, whose number must not grow with the data."""
+    _issue(title, [row.asDict() for row in summary.collect()])
+
+
+def report_counts(title: str, **counts: int) -> None:
+    """Report some named numbers of rows."""
+    _issue(title, [counts])
+
+
+def take_reports() -> list[Report]:
+    """The reports made in this process since the last call, oldest first, the last 1000 at most."""
+    return [_UNREAD.popleft() for _ in range(len(_UNREAD))]
