@@ -3,6 +3,8 @@
 import json
 import random
 import re
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 from tests import samples
@@ -76,8 +78,23 @@ def test_stored_pages(spark, medium_market):
     assert_same_rows(html_table_rows(spark, medium_market).collect(), expected)
 
 
+def test_every_character_reference(spark, data):
+    numbers = [*range(300), 12288, 0xD800, 0xFFFE, 0x1F600, 9999999, 10**30]
+    references = [
+        *(f"&{name}" for name in [*html5, "unknown;", "#;", "#x;", "", "amp;lt;", "notit;"]),
+        *(form.format(n) for n in numbers for form in ("&#{};", "&#{}", "&#x{:x};", "&#X{:X}")),
+    ]
+    cells = [f"R&amp;D {reference}z" for reference in references]
+    pages = [samples.page(n, samples.table([[cell]])) for n, cell in enumerate(cells)]
+    land(data, holdings_pages=pages, holiday_pages=[], listing_pages=[])
+    found = tuples(html_table_rows(spark, data), "page_id", "cells")
+    assert found == [(n, [unescape(cell)]) for n, cell in enumerate(cells)]
+
+
 def test_corrupted_quotes(spark, data):
+    endings = ['],"x":[1', '],"body":[{}', '],"whole":true}', "]}", ",{}", ',{}]} {"x":[1']
     payloads = corrupted(samples.quote_payload(), 20_000)
+    payloads += [samples.quote_payload() + ending for ending in endings]
     land(data, quote_polls=[samples.poll(n, "A", 0, each) for n, each in enumerate(payloads)])
     found = {payloads[n]: said for n, said in tuples(quote_parse(spark, data), "poll_id", "status")}
     assert found == {payload: quote_status(payload) for payload in payloads}

@@ -1,5 +1,9 @@
 """Tables, rows and cells of HTML pages whose tables are closed properly and not nested."""
 
+import re
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +21,11 @@ _NOT_SHOWN = r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)"
 _CLASSES = rf"""(?i)\A(?>[^>=]|{_VALUE})*?(?<=[\s"'/])class\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 _UNENDED_ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|nbsp|amp|lt|gt|quot)(?!;)"
 
+# Any character reference, and any but the usual ones, which the JVM decodes as browsers do.
+_REFERENCE = re.compile(r"&(?:#[0-9]{1,99}|#[xX][0-9a-fA-F]+|#|[A-Za-z0-9]+);?")
+_USUAL = r"amp|lt|gt|quot|nbsp|#(?:3[2-9]|[4-9]\d|160|[1-4]\d{4}|x[aA]0|x[1-9]\p{XDigit}{3})"
+_UNUSUAL_REFERENCE = rf"&(?!(?:{_USUAL});)[#A-Za-z0-9]"
+
 # Apache Commons Text is part of every Spark distribution.
 _ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 
@@ -25,9 +34,24 @@ def _element(name: str) -> Column:
     return F.lit(rf"(?is)<{name}(?=[\s/>]){_REST_OF_TAG}(.*?)</{name}\s*>")
 
 
+def _with_numeric_references(pages: pa.Array) -> pa.Array:
+    def spelled_out(reference: re.Match) -> str:
+        return "".join(f"&#{ord(character)};" for character in unescape(reference[0]))
+
+    rewritten = [page and _REFERENCE.sub(spelled_out, page) for page in pages.to_pylist()]
+    return pa.array(rewritten, pa.string())
+
+
+def _decodable(html: Column) -> Column:
+    """The same page with references that :func:`text` knows. Only unusual pages go to Python."""
+    unusual = F.when(html.rlike(_UNUSUAL_REFERENCE), html)
+    return F.coalesce(F.arrow_udf(_with_numeric_references, "string")(unusual), html)
+
+
 def tables(html: Column) -> Column:
     """The markup of each table on a page, in document order."""
-    return F.regexp_extract_all(F.regexp_replace(html, _NOT_SHOWN, ""), _element("table"), 0)
+    shown = F.regexp_replace(_decodable(html), _NOT_SHOWN, "")
+    return F.regexp_extract_all(shown, _element("table"), 0)
 
 
 def first_table(html: Column, class_name: str) -> Column:

@@ -1,5 +1,7 @@
 """Strict reading of landed JSON payloads."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,21 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# The key of the envelope's list and of its closing element. No payload can know it, so none can
+# end that list and forge the rest.
+_KEY = f"k{uuid.uuid4().hex[:12]}"
+
 
 def _parse(field: str, field_type: str) -> Column:
     # Spark ignores whatever follows a top-level object. Inside an envelope it is an error.
-    envelope = F.concat(F.lit('{"body":['), F.col("payload"), F.lit('],"whole":true}'))
-    schema = f"body array<struct<{field}: {field_type}>>, whole boolean, damaged string"
+    envelope = F.concat(F.lit(f'{{"{_KEY}":['), F.col("payload"), F.lit(f',{{"{_KEY}":true}}]}}'))
+    schema = f"{_KEY} array<struct<{field}: {field_type}, {_KEY}: boolean>>, damaged string"
     return F.from_json(envelope, schema, _STANDARD_JSON)
 
 
 def _is_one_object(parsed: str) -> str:
-    sound = f"{parsed}.whole AND {parsed}.damaged IS NULL"
-    return f"({sound} AND size({parsed}.body) = 1 AND get({parsed}.body, 0) IS NOT NULL) IS TRUE"
+    sound = f"get({parsed}.{_KEY}, 1).{_KEY} AND {parsed}.damaged IS NULL"
+    return f"({sound} AND get({parsed}.{_KEY}, 0) IS NOT NULL) IS TRUE"
 
 
 def with_payload_items(landed: DataFrame, field: str, item_type: str) -> DataFrame:
@@ -37,8 +43,8 @@ def with_payload_items(landed: DataFrame, field: str, item_type: str) -> DataFra
     fits, is_json = _is_one_object("_typed"), _is_one_object("_untyped")
     content = F.expr(
         f"""struct({fits} OR {is_json} AS readable, CASE
-            WHEN {fits} THEN _typed.body[0].{field}
-            WHEN {is_json} THEN try_variant_get(_untyped.body[0].{field}, '$', '{array_type}')
+            WHEN {fits} THEN _typed.{_KEY}[0].{field}
+            WHEN {is_json} THEN try_variant_get(_untyped.{_KEY}[0].{field}, '$', '{array_type}')
         END AS items)"""
     )
     return (
