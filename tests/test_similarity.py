@@ -54,11 +54,12 @@ def share_of_close_shapes(found: pd.DataFrame, market: str, slack: float) -> flo
     assert sorted(zip(found.stock_code, found.end_date)) == sorted(dict(keys).items())
     close = []
     for row in found.itertuples():
-        distances = np.linalg.norm(shapes - shapes[places[row.stock_code, row.end_date]], axis=1)
+        own = places[row.stock_code, row.end_date]
+        match = places[row.match_code, row.match_end_date]
         assert row.match_code != row.stock_code
-        exact = distances[places[row.match_code, row.match_end_date]]
-        assert row.distance == pytest.approx(exact, abs=1e-9)
-        close.append(row.distance <= slack * distances[owners != row.stock_code].min() + 1e-6)
+        assert row.distance == pytest.approx(np.linalg.norm(shapes[own] - shapes[match]), abs=1e-9)
+        nearest = np.where(owners == row.stock_code, -np.inf, shapes @ shapes[own]).argmax()
+        close.append(row.distance <= slack * np.linalg.norm(shapes[own] - shapes[nearest]) + 1e-6)
     return np.mean(close)
 
 
@@ -95,30 +96,35 @@ def odd_market(tmp_path_factory) -> str:
     return land(str(tmp_path_factory.mktemp("alike")), daily_bars=bars, stock_list=listed)
 
 
-@pytest.mark.parametrize("market", ["odd_market", "medium_market"])
-def test_small_markets_are_searched_exactly(spark, request, market):
-    folder = request.getfixturevalue(market)
-    assert share_of_close_neighbours(similar_stocks(spark, folder).toPandas(), folder, 1e-12) == 1
-    assert share_of_close_shapes(similar_chart_shapes(spark, folder).toPandas(), folder, 1) == 1
+def test_a_market_that_fills_one_cell_is_searched_exactly(spark, odd_market):
+    stocks, shapes = similar_stocks(spark, odd_market), similar_chart_shapes(spark, odd_market)
+    assert share_of_close_neighbours(stocks.toPandas(), odd_market, 1e-12) == 1
+    assert share_of_close_shapes(shapes.toPandas(), odd_market, 1) == 1
+
+
+def test_the_jobs_find_nearly_the_best_matches(spark, large_market):
+    stocks, shapes = similar_stocks(spark, large_market), similar_chart_shapes(spark, large_market)
+    assert share_of_close_neighbours(stocks.toPandas(), large_market, 0.02) >= 0.9
+    assert share_of_close_shapes(shapes.toPandas(), large_market, 1.2) >= 0.9
 
 
 @pytest.mark.parametrize(("market", "rows"), [("odd_market", 5), ("large_market", 20)])
 def test_searching_cells_finds_nearly_the_best_neighbours(spark, request, market, rows):
     folder = request.getfixturevalue(market)
     vectors = return_vectors(read_traded_bars(Warehouse(spark, folder)), 2024)
-    found = similar_movers(vectors, 5, 60, exact_queries=1, cell_rows=rows, tile_rows=2 * rows)
+    found = similar_movers(vectors, 5, 60, cell_rows=rows, tile_rows=2 * rows)
     assert share_of_close_neighbours(found.toPandas(), folder, 0.02) >= 0.9
 
 
 def test_searching_cells_finds_nearly_the_best_shapes(spark, medium_market):
     bars = read_traded_bars(Warehouse(spark, medium_market))
-    found = look_alike_charts(bars, exact_queries=1, cell_rows=100, tile_rows=300)
+    found = look_alike_charts(bars, cell_rows=100, tile_rows=300)
     assert share_of_close_shapes(found.toPandas(), medium_market, 1.2) >= 0.9
 
 
 def test_a_stock_in_a_nearly_empty_cell_still_gets_all_its_neighbours(spark, medium_market):
     vectors = return_vectors(read_traded_bars(Warehouse(spark, medium_market)), 2024)
-    found = similar_movers(vectors, 5, 60, exact_queries=1, cell_rows=4, quality=0).toPandas()
+    found = similar_movers(vectors, 5, 60, cell_rows=4, quality=0).toPandas()
     assert 0 < share_of_close_neighbours(found, medium_market, 0.02) < 1
 
 

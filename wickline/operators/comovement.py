@@ -50,6 +50,7 @@ def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarr
 
 def _spanning_links(tile: pa.Table, min_dates: int, min_correlation: float) -> pa.Table:
     series = matrix(tile["vector"])
+    series = series[:, np.isfinite(series).any(axis=0)]
     series = series - np.nanmean(series, axis=1, keepdims=True)
     block = tile["block"].to_numpy()
     left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))

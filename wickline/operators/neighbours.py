@@ -1,31 +1,35 @@
 """Nearest neighbours by cosine similarity, without a row per pair.
 
-A few queries are broadcast and answered exactly in one pass over the corpus. Many queries use an
-inverted file: the corpus is divided into cells around k-means centres, and each query searches only
-its nearest cells. How many it needs is measured on sample queries against their exact answers, so
-the quality holds whatever the data's shape. Crowded cells are split into tiles of bounded size.
+The corpus is divided into cells around k-means centres, and each query searches only its nearest
+cells. How many it needs is measured on sample queries against their exact answers, so the quality
+holds whatever the data's shape. The centres are a table like any other: fitting them, placing rows
+and searching cells are all matrix products over tiles of bounded size, on the executors.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.session import checkpointed
+from wickline.session import written_out
 
 _STRIP_ROWS = 1024
-_CENTRE_UPDATES = 6
+_CENTRE_UPDATES = 2
 _SAMPLE_ROWS_PER_CELL = 64
-_SAMPLE_NUMBERS = 16_000_000
 _TRIAL_QUERIES = 256
 _TRIAL_MATCHES = 32
 
+_TILE = ["area", "band", "shard"]
+
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix, with NaN for null."""
@@ -44,16 +48,8 @@ def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(scores, -min(count, scores.shape[1]), axis=1)[:, -count:]
 
 
-def _strips(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _STRIP_ROWS):
-            yield batch.slice(start, _STRIP_ROWS)
-
-
-def _sample(rows: DataFrame, total: int, size: int) -> pa.Table:
-    """About ``size`` of the rows and never more than twice as many, the same ones on every run."""
-    draw = F.xxhash64(*rows.drop("vector").columns) / 2.0**64 + 0.5
-    return rows.where(draw <= size / total).orderBy(draw).limit(2 * size).toArrow()
+def _row_hash(rows: DataFrame, purpose: str) -> Column:
+    return F.xxhash64(F.lit(purpose), *rows.drop("vector").columns)
 
 
 @dataclass(frozen=True)
@@ -70,155 +66,170 @@ class NeighbourSearch:
     good_enough: Callable[[np.ndarray], np.ndarray]
     centred: bool = False
     quality: float = 0.97
-    exact_queries: int = 2048
     cell_rows: int = 2048
-    tile_rows: int = 8192
+    tile_rows: int = 4096
 
     def run(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-        """Per query and ``rank``: ``similarity``, unit ``distance`` and the match's columns.
+        """Per query and ``rank``: its columns, ``similarity``, unit ``distance`` and the match's.
 
         The latter are prefixed with ``match_``. The queries are read several times.
         """
-        query_total = queries.count()
-        if query_total <= self.exact_queries:
-            return self._scan(queries.toArrow(), corpus, self.count)
-        return self._search_cells(queries, query_total, corpus)
+        query_total, corpus_total = queries.count(), corpus.count()
+        # Placing the corpus costs more with more cells, and searching it less; this evens them.
+        cells = max(1, min(4 * math.isqrt(query_total), corpus_total // self.cell_rows))
+        centres = self._centres(corpus, corpus_total, cells)
+
+        def in_cells(rows: DataFrame, total: int, probes: int) -> DataFrame:
+            nearest = self._compare_all(rows, total, centres, cells, probes)
+            return nearest.select(*rows.columns, F.col("match_cell").alias("cell"), "rank")
+
+        placed = written_out(in_cells(corpus, corpus_total, 1).drop("rank"))
+        trial = written_out(queries.orderBy(_row_hash(queries, "trial")).limit(_TRIAL_QUERIES))
+        depth = max(_TRIAL_MATCHES, self.count)
+        exact = self._compare_all(trial, _TRIAL_QUERIES, placed, corpus_total, depth, False)
+        probes = self._probes_needed(exact, in_cells(trial, _TRIAL_QUERIES, cells))
+
+        def search(asked: DataFrame, probes: int) -> DataFrame:
+            found = self._search(in_cells(asked, query_total, probes).drop("rank"), placed)
+            # A query whose cells hold too few rows of other stocks looks further.
+            short = asked.join(found.where(F.col("rank") == self.count), "stock_code", "left_anti")
+            if probes >= cells or short.isEmpty():
+                return found
+            return found.join(short, "stock_code", "left_anti").union(search(short, 4 * probes))
+
+        return search(queries, probes)
 
     def _directions(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         vectors = np.nan_to_num(matrix(rows["vector"]))
         return _unit(vectors - vectors.mean(axis=1, keepdims=True) if self.centred else vectors)
 
-    def _matches(
-        self, queries: pa.Table, corpus: Iterable[pa.RecordBatch], count: int
-    ) -> Iterator[pa.RecordBatch]:
-        """The corpus rows that are among a query's best when they pass by, strip after strip."""
-        if not len(queries):
-            return
-        asked, codes = self._directions(queries), queries["stock_code"].combine_chunks()
-        best = np.full((len(asked), count), -np.inf)
-        for strip in _strips(corpus):
-            offered = self._directions(strip)
-            scores = asked @ offered.T
-            owner = pc.index_in(strip["stock_code"], codes).fill_null(-1).to_numpy()
-            scores[owner[owner >= 0], owner >= 0] = -np.inf
-            improved = np.flatnonzero(scores.max(axis=1) > best[:, 0])
-            picks = _greatest(scores[improved], count)
-            picked = scores[improved[:, None], picks]
-            best[improved] = np.sort(np.hstack([best[improved], picked]))[:, -count:]
-            rows, columns = np.nonzero(np.isfinite(picked) & (picked >= best[improved, :1]))
-            query, match = improved[rows], picks[rows, columns]
-            labels = strip.drop_columns("vector").take(match)
-            yield pa.record_batch(
-                {
-                    "stock_code": codes.take(query),
-                    # Unlike the matrix product, this gives equal vectors exactly equal values.
-                    "similarity": (asked[query] * offered[match]).sum(axis=1),
-                    "distance": np.linalg.norm(asked[query] - offered[match], axis=1),
-                    **{f"match_{name}": labels[name] for name in labels.schema.names},
-                }
-            )
-
-    @staticmethod
-    def _match_schema(corpus: DataFrame) -> StructType:
-        schema = StructType.fromDDL("stock_code string, similarity double, distance double")
-        for column in corpus.drop("vector").schema:
+    def _matches(self, queries: pa.Table, corpus: pa.Table, count: int) -> Iterator[tuple]:
+        """The pairs that are among a query's best when they pass by, strip after strip.
+
+        Yields arrays of query numbers, corpus numbers, similarities and distances.
+        """
+        asked, offered = self._directions(queries), self._directions(corpus)
+        owner = np.full(len(corpus), -1)
+        if "stock_code" in corpus.schema.names:
+            codes = queries["stock_code"].combine_chunks()
+            owner = pc.index_in(corpus["stock_code"], codes).fill_null(-1).to_numpy()
+        best = np.full((len(asked), min(count, len(offered))), -np.inf)
+        for start in range(0, len(offered), _STRIP_ROWS):
+            strip = slice(start, start + _STRIP_ROWS)
+            scores, is_owned = asked @ offered[strip].T, owner[strip] >= 0
+            scores[owner[strip][is_owned], is_owned] = -np.inf
+            picks = _greatest(scores, count)
+            picked = np.take_along_axis(scores, picks, axis=1)
+            best = np.sort(np.hstack([best, picked]))[:, -best.shape[1] :]
+            pairs = np.argwhere(np.isfinite(picked) & (picked >= best[:, :1]))
+            for first in range(0, len(pairs), self.tile_rows):
+                query, column = pairs[first : first + self.tile_rows].T
+                match = start + picks[query, column]
+                # Unlike the matrix product, this gives equal vectors exactly equal values.
+                similarity = (asked[query] * offered[match]).sum(axis=1)
+                distance = np.linalg.norm(asked[query] - offered[match], axis=1)
+                yield query, match, similarity, distance
+
+    def _tile_matches(
+        self, queries: pa.Table, corpus: pa.Table, count: int, with_vector: bool
+    ) -> pa.Table:
+        names = corpus.drop_columns(["vector", *_TILE]).schema.names
+        corpus = corpus.sort_by([(name, "ascending") for name in names])
+        found = list(self._matches(queries, corpus, count)) if len(queries) and len(corpus) else []
+        if not found:
+            return pa.table({})
+        query, match, similarity, distance = map(np.concatenate, zip(*found))
+        own = queries.drop_columns(["vector", *_TILE]).take(query)
+        columns = dict(zip(own.schema.names, own.columns), similarity=similarity, distance=distance)
+        columns |= {f"match_{name}": corpus[name].take(match) for name in names}
+        if with_vector:
+            columns["vector"] = pa.array(list(self._directions(queries))).take(query)
+        return pa.table(columns)
+
+    def _closest(
+        self, asked: DataFrame, offered: DataFrame, count: int, with_vector: bool
+    ) -> DataFrame:
+        """Each asked row's ``count`` best among the offered ones that share an ``area`` with it.
+
+        On both sides, ``band`` and ``shard`` say into how many parts the area's asked and offered
+        rows are split. ``with_vector`` keeps the asked vector, as a unit one.
+        """
+
+        def tiles(rows: DataFrame, split: str, repeated: str):
+            parts = {
+                split: F.pmod(_row_hash(rows, split), F.col(split)),
+                repeated: F.explode(F.sequence(F.lit(0), F.col(repeated).cast("long") - 1)),
+            }
+            return rows.withColumns(parts).groupBy(*_TILE)
+
+        own = asked.drop("vector", *_TILE)
+        schema = StructType([*own.schema]).add("similarity", "double").add("distance", "double")
+        for column in offered.drop("vector", *_TILE).schema:
             schema.add(f"match_{column.name}", column.dataType)
-        return schema
-
-    @staticmethod
-    def _ranked(matches: DataFrame, count: int) -> DataFrame:
-        names = [name for name in matches.columns if name.startswith("match_")]
-        best_first = Window.partitionBy("stock_code").orderBy(F.desc("similarity"), *names)
-        ranked = matches.withColumn("rank", F.row_number().over(best_first))
-        return ranked.where(F.col("rank") <= count)
-
-    def _scan(self, queries: pa.Table, corpus: DataFrame, count: int) -> DataFrame:
-        shared = corpus.sparkSession.sparkContext.broadcast(queries)
-        matches = corpus.mapInArrow(
-            lambda batches: self._matches(shared.value, batches, count), self._match_schema(corpus)
+        labels = schema.names[len(own.columns) + 2 :]
+        if with_vector:
+            schema.add(asked.schema["vector"])
+        search = partial(self._tile_matches, count=count, with_vector=with_vector)
+        best_first = Window.partitionBy(*own.columns).orderBy(F.desc("similarity"), *labels)
+        return (
+            tiles(asked, "band", "shard")
+            .cogroup(tiles(offered, "shard", "band"))
+            .applyInArrow(lambda queries, corpus: search(queries, corpus), schema)
+            .withColumn("rank", F.row_number().over(best_first))
+            .where(F.col("rank") <= count)
         )
-        return self._ranked(matches, count)
 
-    def _centres(self, sample: pa.Table, cells: int) -> np.ndarray:
-        points = self._directions(sample)
-        centres = points[:cells]
+    def _compare_all(
+        self,
+        asked: DataFrame,
+        asked_total: int,
+        offered: DataFrame,
+        offered_total: int,
+        count: int,
+        with_vector: bool = True,
+    ) -> DataFrame:
+        """:meth:`_closest` in a single area. One side is the centres or the trial queries."""
+        one_area = {
+            "area": F.lit(0),
+            "band": F.lit(asked_total * (count if with_vector else 1) // self.tile_rows + 1),
+            "shard": F.lit(offered_total // self.tile_rows + 1),
+        }
+        sides = (rows.withColumns(one_area) for rows in (asked, offered))
+        return self._closest(*sides, count, with_vector)
+
+    def _centres(self, corpus: DataFrame, total: int, cells: int) -> DataFrame:
+        """A ``vector`` for each ``cell``, by a few k-means steps over a sample of the corpus."""
+        rows_per_draw = max(total // (cells * _SAMPLE_ROWS_PER_CELL), 1)
+        sample = written_out(corpus.where(F.pmod(_row_hash(corpus, "sample"), rows_per_draw) == 0))
+        seed = _row_hash(sample, "seed")
+        centres = sample.groupBy(F.pmod(seed, cells).alias("cell")).agg(
+            F.min_by("vector", seed).alias("vector")
+        )
+        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("vector")
         for _ in range(_CENTRE_UPDATES):
-            sums = centres.copy()
-            for strip in np.array_split(points, math.ceil(len(points) / _STRIP_ROWS)):
-                np.add.at(sums, (strip @ centres.T).argmax(axis=1), strip)
-            centres = _unit(sums)
-        return np.unique(centres, axis=0)
-
-    def _in_cells(self, rows: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-        """Each row once for each of its ``probes`` nearest cells."""
-        shared = rows.sparkSession.sparkContext.broadcast(centres)
-
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for strip in _strips(batches):
-                nearest = _greatest(self._directions(strip) @ shared.value.T, probes)
-                offsets = np.arange(0, nearest.size + 1, nearest.shape[1], dtype=np.int32)
-                cells = pa.ListArray.from_arrays(offsets, nearest.astype(np.int32).ravel())
-                yield strip.append_column("cell", cells)
-
-        schema = rows.withColumn("cell", F.lit(None).cast("array<int>")).schema
-        return checkpointed(rows.mapInArrow(assign, schema)).withColumn("cell", F.explode("cell"))
-
-    def _probes_needed(self, trial: pa.Table, placed: DataFrame, centres: np.ndarray) -> int:
+            nearest = self._compare_all(sample, total // rows_per_draw, centres, cells, 1)
+            centres = nearest.groupBy(F.col("match_cell").alias("cell")).agg(mean)
+        return written_out(centres)
+
+    def _probes_needed(self, exact: DataFrame, cells_in_turn: DataFrame) -> int:
         """How many cells the trial queries must search for enough of their matches to be good."""
-        exact = self._scan(trial, placed, max(_TRIAL_MATCHES, self.count)).toPandas()
-        turns = np.argsort(np.argsort(-self._directions(trial) @ centres.T, axis=1), axis=1) + 1
-        turns_of = dict(zip(trial["stock_code"].to_pylist(), turns))
+        turns = cells_in_turn.selectExpr("stock_code", "cell AS match_cell", "rank AS turn")
+        answers = exact.join(turns, ["stock_code", "match_cell"]).toPandas().sort_values("rank")
         needed = []
-        for code, found in exact.sort_values("rank").groupby("stock_code"):
-            similarity, turn = found["similarity"].to_numpy(), turns_of[code][found["match_cell"]]
+        for _, found in answers.groupby("stock_code"):
+            similarity, turn = found["similarity"].to_numpy(), found["turn"].to_numpy()
             for place, least in enumerate(self.good_enough(similarity[: self.count])):
                 needed.append(np.sort(turn[similarity >= min(least, similarity[place])])[place])
-        return int(np.quantile(needed or [len(centres)], self.quality, method="higher"))
+        return int(np.quantile(needed or [1], self.quality, method="higher"))
 
-    def _search_cells(self, queries: DataFrame, query_total: int, corpus: DataFrame) -> DataFrame:
-        corpus_total = corpus.count()
-        affordable = _SAMPLE_NUMBERS // (_SAMPLE_ROWS_PER_CELL * len(queries.first()["vector"]))
-        # Placing the corpus costs more with more cells, and searching it less; this evens them.
-        balanced = 4 * math.isqrt(query_total)
-        cells = max(1, min(balanced, affordable, corpus_total // self.cell_rows))
-        centres = self._centres(_sample(corpus, corpus_total, cells * _SAMPLE_ROWS_PER_CELL), cells)
-        placed = self._in_cells(corpus, centres, 1)
-        probes = self._probes_needed(_sample(queries, query_total, _TRIAL_QUERIES), placed, centres)
-
-        def search(asked: DataFrame, cells_each: int) -> DataFrame:
-            matches = self._search_tiles(self._in_cells(asked, centres, cells_each), placed)
-            return self._ranked(matches.select(*self._match_schema(corpus).names), self.count)
-
-        found = checkpointed(search(queries, probes))
-        # A query whose cells hold too few rows of other stocks searches all cells instead.
-        short = queries.join(found.where(F.col("rank") == self.count), "stock_code", "left_anti")
-        if short.isEmpty():
-            return found
-        return found.join(short, "stock_code", "left_anti").unionByName(search(short, len(centres)))
-
-    def _search_tiles(self, probing: DataFrame, placed: DataFrame) -> DataFrame:
+    def _search(self, probing: DataFrame, placed: DataFrame) -> DataFrame:
         def parts(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
 
-        def one_of(rows: DataFrame, name: str) -> Column:
-            return F.pmod(F.xxhash64(*rows.drop("vector").columns), F.col(name))
-
-        def each_of(name: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-
-        # One row per cell, and the sample's size bounds the number of cells.
-        layout = checkpointed(parts(probing, "band").join(parts(placed, "shard"), "cell"))
-        asked = probing.join(F.broadcast(layout), "cell").withColumns(
-            {"band": one_of(probing, "band"), "shard": each_of("shard")}
-        )
-        offered = placed.join(F.broadcast(layout), "cell").withColumns(
-            {"band": each_of("band"), "shard": one_of(placed, "shard")}
+        probing = written_out(probing)
+        layout = written_out(parts(probing, "band").join(parts(placed, "shard"), "cell"))
+        sides = (
+            rows.join(layout, "cell").withColumnRenamed("cell", "area")
+            for rows in (probing, placed)
         )
-
-        def search(queries: pa.Table, corpus: pa.Table) -> pa.Table:
-            found = list(self._matches(queries, corpus.to_batches(), self.count))
-            return pa.Table.from_batches(found) if found else pa.table({})
-
-        tile = ["cell", "band", "shard"]
-        tiles = asked.groupBy(*tile).cogroup(offered.groupBy(*tile))
-        return tiles.applyInArrow(search, self._match_schema(offered))
+        return written_out(self._closest(*sides, self.count, with_vector=False))

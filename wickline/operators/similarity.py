@@ -91,14 +91,10 @@ def look_alike_charts(traded_bars: DataFrame, bars: int = SHAPE_BARS, **tuning:
     search = NeighbourSearch(
         1, lambda best: 1 - DISTANCE_SLACK**2 * (1 - best), centred=True, **tuning
     )
-    return (
-        search.run(latest, shapes)
-        .join(latest.select("stock_code", "end_date"), "stock_code")
-        .select(
-            "stock_code",
-            "end_date",
-            F.col("match_stock_code").alias("match_code"),
-            "match_end_date",
-            (F.col("distance") * math.sqrt(bars)).alias("distance"),
-        )
+    return search.run(latest, shapes).select(
+        "stock_code",
+        "end_date",
+        F.col("match_stock_code").alias("match_code"),
+        "match_end_date",
+        (F.col("distance") * math.sqrt(bars)).alias("distance"),
     )

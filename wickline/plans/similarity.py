@@ -32,8 +32,8 @@ def similar_stocks(
 ) -> DataFrame:
     """Find for every stock the others in the whole market whose daily moves resemble its own most.
 
-    ``similarity`` is the exact cosine of the year's returns. In a large market the search for the
-    neighbours is approximate.
+    ``similarity`` is the exact cosine of the year's returns. The search for the neighbours is
+    approximate: it aims for 97 in 100 to be within 0.02 of the best.
     """
     vectors = return_vectors(read_traded_bars(Warehouse(spark, data_dir)), year)
     return similar_movers(vectors, count, MIN_RETURNS)
@@ -44,7 +44,7 @@ def similar_chart_shapes(
 ) -> DataFrame:
     """Find for every stock's latest chart a look-alike stretch in another stock's history.
 
-    ``distance`` is exact, between standardised closes. In a large market the search for the match
-    is approximate.
+    ``distance`` is exact, between standardised closes. The search for the match is approximate:
+    it aims for 97 in 100 to be within 1.2 times the least distance.
     """
     return look_alike_charts(read_traded_bars(Warehouse(spark, data_dir)), bars)
