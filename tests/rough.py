@@ -14,8 +14,9 @@ from wickline.sources.schemas import ID_COLUMNS, SCHEMAS
 HOT_STOCK = "0010000"
 
 _ALWAYS_FILLED = {
-    *("poll_id", "fetch_id", "page_id", "entry_id", "record_id", "bar_id", "call_id"),
-    *("polled_at", "landed_at", "fetched_at", "loaded_at", "trade_date", "cal_date"),
+    *("poll_id", "fetch_id", "page_id", "entry_id", "record_id", "bar_id", "call_id", "notice_id"),
+    *("polled_at", "landed_at", "fetched_at", "loaded_at", "announced_at"),
+    *("trade_date", "cal_date"),
     *("stock_code", "request_date", "target_year", "market_mode", "compare_with", "proc_name"),
 }
 

@@ -66,6 +66,8 @@ def stopped_at_publication(number: int = 1, once_visible: bool = False) -> Itera
     create_text, done = Folder.create_text, []
 
     def create_or_die(folder: Folder, name: str, content: str) -> bool:
+        if not name.startswith("_manifests/"):
+            return create_text(folder, name, content)
         done.append(name)
         if len(done) < number or once_visible:
             create_text(folder, name, content)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import land, stopped_at_publication, tuples
 from wickline.plans.upkeep import consolidate_table, read_table
 from wickline.session import shared_folder
+from wickline.sources import warehouse
 from wickline.sources.warehouse import ConcurrentChange, Warehouse
 
 
@@ -69,6 +70,28 @@ def test_consolidating_keeps_rows_and_facts_and_deletes_nothing(spark, data, out
     assert files < set(Path(out).rglob("*.parquet"))
 
 
+def test_many_appends_leave_few_folders(spark, data, out, monkeypatch):
+    monkeypatch.setattr(warehouse, "FOLDERS_PER_MERGE", 3)
+    store = Warehouse(spark, data, out)
+    for row in range(12):
+        with store.publish() as changes:
+            changes.append("table", spark.range(row, row + 1, numPartitions=1))
+        assert sum(map(len, store.table("table").folders.values())) <= 2
+    assert ids(spark, out, "table") == list(range(12))
+
+
+def test_files_that_land_later_are_read_with_a_rewritten_table(spark, tmp_path, out):
+    data = str(tmp_path / "odd name 100%")
+    for code in "ABC":
+        land(data, watchlist=[{"stock_code": code}])
+        store = Warehouse(spark, data, out)
+        named = store.read("watchlist").fillna({"stock_name": code})
+        land(data, watchlist=[{"stock_code": code.lower()}])
+        with store.publish() as changes:
+            changes.replace("watchlist", named)
+    assert tuples(read_table(spark, out, "watchlist")) == [*zip("ABCabc", [*"ABCBC", None])]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = {"spark.checkpoint.dir": "hdfs:///shared"}

@@ -88,7 +88,7 @@ def refreshed_rows(daily_bars: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_after_load(daily_bars: DataFrame, is_new: Column) -> DataFrame:
+def refreshed_after_load(daily_bars: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The new averages of the rows whose averages a new row can have changed.
 
     Only rows within an average's reach of a new row take part.
@@ -99,8 +99,7 @@ def refreshed_after_load(daily_bars: DataFrame, is_new: Column) -> DataFrame:
         F.min("trade_date").alias("first"), (F.max("trade_date") + LOOK_BACK_DAYS).alias("last")
     )
     affected = (
-        daily_bars.where(is_new)
-        .groupBy("stock_code", block)
+        new_rows.groupBy("stock_code", block)
         .agg(span.alias("span"))
         .groupBy("stock_code")
         .agg(F.collect_list("span").alias("spans"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.signals import PRICES, all_positive
 from wickline.operators.latest import STOCK_DAY
-from wickline.sources.schemas import AVERAGES, END_OF_DAY, FIGURES
+from wickline.sources.schemas import AVERAGES, END_OF_DAY
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -58,19 +58,13 @@ def fresh_id(last_id: int) -> Column:
     return F.monotonically_increasing_id() + (last_id + 1)
 
 
-def ordered_id(rows: DataFrame, order: Sequence[str], last_id: int) -> tuple[Column, int]:
-    """Unique ids above ``last_id`` that rise with some whole-number columns, and the highest one.
+def with_ordered_ids(rows: DataFrame, name: str, order: Sequence[str], last_id: int) -> DataFrame:
+    """Add unique ids above ``last_id`` that rise with some columns, however far apart those lie.
 
-    The id is arithmetic on those columns, so it needs no global sort and is the same on every try.
+    The rows are range-sorted, and each partition numbers its own.
     """
-    bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in order)).first()
-    offset, capacity = F.lit(0).cast("bigint"), 1
-    for name, (lowest, highest) in zip(order, bounds):
-        width = 1 if lowest is None else highest - lowest + 1
-        offset, capacity = offset * width + (F.col(name) - (lowest or 0)), capacity * width
-    if last_id + capacity >= 2**63:
-        raise OverflowError(f"ids in the order of {', '.join(order)} do not fit a bigint")
-    return offset + (last_id + 1), last_id + capacity
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(name, fresh_id(last_id))
 
 
 def without_averages(rows: DataFrame) -> DataFrame:
@@ -90,11 +84,13 @@ def mended_bars(bars: DataFrame, end_of_day: DataFrame) -> DataFrame:
     return merge(bars, source, STOCK_DAY, [*BAR_COLUMNS.values()], protected=all_positive(*PRICES))
 
 
-def with_merged_figures(stock_data: DataFrame, merged: DataFrame) -> DataFrame:
-    """The quote table with the inserted and updated rows of a merge, and all others as they are."""
-    changed = (
-        merged.where(F.col("merge_action").isin(INSERTED, UPDATED))
-        .select("record_id", *STOCK_DAY, *FIGURES, *AVERAGES)
-        .withColumn("trade_time", F.lit(END_OF_DAY))
+def changed_quotes(merged: DataFrame, last_id: int) -> DataFrame:
+    """The inserted and updated rows of a merge as end-of-day quotes, with their actions."""
+    return merged.where(F.col("merge_action").isin(INSERTED, UPDATED)).withColumns(
+        {"record_id": F.coalesce("record_id", fresh_id(last_id)), "trade_time": F.lit(END_OF_DAY)}
     )
-    return stock_data.join(changed, "record_id", "left_anti").unionByName(changed)
+
+
+def upserted(fresh: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fresh rows, and the stored ones that none of them has the keys of."""
+    return together(fresh, stored.join(fresh, list(keys), "left_anti"))

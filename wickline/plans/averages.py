@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.text import clean_code
 from wickline.functions.times import month_start, wall_clock
 from wickline.operators.averages import (
     average_crosses,
@@ -15,6 +17,7 @@ from wickline.operators.averages import (
     with_traded_day_averages,
 )
 from wickline.operators.latest import STOCK_DAY
+from wickline.operators.merges import upserted
 from wickline.operators.quotes import is_among
 from wickline.operators.screens import screen_history
 from wickline.operators.smoothing import exponential_means
@@ -27,9 +30,16 @@ from wickline.sources.warehouse import Warehouse
 # Where the first incremental refresh of an output folder starts unless it is told otherwise.
 FIRST_REFRESH_SINCE = datetime(2024, 12, 13)
 
+STOCK_BUCKETS = 32
+
 _AVERAGE_ROW = ("bar_id", *STOCK_DAY, *AVERAGES)
 
 
+def _bucket(code: Column) -> Column:
+    """Shuffles use the same hash, so a task that holds some stocks writes to few buckets."""
+    return F.pmod(F.hash(code), STOCK_BUCKETS)
+
+
 def ma_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -40,21 +50,26 @@ def ma_refresh(
     """Recompute the six moving averages of some or all stocks and store them with the bars.
 
     ``maN`` is the mean close of the stock's rows in the N calendar days through a row's date, so
-    repeats and zeros count. Publishes ``daily_bars`` with everything else unchanged, and returns
-    the refreshed averages.
+    repeats and zeros count. Publishes ``daily_bars`` with everything else unchanged, in buckets of
+    stocks, of which only those of the chosen stocks are rewritten. Returns the refreshed averages.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    stored, chosen = store.read("daily_bars"), is_among(stocks)
-    table = refreshed_rows(stored.where(chosen)).unionByName(stored.where(~chosen))
+    chosen, bucket, touched = is_among(stocks), _bucket(F.col("stock_code")), []
+    facts = store.facts("daily_bars")
     with store.publish() as changes:
-        written = changes.replace("daily_bars", table, **store.table("daily_bars").facts)
+        if stocks is None:
+            changes.clear("daily_bars")
+            rows = refreshed_rows(store.read("daily_bars"))
+        else:
+            codes = F.lit([stocks] if isinstance(stocks, str) else list(stocks))
+            buckets = F.transform(codes, lambda code: _bucket(clean_code(code)))
+            touched = spark.range(1).select(buckets).first()[0]
+            stored = store.read_where("daily_bars", bucket, touched)
+            rows = refreshed_rows(stored.where(chosen)).unionByName(stored.where(~chosen))
+        written = changes.replace_partitions("daily_bars", rows, bucket, touched, **facts)
     return written.where(chosen).select(*_AVERAGE_ROW)
 
 
-def _by_bar_id(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    return fresh.unionByName(stored.join(fresh, "bar_id", "left_anti"))
-
-
 def ma_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -64,22 +79,22 @@ def ma_incremental(
 ) -> DataFrame:
     """After a load, refresh only the moving averages that it can have changed.
 
-    Rows count as new from ``since`` on, or else if they were loaded after the previous run's.
-    Merges into ``moving_averages``, touching only the months concerned, and returns the refreshed
-    rows.
+    Rows count as new from ``since`` on. Without it, a run takes those since the first run's start
+    that no run has seen, in whatever order their files landed. Merges into ``moving_averages``,
+    touching only the months concerned, and returns the refreshed rows.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    stored, loaded_at = store.read("daily_bars"), F.col("loaded_at")
-    reached = store.progress("ma_incremental")
-    if since is None and reached:
-        is_new = loaded_at > wall_clock(datetime.fromisoformat(reached))
-    else:
-        is_new = loaded_at >= wall_clock(since or FIRST_REFRESH_SINCE)
-    refreshed = checkpointed(refreshed_after_load(stored, is_new))
+    stored, started = store.read("daily_bars"), store.progress("ma_incremental")
+    start = datetime.fromisoformat(started) if started else since or FIRST_REFRESH_SINCE
+    new = stored.where(F.col("loaded_at") >= wall_clock(since or start))
+    if since is None and (seen := store.find("averaged_bars")) is not None:
+        new = new.join(seen, ["bar_id", "loaded_at"], "left_anti")
     with store.publish() as changes:
-        changes.fold_in("moving_averages", refreshed, month_start("trade_date"), _by_bar_id)
-        if newest := stored.where(is_new).agg(F.max(loaded_at)).first()[0]:
-            changes.progress["ma_incremental"] = newest.isoformat()
+        new = changes.append("averaged_bars", new.select("bar_id", "loaded_at", *STOCK_DAY))
+        refreshed = checkpointed(refreshed_after_load(stored, new))
+        by_bar_id = partial(upserted, keys=["bar_id"])
+        changes.fold_in("moving_averages", refreshed, month_start("trade_date"), by_bar_id)
+        changes.progress["ma_incremental"] = min(start, since or start).isoformat()
     report_counts("averages", refreshed=refreshed.count())
     return refreshed
 

@@ -85,5 +85,5 @@ def ohlcv_extract(
 def exported_series(spark: SparkSession, data_dir: str, year: int, stock: str) -> DataFrame:
     """Read one stock's candles, in date order, from a folder that a year was exported to."""
     store, name = Warehouse(spark, data_dir), f"ohlcv_{year}"
-    bucket = zlib.crc32(stock.encode()) % (store.fact(name, "buckets") or 1)
+    bucket = zlib.crc32(stock.encode()) % store.facts(name).get("buckets", 1)
     return store.read(name, [bucket]).where(F.col("stock_code") == stock).orderBy("seq_no")

@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.text import clean_code
+from wickline.functions.times import month_start
 from wickline.operators.backfill import FAILED, TODO, request_date, request_states
-from wickline.operators.latest import STOCK_DAY, end_of_day_quotes, official_rows
-from wickline.operators.merges import fresh_id, merge, with_merged_figures
+from wickline.operators.latest import STOCK_DAY, end_of_day_quotes, last_per_key, official_rows
+from wickline.operators.merges import changed_quotes, merge, together, upserted
 from wickline.operators.quotes import is_among, of_watched_stocks
 from wickline.plans.quote_table import append_changed_quotes
 from wickline.reporting import report, report_counts
 from wickline.session import cached, written_out
-from wickline.sources.history import accepted_rows, parse_responses, rejected_rows
+from wickline.sources.history import FETCH_ORDER, accepted_rows, parse_responses, rejected_rows
 from wickline.sources.payloads import OK
 from wickline.sources.schemas import END_OF_DAY, FIGURES, QUOTE_RECORD
-from wickline.sources.warehouse import Warehouse
+from wickline.sources.warehouse import Publication, Warehouse
 
 _ARRIVAL_ORDER = ["fetch_id", "row_no"]
 
@@ -63,6 +65,11 @@ def backfill_grid(
     return grid
 
 
+def _accepted_and_rejected(parsed: DataFrame) -> tuple[int, int]:
+    is_ok = F.col("status") == OK
+    return parsed.agg(F.count_if(is_ok), F.count_if(~is_ok)).first()
+
+
 def history_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -92,29 +99,50 @@ def history_backfill(
             written = append_changed_quotes(changes, "history_quotes", records, _ARRIVAL_ORDER)
             changes.append("history_rejects", rejected_rows(parsed))
             changes.append("loaded_responses", parsed.select("fetch_id").distinct())
-        accepted, rows = parsed.agg(F.count_if(F.col("status") == OK), F.count("*")).first()
-        added = written.count()
-        report_counts("rows", written=added, skipped=accepted - added, rejected=rows - accepted)
+        added, (accepted, rejected) = written.count(), _accepted_and_rejected(parsed)
+        report_counts("rows", written=added, skipped=accepted - added, rejected=rejected)
     return store.read("history_quotes").select(*_ARRIVAL_ORDER, "stock_code", *QUOTE_RECORD)
 
 
+def _last_fetched(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    return last_per_key(together(fresh, stored), STOCK_DAY, FETCH_ORDER)
+
+
+def load_official_history(changes: Publication, table: str, rejects: str) -> dict[str, int]:
+    """Bring a table of the last fetched row per stock and date up to date, and count the rows.
+
+    Only responses that are new to the table are parsed, and only their months are rewritten.
+    """
+    responses = changes.store.documents("history_responses")
+    if (known := changes.store.find(f"{table}_responses")) is not None:
+        responses = responses.join(known, "fetch_id", "left_anti")
+    with cached(parse_responses(responses)) as parsed:
+        changes.fold_in(table, official_rows(parsed), month_start("trade_date"), _last_fetched)
+        changes.append(rejects, rejected_rows(parsed))
+        changes.append(f"{table}_responses", responses.select("fetch_id"))
+        loaded, rejected = _accepted_and_rejected(parsed)
+    return {"loaded": loaded, "rejected": rejected}
+
+
 def history_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge fetched history into the stored end-of-day quotes, so that refetches correct them.
 
-    Publishes ``stock_data``, in which all other rows stay as they are, the outcome per stock and
-    date as ``history_merge``, and ``history_merge_rejects``. Returns the outcome.
+    New responses are parsed into ``fetched_history`` and ``history_merge_rejects``. The inserted
+    and updated rows are published as ``history_merge`` and go into ``stock_data``, where only their
+    months are rewritten and all other rows stay as they are. Returns the outcome per stock and
+    date.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    stored = store.read("stock_data")
-    record_id = F.coalesce("record_id", fresh_id(store.last_id("stock_data")))
-    target = end_of_day_quotes(stored).drop("trade_time")
-    parsed = parse_responses(store.documents("history_responses"))
-    with cached(parsed), store.publish() as changes:
-        merged = merge(target, official_rows(parsed), STOCK_DAY, FIGURES)
-        outcome = changes.replace("history_merge", merged.withColumn("record_id", record_id))
-        changes.replace("stock_data", with_merged_figures(stored, outcome))
-        changes.replace("history_merge_rejects", rejected_rows(parsed))
-    report("merged", outcome.groupBy("merge_action").count())
-    return outcome.select(*STOCK_DAY, *FIGURES, "merge_action")
+    with store.publish() as changes:
+        counts = load_official_history(changes, "fetched_history", "history_merge_rejects")
+    target = end_of_day_quotes(store.read("stock_data")).drop("trade_time")
+    merged = merge(target, store.read("fetched_history"), STOCK_DAY, FIGURES)
+    in_place = partial(upserted, keys=["record_id", *STOCK_DAY, "trade_time"])
+    with store.publish() as changes:
+        changed = changed_quotes(merged, store.last_id("stock_data"))
+        quotes = changes.replace("history_merge", changed).drop("merge_action")
+        changes.fold_in("stock_data", quotes, month_start("trade_date"), in_place, STOCK_DAY)
+    report_counts("rows", **counts, changed=quotes.count())
+    return merged.select(*STOCK_DAY, *FIGURES, "merge_action")

@@ -1,15 +1,27 @@
 """The bars that most jobs start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wickline.operators.latest import daily_histories, of_stocks, traded
 from wickline.sources.warehouse import Warehouse
 
 
-def read_bars(store: Warehouse, stocks: DataFrame | None = None) -> DataFrame:
-    """One bar per stock and date, of all stocks or of those that occur in ``stocks``."""
+def has_tidy_bars(store: Warehouse) -> bool:
+    """Whether the stored bars are known to have one row per stock and date."""
+    return store.facts("daily_bars").get("one_per_day", False)
+
+
+def read_bars(
+    store: Warehouse, stocks: DataFrame | None = None, through: date | None = None
+) -> DataFrame:
+    """One bar per stock and date, or only of the stocks in ``stocks`` and up to a date."""
     stored = store.read("daily_bars")
-    if store.fact("daily_bars", "one_per_day"):
+    if through is not None:
+        stored = stored.where(F.col("trade_date") <= through)
+    if has_tidy_bars(store):
         return of_stocks(stored, stocks)
     return daily_histories(stored, "bar_id", stocks)
 

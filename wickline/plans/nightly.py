@@ -1,70 +1,78 @@
 """Extending the bars: from landed history in the nightly run, or from the stored quotes."""
 
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.times import exchange_now
+from wickline.functions.times import exchange_now, month_start
 from wickline.operators.audits import repeated_days
 from wickline.operators.calendar import on_open_days
 from wickline.operators.indicators import INDICATOR_COLUMNS, needed_from, with_indicators
-from wickline.operators.latest import (
-    STOCK_DAY,
-    current_bars,
-    end_of_day_quotes,
-    official_rows,
-    traded,
-)
-from wickline.operators.merges import BAR_COLUMNS, KEPT, as_bars, fresh_id, mended_bars
-from wickline.plans.inputs import read_bars
+from wickline.operators.latest import STOCK_DAY, current_bars, end_of_day_quotes, traded
+from wickline.operators.merges import BAR_COLUMNS, KEPT, as_bars, fresh_id, mended_bars, together
+from wickline.plans.history import load_official_history
+from wickline.plans.inputs import has_tidy_bars, read_bars
 from wickline.reporting import report, report_counts
-from wickline.session import cached
-from wickline.sources.history import parse_responses, rejected_rows
+from wickline.session import written_out
+from wickline.sources.schemas import MERGED_BAR_IDS, NIGHTLY_BAR_IDS
 from wickline.sources.warehouse import Publication, Warehouse
 
-Stage = Callable[[Warehouse, Publication], dict[str, DataFrame]]
+Stage = Callable[[Warehouse, Publication], dict[str, int]]
 
 
-def _load_history(store: Warehouse, changes: Publication) -> dict[str, DataFrame]:
-    with cached(parse_responses(store.documents("history_responses"))) as parsed:
-        return {
-            "loaded": changes.replace("nightly_history", as_bars(official_rows(parsed))),
-            "rejected": changes.replace("nightly_rejects", rejected_rows(parsed)),
-        }
+def _is_nightly() -> Column:
+    return F.col("bar_id").between(NIGHTLY_BAR_IDS[0], NIGHTLY_BAR_IDS[-1])
 
 
-def _extend_bars(store: Warehouse, changes: Publication) -> dict[str, DataFrame]:
-    bars = read_bars(store)
-    # Superseded rows are dropped once. Later nights find the table tidy and only append to it.
-    if not store.fact("daily_bars", "one_per_day"):
-        bars = changes.replace("daily_bars", bars)
+def _load_history(store: Warehouse, changes: Publication) -> dict[str, int]:
+    return load_official_history(changes, "nightly_history", "nightly_rejects")
+
+
+def _extend_bars(store: Warehouse, changes: Publication) -> dict[str, int]:
+    stored, is_tidy = store.read("daily_bars"), has_tidy_bars(store)
+    fetched = traded(as_bars(store.read("nightly_history")))
+    wanted = on_open_days(fetched, store.read("trading_calendar")).join(
+        stored.where(~_is_nightly()).select(STOCK_DAY).distinct(), STOCK_DAY, "left_anti"
+    )
+    earlier = stored.where(_is_nightly())
+    outdated = written_out(earlier.join(wanted, wanted.columns, "left_anti"))
+    # A night that finds the table tidy and nothing revised only appends to it.
+    if not (is_tidy and outdated.isEmpty()):
+        changes.replace("daily_bars", read_bars(store).join(outdated, "bar_id", "left_anti"))
     missing = (
-        on_open_days(traded(store.read("nightly_history")), store.read("trading_calendar"))
-        .join(bars, STOCK_DAY, "left_anti")
-        .withColumn("bar_id", fresh_id(store.last_id("daily_bars")))
+        wanted.join(earlier, wanted.columns, "left_anti")
+        .withColumn("bar_id", fresh_id(store.last_id("daily_bars", NIGHTLY_BAR_IDS)))
         .withColumn("loaded_at", exchange_now())
     )
     added = changes.replace("nightly_bars", missing, also_append_to="daily_bars", one_per_day=True)
-    return {"added": added}
+    changed = together(added.select(STOCK_DAY), outdated if is_tidy else earlier)
+    first_date = F.min("trade_date").alias("first_date")
+    changes.replace("nightly_changes", changed.groupBy("stock_code").agg(first_date))
+    return {"added": added.count()}
 
 
-def _compute_signals(store: Warehouse, changes: Publication) -> dict[str, DataFrame]:
-    bars = store.read("daily_bars")
+def _compute_signals(store: Warehouse, changes: Publication) -> dict[str, int]:
+    bars, changed = store.read("daily_bars"), store.read("nightly_changes")
     if repeated := repeated_days(bars).first():
         raise ValueError(f"{repeated.stock_code} has several bars on {repeated.trade_date}")
-    first_added = (
-        store.read("nightly_bars")
-        .groupBy("stock_code")
-        .agg(F.min("trade_date").alias("first_date"), F.min("bar_id").alias("first_id"))
-    )
     indicators = with_indicators(
-        needed_from(bars.join(first_added, "stock_code"), F.col("first_date")),
+        needed_from(bars.join(changed, "stock_code"), F.col("first_date")),
         store.read("trading_calendar"),
         store.read("volume_thresholds"),
     )
-    signals = indicators.where("bar_id >= first_id").select(*INDICATOR_COLUMNS)
-    return {"signals": changes.append("nightly_signals", signals.drop("kd_signal"))}
+    is_affected = F.expr("(trade_date >= first_date) IS TRUE")
+    fresh = written_out(
+        indicators.where(_is_nightly() & is_affected).select(*INDICATOR_COLUMNS).drop("kd_signal")
+    )
+    since = changed.agg(F.min(month_start("first_date"))).first()[0] or date.max
+    months = [month for month in store.partitions("nightly_signals") if month >= since.isoformat()]
+    if (kept := store.find("nightly_signals", months)) is not None:
+        kept = kept.join(changed, "stock_code", "left").where(~is_affected)
+    signals = together(fresh, kept)
+    changes.replace_partitions("nightly_signals", signals, month_start("trade_date"), months)
+    return {"signals": fresh.count()}
 
 
 STAGES: dict[str, Stage] = {
@@ -77,18 +85,20 @@ STAGES: dict[str, Stage] = {
 def nightly_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Go from landed history responses to new bars and their signals in one restartable run.
 
-    Traded history rows of open days become bars where there are none yet; no bar is replaced. Each
-    stage is published on its own, and a stopped run goes on after the last finished one. Extends
-    ``daily_bars``, and returns ``nightly_signals``: the signals of all bars added so far.
+    Traded history rows of open days become bars where there are none yet. No loaded bar is ever
+    replaced, while the bars that this job added follow refetches and give way to loaded ones, so
+    many nights add up to one run over everything. Each stage is published on its own, and a stopped
+    run goes on after the last finished one. Extends ``daily_bars``, and returns
+    ``nightly_signals``: the signals of all bars added so far.
     """
     store = Warehouse(spark, data_dir, output_dir)
     pending = store.progress("nightly_run") or list(STAGES)
     while pending:
         stage, *pending = pending
         with store.publish() as changes:
-            outputs = STAGES[stage](store, changes)
+            counts = STAGES[stage](store, changes)
             changes.progress["nightly_run"] = pending
-        report_counts(f"stage {stage}", **{name: rows.count() for name, rows in outputs.items()})
+        report_counts(f"stage {stage}", **counts)
     return store.read("nightly_signals")
 
 
@@ -106,7 +116,7 @@ def daily_bars_merge(
     )
     loaded_at = F.when(F.col("merge_action") == KEPT, F.col("loaded_at"))
     bookkeeping = {
-        "bar_id": F.coalesce("bar_id", fresh_id(store.last_id("daily_bars"))),
+        "bar_id": F.coalesce("bar_id", fresh_id(store.last_id("daily_bars", MERGED_BAR_IDS))),
         "loaded_at": loaded_at.otherwise(exchange_now()),
     }
     with store.publish() as changes:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.audits import restored_signs
 from wickline.operators.latest import STOCK, end_of_day_histories, last_per_key
-from wickline.operators.merges import ordered_id, together, without_averages
+from wickline.operators.merges import together, with_ordered_ids, without_averages
 from wickline.operators.rises import RECORD_ORDER
 from wickline.operators.sequences import changes_only, runs
 from wickline.reporting import report_counts
@@ -26,12 +26,14 @@ def append_changed_quotes(
     store, memory = changes.store, f"{log}_last"
     before = store.find(memory)
     records = records.select(*order, "stock_code", *QUOTE_RECORD)
-    record_id, last_id = ordered_id(records, order, store.last_id("stock_data"))
     changed = changes_only(records, STOCK, order, QUOTE_RECORD, before)
-    rows = without_averages(changed.withColumn("record_id", record_id))
-    written = changes.append(log, rows, also_append_to="stock_data", last_id=last_id)
+    last_id = store.last_id("stock_data")
+    rows = without_averages(with_ordered_ids(changed, "record_id", order, last_id))
+    written = changes.append(log, rows, also_append_to="stock_data")
     known = together(written.select("record_id", *records.columns), before)
-    changes.replace(memory, last_per_key(known, STOCK, ["record_id"]))
+    newest = changes.replace(memory, last_per_key(known, STOCK, ["record_id"]))
+    highest = newest.agg(F.greatest(F.max("record_id"), F.lit(last_id))).first()[0]
+    changes.tables["stock_data"].facts = {"last_id": highest}
     return written
 
 

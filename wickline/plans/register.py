@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.operators.holdings import membership_changes, with_top_holding_flag
 from wickline.operators.latest import STOCK, current_listings, last_per_key
 from wickline.operators.listings import attribute_versions
-from wickline.operators.merges import fresh_id, merge, ordered_id
+from wickline.operators.merges import fresh_id, merge, with_ordered_ids
 from wickline.reporting import report
 from wickline.session import cached, spread
 from wickline.sources.pages import TOP_HOLDINGS, largest_holdings, table_rows
@@ -25,6 +25,7 @@ from wickline.sources.register import (
 from wickline.sources.warehouse import Warehouse
 
 PAGE_TABLES = ("holiday_pages", "listing_pages", "holdings_pages")
+_ENTRY_ORDER = ("page_id", "row_no")
 _LISTING = (*ATTRIBUTES, "is_top_holding")
 
 
@@ -74,14 +75,13 @@ def stock_list_load(
         pages = pages.join(loaded.where(F.col("end_row").isNotNull()), "page_id", "left_anti")
     holdings = largest_holdings(store.read("holdings_pages"))
     with cached(stock_sections(pages, markers)) as sections, store.publish() as changes:
-        listed = listed_stocks(sections)
-        entry_id, last_id = ordered_id(listed, ["page_id", "row_no"], store.last_id("stock_list"))
-        entries = with_top_holding_flag(listed, holdings).withColumn("entry_id", entry_id)
-        changes.append("listed_stocks", entries, also_append_to="stock_list", last_id=last_id)
+        listed = with_top_holding_flag(listed_stocks(sections), holdings)
+        entries = with_ordered_ids(listed, "entry_id", _ENTRY_ORDER, store.last_id("stock_list"))
+        changes.append("listed_stocks", entries, also_append_to="stock_list")
         changes.append("listing_rejects", rejected_entries(sections))
         outcomes = changes.append("loaded_pages", section_audit(sections))
     report("pages", outcomes.groupBy("status").count())
-    return store.read("listed_stocks").select("page_id", "row_no", "stock_code", *_LISTING)
+    return store.read("listed_stocks").select(*_ENTRY_ORDER, "stock_code", *_LISTING)
 
 
 def stock_list_merge(

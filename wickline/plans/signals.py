@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from wickline.operators.candles import closes_in_range
 from wickline.operators.crosses import kd_crosses
-from wickline.operators.indicators import INDICATOR_COLUMNS, confirmed_crosses, with_indicators
+from wickline.operators.indicators import (
+    INDICATOR_COLUMNS,
+    confirmed_crosses,
+    needed_from,
+    with_indicators,
+)
 from wickline.operators.latest import STOCK_DAY, current_listings
 from wickline.operators.rises import RISES_TO_BEAT, latest_rises, rises_by_date, streaks
 from wickline.operators.smoothing import stochastic_oscillator
@@ -65,8 +70,13 @@ def volume_type_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_classes(bars, store.read("trading_calendar"), store.read("volume_thresholds"))
 
 
-def _indicators(store: Warehouse) -> DataFrame:
-    bars = read_bars(store)
+def _indicators(store: Warehouse, years: Sequence[int] | None = None) -> DataFrame:
+    """The indicators of all bars, or of enough bars to be right in some years."""
+    if years:
+        bars = read_bars(store, through=date(max(years), 12, 31))
+        bars = needed_from(bars, F.lit(date(min(years), 1, 1)))
+    else:
+        bars = read_bars(store)
     calendar, thresholds = store.read("trading_calendar"), store.read("volume_thresholds")
     return with_indicators(bars, calendar, thresholds).select(*INDICATOR_COLUMNS)
 
@@ -84,7 +94,7 @@ def indicator_table(
     the years before.
     """
     store = Warehouse(spark, data_dir, output_dir)
-    indicators, year = _indicators(store), F.year("trade_date")
+    indicators, year = _indicators(store, years), F.year("trade_date")
     if years is not None:
         indicators = indicators.where(year.isin(*years))
     replaced = store.partitions("indicators") if years is None else years

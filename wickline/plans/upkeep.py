@@ -11,10 +11,10 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def consolidate_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Rewrite a table of an output folder that many small appends have made slow to read."""
+    """Rewrite an appended table as one folder. Appends merge only folders of like size."""
     store = Warehouse(spark, data_dir, data_dir)
     rows = store.read(table)
     if any(store.partitions(table)):
-        raise ValueError(f"{table} is written by partition and never appended to")
+        raise ValueError(f"{table} is written by partition")
     with store.publish() as changes:
-        return changes.replace(table, rows.hint("rebalance"), **store.table(table).facts)
+        return changes.replace(table, rows.hint("rebalance"), **store.facts(table))

@@ -30,6 +30,10 @@ class Folder:
         """The names inside a subfolder."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._child(name))]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        return self._system.getContentSummary(self._child(".")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._child(name))

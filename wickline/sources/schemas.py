@@ -42,6 +42,14 @@ SCHEMAS = {
         f"low_price double, close_price double, volume double, {_AVERAGE_FIELDS}, "
         "k_value double, d_value double, loaded_at timestamp_ntz"
     ),
+    "unadjusted_bars": (
+        "bar_id bigint, stock_code string, trade_date date, open_price double, high_price double, "
+        "low_price double, close_price double, volume double, price_change double"
+    ),
+    "action_notices": (
+        "notice_id bigint, stock_code string, announced_at timestamp_ntz, ex_date date, "
+        "cash_amount double, share_ratio double, cancelled boolean"
+    ),
     "volume_thresholds": (
         "compare_with bigint, very_high_volume double, high_volume double, low_volume double, "
         "very_low_volume double"
@@ -55,3 +63,10 @@ SCHEMAS = {
 
 # The column that numbers a stored table's rows in the order of their insertion.
 ID_COLUMNS = {"stock_list": "entry_id", "stock_data": "record_id", "daily_bars": "bar_id"}
+
+# Rows that jobs add take their ids from ranges that landed rows must stay out of, so the two never
+# collide. Appended rows rank after all landed ones. A bar that fills a hole gives way to one that
+# lands later, as it would have if that had been there first.
+APPENDED_IDS = range(7 * 10**18, 9 * 10**18)
+MERGED_BAR_IDS = range(-7 * 10**18, -5 * 10**18)
+NIGHTLY_BAR_IDS = range(-9 * 10**18, -7 * 10**18)

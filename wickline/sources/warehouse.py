@@ -4,16 +4,21 @@ Parquet cannot be changed in place, and overwriting a folder leaves nothing read
 stops. So jobs only ever write new folders, and then publish them by adding one small manifest that
 names each table's current folders. Until then readers see the earlier state, and all tables of one
 publication change together. Nothing is overwritten or deleted.
+
+Files keep landing in the input tables. A job that rewrites such a table notes which files it took
+in, and all others are read along with what it published.
 """
 
 import json
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any, Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +26,13 @@ from pyspark.sql.types import StructType
 
 from wickline.session import cached, new_run_folder, spread
 from wickline.sources.files import Folder
-from wickline.sources.schemas import ID_COLUMNS, SCHEMAS
+from wickline.sources.schemas import APPENDED_IDS, ID_COLUMNS, SCHEMAS
+
+# Once so many of a partition's folders are of like size, they are rewritten as one.
+FOLDERS_PER_MERGE = 16
 
 _PART = "part"
+_ADDITION = "_more"
 _UNPARTITIONED = ""
 _PUBLISHING = threading.Lock()
 
@@ -34,11 +43,20 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass
 class Table:
-    """One state of a table: its folders by partition, and facts that hold for this state only."""
+    """One state of a table: its folders by partition, and facts that hold for this state only.
+
+    For an input table, ``absorbed`` names a list of the landed files whose rows are in the folders,
+    or is empty if none are.
+    """
 
     folders: dict[str, list[str]] = field(default_factory=dict)
     schema: dict[str, Any] | None = None
     facts: dict[str, Any] = field(default_factory=dict)
+    absorbed: str | None = None
+
+
+def _schema_of(name: str, table: Table) -> StructType | str:
+    return SCHEMAS.get(name) or StructType.fromJson(table.schema)
 
 
 @dataclass
@@ -85,6 +103,7 @@ class Warehouse:
         self._inputs = Folder(spark, self._origin.inputs)
         self._output_dir = output_dir
         self._manifest = self._latest() if output_dir else self._origin
+        self._snapshots: dict[str, DataFrame | None] = {}
 
     @cached_property
     def output(self) -> Folder:
@@ -94,23 +113,53 @@ class Warehouse:
     def _latest(self) -> Manifest:
         return Manifest.newest(self.output) or self._origin
 
+    def _snapshot(self, name: str) -> DataFrame | None:
+        """An input table's files, listed once for all that leads up to a publication."""
+        if name not in self._snapshots:
+            leaf, reader = f"{name}.parquet", self.spark.read.schema(SCHEMAS[name])
+            path = f"{self._inputs.path}/{leaf}"
+            self._snapshots[name] = reader.parquet(path) if self._inputs.has(leaf) else None
+        return self._snapshots[name]
+
     def table(self, name: str) -> Table | None:
         """The table's current state, or None if there is no such table."""
         if name in self._manifest.tables:
             return self._manifest.tables[name]
-        if name in SCHEMAS and self._inputs.has(f"{name}.parquet"):
-            return Table({_UNPARTITIONED: [f"{self._inputs.path}/{name}.parquet"]})
+        if name in SCHEMAS and self._snapshot(name) is not None:
+            return Table(absorbed="")
         return None
 
+    def landed(self, name: str) -> DataFrame | None:
+        """The rows of an input table that no job has absorbed; None if there are no such files."""
+        absorbed = (self.table(name) or Table()).absorbed
+        if absorbed is None or (rows := self._snapshot(name)) is None:
+            return None
+        if not absorbed:
+            return rows
+        known = json.loads(Folder(self.spark, absorbed).read_text("files.json"))
+        later = sorted(map(unquote, set(rows.inputFiles()).difference(known)))
+        return self.spark.read.schema(rows.schema).parquet(*later) if later else None
+
+    def absorb(self, name: str) -> str | None:
+        """Write down which files of an input table this job has read, and return where."""
+        if name not in SCHEMAS:
+            return None
+        rows, note = self._snapshot(name), Folder(self.spark, self.new_path("_absorbed"))
+        note.create_text("files.json", json.dumps([] if rows is None else rows.inputFiles()))
+        return note.path
+
     def find(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame | None:
         """A table, or only some of its partitions; None if there is no such table."""
         table = self.table(name)
         if table is None:
             return None
-        wanted = table.folders if partitions is None else sorted(set(map(str, partitions)))
-        paths = [path for partition in wanted for path in table.folders.get(partition, [])]
-        schema = SCHEMAS.get(name) or StructType.fromJson(table.schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        wanted = {_UNPARTITIONED, *table.folders} if partitions is None else {*map(str, partitions)}
+        paths = [path for partition in sorted(wanted) for path in table.folders.get(partition, [])]
+        landed = self.landed(name) if _UNPARTITIONED in wanted else None
+        if landed is not None and not paths:
+            return landed
+        published = self.spark.read.schema(_schema_of(name, table)).parquet(*paths)
+        return published if landed is None else published.union(landed)
 
     def read(self, name: str, partitions: Iterable[Any] | None = None) -> DataFrame:
         """A table that must exist, or only some of its partitions."""
@@ -119,15 +168,17 @@ class Warehouse:
             raise FileNotFoundError(f"no table {name} in {self._inputs.path}")
         return rows
 
+    def read_where(self, name: str, by: Column, values: Sequence[Any]) -> DataFrame:
+        """The rows in some partitions, and those that belong there but have not been sorted yet."""
+        return self.read(name, [_UNPARTITIONED, *values]).where(by.isin(values))
+
     def documents(self, name: str) -> DataFrame:
         """A table of payloads or pages, for a job that is going to parse them."""
         return spread(self.read(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files that land in an input table, oldest first, as a stream."""
+    def stream(self, name: str) -> DataFrame:
+        """The files that land in an input table, as a stream."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         leaf = f"{name}.parquet"
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         pattern = f"{{{leaf}}}" if self._inputs.has_file(leaf) else leaf
@@ -137,16 +188,20 @@ class Warehouse:
         """The names of a table's partitions."""
         return sorted((self.table(name) or Table()).folders)
 
-    def fact(self, name: str, key: str) -> Any:
-        """What the table's last writer noted about it, or None."""
-        return (self.table(name) or Table()).facts.get(key)
+    def facts(self, name: str) -> dict[str, Any]:
+        """What the table's last writer noted, unless files have landed since it was rewritten."""
+        table = self.table(name) or Table()
+        return {} if table.absorbed and self.landed(name) is not None else table.facts
 
-    def last_id(self, name: str) -> int:
-        """A number that no id of the table exceeds, without a scan if the last writer noted it."""
-        if (noted := self.fact(name, "last_id")) is not None:
+    def last_id(self, name: str, ids: range = APPENDED_IDS) -> int:
+        """The highest id that the table uses in a range, without a scan if its writer noted it."""
+        if ids is APPENDED_IDS and (noted := self.facts(name).get("last_id")) is not None:
             return noted
-        rows = self.find(name)
-        return 0 if rows is None else rows.agg(F.max(ID_COLUMNS[name])).first()[0] or 0
+        if (rows := self.find(name)) is None:
+            return ids.start
+        row_id = F.col(ID_COLUMNS[name])
+        in_range = rows.where(row_id.between(ids[0], ids[-1]))
+        return in_range.agg(F.max(row_id)).first()[0] or ids.start
 
     def progress(self, job: str) -> Any:
         """How far a job got in its last publication, or None."""
@@ -177,6 +232,7 @@ class Warehouse:
                 content = json.dumps(asdict(manifest))
                 if self.output.create_text(Manifest.file_name(manifest.version), content):
                     self._manifest = manifest
+                    self._snapshots.clear()
                     return
 
 
@@ -192,11 +248,15 @@ class Publication:
         self.tables: dict[str, Table] = {}
         self.progress: dict[str, Any] = {}
 
+    def clear(self, name: str) -> None:
+        """Empty a table, so that what is written next is all of it."""
+        self.tables[name] = Table(absorbed=self.store.absorb(name))
+
     def replace(
         self, name: str, rows: DataFrame, also_append_to: str | None = None, **facts: Any
     ) -> DataFrame:
         """Make the rows the whole table, and optionally add the same files to a second one."""
-        self.tables[name] = Table()
+        self.clear(name)
         return self.append(name, rows, also_append_to, **facts)
 
     def append(
@@ -206,9 +266,7 @@ class Publication:
         path = self.store.new_path(name)
         rows.write.parquet(path)
         for target in filter(None, (name, also_append_to)):
-            folders = self._folders(target)
-            folders[_UNPARTITIONED] = [*folders.get(_UNPARTITIONED, []), path]
-            self.tables[target] = Table(folders, rows.schema.jsonValue(), facts)
+            self._add_folder(target, self._next_state(target, rows, facts), _UNPARTITIONED, path)
         return self._read_back(rows, path)
 
     def replace_partitions(
@@ -222,26 +280,34 @@ class Publication:
     ) -> DataFrame:
         """Replace the partitions, named by a number or date, that the rows fall into.
 
-        Partitions in ``covering`` are replaced even if no row falls into them. The other rows of a
-        table that was not partitioned before are sorted into partitions on the way.
+        Partitions in ``covering`` are replaced even if no row falls into them. Rows that landed or
+        were appended are sorted into the other partitions on the way; if a table can have such
+        rows, ``covering`` must name all the replaced partitions or none.
         """
-        folders = self._folders(name)
-        placed = rows.withColumn(_PART, by)
-        if folders.pop(_UNPARTITIONED, None):
-            earlier = self.store.read(name, [_UNPARTITIONED]).withColumn(_PART, by)
-            replaced = placed.select(_PART).distinct()
-            placed = placed.unionByName(earlier.join(replaced, _PART, "left_anti"))
-        path = self.store.new_path(name)
+        covering, partition = list(map(str, covering)), by.cast("string")
+        has_landed = name not in self.tables and self.store.landed(name) is not None
+        table = self._next_state(name, rows, facts)
+        placed = rows.withColumn(_PART, partition)
+        if table.folders.pop(_UNPARTITIONED, None) or has_landed:
+            unsorted = self.store.read(name, [_UNPARTITIONED]).withColumn(_PART, partition)
+            if covering:
+                others = unsorted.where(~F.col(_PART).isin(covering))
+            else:
+                others = unsorted.join(placed.select(_PART).distinct(), _PART, "left_anti")
+            placed = placed.unionByName(others.withColumn(_PART, F.concat(_PART, F.lit(_ADDITION))))
+            table.absorbed = self.store.absorb(name)
+        path, replaced = self.store.new_path(name), []
         placed.sortWithinPartitions(_PART, *sort_by).write.partitionBy(_PART).parquet(path)
-        written = {
-            child.removeprefix(f"{_PART}="): [f"{path}/{child}"]
-            for child in Folder(self.store.spark, path).names_in(".")
-            if child.startswith(f"{_PART}=")
-        }
-        for partition in covering:
-            folders.pop(str(partition), None)
-        self.tables[name] = Table(folders | written, rows.schema.jsonValue(), facts)
-        return self._read_back(rows, path).drop(_PART)
+        for value in covering:
+            table.folders.pop(value, None)
+        for child in Folder(self.store.spark, path).names_in("."):
+            value, folder = child.removeprefix(f"{_PART}="), f"{path}/{child}"
+            if value.endswith(_ADDITION):
+                self._add_folder(name, table, value.removesuffix(_ADDITION), folder)
+            elif value != child:
+                table.folders[value] = [folder]
+                replaced.append(folder)
+        return self._read_back(rows, *replaced)
 
     def fold_in(
         self,
@@ -249,22 +315,41 @@ class Publication:
         fresh: DataFrame,
         by: Column,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        sort_by: Sequence[str] = (),
     ) -> None:
         """Replace the partitions that fresh rows fall into by ``combine(fresh, stored)``.
 
-        No other partition is read or written. ``by`` must be a period, so that they are few.
+        No other partition is read or rewritten. ``by`` must be a period, so that they are few.
         """
         if self.store.table(name) is None:
             self.replace_partitions(name, fresh, by)
             return
         with cached(fresh):
             touched = [partition for (partition,) in fresh.select(by).distinct().collect()]
-            combined = combine(fresh, self.store.read(name, touched))
-            self.replace_partitions(name, combined.select(*fresh.columns), by)
-
-    def _folders(self, name: str) -> dict[str, list[str]]:
-        return dict((self.tables.get(name) or self.store.table(name) or Table()).folders)
+            combined = combine(fresh, self.store.read_where(name, by, touched))
+            self.replace_partitions(name, combined.select(*fresh.columns), by, touched, sort_by)
+
+    def _next_state(self, name: str, rows: DataFrame, facts: dict[str, Any]) -> Table:
+        """A copy of the table's state for this publication to change."""
+        new = Table(absorbed="" if name in SCHEMAS else None)
+        table = self.tables.get(name) or self.store.table(name) or new
+        changed = Table(dict(table.folders), rows.schema.jsonValue(), facts, table.absorbed)
+        self.tables[name] = changed
+        return changed
+
+    def _add_folder(self, name: str, table: Table, partition: str, path: str) -> None:
+        """Merging only like sizes keeps both the folders and the rewrites of a row logarithmic."""
+        paths, by_size = [*table.folders.get(partition, []), path], defaultdict(list)
+        if len(paths) >= FOLDERS_PER_MERGE:
+            for each in paths:
+                by_size[Folder(self.store.spark, each).size().bit_length() // 4].append(each)
+        for alike in by_size.values():
+            if len(alike) >= FOLDERS_PER_MERGE:
+                reader = self.store.spark.read.schema(_schema_of(name, table))
+                paths = [*(each for each in paths if each not in alike), self.store.new_path(name)]
+                reader.parquet(*alike).hint("rebalance").write.parquet(paths[-1])
+        table.folders[partition] = paths
 
     @staticmethod
-    def _read_back(rows: DataFrame, path: str) -> DataFrame:
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def _read_back(rows: DataFrame, *paths: str) -> DataFrame:
+        return rows.sparkSession.read.schema(rows.schema).parquet(*paths)
