@@ -2,7 +2,6 @@
 
 import random
 import threading
-import time
 
 import pytest
 
@@ -10,8 +9,9 @@ from tests import samples
 from tests.samples import day, poll, quote_payload
 from tests.support import assert_matches_sql, land, stopped_at_publication, stored_rows, tuples
 from wickline.plans.upkeep import read_table
+from wickline.sources.warehouse import Warehouse
 from wickline.streaming import evening, quotes, windows
-from wickline.streaming.runner import Schedule
+from wickline.streaming.runner import UNTIL_CAUGHT_UP, Schedule, run_stream
 
 FILE_BY_FILE = Schedule(run_seconds=None, files_per_batch=1)
 DAY = 86_400
@@ -27,10 +27,9 @@ SOURCES = {
     evening.stream_history_upsert: "history_responses",
     evening.stream_kd_cross: "daily_bars",
 }
+# The other two compare each row with the one before, and never take back what they have written.
 IN_ANY_ORDER = [
-    quotes.stream_quote_board,
-    quotes.stream_live_candlestick,
-    evening.stream_history_upsert,
+    job for job in SOURCES if job not in (quotes.live_quote_ingest, evening.stream_kd_cross)
 ]
 
 
@@ -44,32 +43,52 @@ def rows_to_land(market: str, source: str, data: str) -> list[samples.Record]:
 def land_in_turn(data: str, source: str, *files: list[samples.Record]) -> None:
     for rows in files:
         land(data, **{source: random.Random(0).sample(rows, len(rows))})
-        time.sleep(0.05)
+
+
+def run_after_each(spark, job, data: str, out: str, *files: list[samples.Record]):
+    """Land one file at a time and let the job catch up with it."""
+    for rows in files:
+        land_in_turn(data, SOURCES[job], rows)
+        result = job(spark, data, output_dir=out)
+    return result
 
 
 @pytest.mark.parametrize("job", SOURCES, ids=lambda job: job.__name__)
-def test_batches_stops_and_replays_change_nothing(spark, rough_market, data, out, job):
+def test_interleaved_files_stops_and_replays_change_nothing(spark, rough_market, data, out, job):
     source = SOURCES[job]
     rows = rows_to_land(rough_market, source, data)
-    middle = range(len(rows) // 3, len(rows) * 2 // 3)
-    cut = next((n for n in middle if rows[n - 1] == rows[n]), middle.start)
-    land_in_turn(data, source, rows[:cut], rows[cut : middle.stop])
+    late = range(len(rows) * 2 // 3, len(rows))
+    cut = next((n for n in late if rows[n - 1] == rows[n]), late.start)
+    land_in_turn(data, source, rows[1:cut:2], rows[:cut:2])
     with stopped_at_publication(1, once_visible=True):
         job(spark, data, output_dir=out, schedule=FILE_BY_FILE)
     with stopped_at_publication(1):
         job(spark, data, output_dir=out, schedule=FILE_BY_FILE)
-    land_in_turn(data, source, rows[middle.stop :])
+    land_in_turn(data, source, rows[cut:])
     result = job(spark, data, output_dir=out, schedule=FILE_BY_FILE)
     assert assert_matches_sql(result, job.__name__, data) > 0
 
 
 @pytest.mark.parametrize("job", IN_ANY_ORDER, ids=lambda job: job.__name__)
-def test_the_order_of_arrival_changes_nothing(spark, rough_market, data, job):
+def test_the_order_of_arrival_changes_nothing(spark, rough_market, data, out, job):
     source = SOURCES[job]
     rows = rows_to_land(rough_market, source, data)
     early, late = rows[: len(rows) // 2], rows[len(rows) // 2 :]
-    land_in_turn(data, source, late[::2], early, [], late[1::2])
-    assert_matches_sql(job(spark, data, schedule=FILE_BY_FILE), job.__name__, data)
+    result = run_after_each(spark, job, data, out, late[::2], early, [], late[1::2])
+    assert_matches_sql(result, job.__name__, data)
+
+
+def test_a_backlog_is_taken_in_bounded_batches_of_rising_ids(spark, data, out):
+    def handle(batch, changes):
+        seen.append([poll_id for (poll_id,) in tuples(batch, "poll_id")])
+
+    ids, seen = [2**62 + n for n in range(400)], []
+    land_in_turn(data, "quote_polls", [poll(n, "A", 0, None) for n in ids])
+    too_short = Schedule(interval_seconds=0.1, run_seconds=0.01, rows_per_batch=100)
+    run_stream(Warehouse(spark, data, out), "job", "quote_polls", handle, too_short)
+    assert len(seen) == 1
+    run_stream(Warehouse(spark, data, out), "job", "quote_polls", handle, UNTIL_CAUGHT_UP)
+    assert sum(seen, []) == ids and max(map(len, seen)) <= 110
 
 
 def test_a_late_poll_revises_the_next_candles_class(spark, data, out):
@@ -78,18 +97,17 @@ def test_a_late_poll_revises_the_next_candles_class(spark, data, out):
 
     land(data, trading_calendar=samples.calendar(5))
     on_time = [flat(1, 0, "10"), flat(2, DAY, "11"), flat(3, 2 * DAY, "12")]
-    land_in_turn(data, "quote_polls", on_time, [flat(4, DAY + 60, "13")])
-    candles = quotes.stream_live_candlestick(spark, data, output_dir=out, schedule=FILE_BY_FILE)
+    late = [flat(4, DAY + 60, "13")]
+    candles = run_after_each(spark, quotes.stream_live_candlestick, data, out, on_time, late)
     assert tuples(candles) == [("A", day(0), 10, 99), ("A", day(1), 13, 3), ("A", day(2), 12, -3)]
 
 
 def test_a_poll_joins_sessions_even_after_a_wrong_clock_has_settled_them(spark, data, out):
     apart = [poll(1, "A", 0, None), poll(2, "A", 60, None), poll(3, "B", DAY, None, delay=-DAY)]
     bridge_and_copy = [poll(4, "A", 30, quote_payload(), delay=40), apart[0]]
-    land_in_turn(data, "quote_polls", apart, bridge_and_copy)
-    sessions = windows.stream_poll_sessions(spark, data, output_dir=out, schedule=FILE_BY_FILE)
+    job = windows.stream_poll_sessions
+    sessions = run_after_each(spark, job, data, out, apart, bridge_and_copy)
     assert tuples(sessions, "stock_code", "polls", "usable_polls") == [("A", 3, 1), ("B", 1, 0)]
-    assert tuples(read_table(spark, out, "poll_sessions_out_of_turn"), "poll_id") == [(1,)]
 
 
 def test_what_is_set_aside_is_kept(spark, data, out):
@@ -129,8 +147,7 @@ def test_a_timed_run_ingests_what_lands_meanwhile_and_stops(spark, data, out):
 def test_ingest_skips_a_copy_and_sets_aside_a_poll_that_comes_out_of_turn(spark, data, out):
     older, newer = (poll(n, "A", n, quote_payload(z=str(n))) for n in (1, 2))
     land(data, watchlist=[{"stock_code": "A"}], trading_calendar=samples.calendar(1))
-    land_in_turn(data, "quote_polls", [newer], [older, newer])
-    written = quotes.live_quote_ingest(spark, data, output_dir=out, schedule=FILE_BY_FILE)
+    written = run_after_each(spark, quotes.live_quote_ingest, data, out, [newer], [older, newer])
     assert tuples(written, "poll_id") == [(2,)]
     rejects = read_table(spark, out, "live_rejects")
     assert tuples(rejects, "poll_id", "reason") == [(1, "out_of_turn")]

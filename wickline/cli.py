@@ -53,6 +53,7 @@ def _reading(annotation: Any) -> dict[str, Any]:
 def _add_schedule(command: argparse.ArgumentParser) -> None:
     command.add_argument("--interval-seconds", type=float, default=Schedule.interval_seconds)
     command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--rows-per-batch", type=int)
     length = command.add_mutually_exclusive_group()
     length.add_argument("--run-seconds", type=float, default=Schedule.run_seconds)
     length.add_argument("--until-caught-up", action="store_const", const=None, dest="run_seconds")

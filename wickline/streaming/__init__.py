@@ -2,5 +2,5 @@
 
 Each takes a session, a data folder, an ``output_dir`` and a :class:`~.runner.Schedule`, runs, and
 returns its result table. Started again with the same ``output_dir``, it goes on where it stopped.
-Files must land in the order of their rows' ids; the order within a batch does not matter.
+All that has landed is taken in the order of its ids, whichever files hold it.
 """

@@ -24,13 +24,7 @@ from wickline.operators.skew import skew_join
 from wickline.plans.quote_table import append_changed_quotes
 from wickline.session import cached, spread, written_out
 from wickline.sources.payloads import OK
-from wickline.sources.polls import (
-    dated_polls,
-    once_per_poll,
-    parse_polls,
-    traded_quotes,
-    usable_quotes,
-)
+from wickline.sources.polls import dated_polls, parse_polls, traded_quotes, usable_quotes
 from wickline.sources.schemas import QUOTE_RECORD
 from wickline.sources.warehouse import Publication, Warehouse
 from wickline.streaming.runner import UNTIL_CAUGHT_UP, Schedule, run_stream
@@ -40,14 +34,16 @@ _ALERT_FIGURES = ("poll_id", "z", "ma20", "gap")
 
 
 def _admitted_records(polls: DataFrame, store: Warehouse) -> DataFrame:
-    """The watched stocks' polls of open days, parsed. Only failed ones keep their payload."""
-    parsed = parse_polls(open_day_polls(spread(polls), store.read("trading_calendar")))
-    records = as_quote_records(parsed).withColumn(
-        "payload", F.when(F.col("status") != OK, F.col("payload"))
+    """The watched stocks' polls of open days, parsed. Only failed ones keep their payload.
+
+    Copies stay, because a copy is no change and goes with the other unchanged quotes.
+    """
+    on_open_days = open_day_polls(polls, store.read("trading_calendar"))
+    gated = of_watched_stocks(on_open_days, store.read("watchlist"), "poll_id")
+    payload = F.when(F.col("status") != OK, F.col("payload")).alias("payload")
+    admitted = as_quote_records(parse_polls(gated)).select(
+        "poll_id", "stock_code", "status", payload, *QUOTE_RECORD
     )
-    # Copies go before the joins, because no salt can tell them apart.
-    distinct = once_per_poll(records, "stock_code", "status", "payload", *QUOTE_RECORD)
-    admitted = of_watched_stocks(distinct, store.read("watchlist"), "poll_id")
     if (last := store.find("live_quotes_last")) is None:
         return admitted
     written_up_to = last.select("stock_code", F.col("poll_id").alias("last_written"))
@@ -57,11 +53,10 @@ def _admitted_records(polls: DataFrame, store: Warehouse) -> DataFrame:
 
 def _ingest(polls: DataFrame, changes: Publication) -> None:
     usable, reason = F.col("status") == OK, F.col("status").alias("reason")
-    with cached(_admitted_records(polls, changes.store)) as records:
+    with cached(_admitted_records(spread(polls), changes.store)) as records:
         append_changed_quotes(changes, "live_quotes", records.where(usable), ["poll_id"])
-        changes.append(
-            "live_rejects", records.where(~usable).select("poll_id", *STOCK_DAY, reason, "payload")
-        )
+        rejects = records.where(~usable).select("poll_id", *STOCK_DAY, reason, "payload")
+        changes.append("live_rejects", rejects.distinct())
 
 
 def live_quote_ingest(
@@ -183,11 +178,11 @@ class _GapAlerts:
             .join(self._averages_for(store, days), STOCK_DAY)
             .withColumn("gap", percent_gap(F.col("z"), F.col("ma20")))
             .withColumn("compare_type", F.explode(names_that_apply(sides)))
+            .select(*_ALERT_KEY, *_ALERT_FIGURES)
+            .transform(together, store.find("gap_alerts", days))
             .groupBy(*_ALERT_KEY)
             .agg(*(F.min_by(name, "poll_id").alias(name) for name in _ALERT_FIGURES))
         )
-        if (raised := store.find("gap_alerts", days)) is not None:
-            alerts = together(alerts.join(raised, _ALERT_KEY, "left_anti"), raised)
         changes.replace_partitions("gap_alerts", alerts, F.col("trade_date"))
 
 

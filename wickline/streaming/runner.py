@@ -1,15 +1,24 @@
-"""Running a stream so that every batch takes effect exactly once."""
+"""Running a stream in bounded batches, in the order of its ids, each taking effect exactly once."""
 
+import math
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.sources.files import Folder
+from wickline.sources.schemas import SCHEMAS
 from wickline.sources.warehouse import Publication, Warehouse
 
 BatchHandler = Callable[[DataFrame, Publication], None]
 
+ROWS_PER_CORE = 250_000
+
+# No salt can spread the copies of one row. With more rows per id than this they are merged first.
+_FLOOD_OF_COPIES = 1.2
 _POLL_SECONDS = 0.1
 
 
@@ -17,13 +26,15 @@ _POLL_SECONDS = 0.1
 class Schedule:
     """Look for new files every ``interval_seconds`` and stop after ``run_seconds``.
 
-    Without a run length, the stream works through what has landed and stops. ``files_per_batch``
-    divides a backlog into several batches.
+    Without a run length, the stream works through what has landed and stops. A batch has about
+    ``rows_per_batch`` rows at most, by default ``ROWS_PER_CORE`` for each core, and about as many
+    as ``files_per_batch`` of the landed files hold.
     """
 
     interval_seconds: float = 10
     run_seconds: float | None = 60
     files_per_batch: int | None = None
+    rows_per_batch: int | None = None
 
 
 UNTIL_CAUGHT_UP = Schedule(run_seconds=None)
@@ -44,37 +55,91 @@ def _finish_current_batch(query: StreamingQuery) -> None:
         query.awaitTermination(_POLL_SECONDS)
 
 
+def _staged(backlog: DataFrame, rows: int, batches: int, path: str) -> list[str]:
+    """Write a backlog as folders of consecutive ids, its first column, and name them in order."""
+    tasks_each = max(math.ceil(rows / batches / ROWS_PER_CORE), 1)
+    ranges = backlog.repartitionByRange(batches * tasks_each, backlog.columns[0])
+    numbered = ranges.withColumn("batch", F.floor(F.spark_partition_id() / tasks_each))
+    numbered.write.partitionBy("batch").parquet(path)
+    written = set(Folder(backlog.sparkSession, path).names_in("."))
+    return [f"{path}/batch={n}" for n in range(batches) if f"batch={n}" in written]
+
+
+class _Batches:
+    """Cuts what a trigger finds into batches, and publishes each with the list of those to come."""
+
+    def __init__(
+        self, store: Warehouse, job: str, source: str, handle: BatchHandler, schedule: Schedule
+    ):
+        self._store, self._job, self._handle, self._schedule = store, job, handle, schedule
+        self._reader = store.spark.read.schema(SCHEMAS[source])
+        self._deadline = time.monotonic() + (schedule.run_seconds or math.inf)
+        self.checkpoint = f"{store.output.path}/_streams/{job}"
+        if (folder := self._progress()["checkpoint"]) != self.checkpoint:
+            raise ValueError(f"{job} can only go on in the output folder of {folder}")
+
+    def _progress(self) -> dict:
+        start = {"checkpoint": self.checkpoint, "batch": -1, "pending": []}
+        return start | (self._store.progress(self._job) or {})
+
+    def seconds_left(self) -> float:
+        return self._deadline - time.monotonic()
+
+    def publish(self, rows: DataFrame, **progress: int | list[str]) -> None:
+        with self._store.publish() as changes:
+            self._handle(rows, changes)
+            changes.progress[self._job] = self._progress() | progress
+
+    def work_off(self) -> None:
+        """Handle the staged batches while the run lasts. The next run takes up the rest."""
+        while (pending := self._progress()["pending"]) and self.seconds_left() > 0:
+            self.publish(self._reader.parquet(pending[0]), pending=pending[1:])
+
+    def take(self, landed: DataFrame, trigger: int) -> None:
+        if trigger <= self._progress()["batch"]:
+            return
+        backlog, limits = landed.drop("_file"), self._schedule
+        rows, ids, files = landed.agg(
+            F.count("*"), F.approx_count_distinct(landed[0]), F.size(F.collect_set("_file"))
+        ).first()
+        if rows > _FLOOD_OF_COPIES * ids:
+            backlog = backlog.distinct()
+        cores = self._store.spark.sparkContext.defaultParallelism
+        by_rows = rows / (limits.rows_per_batch or ROWS_PER_CORE * cores)
+        batches = math.ceil(max(by_rows, files / (limits.files_per_batch or math.inf), 1))
+        pending = self._progress()["pending"]
+        if batches > 1 or pending:
+            staged = _staged(backlog, rows, batches, self._store.new_path("_backlogs"))
+            first, *pending = *pending, *staged
+            backlog = self._reader.parquet(first)
+        self.publish(backlog, batch=trigger, pending=pending)
+        self.work_off()
+
+
 def run_stream(
     store: Warehouse, job: str, source: str, handle: BatchHandler, schedule: Schedule
 ) -> None:
-    """Feed each batch that lands in the table ``source`` to ``handle`` and publish what it wrote.
+    """Feed what lands in the table ``source`` to ``handle`` and publish what it wrote.
 
-    A batch's results, the state for the next batch and the batch's number are published together.
-    A batch that Spark replays after a stop has therefore either left no trace or is skipped.
+    A backlog that exceeds one batch is first staged in ranges of ids, so it does not matter which
+    file holds which rows. A batch's results, the state for the next batch and the position in the
+    stream are published together. What Spark replays after a stop has therefore either left no
+    trace or is skipped.
     """
-    checkpoint = f"{store.output.path}/_streams/{job}"
-    if (last := store.progress(job)) and last["checkpoint"] != checkpoint:
-        raise ValueError(f"{job} can only go on in the output folder of {last['checkpoint']}")
-
-    def handle_once(batch: DataFrame, batch_id: int) -> None:
-        published = store.progress(job)
-        if published is None or batch_id > published["batch"]:
-            with store.publish() as changes:
-                handle(batch, changes)
-                changes.progress[job] = {"checkpoint": checkpoint, "batch": batch_id}
-
-    landing = store.stream(source, schedule.files_per_batch)
-    writer = landing.writeStream.foreachBatch(handle_once).option("checkpointLocation", checkpoint)
+    batches = _Batches(store, job, source, handle, schedule)
+    batches.work_off()
+    landing = store.stream(source).withColumn("_file", F.xxhash64("_metadata.file_path"))
+    writer = landing.writeStream.foreachBatch(batches.take)
     if schedule.run_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{schedule.interval_seconds} seconds")
-    query = writer.start()
+    query = writer.start(checkpointLocation=batches.checkpoint)
     try:
-        query.awaitTermination(schedule.run_seconds)
+        query.awaitTermination(schedule.run_seconds and max(batches.seconds_left(), _POLL_SECONDS))
         _finish_current_batch(query)
     finally:
         query.stop()
     if store.progress(job) is None:
         # Nothing has landed yet. An empty batch creates the job's tables for their readers.
-        handle_once(store.read(source).limit(0), -1)
+        batches.publish(store.read(source).limit(0))

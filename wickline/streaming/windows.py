@@ -2,7 +2,7 @@
 
 Each batch is aggregated together with the stored windows that it can still reach. So the newest
 windows are visible at once, where a watermark would hold them back until the next day's polls
-arrive, no poll is dropped for the sake of one, and no state is kept per poll.
+arrive, and no poll is dropped for the sake of one.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from wickline.functions.times import seconds, wall_clock
 from wickline.operators.feed import landed_later_than
 from wickline.operators.merges import together
 from wickline.operators.quotes import POLL_ORDER
-from wickline.session import spread
+from wickline.session import spread, written_out
 from wickline.sources.payloads import OK, UNREADABLE
 from wickline.sources.polls import BAD_SIZE, NO_QUOTE, once_per_poll, parse_polls, traded_quotes
 from wickline.sources.warehouse import Publication, Warehouse
@@ -45,24 +45,20 @@ class _NewPolls(NamedTuple):
 
 
 def _new_polls(batch: DataFrame, changes: Publication, table: str, time: Column) -> _NewPolls:
-    """Ids rise in the order of landing, so remembering the highest is enough to skip copies.
+    """Drop the copies of earlier batches' polls, whose ids are logged in ``<table>_polls``.
 
-    Polls below it may also have come in a file out of turn; ``<table>_out_of_turn`` keeps them.
+    Ids usually rise from batch to batch, so the log is read only where they overlap it.
     """
-    mark, poll_id = f"{table} last poll", F.col("poll_id")
-    seen = changes.store.progress(mark)
-    is_new = F.lit(True) if seen is None else poll_id > seen
-    highest, earliest, latest, out_of_turn = batch.agg(
-        F.max(F.when(is_new, poll_id)),
-        F.min(F.when(is_new, time)),
-        F.max(F.when(is_new, time)),
-        F.count_if(poll_id < F.lit(seen)),
+    log, poll_id = f"{table}_polls", F.col("poll_id")
+    logged_up_to = changes.store.facts(log).get("highest")
+    lowest, highest, earliest, latest = batch.agg(
+        F.min(poll_id), F.greatest(F.max(poll_id), F.lit(logged_up_to)), F.min(time), F.max(time)
     ).first()
-    if highest is not None:
-        changes.progress[mark] = highest
-    if out_of_turn:
-        changes.append(f"{table}_out_of_turn", batch.where(poll_id < seen))
-    return _NewPolls(batch.where(is_new), earliest, latest)
+    if None not in (lowest, logged_up_to) and lowest <= logged_up_to:
+        seen = changes.store.read(log).where(poll_id >= lowest)
+        batch = written_out(batch.join(seen, "poll_id", "left_anti"))
+    changes.append(log, batch.select(poll_id), highest=highest)
+    return _NewPolls(batch, earliest, latest)
 
 
 def _merge_windows(
