@@ -6,7 +6,12 @@ from tests.samples import bar, bars, day, history_row, response
 from tests.support import database, land, tuples
 from wickline.operators.candles import candle_classes
 from wickline.plain_sql import statement
-from wickline.plans.adjustments import adjusted_prices, corporate_actions
+from wickline.plans.adjustments import (
+    adjusted_prices,
+    corporate_actions,
+    reconciled_actions,
+    reconciled_prices,
+)
 
 
 def test_a_flat_value_stays_flat_through_every_kind_of_action(spark, data):
@@ -39,6 +44,53 @@ def test_real_falls_slips_and_pauses_are_not_taken_for_actions(spark, data):
     assert tuples(adjusted_prices(spark, data), "price_factor", "action") == [(1, None)] * 11
 
 
+def test_a_revised_close_is_no_dividend(spark, data):
+    fell = history_row(1, 96, "-1.00")
+    never_opened_lower = [*fell[:3], "100", "100", "96", "96", *fell[7:]]
+    once_closed_lower = [*history_row(0, 100)[:5], "96", "100", "0.00", "7"]
+    responses = [
+        response(0, "fetched late", [once_closed_lower, fell]),
+        response(1, "refetched", [history_row(0, 97), fell]),
+        response(2, "refetched", [history_row(0, 100), fell]),
+        response(3, "corrected", [fell]),
+        response(4, "unseen", [history_row(0, 100), never_opened_lower]),
+        response(5, "pays", [history_row(0, 99), fell]),
+        response(6, "pays", [history_row(0, 100), fell]),
+    ]
+    stored = [bar("CORRECTED", 0, 97), bar("CORRECTED", 0, 100)]
+    land(data, daily_bars=stored, history_responses=responses)
+    assert tuples(corporate_actions(spark, data), "stock_code", "action_factor") == [("PAYS", 0.97)]
+
+
+def test_notices_are_confirmed_contradicted_or_missing(spark, data):
+    closes = {0: (100, 0), 1: (48, None), 2: (48, 0), 3: (45, 0), 4: (44, 0), 9: (80, None)}
+    traded = [bar("A", n, close, price_change=change) for n, (close, change) in closes.items()]
+    # Ex-date, cash, share ratio and whether it is cancelled, in the order of arrival.
+    announced = [(1, 9, 2, None), (1, 4, 2, False), (2, 1, None, False), (2, 1, None, True)]
+    announced += [(4, 1000, 1, None), (6, 4, None, None), (8, None, 0.5, None), (20, 1, 1, None)]
+    names = ("cash_amount", "share_ratio", "cancelled")
+    notices = [
+        {"notice_id": n, "stock_code": " a", "ex_date": day(offset), **dict(zip(names, terms))}
+        for n, (offset, *terms) in enumerate(announced)
+    ]
+    land(data, unadjusted_bars=traded, action_notices=notices)
+    actions = reconciled_actions(spark, data)
+    assert tuples(actions, "trade_date", "action", "evidence", "notice") == [
+        (day(1), "split", "notice", "confirmed"),
+        (day(3), "dividend", "stated_change", None),
+        (day(4), "dividend", "stated_change", "contradicted"),
+        (day(9), "reverse_split", "notice", "confirmed"),
+    ]
+    adjusted = tuples(reconciled_prices(spark, data), "trade_date", "close_price", "volume")
+    assert [close for _, close, _ in adjusted] == pytest.approx([80] * 6)
+    assert [volume for _, _, volume in adjusted] == pytest.approx([1000, 500, 500, 500, 500, 1000])
+
+
+def test_the_prices_confirm_nearly_all_stored_notices(spark, medium_market):
+    outcomes = dict(reconciled_actions(spark, medium_market).groupBy("notice").count().collect())
+    assert outcomes["confirmed"] > 10 * outcomes.get("contradicted", 0)
+
+
 def test_every_traded_day_is_kept_and_can_be_restored(spark, rough_market):
     adjusted = adjusted_prices(spark, rough_market).toPandas().sort_values("trade_date")
     days = database(rough_market).sql(
@@ -50,3 +102,8 @@ def test_every_traded_day_is_kept_and_can_be_restored(spark, rough_market):
     assert list(restored) == pytest.approx(list(adjusted.traded_close))
     assert set(adjusted.groupby("stock_code").price_factor.last()) == {1}
     assert adjusted.action.notna().any()
+
+
+def test_the_stored_markets_many_revisions_give_hardly_any_action(spark, large_market):
+    actions = tuples(corporate_actions(spark, large_market), "stock_code", "evidence")
+    assert len(actions) < 20 and "0010082T" not in dict(actions)

@@ -1,22 +1,23 @@
 """Finding dividends and splits in prices, and taking them out of the history.
 
-No table lists corporate actions, but they leave traces. On the day of one, the exchange states the
-change against an adjusted base price and not against the previous close, so base over previous
-close is the action's exact factor. Where no change is stated, the opening price stands in for the
-base, and only a jump that ordinary trading would hardly produce counts.
+On the day of an action, the exchange states the change against an adjusted base price and not
+against the previous close, so base over previous close is the action's exact factor. But closes get
+revised, and the base then equals another version of the close. So a base counts only if it lies
+clear of every known version and the stock opened accordingly. Where no change is stated, the open
+stands in for the base, and only a jump that ordinary trading would hardly produce counts.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.signals import PRICES
-from wickline.operators.audits import PRICE_TOLERANCE
 from wickline.operators.calendar import observed_calendar, with_open_ordinal
 from wickline.operators.candles import closes_in_range
 from wickline.operators.histories import previous
-from wickline.operators.latest import STOCK_DAY, daily_histories, traded
+from wickline.operators.latest import STOCK_DAY, last_per_key, traded
 from wickline.operators.merges import as_bars
-from wickline.session import checkpointed
+from wickline.session import written_out
+from wickline.sources.history import FETCH_ORDER
 
 DIVIDEND = "dividend"
 SPLIT = "split"
@@ -29,31 +30,60 @@ SPLIT_FACTOR = 0.8
 # On a day marked as not comparable, an open at most this share of the last close is a dividend.
 MARKED_DAY_FACTOR = 0.98
 
+# A stated base is an adjusted one if it lies this share beyond every version of the previous close.
+MIN_STATED_STEP = 0.005
+
 _OFFICIAL_ID = 2**63 - 1
 
 
-def candidate_candles(daily_bars: DataFrame, official: DataFrame) -> DataFrame:
+def with_known_closes(candles: DataFrame, keeps_versions: bool = True) -> DataFrame:
+    """Add ``least_close`` and ``greatest_close``, which span a date's versions once they merge.
+
+    A table of loads ``keeps_versions``. A fetch may be so late that it shows only a revised close.
+    """
+    close = F.when(F.col("close_price") > 0, F.col("close_price"))
+    return candles.withColumns(
+        {"least_close": close, "greatest_close": close, "all_known": (close > 0) & keeps_versions}
+    )
+
+
+def _last_version(candles: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    spans = {"least_close": F.min("least_close"), "greatest_close": F.max("greatest_close")}
+    return last_per_key(candles, STOCK_DAY, order, **spans, all_known=F.bool_or("all_known"))
+
+
+def candidate_candles(daily_bars: DataFrame, fetched_rows: DataFrame) -> DataFrame:
     """The stored bars and the traded official rows, which get the highest ``bar_id`` there is."""
-    stored = daily_bars.select("bar_id", *STOCK_DAY, *PRICES, "volume")
-    fetched = traded(as_bars(official, "signed_d")).withColumn("bar_id", F.lit(_OFFICIAL_ID))
-    return stored.unionByName(checkpointed(fetched), allowMissingColumns=True)
+    stored = with_known_closes(daily_bars.select("bar_id", *STOCK_DAY, *PRICES, "volume"))
+    versions = as_bars(fetched_rows, "signed_d", *FETCH_ORDER)
+    fetched = with_known_closes(versions, keeps_versions=False)
+    official = traded(_last_version(fetched, FETCH_ORDER).drop(*FETCH_ORDER)).withColumns(
+        {"bar_id": F.lit(_OFFICIAL_ID), "is_marked": F.col("signed_d").isNull()}
+    )
+    return stored.unionByName(official, allowMissingColumns=True)
 
 
 def history_with_actions(candidates: DataFrame) -> DataFrame:
     """Per stock and traded date, its candle, ``action``, ``action_factor`` and ``evidence``.
 
-    Nothing is concluded across a missing session or from a close outside its own candle, because
-    then the real previous close is unknown.
+    ``share_factor`` is the part of the factor that comes from a new number of shares. Nothing is
+    concluded across a missing session or from a close outside its own candle, because then the real
+    previous close is unknown.
     """
-    opened, before = F.col("open_price"), F.col("previous_close")
-    ordinal, factor = F.col("open_ordinal"), F.col("action_factor")
+    before, ordinal, factor = map(F.col, ("previous_close", "open_ordinal", "action_factor"))
     sound_close = F.when(closes_in_range(), F.col("close_price"))
     follows_directly = ordinal - previous(ordinal) <= 1
+    opened = F.expr("if(open_price BETWEEN low_price AND high_price, open_price, NULL)")
     base = F.col("close_price") - F.col("signed_d")
-    stated = F.when((base > 0) & (F.abs(base - before) >= PRICE_TOLERANCE), base / before)
-    jump = F.when(opened.between(F.col("low_price"), F.col("high_price")), opened / before)
-    is_official = F.col("bar_id") == _OFFICIAL_ID
-    fall_that_counts = F.when(is_official, MARKED_DAY_FACTOR).otherwise(SPLIT_FACTOR)
+    # A version that was never seen can have been anywhere in its day's range.
+    least = previous(F.expr("if(all_known, least_close, least(least_close, low_price))"))
+    most = previous(F.expr("if(all_known, greatest_close, greatest(greatest_close, high_price))"))
+    nearest_version = F.least(F.greatest(base, least), most)
+    is_adjusted = F.abs(base - nearest_version) >= MIN_STATED_STEP * nearest_version
+    opened_there = F.abs(opened - base) < F.abs(opened - nearest_version)
+    stated = F.when((base > 0) & is_adjusted & opened_there, base / before)
+    jump = opened / before
+    fall_that_counts = F.when(F.col("is_marked"), MARKED_DAY_FACTOR).otherwise(SPLIT_FACTOR)
     estimated = F.when((jump <= fall_that_counts) | (jump >= 1 / SPLIT_FACTOR), jump)
     found = F.when(closes_in_range(), F.when(base.isNull(), estimated).otherwise(stated))
     action = (
@@ -62,8 +92,8 @@ def history_with_actions(candidates: DataFrame) -> DataFrame:
         .when(factor >= 1 / SPLIT_FACTOR, REVERSE_SPLIT)
     )
     evidence = F.when(base.isNull(), "opening_jump").otherwise("stated_change")
-    candles = traded(daily_histories(candidates, "bar_id"))
-    sessions = checkpointed(observed_calendar(traded(candidates)))
+    candles = written_out(traded(_last_version(candidates, ("bar_id",))))
+    sessions = written_out(observed_calendar(candles))
     dates = sessions.select(F.col("cal_date").alias("trade_date"))
     return (
         with_open_ordinal(candles, sessions, dates_from=dates)
@@ -73,6 +103,7 @@ def history_with_actions(candidates: DataFrame) -> DataFrame:
             {
                 "action": action,
                 "action_factor": F.when(action.isNotNull(), factor),
+                "share_factor": F.when(action != DIVIDEND, factor),
                 "evidence": F.when(action.isNotNull(), evidence),
             }
         )
@@ -89,11 +120,10 @@ def back_adjusted(actions: DataFrame) -> DataFrame:
         .orderBy(F.desc("trade_date"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    share_factor = F.when(F.col("action") != DIVIDEND, F.col("action_factor"))
     return actions.withColumns(
         {
             "price_factor": F.coalesce(F.product("action_factor").over(later), F.lit(1.0)),
-            "share_factor": F.coalesce(F.product(share_factor).over(later), F.lit(1.0)),
+            "share_factor": F.coalesce(F.product("share_factor").over(later), F.lit(1.0)),
         }
     ).select(
         *STOCK_DAY,

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.adjustments import back_adjusted, candidate_candles, history_with_actions
-from wickline.operators.latest import STOCK_DAY, official_rows
-from wickline.sources.history import parse_responses
+from wickline.operators.latest import STOCK_DAY
+from wickline.operators.notices import reconciled_history
+from wickline.sources.history import accepted_rows, parse_responses
 from wickline.sources.warehouse import Warehouse
 
 
 def _read_history(store: Warehouse) -> DataFrame:
-    official = official_rows(parse_responses(store.documents("history_responses")))
-    return history_with_actions(candidate_candles(store.read("daily_bars"), official))
+    fetched = accepted_rows(parse_responses(store.documents("history_responses")))
+    return history_with_actions(candidate_candles(store.read("daily_bars"), fetched))
 
 
 def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +34,24 @@ def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     operators accept the result. Prices are the traded ones times ``price_factor``.
     """
     return back_adjusted(_read_history(Warehouse(spark, data_dir)))
+
+
+def _read_reconciled(store: Warehouse) -> DataFrame:
+    return reconciled_history(store.read("unadjusted_bars"), store.read("action_notices"))
+
+
+def reconciled_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match announced dividends and splits with the prices as traded, and show where they differ.
+
+    One row per bar with an action or a notice. ``notice`` is confirmed or contradicted by the
+    prices, or null for an action that only the prices reveal.
+    """
+    days = _read_reconciled(Warehouse(spark, data_dir))
+    return days.where("action IS NOT NULL OR notice IS NOT NULL").select(
+        *STOCK_DAY, "action", "action_factor", "previous_close", "evidence", "notice"
+    )
+
+
+def reconciled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjust the prices as traded for the dividends and splits of :func:`reconciled_actions`."""
+    return back_adjusted(_read_reconciled(Warehouse(spark, data_dir)))
