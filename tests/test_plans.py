@@ -5,7 +5,7 @@ import re
 from tests import samples
 from tests.support import assert_matches_sql, land, physical_plan
 from wickline.operators.indicators import with_indicators
-from wickline.plans import averages, candles, nightly, polls, signals
+from wickline.plans import averages, calls, candles, nightly, polls, signals
 from wickline.plans.inputs import read_bars
 from wickline.sources.polls import traded_quotes
 from wickline.sources.warehouse import Warehouse
@@ -54,3 +54,21 @@ def test_kernels_see_whole_histories_however_small_the_batches(spark, small_mark
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     for job in (averages.exponential_averages, candles.price_gap_closing, signals.volume_type_all):
         assert_matches_sql(job(session, small_market), job.__name__, small_market)
+
+
+def test_range_requests_scan_the_quotes_once_within_their_bounds(spark, small_market):
+    for job in (calls.avg_price, calls.data_by_date_range):
+        plan = physical_plan(job(spark, small_market))
+        [pushed] = re.findall(r"stock_data.parquet]\nPushedFilters: (.*)", plan)
+        assert "GreaterThanOrEqual(stock_code," in pushed
+        assert "LessThanOrEqual(trade_date," in pushed
+
+
+def test_requested_volumes_are_ranked_inside_the_jvm(spark, small_market):
+    plan = physical_plan(calls.volume_type(spark, small_market))
+    assert "Arrow" not in plan and plan.count("daily_bars.parquet") == 1
+
+
+def test_one_year_of_indicators_reads_no_later_bars(spark, small_market, written_plans):
+    signals.indicator_table(spark, small_market, years=[2023])
+    assert "LessThanOrEqual(trade_date,2023-12-31)" in written_plans[0]

@@ -92,13 +92,14 @@ def gap_reaches(gap: Column, compare_type: Column, percentage: Column) -> Column
     )
 
 
-def volume_class(rank: Column, length: Column, shares: Column, is_open: Column) -> Column:
-    """Classify a volume by its rank in a window; ``shares`` is a row of the threshold table."""
-    return (
-        F.when(~is_open, UNCLASSIFIED)
-        .when(rank <= length * shares["very_high_volume"], VERY_HEAVY)
-        .when(rank <= length * shares["high_volume"], HEAVY)
-        .when(rank >= length - length * shares["very_low_volume"], -VERY_HEAVY)
-        .when(rank >= length - length * shares["low_volume"], -HEAVY)
-        .otherwise(ORDINARY_VOLUME)
-    )
+def volume_class_sql(rank: str, length: str) -> str:
+    """Classify a volume by its rank in a window, in a row with ``is_open`` and ``shares``.
+
+    The latter is a row of the threshold table.
+    """
+    return f"""CASE WHEN NOT is_open THEN {UNCLASSIFIED}
+        WHEN {rank} <= {length} * shares.very_high_volume THEN {VERY_HEAVY}
+        WHEN {rank} <= {length} * shares.high_volume THEN {HEAVY}
+        WHEN {rank} >= {length} - {length} * shares.very_low_volume THEN {-VERY_HEAVY}
+        WHEN {rank} >= {length} - {length} * shares.low_volume THEN {-HEAVY}
+        ELSE {ORDINARY_VOLUME} END"""

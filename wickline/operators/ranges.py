@@ -1,12 +1,18 @@
-"""Answering many requests for a stock's date range at once."""
+"""Answering many requests for a stock's date range at once.
+
+Joining on the stock alone would pair every request for a popular stock with all of its rows in one
+task. Joining on stock and month spreads that over tasks and leaves few pairs to discard.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.times import month_start
-from wickline.operators.latest import STOCK, STOCK_DAY
+from wickline.operators.latest import STOCK_DAY
 from wickline.operators.skew import skew_join
 
+# Months further than this from the typical request count as one, so open-ended ranges stay cheap.
+DISTINCT_MONTHS = 120
+
 _BUCKET = ["stock_code", "month"]
 
 
@@ -14,26 +20,45 @@ def _within_range(day: Column) -> Column:
     return day.between(F.col("start_date"), F.col("end_date"))
 
 
-def _per_month(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each request once for every month of its range in which its stock has rows.
+def _month_number(day: str) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
 
-    Joining on the stock alone would pair every request for a popular stock with all of its rows in
-    one task. Months spread that over tasks and leave few pairs to discard, and an open-ended range
-    costs no more than the stock's history.
+def _by_month(requests: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each request once per ``month`` of its range, and the rows that any could want, with theirs.
+
+    The bounds on the rows are literals, so they reach the scan.
     """
-    months = F.collect_set(month_start("trade_date")).alias("months")
-    wanted = F.filter("months", lambda m: m.between(month_start("start_date"), F.col("end_date")))
-    stored = skew_join(requests, rows.groupBy("stock_code").agg(months), STOCK, "call_id")
-    return stored.select(*requests.columns, F.explode(wanted).alias("month"))
+    requests = requests.where("start_date <= end_date AND stock_code IS NOT NULL")
+    bounds = requests.agg(
+        F.min("stock_code"),
+        F.max("stock_code"),
+        F.unix_date(F.min("start_date")),
+        F.unix_date(F.max("end_date")),
+        F.mode(_month_number("start_date"), deterministic=True),
+    )
+    least_code, greatest_code, first_day, last_day, typical = map(F.lit, bounds.first())
+
+    def month(day: str) -> Column:
+        distance = _month_number(day) - typical.cast("int")
+        return F.least(F.greatest(distance, F.lit(-DISTINCT_MONTHS)), F.lit(DISTINCT_MONTHS))
+
+    wanted = rows.where(F.col("stock_code").between(least_code, greatest_code)).where(
+        F.col("trade_date").between(*map(F.date_from_unix_date, (first_day, last_day)))
+    )
+    return (
+        requests.withColumn("month", F.explode(F.sequence(month("start_date"), month("end_date")))),
+        wanted.withColumn("month", month("trade_date")),
+    )
 
 
 def rows_in_ranges(requests: DataFrame, rows: DataFrame, row_id: str) -> DataFrame:
     """Pair each request with its stock's rows from ``start_date`` through ``end_date``.
 
-    The rows are read more than once. ``row_id`` tells those of one stock apart.
+    ``row_id`` tells the rows of one stock apart. Large inputs are also sampled for hot keys.
     """
-    monthly = rows.withColumn("month", month_start("trade_date"))
-    paired = skew_join(monthly, _per_month(requests, rows), _BUCKET, row_id, other_id="call_id")
+    asked, monthly = _by_month(requests, rows)
+    paired = skew_join(monthly, asked, _BUCKET, row_id, other_id="call_id")
     return paired.where(_within_range(F.col("trade_date"))).drop("month")
 
 
@@ -43,19 +68,20 @@ def mean_close_in_ranges(requests: DataFrame, stock_data: DataFrame) -> DataFram
     A request meets one row per month and not one per quote. Months that lie wholly inside the range
     give their totals, and only the two at its ends are opened.
     """
-    days = stock_data.groupBy(*STOCK_DAY).agg(
-        F.sum("c").alias("total"), F.count("c").alias("count")
-    )
+    asked, quotes = _by_month(requests, stock_data.where(F.col("c").isNotNull()))
     months = (
-        days.where(F.col("count") > 0)
-        .groupBy("stock_code", month_start("trade_date").alias("month"))
+        quotes.groupBy(*STOCK_DAY, "month")
+        .agg(F.sum("c").alias("total"), F.count("c").alias("count"))
+        .groupBy(*_BUCKET)
         .agg(
             F.collect_list(F.struct("trade_date", "total", "count")).alias("days"),
+            F.min("trade_date").alias("first_day"),
+            F.max("trade_date").alias("last_day"),
             F.sum("total").alias("total"),
             F.sum("count").alias("count"),
         )
     )
-    covered = _within_range(F.col("month")) & _within_range(F.last_day("month"))
+    covered = _within_range(F.col("first_day")) & _within_range(F.col("last_day"))
 
     def inside(figure: str) -> Column:
         wanted = F.filter("days", lambda day: _within_range(day["trade_date"]))
@@ -63,7 +89,7 @@ def mean_close_in_ranges(requests: DataFrame, stock_data: DataFrame) -> DataFram
         return F.sum(F.when(covered, F.col(figure)).otherwise(part))
 
     means = (
-        skew_join(_per_month(requests, stock_data), months, _BUCKET, "call_id")
+        skew_join(asked, months, _BUCKET, "call_id")
         .groupBy("call_id")
         .agg(F.try_divide(inside("total"), inside("count")).alias("avg_price"))
     )

@@ -1,124 +1,138 @@
-"""How heavy a day's volume is among the stock's latest bars."""
+"""How heavy a day's volume is among the stock's latest bars.
+
+The highest volume ranks first, nulls rank last, and of equal volumes the earlier goes first.
+"""
 
 from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
-from wickline.functions.signals import volume_class
+from wickline.functions.signals import HEAVY, ORDINARY_VOLUME, VERY_HEAVY, volume_class_sql
 from wickline.operators.calendar import with_open_flag
 from wickline.operators.histories import BY_DATE, map_histories
-from wickline.operators.latest import STOCK_DAY
+from wickline.operators.latest import STOCK, STOCK_DAY
 from wickline.operators.skew import skew_join
 
-# Up to this length a window is ranked inside the JVM, with one lag per earlier bar.
-SHORT_WINDOW = 32
-
-# Each configured length is a column of the ranking; a threshold table beyond this is a mistake.
-MAX_LENGTHS = 1000
-
-
-def _ranks(lengths: Sequence[int], age: np.ndarray, volume: np.ndarray) -> list[np.ndarray]:
-    """Ranks for all lengths in one sweep: a longer window only adds comparisons."""
-    rank, compared, ranks = np.ones(len(age), np.int32), 0, {}
-    for length in sorted(lengths):
-        reach = min(length - 1, int(age.max()))
-        for lag in range(compared + 1, reach + 1):
-            rank[lag:] += (volume[:-lag] >= volume[lag:]) & (age[lag:] >= lag)
-        compared, ranks[length] = reach, rank.copy()
-    return [ranks[length] for length in lengths]
-
-
-def _rank_by_lags(length: int) -> Column:
-    earlier = (f"lag(_volume, {lag}) OVER ({BY_DATE})" for lag in range(1, length))
-    return F.expr(" + ".join(["1", *(f"if({volume} >= _volume, 1, 0)" for volume in earlier)]))
-
+SHARES = ("very_high_volume", "high_volume", "low_volume", "very_low_volume")
 
-def with_volume_ranks(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Add ``rank_N`` per length: a current bar's rank among the stock's latest N bars.
+# The rank of the volume at ``place`` of a stock's ``volumes`` among the ``day_count`` up to there.
+_RANK_AT_PLACE = """CASE WHEN place >= 1 AND day_count >= 1 THEN size(filter(
+    slice(volumes, greatest(place - day_count, 0) + 1, least(place, day_count)),
+    other -> other >= volumes[place - 1])) END"""
 
-    The highest volume ranks first, nulls rank last, and of equal volumes the earlier goes first.
-    """
-    comparable = bars.withColumn("_volume", F.coalesce("volume", F.lit(-np.inf)))
-    if max(lengths, default=1) <= SHORT_WINDOW:
-        ranked = comparable.withColumns({f"rank_{n}": _rank_by_lags(n) for n in lengths})
-    else:
-        columns = {f"rank_{n}": IntegerType() for n in lengths}
-        ranked = map_histories(comparable, partial(_ranks, lengths), ["_volume"], columns)
-    return ranked.drop("_volume")
 
+def _comparable_volume() -> Column:
+    return F.coalesce("volume", F.lit(-np.inf)).alias("volume")
 
-def configured_lengths(thresholds: DataFrame) -> list[int]:
-    """The window lengths of at least one bar that the threshold table has settings for."""
-    usable = thresholds.where(F.col("compare_with") >= 1).select("compare_with")
-    lengths = sorted(row.compare_with for row in usable.take(MAX_LENGTHS + 1))
-    if len(lengths) > MAX_LENGTHS:
-        raise ValueError(f"the threshold table configures more than {MAX_LENGTHS} window lengths")
-    return lengths
 
+def threshold_shares(thresholds: DataFrame) -> DataFrame:
+    """Per configured ``day_count`` of at least one bar, its four ``shares``."""
+    usable = thresholds.where(F.col("compare_with") >= 1)
+    return usable.select("compare_with", F.struct(*SHARES)).toDF("day_count", "shares")
 
-def _rank_arrays(bars: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    ranks = F.array(*(f"rank_{length}" for length in lengths)).cast("array<int>")
-    ranked = with_volume_ranks(bars.select(*STOCK_DAY, "volume"), lengths)
-    return ranked.select(*STOCK_DAY, ranks.alias("ranks"))
 
+def _ranks(lengths: Sequence[int], age: np.ndarray, volume: np.ndarray) -> list[pa.Array]:
+    """Ranks for all the rising lengths in one sweep: a longer window only adds comparisons."""
+    rank, compared = np.ones(len(age), np.int32), 0
+    ranks = np.empty((len(age), len(lengths)), np.int32)
+    for place, length in enumerate(lengths):
+        reach = min(length - 1, int(age.max()))
+        for lag in range(compared + 1, reach + 1):
+            rank[lag:] += (volume[:-lag] >= volume[lag:]) & (age[lag:] >= lag)
+        compared, ranks[:, place] = reach, rank
+    offsets = np.arange(len(age) + 1, dtype=np.int32) * len(lengths)
+    return [pa.ListArray.from_arrays(offsets, ranks.ravel())]
 
-def _shares() -> Column:
-    return F.struct("very_high_volume", "high_volume", "low_volume", "very_low_volume")
 
+def volume_classes(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The rank and class of every current bar's volume for every configured length.
 
-def _settings(thresholds: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Per configured length, of which there are few, its ``shares`` and ``place`` in the ranks."""
-    place = F.array_position(F.lit(list(lengths)).cast("array<bigint>"), F.col("compare_with")) - 1
-    settings = thresholds.select(
-        "compare_with", _shares().alias("shares"), place.cast("int").alias("place")
+    Every task needs all the settings, which are as many as the result's rows for a single bar.
+    """
+    settings = threshold_shares(thresholds)
+    lengths = sorted(length for (length,) in settings.select("day_count").collect())
+    in_order = settings.agg(F.sort_array(F.collect_list(F.struct("*")))).scalar()
+    volumes = bars.select(*STOCK_DAY, _comparable_volume())
+    ranked = map_histories(
+        volumes, partial(_ranks, lengths), ["volume"], {"ranks": ArrayType(IntegerType())}
     )
-    return F.broadcast(settings.where(F.col("place") >= 0))
-
-
-def _volume_type() -> Column:
-    inputs = map(F.col, ("volume_rank", "compare_with", "shares", "is_open"))
-    return volume_class(*inputs).alias("volume_type")
-
-
-def volume_classes(bars: DataFrame, calendar: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The rank and class of every current bar's volume for every configured length."""
-    lengths = configured_lengths(thresholds)
     return (
-        with_open_flag(_rank_arrays(bars, lengths), calendar)
-        .select("*", F.posexplode("ranks").alias("place", "volume_rank"))
-        .join(_settings(thresholds, lengths), "place")
-        .select(*STOCK_DAY, "compare_with", "volume_rank", _volume_type())
+        with_open_flag(ranked, calendar)
+        .select(*STOCK_DAY, "is_open", F.posexplode("ranks").alias("place", "volume_rank"))
+        .withColumn("setting", F.get(in_order, "place"))
+        .select("*", "setting.*")
+        .selectExpr(
+            *STOCK_DAY,
+            "day_count AS compare_with",
+            "volume_rank",
+            f"{volume_class_sql('volume_rank', 'day_count')} AS volume_type",
+        )
     )
 
 
+def _volume_histories(bars: DataFrame) -> DataFrame:
+    """Per stock, the ``dates`` and ``volumes`` of its current bars, which the calendar bounds."""
+    days = F.sort_array(F.collect_list(F.struct("trade_date", _comparable_volume())))
+    histories = bars.groupBy("stock_code").agg(days.alias("days"))
+    return histories.selectExpr("stock_code", "days.trade_date AS dates", "days.volume AS volumes")
+
+
 def requested_volume_classes(
     calls: DataFrame, bars: DataFrame, calendar: DataFrame, thresholds: DataFrame
 ) -> DataFrame:
-    """Per ``call_id``, the class for its ``stock_code``, ``on_date`` and ``day_count``."""
-    lengths = configured_lengths(thresholds)
-    ranks = _rank_arrays(bars, lengths).withColumnRenamed("trade_date", "on_date")
-    # An inner join lets few calls be broadcast to the bars. The others rejoin afterwards.
-    ranked = (
-        skew_join(calls, ranks, ["stock_code", "on_date"], "call_id")
-        .join(_settings(thresholds, lengths), F.expr("day_count = compare_with"))
-        .selectExpr("call_id", "compare_with", "shares", "ranks[place] AS volume_rank")
+    """Per ``call_id``, the class for its ``stock_code``, ``on_date`` and ``day_count``.
+
+    Only the requested windows are ranked.
+    """
+    return (
+        skew_join(calls, _volume_histories(bars), STOCK, "call_id", "left")
+        .withColumn("place", F.expr("int(array_position(dates, on_date))"))
+        .selectExpr("call_id", "on_date", "day_count", f"{_RANK_AT_PLACE} AS volume_rank")
+        .transform(with_open_flag, calendar, "on_date")
+        .transform(skew_join, threshold_shares(thresholds), ["day_count"], "call_id", "left")
+        .selectExpr("call_id", f"{volume_class_sql('volume_rank', 'day_count')} AS volume_type")
     )
-    answered = with_open_flag(calls, calendar, "on_date").join(ranked, "call_id", "left")
-    return answered.select("call_id", _volume_type())
 
 
 def with_volume_class(
     bars: DataFrame, calendar: DataFrame, thresholds: DataFrame, length: int
 ) -> DataFrame:
-    """Add ``volume_type`` for one window length to current bars, keeping their partitioning."""
-    shares = thresholds.where(F.col("compare_with") == length).select(_shares()).scalar()
-    kind = volume_class(F.col(f"rank_{length}"), F.lit(length), F.col("_shares"), F.col("is_open"))
+    """Add ``volume_type`` for one short window to current bars, keeping their partitioning."""
+    shares = threshold_shares(thresholds).where(F.col("day_count") == length).select("shares")
+    earlier = (f"lag(_volume, {lag}) OVER ({BY_DATE})" for lag in range(1, length))
+    rank = " + ".join(["1", *(f"if({volume} >= _volume, 1, 0)" for volume in earlier)])
+    return (
+        bars.withColumn("_volume", _comparable_volume())
+        .withColumn("_rank", F.expr(rank))
+        .transform(with_open_flag, calendar)
+        .withColumn("shares", shares.scalar())
+        .selectExpr(*bars.columns, f"{volume_class_sql('_rank', f'{length:d}')} AS volume_type")
+    )
+
+
+def with_volume_in_spans(spans: DataFrame, classed_bars: DataFrame) -> DataFrame:
+    """Count the stock's heavy and light days from ``first_date`` through ``last_date`` of each row.
+
+    A stock's notable days travel as one list, so a span costs one row however long it is.
+    """
+    notable = (
+        classed_bars.where(F.abs("volume_type").isin(HEAVY, VERY_HEAVY))
+        .groupBy("stock_code")
+        .agg(F.collect_list(F.struct("trade_date", "volume_type")).alias("notable"))
+    )
+    in_span = F.expr("filter(notable, day -> day.trade_date BETWEEN first_date AND last_date)")
     return (
-        with_open_flag(with_volume_ranks(bars, [length]), calendar)
-        .withColumn("_shares", shares)
-        .select(*bars.columns, kind.alias("volume_type"))
+        skew_join(spans, notable, STOCK, "call_id", "left")
+        .withColumn("notable", F.coalesce(in_span, F.array()))
+        .selectExpr(
+            *spans.columns,
+            "size(filter(notable, day -> day.volume_type > 0)) AS heavy_days",
+            "size(filter(notable, day -> day.volume_type < 0)) AS light_days",
+            f"nvl(map_from_entries(notable)[last_date], {ORDINARY_VOLUME}) AS last_volume_type",
+        )
     )
