@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same_rows, database, physical_plan, tuples
+from tests import samples
+from tests.samples import day
+from tests.support import assert_same_rows, database, land, physical_plan, tuples
 from wickline import cli
 from wickline.plain_sql import statement
 from wickline.plans import calls, lookups
@@ -65,6 +67,46 @@ def test_single_call_in_sql_reads_only_its_stock(sql, small_market, job):
     assert "EqualTo(stock_code," in physical_plan(answer)
 
 
+@pytest.mark.parametrize(
+    ("job", "form"),
+    [
+        ("find_date", "FROM find_date(:on_date, :day_count, :include_today, :direction)"),
+        ("ma_gap_screen", f"FROM ma_gap_screen(:{', :'.join(SCREEN)})"),
+        ("volume_type", "SELECT volume_type(:stock_code, :day_count, :on_date)"),
+    ],
+)
+def test_walks_screens_and_volume_classes_in_sql(sql, small_market, job, form):
+    call, expected = answered_call(small_market, job)
+    assert_same_rows(sql(form, call).collect(), expected)
+
+
+def test_sql_functions_take_odd_arguments_as_the_bulk_jobs_do(spark, data):
+    session = spark.newSession()
+    land(
+        data,
+        trading_calendar=samples.calendar(9) + samples.calendar(1),
+        daily_bars=[samples.bar("A", n, 10 + n, volume=n) for n in range(3)],
+        volume_thresholds=[samples.thresholds(3, 0.4, 0.5, 0.5, 0.1)],
+        procedure_calls=[],
+    )
+    assert calls.screen_volume_report(session, data).isEmpty()
+    answers = {
+        "FROM find_date('2024-01-02', 5, 1, 'Forward')": [(1, day(1), 2), *[(2, day(0), 1)] * 2],
+        "FROM find_date('2024-01-05', 1, NULL, 'backward')": [(1, day(7), 6)],
+        "FROM find_date('2024-01-05', 1, true, 'sideways')": [],
+        "FROM ma_gap_screen('CLOSE_PRICE', 'ma5', '2024-01-06', 3, 9, 'Above')": [("A",)],
+        "FROM ma_gap_screen('close_price', 'ma5', '2024-01-06', 2, 0, 'above')": [],
+        "FROM ma_gap_screen('close_price', 'unknown', '2024-01-06', 3, 0, 'above')": [],
+        """SELECT volume_type(' a', 3, '2024-01-03'), volume_type('A', 4, '2024-01-03'),
+                  volume_type('A', 3, '2024-01-04'), volume_type(NULL, NULL, '2024-01-04'),
+                  volume_type('A', 3, '2024-01-06'), volume_type('A', 3, NULL)""": [
+            (2, 0, 0, 0, 99, 99)
+        ],
+    }
+    for question, expected in answers.items():
+        assert_same_rows(session.sql(question).collect(), expected)
+
+
 def test_all_candles_of_a_stock_in_sql(sql, small_market):
     classes = database(small_market).sql(statement("candlestick_all"))
     expected = classes.filter("stock_code = '0010000'").fetchall()
@@ -75,6 +117,10 @@ def test_all_candles_of_a_stock_in_sql(sql, small_market):
 def test_bulk_jobs_report_faulty_calls(spark, medium_market, reports):
     for job in (calls.find_date, calls.ma_gap_screen, calls.volume_type):
         job(spark, medium_market)
+    counted = database(medium_market).sql(statement("call_problems"))
+    for routine, problem, count in counted.aggregate("proc_name, problem, count(*)").fetchall():
+        if problem in ("invalid_direction", "unknown_column", "not_a_trading_day"):
+            assert f"{routine} calls: {dict(problem=problem, count=count)}" in reports()
     for problem in ("invalid_direction", "unknown_column", "not_a_trading_day"):
         assert any(problem in line for line in reports())
 

@@ -40,6 +40,12 @@ def _figures(daily_bars: DataFrame, columns: Collection[str]) -> DataFrame:
     return refreshed_rows(daily_bars)
 
 
+def screen_days(screens: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each screen once per ``trade_date`` among the ``day_count`` open ones through its date."""
+    walks = screens.withColumns({"include_today": F.lit(True), "direction": F.lit("forward")})
+    return walk_open_days(walks, calendar).withColumnRenamed("cal_date", "trade_date")
+
+
 def screened_stocks(
     screens: DataFrame, daily_bars: DataFrame, calendar: DataFrame, allow_nulls: bool = False
 ) -> DataFrame:
@@ -54,10 +60,8 @@ def screened_stocks(
         "day_count",
         "percentage",
         *(F.lower(name).alias(name) for name in (*_NAMING_ARGUMENTS, "compare_type")),
-        F.lit(True).alias("include_today"),
-        F.lit("forward").alias("direction"),
     )
-    days = written_out(walk_open_days(walks, calendar).withColumnRenamed("cal_date", "trade_date"))
+    days = written_out(screen_days(walks, calendar))
     named = F.array_union(F.collect_set("ma1_col"), F.collect_set("ma2_col"))
     columns, first, last = days.agg(named, F.min("trade_date"), F.max("trade_date")).first()
     if not columns:

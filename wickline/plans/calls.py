@@ -7,14 +7,20 @@ from wickline.operators.calendar import walk_open_days
 from wickline.operators.calls import calls_of, problems
 from wickline.operators.candles import candle_classes
 from wickline.operators.crosses import kd_crosses
+from wickline.operators.indicators import VOLUME_WINDOW
 from wickline.operators.latest import STOCK_DAY
 from wickline.operators.ranges import mean_close_in_ranges, rows_in_ranges
-from wickline.operators.screens import screened_stocks
+from wickline.operators.screens import screen_days, screened_stocks
 from wickline.operators.skew import skew_join
-from wickline.operators.volume import requested_volume_classes
+from wickline.operators.volume import (
+    requested_volume_classes,
+    with_volume_class,
+    with_volume_in_spans,
+)
 from wickline.plans.inputs import read_bars
+from wickline.plans.routines import define_screen_functions
 from wickline.reporting import report
-from wickline.session import checkpointed
+from wickline.session import checkpointed, written_out
 from wickline.sources.warehouse import Warehouse
 
 
@@ -75,6 +81,30 @@ def ma_gap_screen(spark: SparkSession, data_dir: str, *, allow_nulls: bool = Fal
     return screened_stocks(_checked_calls(store, "ma_gap_screen"), stored, calendar, allow_nulls)
 
 
+def screen_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how heavily every screened stock traded on its screen's days, among its last 20 bars.
+
+    A day without a bar is neither heavy nor light. Also defines the SQL functions ``find_date``,
+    ``ma_gap_screen`` and ``volume_type`` in the session, with which a row can be followed up.
+    """
+    store = Warehouse(spark, data_dir)
+    define_screen_functions(store)
+    screens = calls_of(store.read("procedure_calls"), "ma_gap_screen")
+    calendar, thresholds = store.read("trading_calendar"), store.read("volume_thresholds")
+    spans = (
+        screen_days(screens, calendar)
+        .groupBy("call_id")
+        .agg(
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
+            F.count("*").cast("int").alias("days"),
+        )
+    )
+    found = screened_stocks(screens, store.read("daily_bars"), calendar)
+    classed = with_volume_class(read_bars(store), calendar, thresholds, VOLUME_WINDOW)
+    return with_volume_in_spans(written_out(found.join(written_out(spans), "call_id")), classed)
+
+
 def kd_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a stock's oscillator crosses within a date range.
 

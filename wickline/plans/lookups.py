@@ -13,39 +13,15 @@ from wickline.operators.latest import STOCK_DAY, current_bars
 from wickline.operators.quotes import is_among
 from wickline.operators.screens import COMPARE_TYPES, screen_column, screened_stocks
 from wickline.operators.volume import requested_volume_classes
-from wickline.plans.inputs import read_bars
+from wickline.plans.routines import define_screen_functions, define_stock_functions
 from wickline.sources.warehouse import Warehouse
 
-_OF_STOCK = "stock_code = upper(trim(code))"
-_IN_RANGE = f"{_OF_STOCK} AND trade_date BETWEEN start_date AND end_date"
-_RANGE = "code STRING, start_date DATE, end_date DATE"
-
-SQL_FUNCTIONS = (
-    f"""avg_price({_RANGE}) RETURNS DOUBLE
-        RETURN SELECT avg(c) FROM wickline_quotes WHERE {_IN_RANGE}""",
-    f"""data_by_date_range({_RANGE}) RETURNS TABLE
-        RETURN SELECT * FROM wickline_quotes WHERE {_IN_RANGE}""",
-    f"""candlestick_all(code STRING) RETURNS TABLE
-        RETURN SELECT * FROM wickline_candles WHERE {_OF_STOCK}""",
-    f"""candlestick_one_day(code STRING, on_date DATE) RETURNS TABLE
-        RETURN SELECT * FROM wickline_candles WHERE {_OF_STOCK} AND trade_date = on_date""",
-    f"""kd_cross({_RANGE}) RETURNS TABLE
-        RETURN SELECT * FROM wickline_crosses WHERE {_IN_RANGE}""",
-)
-
 
 def register_sql_functions(spark: SparkSession, data_dir: str) -> None:
-    """Define the SQL functions in the session, over the folder's tables as they are now.
-
-    They are plain SQL, so Spark inlines them and pushes the stock's code down to the scan.
-    """
+    """Offer the same questions to SQL in the session, over the folder's tables as they are now."""
     store = Warehouse(spark, data_dir)
-    bars = read_bars(store)
-    store.read("stock_data").createOrReplaceTempView("wickline_quotes")
-    candle_classes(bars).createOrReplaceTempView("wickline_candles")
-    kd_crosses(bars).select(*STOCK_DAY, "result").createOrReplaceTempView("wickline_crosses")
-    for definition in SQL_FUNCTIONS:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+    define_stock_functions(store)
+    define_screen_functions(store)
 
 
 def _one_call(spark: SparkSession, **arguments: Column | date | float | str) -> DataFrame:
