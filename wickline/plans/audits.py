@@ -10,6 +10,7 @@ from wickline.operators.audits import (
     with_bar_findings,
 )
 from wickline.operators.latest import STOCK_DAY, current_bars, end_of_day_quotes, official_rows
+from wickline.operators.restatements import restatements
 from wickline.reporting import report
 from wickline.sources.history import parse_responses
 from wickline.sources.polls import traded_quotes
@@ -57,3 +58,12 @@ def live_history_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Warehouse(spark, data_dir)
     official = official_rows(parse_responses(store.documents("history_responses")))
     return live_agreement(traded_quotes(store.documents("quote_polls")), official)
+
+
+def signal_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every published candle class or oscillator cross that a later load of bars changed.
+
+    A corrected bar may restate its own date and the next one, and a late bar the next one. A change
+    back is listed again.
+    """
+    return restatements(Warehouse(spark, data_dir).read("daily_bars"))

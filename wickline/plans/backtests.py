@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickline.operators.averages import daily_averages
 from wickline.operators.backtests import (
     HORIZONS,
     SWEEP_HORIZON,
@@ -12,6 +13,7 @@ from wickline.operators.backtests import (
     gap_rule_sweep,
     holding_periods,
 )
+from wickline.operators.portfolios import AFTER_COSTS, drawdowns, equity_curves
 from wickline.plans.inputs import read_bars
 from wickline.sources.warehouse import Warehouse
 
@@ -41,3 +43,25 @@ def ma_gap_sweep(
 ) -> DataFrame:
     """Compare all settings of the moving-average gap rule by what prices did some bars later."""
     return gap_rule_sweep(Warehouse(spark, data_dir).read("daily_bars"), percentages, horizon)
+
+
+def strategy_backtest(
+    spark: SparkSession, data_dir: str, *, after_costs: float = AFTER_COSTS
+) -> DataFrame:
+    """Backtest trading on oscillator (kd) and average (ma) crosses against buying and holding.
+
+    Every stock has an account of 1 per strategy. It is bought at the first open after a golden
+    cross and sold at the first after a death cross, and each trade leaves ``after_costs`` of the
+    value. ``equity`` is the mean of all accounts at their latest closes.
+    """
+    bars = daily_averages(Warehouse(spark, data_dir).read("daily_bars"))
+    return equity_curves(bars, after_costs)
+
+
+def drawdown_episodes(spark: SparkSession, data_dir: str, *, max_ratio: float = 0.9) -> DataFrame:
+    """List every fall of a stock's close to ``max_ratio`` of its highest so far, or lower.
+
+    An episode lasts until the close is back at its peak, on ``recovered_on``. Its trough is the
+    earliest lowest close. Bars whose close lies outside their own range are left out.
+    """
+    return drawdowns(read_bars(Warehouse(spark, data_dir)), max_ratio)
