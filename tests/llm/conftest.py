@@ -1,8 +1,6 @@
 import pytest
-from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
-from tests.support import physical_plan
 from wickline.llm.pretokens import tokenizer_file
 from wickline.llm.queries import BYTE_BPE_FILE
 
@@ -22,16 +20,3 @@ def encode(bpe_path):
     """The ids of a whole text, straight from the tokenizer."""
     tokenizer = Tokenizer.from_file(bpe_path)
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
-
-
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of all that the test writes as Parquet, intermediate results included."""
-    plans, create = [], DataFrameWriter.__init__
-
-    def noting(writer, frame):
-        plans.append(physical_plan(frame))
-        create(writer, frame)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", noting)
-    return plans

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "word",
     "two words",
     "two words",
-    "Straße  café  ÉTÉ x 漢字 😀😀 \x00 nul\x1c\x85 end ",
+    "Straße  café\u00a0 ÉTÉ\u2003x 漢字 😀😀 \x00 nul\x1c\x85 end ",
     "it's they'll 'd I'M a.'s 12ab3 ...\n\nNew\x0b\x0cline  \n ",
     "a  <|endoftext|>  b<|endoftext|><|endoftext|>'s <|endoftext",
     "again and " * 30_000,
@@ -30,7 +30,7 @@ CLASHING_NAMES = (
 ).split()
 
 _FRAGMENTS = [
-    *"aZz09'.,<|>- \t\n\r\x0b\x1f\x7f\x85   　éßñ×٣²漢😀́",
+    *"aZz09'.,<|>- \t\n\r\x0b\x1f\x7f\x85\u00a0\u1680\u2028\u3000éßñ×٣²漢😀\u0301",
     *("'s", "'ll", "  ", " the", "ing", "<|endoftext|>"),
 ]
 

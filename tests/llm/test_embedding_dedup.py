@@ -14,7 +14,8 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 
 
 def table(spark, vectors, labels):
-    return spark.createDataFrame(zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
+    rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
+    return spark.createDataFrame(rows, SCHEMA)
 
 
 def unit(vectors):

@@ -10,7 +10,8 @@ from wickline.llm.queries import license_notices
 
 
 def licences(spark, texts):
-    return [found for _, found in tuples(scan_licenses(documents(spark, texts)), "doc_id", "license")]
+    scanned = scan_licenses(documents(spark, texts))
+    return [found for _, found in tuples(scanned, "doc_id", "license")]
 
 
 def test_the_corpus_has_the_notices_that_a_plain_search_finds(spark, corpus):
@@ -49,7 +50,7 @@ def test_edited_notices_are_found_and_look_alikes_are_not(spark):
         " ".join(random.Random(0).sample(words, len(words))): None,
         " ".join(words[:50]): None,
         "Released under the Acme License": None,
-        "She studied at MIT under the dean, and has a license": None,
+        "They studied at MIT under the dean, and have a license": None,
         "Licensed under the GNU General Public License, version 7": None,
         "All seats are reserved": None,
     }

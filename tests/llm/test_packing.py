@@ -82,7 +82,8 @@ def test_a_piece_takes_the_least_gap_that_fits_whatever_the_partitioning(spark):
     assert [row[1] for row in placed] == [0, 0, 7, 6, 7, 0]
     sequence = [row[2] for row in placed]
     assert sequence[3] == sequence[0] and {sequence[2], sequence[4]} == {sequence[1], sequence[5]}
-    assert tuples(best_fit(pieces.repartition(4), 10, 1), "doc_id", "offset", "sequence_id") == placed
+    shuffled = best_fit(pieces.repartition(4), 10, 1)
+    assert tuples(shuffled, "doc_id", "offset", "sequence_id") == placed
 
 
 @pytest.mark.parametrize("length", [None, 11])

@@ -88,7 +88,8 @@ def test_policies_and_ablations_need_only_the_ledger(spark):
 def test_passing_rows_keep_their_repeats_and_columns(spark):
     text = prose(random.Random(0), 60)
     docs = with_clashing_columns(documents(spark, [text, text, text, None], [1, 1, None, 2]))
-    assert tuples(passing_rules(docs), "doc_id", "failed_rules") == [(i, "mine") for i in (1, 1, None)]
+    passing = tuples(passing_rules(docs), "doc_id", "failed_rules")
+    assert passing == [(1, "mine"), (1, "mine"), (None, "mine")]
     assert ablations(rule_ledger(documents(spark, []))).collect() == []
 
 

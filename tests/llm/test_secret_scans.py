@@ -43,7 +43,7 @@ def listed(spans):
 
 def leaky_texts(count):
     chance = random.Random(0)
-    parts = [*EXAMPLES.values(), "token", "Secret", "AKIA", "toKen", HEX[:23], *"=:'\" \n😀é﻿x"]
+    parts = [*EXAMPLES.values(), "token", "Secret", "AKIA", "toKen", HEX[:23], *"=:'\" \n😀é\ufeffx"]
     return ["".join(chance.choices(parts, k=chance.randrange(14))) for _ in range(count)]
 
 
@@ -67,7 +67,7 @@ def test_odd_and_leaky_texts_give_the_spans_of_a_full_scan(spark):
 
 
 def test_rows_with_null_or_repeated_ids_get_their_own_spans(spark):
-    docs = documents(spark, ["token=abcdef", "token=abcdef", "token", "passwd=123456"], [1, 1, 1, None])
+    docs = documents(spark, [*["token=abcdef"] * 2, "token", "passwd=123456"], [1, 1, 1, None])
     spans = [[], [("assign", 6, 12)], [("assign", 6, 12)], [("assign", 7, 13)]]
     assert tuples(scan_secrets(docs, BASE_RULES)) == list(zip([1, 1, 1, None], spans))
 

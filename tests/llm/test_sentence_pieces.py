@@ -51,7 +51,8 @@ def test_any_ids_decode_as_the_package_does(spark, path, model):
     chance = random.Random(0)
     pool = [0, 1, 2, 35, 261, 28705, 229, 153, 132, 198, 172, 243, 500]
     lists = [chance.choices(pool, k=chance.randrange(8)) for _ in range(2000)]
-    rows = spark.createDataFrame(enumerate([*lists, None, [None, -1, 99999]]), "n int, ids array<int>")
+    odd = [None, [None, -1, 99999]]
+    rows = spark.createDataFrame(enumerate(lists + odd), "n int, ids array<int>")
     decoded = tuples(rows.select("n", decode_pieces(F.col("ids"), path).alias("text")))
     assert decoded == list(enumerate(map(model.decode, [*lists, [], [0, 0, 0]])))
 

@@ -51,12 +51,14 @@ def test_a_hot_key_is_subdivided_and_small_groups_stay_whole(spark):
     for row in rows:
         shards_of[row.key].add(row.shard)
     assert [key for key, shards in shards_of.items() if len(shards) > 1] == [7]
-    assert sorted(rows, key=lambda r: (r.shard, r.slot)) == sorted(rows, key=lambda r: (r.key, r.id))
+    in_order = sorted(rows, key=lambda row: (row.key, row.id))
+    assert sorted(rows, key=lambda row: (row.shard, row.slot)) == in_order
     assert sorted(sharded(records.repartition(5), 12).collect()) == sorted(rows)
 
 
 def test_nulls_extreme_keys_and_repeated_rows_get_places(spark):
-    rows = [(None, None, None), (2**63 - 1, 2**63 - 1, 5), (-(2**63), -(2**63), 0)] + [(1, 1, 9)] * 4
+    extremes = [(None, None, None), (2**63 - 1, 2**63 - 1, 5), (-(2**63), -(2**63), 0)]
+    rows = extremes + [(1, 1, 9)] * 4
     placed = sharded(spark.createDataFrame(rows, "key long, id long, size long"), 3).collect()
     assert len(placed) == 7 and len({row.shard for row in placed if row.key == 1}) == 1
     assert_gapless(placed)
@@ -72,5 +74,6 @@ def test_an_empty_table_has_no_shards(spark):
 def test_written_shards_hold_the_odd_texts_and_other_columns(spark, out):
     write_shards(with_clashing_columns(documents(spark, ODD_TEXTS)), out, 4)
     stored = spark.read.parquet(out)
-    assert tuples(stored, "doc_id", "text", "key") == [(*row, "mine") for row in enumerate(ODD_TEXTS)]
+    expected = [(doc_id, text, "mine") for doc_id, text in enumerate(ODD_TEXTS)]
+    assert tuples(stored, "doc_id", "text", "key") == expected
     assert_gapless(stored.collect())

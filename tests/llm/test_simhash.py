@@ -46,7 +46,8 @@ def test_the_grid_loses_no_link_even_in_crowded_cells(spark, distance, segments)
     values = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(10))]
     for _ in range(900):
         flips = chance.sample(range(64), chance.randint(1, distance + 1))
-        values.append(chance.choice([values[2], *chance.sample(values, 2)]) ^ sum(2**b for b in flips))
+        parent = chance.choice([values[2], *chance.sample(values, 2)])
+        values.append(parent ^ sum(2**bit for bit in flips))
     prints = dict(enumerate(set(values)))
     signed = [(i, bits - 2**64 * (bits >> 63)) for i, bits in prints.items()]
     distinct = spark.createDataFrame(signed, "id long, fingerprint long")

@@ -19,7 +19,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A row goes right where its ``feature`` exceeds the ``threshold``. Arrays have a row per tree."""
+    """Each array has a row per tree. A ``feature`` above the ``threshold`` leads to the right."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -46,7 +46,7 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 def _best_splits(
     bins: np.ndarray, node: np.ndarray, nodes: int, gradient: np.ndarray, hessian: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, a feature and the last bin that goes left: all, if nothing gains."""
+    """Per node of a level, a feature and the last bin that goes left: all, if nothing gains."""
     features = bins.shape[1]
     cells = ((node[:, None] * features + np.arange(features)) * BINS + bins).ravel()
 

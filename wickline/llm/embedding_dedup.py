@@ -51,7 +51,7 @@ class StableHash:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, vectors: int, seed: int) -> Self:
-        """Enough tables to find that share of the pairs at the threshold, and more of nearer ones."""
+        """Enough tables to find that share of the pairs at the threshold, and more above it."""
         distance = max(math.sqrt(2 - 2 * threshold), 0.01)
         width = 4 * distance
         thinning = math.log(CHANCE_MEETINGS / max(vectors, 1), _meeting_chance(2**0.5, width))
@@ -162,7 +162,8 @@ def _checked_links(
         return pa.record_batch({"id": nodes, "linked": least, "found": found})
 
     members = hashed.select(
-        "scope", F.posexplode("buckets").alias("table", "bucket"), "id", "clique", "weight", "vector"
+        F.posexplode("buckets").alias("table", "bucket"),
+        *("scope", "id", "clique", "weight", "vector"),
     )
     bucket, schema = ["scope", "table", "bucket"], "id long, linked long, found long"
     return written_out(compare_in_tiles(members, bucket, check, schema, block_rows))
@@ -198,7 +199,7 @@ def embedding_groups(
     hashing = StableHash.for_recall(threshold, recall, largest_scope, seed)
     reach = math.cos(math.acos(threshold) / 2) + 1e-9
     placed = _hashed(hashing, _clique_centres(distinct, reach), reach)
-    hashed = written_out(distinct.withColumn("placed", placed).select(*distinct.columns, "placed.*"))
+    hashed = written_out(distinct.select("*", F.inline(F.array(placed))))
 
     links = _checked_links(hashed, hashing, threshold, block_rows)
     cliques = (

@@ -82,9 +82,10 @@ def scan_licenses(
     """Add the ``notices`` in each text, and the ``license`` and ``terms`` of the one that governs.
 
     Case, punctuation and line breaks do not matter. Places count code points from 0, the end
-    exclusive. Of overlapping notices the one with more aligned words stays, then the better covered,
-    then the earlier. The most restrictive grant governs, the first among equals, and reserved rights
-    only if nothing is granted. A null or empty text has no notices and a null licence.
+    exclusive. Of overlapping notices the one with more aligned words stays, then the better
+    covered, then the earlier. The most restrictive grant governs, the first among equals, and
+    reserved rights only if nothing is granted. A null or empty text has no notices and a null
+    licence.
     """
     matcher = _Matcher(templates, min_coverage)
     arrow_type = to_arrow_type(DataType.fromDDL(_NOTICES))

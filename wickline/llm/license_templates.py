@@ -38,7 +38,7 @@ _NAMES = (
 )
 
 # The conditions of Creative Commons licences, and the terms that their combinations come to.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = dict(BY="Attribution", NC="NonCommercial", ND="NoDerivatives", SA="ShareAlike")
 _COMMONS = {
     "BY": "permissive",
     "BY-SA": "copyleft",
@@ -97,7 +97,8 @@ def _templates() -> Iterator[Template]:
     yield Template("Apache-2.0", "permissive", "Apache 2", _APACHE)
     yield Template("MPL-2.0", "copyleft", "Mozilla 2", _MOZILLA)
     yield Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE)
-    yield Template("LicenseRef-All-Rights-Reserved", "proprietary", "reserved", "All rights reserved")
+    reserved = "LicenseRef-All-Rights-Reserved"
+    yield Template(reserved, "proprietary", "reserved", "All rights reserved")
 
 
 TEMPLATES = tuple(_templates())

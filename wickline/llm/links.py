@@ -113,7 +113,7 @@ def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """From links between ``id`` and ``linked``: the ``component_id`` of each id that is not its own.
+    """From links of ``id`` and ``linked``: the ``component_id`` of each id that is not its own.
 
     Tasks first contract a bounded share of the links each, which leaves little to iterate over.
     """

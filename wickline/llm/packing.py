@@ -6,7 +6,7 @@ Language Modeling" (2024). The pieces are then placed in supersteps:
 1. The waiting pieces and the gaps of open sequences are range-sorted and ranked within their size.
 2. The pieces, longest first, are divided into ranges. Each range is granted the smallest gaps that
    its pieces fit, and where several want gaps of one size, ranks decide which gets which.
-3. Tasks sweep the ranges in parallel and put each piece into its successor, the least gap that fits.
+3. Tasks sweep the ranges and put each piece into its successor, the least gap that fits.
 4. The gaps that remain and the pieces that found none make the next superstep's input.
 
 Only the longest waiting pieces may open sequences, so shorter ones wait for the gaps that those

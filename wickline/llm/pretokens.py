@@ -2,8 +2,8 @@
 
 The tokenizer's pattern separates letters, digits, signs and white space. A cut is made only where
 the bytes prove that the pattern makes one too. Around apostrophes, runs of white space and signs
-outside ASCII a few pre-tokens may stay together, and the tokenizer splits them when it encodes them.
-So the ids never depend on this module knowing Unicode as the tokenizer does.
+outside ASCII a few pre-tokens may stay together, and the tokenizer splits them when it encodes
+them. So the ids never depend on this module knowing Unicode as the tokenizer does.
 """
 
 import json

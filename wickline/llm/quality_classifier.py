@@ -38,7 +38,7 @@ STATISTICS = (
     *BYTE_CLASSES,
 )
 
-_IN_CLASS = np.array([[byte in members for byte in range(256)] for members in BYTE_CLASSES.values()])
+_IN_CLASS = np.array([[byte in some for byte in range(256)] for some in BYTE_CLASSES.values()])
 
 
 def _statistics(text: bytes) -> list[float]:

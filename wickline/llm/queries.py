@@ -51,7 +51,7 @@ def piece_places(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 def packed_pieces(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """All documents packed into as few sequences of 2048 tokens as best fit finds, piece by piece."""
+    """All documents packed into sequences of 2048 tokens by best fit, a row per piece."""
     return piece_places(corpus_table(spark, data_dir), tokenizer_dir)
 
 

@@ -115,7 +115,7 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     """The text of an array of ids. That of a null or empty array is empty.
 
     Control ids give nothing, and null or foreign ids read as the unknown id. Each byte that is not
-    part of a character gives U+FFFD. An encoded U+2581, the mark for a space, comes back as a space.
+    part of a character gives U+FFFD. U+2581, the mark for a space, comes back as a space.
     """
     decoder = per_worker(_Decoder, Path(model_path).read_bytes())
     return in_slices(lambda lists: decoder().decode(lists), ids, "string")

@@ -10,6 +10,7 @@ and is too large to give to either. A key that fills a range alone is subdivided
 
 import math
 from collections import Counter, defaultdict
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,7 +54,8 @@ class _Range(NamedTuple):
 
 def _range_of(key: Column, row_id: Column, splitters: list[Splitter]) -> Column:
     """How many splitters lie before a record, by binary search."""
-    bounds = constant([{"key": k, "id": i} for k, i in splitters], "array<struct<key:long,id:long>>")
+    as_json = [{"key": splitter[0], "id": splitter[1]} for splitter in splitters]
+    bounds = constant(as_json, "array<struct<key:long,id:long>>")
     record = F.struct(key.alias("key"), row_id.alias("id"))
     steps = [2**power for power in reversed(range(len(splitters).bit_length()))]
 
@@ -128,23 +130,23 @@ def assign_shards(
     """Add ``shard``, and ``slot``, the record's place in it by the integers ``key`` and ``row_id``.
 
     A shard's size differs from the mean by at most ``tolerance`` of it, or by the largest record.
-    Records of one key share a shard unless together they exceed that or overfill a task. Those equal
-    in key and id count as one record for this, and get neighbouring slots. A null key or id is 0,
-    and a size is at least 1.
+    Records of one key share a shard unless together they exceed that or overfill a task. Those
+    equal in key and id count as one record for this, and get neighbouring slots. A null key or id
+    is 0, and a size is at least 1.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     key, row_id = (F.zeroifnull(column.cast("long")) for column in (key, row_id))
     size = F.greatest(size.cast("long"), F.lit(1))
     points = written_out(records.select(key.alias("key"), row_id.alias("id"), size.alias("size")))
-    splitters, seed = [], 0
-    while True:
+    splitters = []
+    for seed in count():
         placed = points.withColumn("range", _range_of(F.col("key"), F.col("id"), splitters))
         ranges = _measured(placed)
         overfull = _overfull(ranges, shards, tolerance)
         if not overfull:
             break
-        splitters, seed = sorted({*splitters, *_sampled_splitters(placed, overfull, seed)}), seed + 1
+        splitters = sorted({*splitters, *_sampled_splitters(placed, overfull, seed)})
 
     total, before, filled = sum(r.size for r in ranges), 0, Counter()
     layout = [None] * (len(splitters) + 1)
@@ -166,5 +168,6 @@ def document_size() -> Column:
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     """Write the documents as Parquet under a new path, a folder per shard, equal texts together."""
-    sharded = assign_shards(docs, shards, F.xxhash64(whole_text()), F.col("doc_id"), document_size())
+    key = F.xxhash64(whole_text())
+    sharded = assign_shards(docs, shards, key, F.col("doc_id"), document_size())
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

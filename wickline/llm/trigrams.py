@@ -101,7 +101,7 @@ def trigram_pattern(trigrams: Collection[str]) -> str:
 
 
 def postings(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
-    """The index of these trigrams: a row of ``trigram`` and ``doc_id`` for each text that has one."""
+    """The index of these trigrams: a ``trigram`` and ``doc_id`` for each text that has one."""
     found = F.regexp_extract_all(whole_text(), F.lit(f"(?=({trigram_pattern(trigrams)}))"), 1)
     folded = F.array_distinct(F.transform(F.array_distinct(found), F.lower))
     return docs.select(F.explode(folded).alias("trigram"), "doc_id")

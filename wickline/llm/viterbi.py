@@ -40,7 +40,7 @@ class Segmenter:
         self._may_follow = lru_cache(2**18)(self._survives_merging)
 
     def _lattice_column(self, tail: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of the tail that may yet become a piece, and the pieces that it ends in."""
+        """The tail's longest end that may yet become a piece, and the pieces that it ends in."""
         ends = [tail[start:] for start in range(len(tail))]
         unfinished = next((end for end in ends if end in self._beginnings), "")
         return unfinished, tuple(end for end in ends if end in self._ids or len(end) == 1)
