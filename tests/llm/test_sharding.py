@@ -64,6 +64,12 @@ def test_nulls_extreme_keys_and_repeated_rows_get_places(spark):
     assert_gapless(placed)
 
 
+def test_a_flood_of_one_record_is_cut_off_from_its_neighbours(spark):
+    records = spark.range(300_000).selectExpr("0 AS key", "if(id < 5, id, NULL) AS id", "1 AS size")
+    placed = sharded(records, 4)
+    assert placed.select("shard", "slot").distinct().count() == 300_000
+
+
 def test_an_empty_table_has_no_shards(spark):
     empty = spark.createDataFrame([], "key long, id long, size long")
     assert sharded(empty, 4).collect() == []

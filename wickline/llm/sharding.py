@@ -24,6 +24,7 @@ DRAWS_PER_RANGE = 8
 # A range may hold four times the mean of rows, within these bounds.
 MIN_RANGE_ROWS, MAX_RANGE_ROWS = 500, 2_000_000
 
+_BLIND_DRAWS = RANGES_PER_SHARD * DRAWS_PER_RANGE
 _LAST_ID = 2**63 - 1
 
 # The last (key, id) that belongs to the range before it.
@@ -111,6 +112,8 @@ def _sampled_splitters(placed: DataFrame, overfull: dict[_Range, int], seed: int
     for r in overfull:
         values = [row_id if r.is_one_key else key for key, row_id in drawn[r.number]]
         least, greatest = r.ends
+        # Repeats of one record are drawn all or none, and may leave a range without any sample.
+        values = values or range(least, greatest, (greatest - least) // _BLIND_DRAWS + 1)
         for value, times in Counter(values[::DRAWS_PER_RANGE]).items():
             # A value that holds several quantiles, or ends the range, is cut off on both sides.
             cuts = [value - 1, value] if times > 1 or value == greatest else [value]
