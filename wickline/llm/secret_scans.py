@@ -146,13 +146,27 @@ def _redacted(text: Column, spans: Column, mark: str) -> Column:
 
         return F.array_join(F.transform(kept, stretch), mark)
 
-    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), joined)).otherwise(text)
+    return let(F.encode(text, "UTF-32"), joined)
 
 
 def redact_secrets(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, mark: str = "[REDACTED]"
 ) -> DataFrame:
-    """All rows and columns, with the mark in place of the secrets in ``text``. Null stays null."""
-    text = let(F.col("spans"), lambda spans: _redacted(F.col("document.text"), spans, mark))
-    document = F.col("document").withField("text", text)
-    return _scanned(docs, rules).select(F.inline(F.array(document)))
+    """All rows and columns, with the mark in place of the secrets in ``text``.
+
+    If there is an ``n_chars``, it follows a changed text. Rows without a secret, null texts among
+    them, stay exactly as they are.
+    """
+    document = F.col("document")
+
+    def rewritten(text: Column) -> Column:
+        changed = document.withField("text", text)
+        if "n_chars" not in docs.columns:
+            return changed
+        return changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+
+    def cleaned(spans: Column) -> Column:
+        redacted = let(_redacted(document.text, spans, mark), rewritten)
+        return F.when(F.size(spans) > 0, redacted).otherwise(document)
+
+    return _scanned(docs, rules).select(F.inline(F.array(let(F.col("spans"), cleaned))))
