@@ -5,7 +5,6 @@ whatever those are called. A null text counts as empty, and an empty table passe
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickline.llm.expressions import whole_text
 from wickline.llm.quality_classifier import quality_score
@@ -32,8 +31,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its secrets redacted and ``n_chars`` counted anew. Null stays null."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with its secrets redacted. Rows without any stay as they are."""
+    return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
