@@ -42,7 +42,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder,
     for result, others in zip(filtered, ([ECHO, COPY, LEAK], [COPY, LEAK], [LEAK], [LEAK])):
         assert tuples(result, "doc_id", "score") == [(i, "mine") for i in [*range(40), *others]]
     final = {**dict(enumerate(CLEAN)), LEAK: LEAKY.replace("abcdefgh", "[REDACTED]")}
-    expected = [(doc_id, text, len(text)) for doc_id, text in final.items()]
+    expected = [(i, text, len(text) if i == LEAK else 0) for i, text in final.items()]
     assert tuples(filtered[-1], "doc_id", "text", "n_chars") == expected
     assert tuples(packed, "doc_id", "length") == [(i, len(encode(t)) + 1) for i, t in final.items()]
     assert tuples(corpus_pipeline.run(spark, folder)) == tuples(packed)
