@@ -6,9 +6,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +22,16 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of the job packages that take a session and a data folder."""
-    modules = (
+    """The market jobs by name."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The modules' functions that take a session and a data folder and return a DataFrame."""
     return {
         name: function
         for module in modules
@@ -59,10 +63,10 @@ def _add_schedule(command: argparse.ArgumentParser) -> None:
     length.add_argument("--until-caught-up", action="store_const", const=None, dest="run_seconds")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(available.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -83,9 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     """Run one job, log its reports, and save its result or show the first rows."""
-    options = vars(_parser().parse_args(argv))
+    options = vars(_parser(available or jobs()).parse_args(argv))
     job, save_to = options.pop("job"), options.pop("save")
     if "run_seconds" in options:
         settings = {name: options.pop(name) for name in inspect.signature(Schedule).parameters}
