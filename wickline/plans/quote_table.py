@@ -33,7 +33,7 @@ def append_changed_quotes(
     known = together(written.select("record_id", *records.columns), before)
     newest = changes.replace(memory, last_per_key(known, STOCK, ["record_id"]))
     highest = newest.agg(F.greatest(F.max("record_id"), F.lit(last_id))).first()[0]
-    changes.tables["stock_data"].facts = {"last_id": highest}
+    changes.note("stock_data", last_id=highest)
     return written
 
 

@@ -269,6 +269,10 @@ class Publication:
             self._add_folder(target, self._next_state(target, rows, facts), _UNPARTITIONED, path)
         return self._read_back(rows, path)
 
+    def note(self, name: str, **facts: Any) -> None:
+        """Add facts to a table of this publication that were unknown until it was written."""
+        self.tables[name].facts = self.tables[name].facts | facts
+
     def replace_partitions(
         self,
         name: str,
