@@ -182,7 +182,8 @@ def embedding_groups(
     ``component_id``, the least id that it reaches. No pair below the threshold links, and a pair
     right at it is found with the chance ``recall``. A row links with nothing if its id, label or
     vector is null, or the vector is empty, zero or not finite throughout. Vectors of different
-    lengths do not link. Repeated rows link with each other.
+    lengths do not link. Repeated rows link with each other. Other columns are ignored, and an empty
+    table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")

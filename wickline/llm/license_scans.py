@@ -84,8 +84,11 @@ def scan_licenses(
     Case, punctuation and line breaks do not matter. Places count code points from 0, the end
     exclusive. Of overlapping notices the one with more aligned words stays, then the better
     covered, then the earlier. The most restrictive grant governs, the first among equals, and
-    reserved rights only if nothing is granted. A null or empty text has no notices and a null
-    licence.
+    reserved rights only if nothing is granted.
+
+    A null or empty text has no notices and a null licence, and a very long one is searched whole.
+    Rows are scanned one by one, so null ids and repeats make no difference. Other columns pass
+    through, except that the added ones replace any of their names. An empty table stays empty.
     """
     matcher = _Matcher(templates, min_coverage)
     arrow_type = to_arrow_type(DataType.fromDDL(_NOTICES))

@@ -36,7 +36,9 @@ def token_pieces(
     """Encode each text, append ``end_id``, and cut what exceeds ``capacity``, the rest first.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, which holds little-endian
-    unsigned 32-bit numbers. A null or empty text gives one piece of just the end id.
+    unsigned 32-bit numbers. A null or empty text gives one piece of just the end id, and a very
+    long one as many as it needs. Rows with null or repeated ids give pieces like any other, and an
+    empty table gives none. Other columns are ignored.
     """
     encoder = per_worker(ByteLevelEncoder, read_byte_level(tokenizer_path))
     encoded = in_slices(lambda texts: encoder().encode(texts), F.col("text"), "binary")
@@ -185,7 +187,8 @@ def best_fit(pieces: DataFrame, capacity: int = 2048, sequences_per_range: int =
     Equal lengths are placed in the order of ``doc_id`` and ``piece``, null ids first, so the result
     does not depend on partitioning. Repeated rows each get a place. A length that is null or not
     from 1 to ``capacity`` raises ValueError. A task holds one range, with as many tokens as fill
-    ``sequences_per_range`` sequences. All columns travel along, so they should be narrow.
+    ``sequences_per_range`` sequences. All columns travel along, so they should be narrow; the two
+    added ones replace any of their names. An empty table stays empty.
     """
     pieces = written_out(pieces.drop("sequence_id", "offset"))
     state = pieces.selectExpr(

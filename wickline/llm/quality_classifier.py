@@ -81,7 +81,7 @@ def fit_quality_model(
 
     At most ``max_training_rows`` labelled documents are used, chosen by the hash of their ids.
     Labels that are null or name no document are ignored, and of an id's conflicting labels the
-    lower counts. Without any, the model scores every text 0.5.
+    lower counts. Without any, as from empty tables, the model scores every text 0.5.
     """
     by_hash = (F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -105,5 +105,8 @@ def fit_quality_model(
 
 
 def quality_score(model: BoostedTrees, text: Column) -> Column:
-    """The probability that a text is good. Null scores as empty does, and equal texts alike."""
+    """The probability that a text is good, from the whole of it however long.
+
+    Null scores as empty does. No other column is read, so equal texts always score alike.
+    """
     return in_slices(lambda texts: pa.array(model.probabilities(_matrix(texts))), text, "double")

@@ -132,7 +132,9 @@ def ledger_entry(text: Column) -> Column:
 def rule_ledger(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, measurements and ``failed_rules``. Other columns are ignored.
 
-    A null or empty text measures 0 throughout and fails only ``few_words``.
+    A null or empty text measures 0 throughout and fails only ``few_words``. A very long one is
+    measured whole, and a value right on a rule's bound passes. Rows with null or repeated ids each
+    get their entry, and an empty table gives an empty ledger.
     """
     return docs.select("doc_id", F.inline(F.array(ledger_entry(whole_text()))))
 

@@ -122,8 +122,11 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
     """Each row's ``doc_id`` and ``spans`` of ``kind``, ``start`` and ``end``.
 
     Places count code points from 0 and the end is exclusive. Spans are ordered by start and then as
-    the rules are, and those of different rules may overlap. A null or empty text has none. Rows
-    with null or repeated ids each get the spans of their own text. Other columns are ignored.
+    the rules are, and those of different rules may overlap.
+
+    A null or empty text has none, and a very long one is scanned whole. Rows with null or repeated
+    ids each get the spans of their own text. Other columns are ignored, and an empty table gives no
+    rows.
     """
     return _scanned(docs.select("doc_id", "text"), rules).select("document.doc_id", "spans")
 

@@ -105,7 +105,8 @@ def encode_pieces(text: Column, model_path: str) -> Column:
     """A text's ids as an array, without begin or end ids. A null or empty text has none.
 
     A character outside the vocabulary gives its bytes' ids, or the unknown id if the model has no
-    such pieces. User-defined symbols get no precedence over other pieces.
+    such pieces. User-defined symbols get no precedence over other pieces. Of equal merges the
+    leftmost goes first. A text of any length is encoded whole, and no other column is read.
     """
     encoder = per_worker(_Encoder, Path(model_path).read_bytes())
     return in_slices(lambda texts: encoder().encode(texts), text, "array<int>")

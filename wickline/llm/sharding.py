@@ -133,9 +133,11 @@ def assign_shards(
     """Add ``shard``, and ``slot``, the record's place in it by the integers ``key`` and ``row_id``.
 
     A shard's size differs from the mean by at most ``tolerance`` of it, or by the largest record.
-    Records of one key share a shard unless together they exceed that or overfill a task. Those
-    equal in key and id count as one record for this, and get neighbouring slots. A null key or id
-    is 0, and a size is at least 1.
+    Records of one key share a shard unless together they exceed that or overfill a task.
+
+    Repeated records, equal in key and id, count as one for this and get neighbouring slots. A null
+    key or id is 0, and a null or smaller size is 1. An empty table stays empty. Other columns pass
+    through, except that the two added ones replace any of their names.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -170,7 +172,10 @@ def document_size() -> Column:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write the documents as Parquet under a new path, a folder per shard, equal texts together."""
+    """Write the documents as Parquet under a new path, a folder per shard, equal texts together.
+
+    A null text weighs and sorts as an empty one, and stays null. No text is cut, however long.
+    """
     key = F.xxhash64(whole_text())
     sharded = assign_shards(docs, shards, key, F.col("doc_id"), document_size())
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

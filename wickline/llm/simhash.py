@@ -36,7 +36,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """The 64 bits that are set in over half of the XXH64 hashes of a text's word shingles.
 
-    A to Z are lowered first. A shorter text is one shingle, and one without words gives zero.
+    A to Z are lowered first. A shorter text is one shingle, and one without words gives zero. A
+    tied bit is not set.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -103,8 +104,11 @@ def simhash_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and no link is missed. Texts
     without words, null included, have fingerprint zero and link like any other. Rows that repeat an
-    id are one document, and a row without an id has no component. More ``segments`` mean more cells
-    to visit but far fewer chance meetings; 32 suit tens of billions of documents.
+    id are one document, and a row without an id has no component. Every shingle counts, however
+    long the text. Other columns are ignored, and an empty table gives no rows.
+
+    More ``segments`` mean more cells to visit but far fewer chance meetings. They change no result,
+    and 32 suit tens of billions of documents.
     """
     bits = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     prints = written_out(docs.select(F.col("doc_id").cast("long"), bits))

@@ -85,8 +85,11 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``: the length of each text's encoding, without added special tokens.
 
-    A special string inside a text counts as its one token. A null or empty text has 0. Rows are
-    counted one by one, so other columns, null ids and repeats make no difference.
+    A special string inside a text counts as its one token. A null or empty text has 0, and no text
+    is truncated. Rows are counted one by one, so null ids and repeats make no difference. Other
+    columns pass through, except an earlier ``n_tokens``. An empty table stays empty.
+
+    The first tier has at most ``table_entries`` pre-tokens, from about ``sample_documents`` texts.
     """
     tokenizer = read_byte_level(tokenizer_path)
     texts = docs.select(whole_text().alias("text"))
