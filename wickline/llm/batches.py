@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Kernels need some tens of bytes for each byte of text, so they get a batch in slices of this size.
 SLICE_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CACHED_SEGMENTS = 250_000
 
 Built = TypeVar("Built")
@@ -32,12 +33,20 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def in_slices(kernel: Callable[[pa.Array], pa.Array], values: Column, data_type: str) -> Column:
-    """Apply a kernel to a column of texts or lists, a few whole values at a time."""
+    """Apply a kernel to a column of texts or lists, a few whole values at a time.
+
+    The JVM and Python each hold several copies of a batch in transit. So unless the session has
+    chosen a size for Arrow batches, this sets it to that of one slice.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
     @F.arrow_udf(data_type)
     def by_slice(batch: pa.Array) -> pa.Array:
         length = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
-        slice_of = np.cumsum(length(batch).fill_null(0).to_numpy()) // SLICE_BYTES
+        lengths = length(batch).fill_null(0).to_numpy()
+        slice_of = (np.cumsum(lengths) - lengths) // SLICE_BYTES
         edges = [0, *(np.flatnonzero(np.diff(slice_of)) + 1), len(batch)]
         return pa.concat_arrays([kernel(batch[start:end]) for start, end in pairwise(edges)])
 
