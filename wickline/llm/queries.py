@@ -11,7 +11,7 @@ from wickline.llm.license_scans import scan_licenses
 from wickline.llm.packing import best_fit, token_pieces
 from wickline.llm.pretokens import tokenizer_file
 from wickline.llm.quality_classifier import fit_quality_model, quality_score
-from wickline.llm.sentence_pieces import decode_pieces, encode_pieces
+from wickline.llm.sentence_pieces import encode_and_decode
 from wickline.llm.sharding import assign_shards, document_size
 from wickline.llm.simhash import simhash_groups
 from wickline.llm.token_counts import count_tokens
@@ -125,12 +125,12 @@ def sentence_piece_ids(
     path = tokenizer_file(SENTENCE_PIECE_FILE, tokenizer_dir)
     return (
         corpus_table(spark, data_dir)
-        .select("doc_id", "text", encode_pieces(whole_text(), path).alias("ids"))
+        .select("doc_id", "text", encode_and_decode(whole_text(), path).alias("coded"))
         .select(
             "doc_id",
-            "ids",
-            F.size("ids").cast("long").alias("n_tokens"),
-            (decode_pieces(F.col("ids"), path) == whole_text()).alias("round_trip"),
+            "coded.ids",
+            F.size("coded.ids").cast("long").alias("n_tokens"),
+            (F.col("coded.decoded") == whole_text()).alias("round_trip"),
         )
     )
 

@@ -120,3 +120,18 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     """
     decoder = per_worker(_Decoder, Path(model_path).read_bytes())
     return in_slices(lambda lists: decoder().decode(lists), ids, "string")
+
+
+def encode_and_decode(text: Column, model_path: str) -> Column:
+    """A struct of a text's ``ids`` and their ``decoded`` text, to check an encoding as it is made.
+
+    Selecting both from the two functions above would make Spark encode every text twice.
+    """
+    content = Path(model_path).read_bytes()
+    encoder, decoder = per_worker(_Encoder, content), per_worker(_Decoder, content)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder().decode(ids)], ["ids", "decoded"])
+
+    return in_slices(there_and_back, text, "ids array<int>, decoded string")
