@@ -40,9 +40,9 @@ def calendar_load(
     if years is not None:
         pages = pages.where(F.col("target_year").isin(*years))
     rows = checkpointed(notice_rows(pages))
-    built, year = build_years(holidays(rows)), F.year("cal_date")
+    year = F.year("cal_date")
     with store.publish() as changes:
-        changes.replace_partitions("trading_calendar", built, year)
+        built = changes.replace_partitions("trading_calendar", build_years(holidays(rows)), year)
         changes.replace("holiday_rejects", notice_rejects(pages, rows))
     open_days = F.count_if(F.col("day_of_stock") > 0).alias("open_days")
     report("built", built.groupBy(year.alias("year")).agg(open_days).orderBy("year"))

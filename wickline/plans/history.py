@@ -70,6 +70,10 @@ def _accepted_and_rejected(parsed: DataFrame) -> tuple[int, int]:
     return parsed.agg(F.count_if(is_ok), F.count_if(~is_ok)).first()
 
 
+def _fetch_ids(parsed: DataFrame) -> DataFrame:
+    return parsed.where("row_no = 1 OR row_no IS NULL").select("fetch_id")
+
+
 def history_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -98,7 +102,7 @@ def history_backfill(
         with store.publish() as changes:
             written = append_changed_quotes(changes, "history_quotes", records, _ARRIVAL_ORDER)
             changes.append("history_rejects", rejected_rows(parsed))
-            changes.append("loaded_responses", parsed.select("fetch_id").distinct())
+            changes.append("loaded_responses", _fetch_ids(parsed))
         added, (accepted, rejected) = written.count(), _accepted_and_rejected(parsed)
         report_counts("rows", written=added, skipped=accepted - added, rejected=rejected)
     return store.read("history_quotes").select(*_ARRIVAL_ORDER, "stock_code", *QUOTE_RECORD)
@@ -119,7 +123,7 @@ def load_official_history(changes: Publication, table: str, rejects: str) -> dic
     with cached(parse_responses(responses)) as parsed:
         changes.fold_in(table, official_rows(parsed), month_start("trade_date"), _last_fetched)
         changes.append(rejects, rejected_rows(parsed))
-        changes.append(f"{table}_responses", responses.select("fetch_id"))
+        changes.append(f"{table}_responses", _fetch_ids(parsed))
         loaded, rejected = _accepted_and_rejected(parsed)
     return {"loaded": loaded, "rejected": rejected}
 
