@@ -3,10 +3,11 @@ from itertools import combinations, pairwise
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, with_clashing_columns
 from tests.support import physical_plan, tuples
+from wickline import cli
+from wickline.llm import queries
 from wickline.llm.license_scans import scan_licenses
 from wickline.llm.license_templates import TEMPLATES
 from wickline.llm.patience import align, longest_increasing
-from wickline.llm.queries import license_notices
 
 
 def licences(spark, texts):
@@ -22,7 +23,7 @@ def test_the_corpus_has_the_notices_that_a_plain_search_finds(spark, corpus):
         "CC BY-NC 4.0": "CC-BY-NC-4.0",
         "All rights reserved": "LicenseRef-All-Rights-Reserved",
     }
-    result = license_notices(spark, corpus)
+    result = queries.license_notices(spark, corpus)
     found = {row.doc_id: {notice.license for notice in row.notices} for row in result.collect()}
     assert any(found.values()) and found == {
         doc_id: {name for phrase, name in phrases.items() if phrase in text}
@@ -31,6 +32,11 @@ def test_the_corpus_has_the_notices_that_a_plain_search_finds(spark, corpus):
     assert "Exchange" not in physical_plan(result)
 
 
+def test_the_scan_runs_from_the_command_line(spark, corpus, out):
+    cli.main(["license_notices", corpus, "--save", out], cli.jobs_in([queries]))
+    assert spark.read.parquet(out).count() == len(stored_texts(corpus))
+
+
 def test_every_template_is_told_from_the_others_inside_prose(spark):
     before = "😀 " + prose(random.Random(0), 200) + "\n"
     texts = [f"{before}{template.wording.upper()}\n{before}" for template in TEMPLATES]
