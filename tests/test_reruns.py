@@ -84,6 +84,17 @@ def test_two_nights_give_the_signals_of_one(spark, rough_market, data, out, late
     assert_unique(read_table(spark, out, "daily_bars"), "bar_id")
 
 
+def test_a_loaded_bar_with_a_very_low_id_is_not_taken_for_a_nightly_one(spark, data, out):
+    land(
+        data,
+        daily_bars=[bar("A", 0, 1, bar_id=-8 * 10**18)],
+        history_responses=[response(1, "A", [history_row(0, 5), history_row(1, 2)])],
+        trading_calendar=samples.calendar(2),
+        volume_thresholds=[],
+    )
+    assert tuples(nightly.nightly_run(spark, data, output_dir=out), "ma5") == [(1.5,)]
+
+
 def test_widely_spaced_ids_load_in_their_order(spark, data, out):
     month = [history_row(n, 5 + n) for n in range(20)]
     section = [["股票"], *(samples.listing(code) for code in "ABCDE"), ["特別股"]]

@@ -21,9 +21,11 @@ from wickline.sources.warehouse import Publication, Warehouse
 
 Stage = Callable[[Warehouse, Publication], dict[str, int]]
 
+_FIRST_ID = "nightly_run first id"
 
-def _is_nightly() -> Column:
-    return F.col("bar_id").between(NIGHTLY_BAR_IDS[0], NIGHTLY_BAR_IDS[-1])
+
+def _is_nightly(first_id: int) -> Column:
+    return F.col("bar_id").between(first_id, NIGHTLY_BAR_IDS[-1])
 
 
 def _load_history(store: Warehouse, changes: Publication) -> dict[str, int]:
@@ -32,18 +34,21 @@ def _load_history(store: Warehouse, changes: Publication) -> dict[str, int]:
 
 def _extend_bars(store: Warehouse, changes: Publication) -> dict[str, int]:
     stored, is_tidy = store.read("daily_bars"), has_tidy_bars(store)
+    last_id = store.last_id("daily_bars", NIGHTLY_BAR_IDS)
+    changes.progress[_FIRST_ID] = store.progress(_FIRST_ID) or last_id + 1
+    is_nightly = _is_nightly(changes.progress[_FIRST_ID])
     fetched = traded(as_bars(store.read("nightly_history")))
     wanted = on_open_days(fetched, store.read("trading_calendar")).join(
-        stored.where(~_is_nightly()).select(STOCK_DAY).distinct(), STOCK_DAY, "left_anti"
+        stored.where(~is_nightly).select(STOCK_DAY).distinct(), STOCK_DAY, "left_anti"
     )
-    earlier = stored.where(_is_nightly())
+    earlier = stored.where(is_nightly)
     outdated = written_out(earlier.join(wanted, wanted.columns, "left_anti"))
     # A night that finds the table tidy and nothing revised only appends to it.
     if not (is_tidy and outdated.isEmpty()):
         changes.replace("daily_bars", read_bars(store).join(outdated, "bar_id", "left_anti"))
     missing = (
         wanted.join(earlier, wanted.columns, "left_anti")
-        .withColumn("bar_id", fresh_id(store.last_id("daily_bars", NIGHTLY_BAR_IDS)))
+        .withColumn("bar_id", fresh_id(last_id))
         .withColumn("loaded_at", exchange_now())
     )
     added = changes.replace("nightly_bars", missing, also_append_to="daily_bars", one_per_day=True)
@@ -62,9 +67,10 @@ def _compute_signals(store: Warehouse, changes: Publication) -> dict[str, int]:
         store.read("trading_calendar"),
         store.read("volume_thresholds"),
     )
+    is_nightly = _is_nightly(store.progress(_FIRST_ID))
     is_affected = F.expr("(trade_date >= first_date) IS TRUE")
     fresh = written_out(
-        indicators.where(_is_nightly() & is_affected).select(*INDICATOR_COLUMNS).drop("kd_signal")
+        indicators.where(is_nightly & is_affected).select(*INDICATOR_COLUMNS).drop("kd_signal")
     )
     since = changed.agg(F.min(month_start("first_date"))).first()[0] or date.max
     months = [month for month in store.partitions("nightly_signals") if month >= since.isoformat()]
