@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.expressions import constant, whole_text
+from wickline.llm.expressions import constant, let, whole_text
 from wickline.session import written_out
 
 RANGES_PER_SHARD = 32
@@ -57,13 +57,16 @@ def _range_of(key: Column, row_id: Column, splitters: list[Splitter]) -> Column:
     """How many splitters lie before a record, by binary search."""
     as_json = [{"key": splitter[0], "id": splitter[1]} for splitter in splitters]
     bounds = constant(as_json, "array<struct<key:long,id:long>>")
-    record = F.struct(key.alias("key"), row_id.alias("id"))
     steps = [2**power for power in reversed(range(len(splitters).bit_length()))]
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) < record, passed + step).otherwise(passed)
+    def search(record: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            is_before = F.get(bounds, passed + step - 1) < record
+            return F.when(is_before, passed + step).otherwise(passed)
 
-    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+        return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+
+    return let(F.struct(key.alias("key"), row_id.alias("id")), search)
 
 
 def _measured(placed: DataFrame) -> list[_Range]:
