@@ -4,6 +4,7 @@ The sample costs one scan of the key and id columns. In return, data without a h
 plain plan, with nothing to pay for skew that is not there.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,15 +22,18 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which PySpark's public interface can only print."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
+def _bytes_setting(rows: DataFrame, name: str) -> int:
+    setting = rows.sparkSession.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
 
 
 def _can_be_broadcast(rows: DataFrame) -> bool:
-    return _estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= _bytes_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def hot_keys(
@@ -44,10 +48,11 @@ def hot_keys(
     Rows are drawn by the hash of their ``by`` columns. Each hash bucket keeps one row, which bounds
     the sample however many rows there are. Rows that fit Spark's smallest split have no hot key.
     """
-    spark, settings = rows.sparkSession, _settings(rows)
-    if _estimated_bytes(rows) < settings.filesOpenCostInBytes():
+    spark = rows.sparkSession
+    if _estimated_bytes(rows) < _bytes_setting(rows, "spark.sql.files.openCostInBytes"):
         return None
-    buckets = min(DRAWS_PER_PARTITION * settings.numShufflePartitions(), MAX_DRAWS)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(DRAWS_PER_PARTITION * partitions, MAX_DRAWS)
     draw = F.xxhash64(*keys, *by)
     hot = (
         rows.where(draw < 2**64 // max(rows_per_draw, 2) - 2**63)
