@@ -66,6 +66,27 @@ def test_a_crowd_is_counted_exactly_through_tiles_alone(spark, monkeypatch):
     assert tuples(groups) == brute_force(vectors, labels)
 
 
+def test_only_near_copies_are_fetched_and_each_pair_of_them_once(spark, monkeypatch):
+    fetched, by_groups = [], embedding_dedup.by_groups
+
+    def noting(rows, *arguments):
+        fetched.extend(tuples(rows, "id"))
+        return by_groups(rows, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "by_groups", noting)
+    random = np.random.default_rng(3)
+    vectors, labels = random.standard_normal((600, 256)), np.zeros(600, int)
+    vectors[50:100] = vectors[:50] + 0.05 * random.standard_normal((50, 256))
+    assert tuples(embedding_groups(table(spark, vectors, labels))) == brute_force(vectors, labels)
+    assert fetched == [(i,) for i in range(100)]
+
+
+def test_an_id_with_several_vectors_links_through_each(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [1.0, 0.1], 1), (3, [0.1, 1.0], 1)]
+    groups = embedding_groups(spark.createDataFrame(rows, SCHEMA))
+    assert tuples(groups) == [(1, 2, 1), (1, 2, 1), (2, 1, 1), (3, 1, 1)]
+
+
 def test_odd_rows_link_with_nothing(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(i, vector, 1) for i, vector in enumerate(alone * 2)]

@@ -2,8 +2,12 @@
 
 After Datar et al., "Locality-Sensitive Hashing Scheme Based on p-Stable Distributions" (2004). On
 unit vectors a cosine is a Euclidean distance. Each table buckets them by several quantised Gaussian
-projections, and vectors that share a bucket are compared exactly. A pair counts in the first table
-where it meets, so links are counted once without being listed.
+projections, and vectors that share a bucket are candidates for an exact comparison. A pair counts
+in the first table where it meets, so links are counted once without being listed.
+
+A vector does not travel to its buckets. A sketch of 16 bytes goes in its place, the signs of more
+projections, which tells chance meetings from real ones. Only vectors whose sketches are close to
+another's are fetched, and a set of them that meets in several tables is fetched only once.
 
 Equal vectors take part once, with a weight. Vectors within half the threshold's angle of one centre
 all link with each other, so a huge group of near copies is counted as such a clique, not compared.
@@ -11,14 +15,17 @@ all link with each other, so a huge group of near copies is counted as such a cl
 
 import math
 from dataclasses import dataclass, field
-from typing import Self
+from itertools import pairwise
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.links import compare_in_tiles, components, least_reachable
+from wickline.llm.links import by_groups, close_pairs, compare_in_tiles, components, least_reachable
 from wickline.operators.skew import skew_join
 from wickline.session import written_out
 
@@ -28,6 +35,15 @@ MIN_PROJECTIONS = 4
 # Centres of cliques are sought in a sample of this size. They save work and change no result.
 CENTRE_SAMPLE = 2048
 CENTRE_DRAWS = 8
+SKETCH_WORDS = ("signs_0", "signs_1")
+SKETCH_BITS = 64 * len(SKETCH_WORDS)
+# Of the misses that the wanted recall allows, this share is left to the sketches.
+SKETCH_MISSES = 0.001
+
+_DIGEST = ("digest_0", "digest_1")
+_SKETCH_FIELDS = ", ".join(f"{word} long" for word in SKETCH_WORDS)
+# The sketch tells apart the vectors of an id that has several.
+_MEMBER = [*SKETCH_WORDS, "id"]
 
 # By scope, the numbers of its cliques and their centres.
 Centres = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -39,6 +55,28 @@ def _meeting_chance(distance: float, width: float) -> float:
     return math.erf(ratio / 2**0.5) + math.expm1(-(ratio**2) / 2) * (2 / math.pi) ** 0.5 / ratio
 
 
+def _sign_limit(distance: float, miss: float) -> int:
+    """How many signs may differ, if unit vectors that far apart are to exceed it that rarely."""
+    flip, tail = 2 * math.asin(distance / 2) / math.pi, 0.0
+    for limit in range(SKETCH_BITS, 0, -1):
+        tail += math.comb(SKETCH_BITS, limit) * flip**limit * (1 - flip) ** (SKETCH_BITS - limit)
+        if tail > miss:
+            return limit
+    return 0
+
+
+def _projected(units: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Whole numbers add up exactly, so a vector's projections do not depend on its batch."""
+    return np.rint(units * 2**20) @ directions / 2**36
+
+
+class _Draws(NamedTuple):
+    directions: np.ndarray
+    shifts: np.ndarray
+    mixers: np.ndarray
+    sign_directions: np.ndarray
+
+
 @dataclass
 class StableHash:
     """Tables of quantised random projections, the same in every task."""
@@ -46,8 +84,9 @@ class StableHash:
     tables: int
     projections: int
     width: float
+    sign_limit: int
     seed: int
-    _drawn: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict)
+    _drawn: dict[int, _Draws] = field(default_factory=dict)
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, vectors: int, seed: int) -> Self:
@@ -57,23 +96,32 @@ class StableHash:
         thinning = math.log(CHANCE_MEETINGS / max(vectors, 1), _meeting_chance(2**0.5, width))
         projections = max(math.ceil(thinning), MIN_PROJECTIONS)
         per_table = _meeting_chance(distance, width) ** projections
-        return cls(math.ceil(math.log(1 - recall, 1 - per_table)), projections, width, seed)
+        sketch_miss = (1 - recall) * SKETCH_MISSES
+        tables = math.ceil(math.log(1 - recall - sketch_miss, 1 - per_table))
+        return cls(tables, projections, width, _sign_limit(distance, sketch_miss), seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """A row of bucket numbers, one for each table, for each unit vector."""
-        dimension, count = units.shape[1], self.tables * self.projections
+    def _draws(self, dimension: int) -> _Draws:
         if dimension not in self._drawn:
             random = np.random.default_rng([self.seed, dimension])
-            self._drawn[dimension] = (
+            count = self.tables * self.projections
+            self._drawn[dimension] = _Draws(
                 np.rint(random.standard_normal((dimension, count)) * 2**16),
                 random.random(count),
                 random.integers(-(2**63), 2**63, self.projections),
+                np.rint(random.standard_normal((dimension, SKETCH_BITS)) * 2**16),
             )
-        directions, shifts, mixers = self._drawn[dimension]
-        # Whole numbers add up exactly, so a vector's buckets do not depend on the batch it is in.
-        projected = np.rint(units * 2**20) @ directions / 2**36
-        cells = np.floor(projected / self.width + shifts).astype(np.int64)
-        return cells.reshape(len(units), self.tables, self.projections) @ mixers
+        return self._drawn[dimension]
+
+    def buckets(self, units: np.ndarray) -> np.ndarray:
+        """A row of bucket numbers, one for each table, for each unit vector."""
+        drawn = self._draws(units.shape[1])
+        cells = np.floor(_projected(units, drawn.directions) / self.width + drawn.shifts)
+        return cells.astype(np.int64).reshape(-1, self.tables, self.projections) @ drawn.mixers
+
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """A row of words for each unit vector. Their share of differing bits tells an angle."""
+        signs = _projected(units, self._draws(units.shape[1]).sign_directions) > 0
+        return np.packbits(signs, axis=1).view(np.int64)
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
@@ -109,15 +157,17 @@ def _clique_centres(distinct: DataFrame, reach: float) -> Centres:
 
 
 def _hashed(hashing: StableHash, centres: Centres, reach: float) -> Column:
-    """Each vector's ``buckets``, and its ``clique`` if it is within reach of a centre."""
+    """Each vector's ``buckets`` and sketch, and its ``clique`` if a centre is within reach."""
 
-    @F.arrow_udf("buckets array<long>, clique int")
+    @F.arrow_udf(f"buckets array<long>, clique int, {_SKETCH_FIELDS}")
     def place(scopes: pa.Array, vectors: pa.Array) -> pa.Array:
         buckets = np.empty((len(scopes), hashing.tables), np.int64)
+        sketches = np.empty((len(SKETCH_WORDS), len(scopes)), np.int64)
         cliques = np.full(len(scopes), -1, np.int32)
         for scope, rows in _by_scope(scopes).items():
             units = _units(vectors.take(rows))
-            buckets[rows] = hashing.buckets(units)
+            buckets[rows] = hashing.buckets(units) ^ scope
+            sketches[:, rows] = hashing.sketches(units).T
             if scope in centres:
                 numbers, directions = centres[scope]
                 near = units @ directions.T >= reach
@@ -125,34 +175,60 @@ def _hashed(hashing: StableHash, centres: Centres, reach: float) -> Column:
         offsets = np.arange(0, buckets.size + 1, hashing.tables, dtype=np.int32)
         lists = pa.ListArray.from_arrays(offsets, buckets.ravel())
         return pa.StructArray.from_arrays(
-            [lists, pa.array(cliques, mask=cliques < 0)], ["buckets", "clique"]
+            [lists, pa.array(cliques, mask=cliques < 0), *sketches],
+            ["buckets", "clique", *SKETCH_WORDS],
         )
 
     return place("scope", "vector")
 
 
+def _with_nan(values: pa.Array) -> np.ndarray:
+    """Small integers with NaN for null, which differs from everything, itself included."""
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _meetings(hashed: DataFrame, hashing: StableHash, block_rows: int) -> DataFrame:
+    """The members of each ``meeting``, a set that close sketches connect in a tile of a ``table``.
+
+    A meeting is named by its members, so that only the first table's is kept of equal ones. In a
+    tile of two blocks ``side`` is the row's block, and pairs of one side belong to another tile.
+    """
+
+    def screen(rows: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
+        sides = pc.if_else(pc.equal(rows["low"], rows["high"]), None, rows["block"])
+        sketches = [rows[word].to_numpy() for word in SKETCH_WORDS]
+        pairs = close_pairs(sketches, edges, hashing.sign_limit)
+        for values in map(_with_nan, (rows["clique"], sides)):
+            pairs = pairs[:, values[pairs[0]] != values[pairs[1]]]
+        members, first = least_reachable(pairs)
+        names = np.zeros(len(rows), np.uint64)
+        np.add.at(names, first, hash_array(rows["id"].to_numpy()[members]) | 1)
+        met = rows.select([*_MEMBER, "table"]).append_column("side", sides).take(members)
+        return met.append_column("meeting", pa.array(names[first].view(np.int64)))
+
+    members = hashed.select(F.posexplode("buckets").alias("table", "bucket"), *_MEMBER, "clique")
+    schema = f"{_SKETCH_FIELDS}, id long, table int, side int, meeting long"
+    return written_out(
+        compare_in_tiles(members, ["bucket", "table"], screen, schema, block_rows)
+        .groupBy(*_MEMBER, "meeting")
+        .agg(F.min("table").alias("table"), F.min_by("side", "table").alias("side"))
+    )
+
+
 def _checked_links(
     hashed: DataFrame, hashing: StableHash, threshold: float, block_rows: int
 ) -> DataFrame:
     """Rows of an ``id``, one it is ``linked`` to, and the weight ``found`` outside its clique."""
 
     def check(rows: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
-        ids, weights, tables, blocks, lows, highs = (
-            rows[name].to_numpy() for name in ("id", "weight", "table", "block", "low", "high")
-        )
-        # A null clique becomes NaN, which differs from itself.
-        cliques, vectors = rows["clique"].to_numpy(zero_copy_only=False), rows["vector"]
+        ids, weights, tables = (rows[name].to_numpy() for name in ("id", "weight", "table"))
+        cliques, sides, vectors = _with_nan(rows["clique"]), _with_nan(rows["side"]), rows["vector"]
         pairs = [np.empty((2, 0), np.int64)]
-        for tile in np.flatnonzero(np.diff(edges) > 1):
-            start, end = edges[tile : tile + 2]
+        for start, end in pairwise(edges):
             units = _units(vectors[start:end])
-            linked = np.triu(units @ units.T >= threshold, 1)
-            if not linked.any():
-                continue
-            must_differ = [cliques[start:end], *hashing.buckets(units).T[: tables[start]]]
-            if lows[start] != highs[start]:
-                must_differ.append(blocks[start:end])
-            for values in must_differ:
+            *earlier_buckets, bucket = hashing.buckets(units).T[: tables[start] + 1]
+            linked = np.triu(units @ units.T >= threshold, 1) & (bucket[:, None] == bucket)
+            for values in (cliques[start:end], sides[start:end], *earlier_buckets):
                 linked &= values[:, None] != values
             pairs.append(np.stack(np.nonzero(linked)) + start)
         ends = np.hstack(pairs)
@@ -161,12 +237,25 @@ def _checked_links(
         np.add.at(found, np.searchsorted(nodes, ids[ends]), weights[ends[::-1]])
         return pa.record_batch({"id": nodes, "linked": least, "found": found})
 
-    members = hashed.select(
-        F.posexplode("buckets").alias("table", "bucket"),
-        *("scope", "id", "clique", "weight", "vector"),
+    fetched = _meetings(hashed, hashing, block_rows).join(
+        hashed.select(*_MEMBER, "scope", "clique", "weight", "vector"), _MEMBER
+    )
+    key, schema = ["meeting", "table", "scope"], "id long, linked long, found long"
+    return written_out(by_groups(fetched, key, check, schema))
+
+
+def _digested(vectors: DataFrame) -> DataFrame:
+    """Each row with a 128-bit digest of its label and vector, which is null if it cannot link."""
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    has_direction = is_finite & F.exists("embedding", lambda value: value != 0)
+    can_link = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & has_direction
+    halves = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in _DIGEST)
+    return vectors.select(
+        F.col("vec_id").cast("long"),
+        F.xxhash64("label", F.size("embedding")).alias("scope"),
+        F.col("embedding").alias("vector"),
+        F.inline(F.array(F.when(can_link, F.struct(*halves)))),
     )
-    bucket, schema = ["scope", "table", "bucket"], "id long, linked long, found long"
-    return written_out(compare_in_tiles(members, bucket, check, schema, block_rows))
 
 
 def embedding_groups(
@@ -182,19 +271,16 @@ def embedding_groups(
     ``component_id``, the least id that it reaches. No pair below the threshold links, and a pair
     right at it is found with the chance ``recall``. A row links with nothing if its id, label or
     vector is null, or the vector is empty, zero or not finite throughout. Vectors of different
-    lengths do not link. Repeated rows link with each other. Other columns are ignored, and an empty
-    table gives no rows.
+    lengths do not link. Repeated rows link with each other, and the different vectors of one id
+    share the links found for them. Other columns are ignored, and an empty table gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "label", "embedding AS vector")
-    is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
+    rows = _digested(vectors)
     distinct = written_out(
-        rows.dropna()
-        .where(is_finite & F.exists("vector", lambda value: value != 0))
-        .groupBy("label", "vector")
+        rows.dropna(subset=_DIGEST)
+        .groupBy(*_DIGEST, "scope", "vector")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
-        .withColumn("scope", F.xxhash64("label", F.size("vector")))
     )
     largest_scope = distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
     hashing = StableHash.for_recall(threshold, recall, largest_scope, seed)
@@ -214,14 +300,12 @@ def embedding_groups(
         with_cliques.join(links.groupBy("id").agg(F.sum("found").alias("found")), "id", "left")
         .join(reached, "id", "left")
         .selectExpr(
-            "label",
-            "vector",
+            *_DIGEST,
             "zeroifnull(found) + coalesce(clique_weight, weight) - 1 AS n_links",
             "coalesce(component_id, id) AS component_id",
         )
         .where("n_links > 0")
     )
-    named = rows.withColumn("label", F.when(F.col("vec_id").isNotNull(), F.col("label")))
-    return skew_join(named, linked, ["label", "vector"], "vec_id", "left").selectExpr(
+    return skew_join(rows.select("vec_id", *_DIGEST), linked, _DIGEST, "vec_id", "left").selectExpr(
         "vec_id", "zeroifnull(n_links) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )

@@ -38,6 +38,36 @@ def least_reachable(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[parent]
 
 
+def close_pairs(words: Sequence[np.ndarray], edges: np.ndarray, max_bits: int) -> np.ndarray:
+    """Pairs of row numbers in one tile whose 64-bit words differ in at most so many bits."""
+    words = [word.view(np.uint64) for word in words]
+    tile_end = np.repeat(edges[1:], np.diff(edges))
+    pairs, active, shift = [np.empty((2, 0), np.int64)], np.arange(len(tile_end)), 1
+    while len(active := active[active + shift < tile_end[active]]):
+        differing = sum(np.bitwise_count(word[active] ^ word[active + shift]) for word in words)
+        near = active[differing <= max_bits]
+        pairs.append(np.stack([near, near + shift]))
+        shift += 1
+    return np.hstack(pairs)
+
+
+def by_groups(rows: DataFrame, key: Sequence[str], kernel: TileKernel, schema: str) -> DataFrame:
+    """Run a kernel over many whole groups at a time. The integer key must bound their sizes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            held = pa.concat_batches([*unfinished, batch])
+            changes = np.any([np.diff(held[name].to_numpy()) != 0 for name in key], axis=0)
+            edges = np.concatenate([[0], np.flatnonzero(changes) + 1])
+            unfinished = [held[edges[-1] :]]
+            yield kernel(held[: edges[-1]], edges)
+        for held in unfinished:
+            yield kernel(held, np.array([0, len(held)]))
+
+    return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, schema)
+
+
 def _crowded_buckets(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
     """How many blocks each crowded bucket needs for its largest clique, the core, and the rest."""
     rows_per_draw = max(block_rows // DRAWS_PER_BLOCK, 1)
@@ -89,21 +119,7 @@ def compare_in_tiles(
     meet in the tile that their blocks name, unless they share a clique that is not null: those are
     known to be linked, so a bucket full of them costs no more than its rows.
     """
-    tile = [*bucket, "low", "high"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            rows = pa.concat_batches([*unfinished, batch])
-            changes = np.any([np.diff(rows[name].to_numpy()) != 0 for name in tile], axis=0)
-            edges = np.concatenate([[0], np.flatnonzero(changes) + 1])
-            unfinished = [rows[edges[-1] :]]
-            yield kernel(rows[: edges[-1]], edges)
-        for rows in unfinished:
-            yield kernel(rows, np.array([0, len(rows)]))
-
-    tiled = _tiled(members, bucket, block_rows)
-    return tiled.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(run, schema)
+    return by_groups(_tiled(members, bucket, block_rows), [*bucket, "low", "high"], kernel, schema)
 
 
 def _contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

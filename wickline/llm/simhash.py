@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.batches import in_slices
 from wickline.llm.expressions import constant, whole_text
-from wickline.llm.links import compare_in_tiles, components, least_reachable
+from wickline.llm.links import close_pairs, compare_in_tiles, components, least_reachable
 from wickline.operators.skew import skew_join
 from wickline.session import written_out
 
@@ -76,14 +76,9 @@ def fingerprint_links(
         raise ValueError("segments must be 2, 4, 8, 16 or 32")
 
     def verify(rows: pa.RecordBatch, edges: np.ndarray) -> pa.RecordBatch:
-        ids, bits = rows["id"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-        tile_end = np.repeat(edges[1:], np.diff(edges))
-        links, active, shift = [np.empty((2, 0), np.int64)], np.arange(len(ids)), 1
-        while len(active := active[active + shift < tile_end[active]]):
-            near = active[np.bitwise_count(bits[active] ^ bits[active + shift]) <= max_distance]
-            links.append(np.stack([ids[near], ids[near + shift]]))
-            shift += 1
-        return pa.record_batch(list(least_reachable(np.hstack(links))), ["id", "linked"])
+        pairs = close_pairs([rows["fingerprint"].to_numpy()], edges, max_distance)
+        forest = least_reachable(rows["id"].to_numpy()[pairs])
+        return pa.record_batch(list(forest), ["id", "linked"])
 
     moves = constant(_moves(segments, math.ceil(max_distance / 2)), "array<long>")
     visits = distinct.select(
