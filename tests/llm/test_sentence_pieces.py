@@ -1,4 +1,5 @@
 import random
+import struct
 from itertools import cycle, islice
 
 import pytest
@@ -15,7 +16,7 @@ from tests.llm.corpora import (
 from tests.support import tuples
 from wickline.llm.pretokens import tokenizer_file
 from wickline.llm.queries import SENTENCE_PIECE_FILE, sentence_piece_ids
-from wickline.llm.sentence_pieces import decode_pieces, encode_pieces
+from wickline.llm.sentence_pieces import decode_pieces, encode_and_decode, encode_pieces
 from wickline.llm.viterbi import Segmenter
 
 
@@ -63,6 +64,41 @@ def test_repeated_rows_and_an_empty_table(spark, path):
     assert documents(spark, []).select(decode_pieces(ids, path)).collect() == []
 
 
+def model_file(model_type, byte_fallback, chance):
+    """The protocol buffer of a small vocabulary that is made up for the test."""
+
+    def message(number, content):
+        size = [len(content)] if len(content) < 128 else [len(content) | 128, 1]
+        return bytes([number << 3 | 2, *size]) + content
+
+    def record(piece, kind, score=0.0):
+        return message(1, message(1, piece.encode()) + struct.pack("<BfBB", 21, score, 24, kind))
+
+    normal, unknown, user_defined, byte = 1, 2, 4, 6
+    invented = {"".join(chance.choices("ab▁", k=chance.randint(2, 4))) for _ in range(40)}
+    plain = sorted(invented | set("ab▁<x>"))
+    records = [
+        record("<unk>", unknown),
+        *(record(piece, user_defined) for piece in ("x" * 130, "<x>", "ab<")),
+        *(record(f"<0x{value:02X}>", byte) for value in range(256 * byte_fallback)),
+        *(record(piece, normal, -chance.randrange(1024, 9000) / 1024) for piece in plain),
+    ]
+    return b"".join(records) + message(2, bytes([24, model_type, 152, 2, byte_fallback]))
+
+
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_other_models_agree_with_the_package(spark, tmp_path, model_type, byte_fallback):
+    chance, path = random.Random(2), tmp_path / "small.model"
+    path.write_bytes(model_file(model_type, byte_fallback, chance))
+    model, parts = SentencePieceProcessor(model_file=str(path)), [*"aabb  ?漢", "<x>"]
+    texts = ["x" * 300, *("".join(chance.choices(parts, k=length % 40)) for length in range(1000))]
+    coded = documents(spark, texts).withColumn("coded", encode_and_decode(F.col("text"), str(path)))
+    assert tuples(coded.select("doc_id", "coded.*")) == [
+        (doc_id, ids := model.encode(text), model.decode(ids)) for doc_id, text in enumerate(texts)
+    ]
+
+
 def unigram(scores):
     return Segmenter({p: i for i, p in enumerate(scores)}, scores, lambda _: [-1], by_merging=False)
 

@@ -7,6 +7,7 @@ batch is cut at those places first, so each worker searches a recurring stretch
 
 import re
 from array import array
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from wickline.llm.batches import SegmentCache, flattened, in_slices, per_worker
 from wickline.llm.viterbi import Segmenter
 
 SPACE_MARK = "▁"
+# How a piece's record in a model file ends if its type is "user-defined".
+_USER_DEFINED = b"\x18\x04"
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -39,14 +42,28 @@ def _is_unigram(model: SentencePieceProcessor) -> bool:
     return True
 
 
+def _user_symbols(model: SentencePieceProcessor) -> Iterator[str]:
+    """The user-defined pieces. A model opens with a tag, a size and a record for each piece."""
+    content, end = model.serialized_model_proto(), 0
+    for i in range(len(model)):
+        low, high = content[end + 1 : end + 3]
+        end += 2 + low if low < 128 else 3 + low % 128 + 128 * high
+        if content.endswith(_USER_DEFINED, 0, end):
+            yield model.id_to_piece(i)
+
+
 class _Encoder:
     def __init__(self, content: bytes):
         self._model = model = SentencePieceProcessor(model_proto=content)
         ids = _text_pieces(model)
         scores = {piece: model.get_score(i) for piece, i in ids.items()}
         self._byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        stream = Segmenter(ids, scores, self._fallback, not _is_unigram(model)).stream
-        self._cache = SegmentCache(lambda texts: (array("i", stream(t)).tobytes() for t in texts))
+        by_merging = not _is_unigram(model)
+        self._stream = Segmenter(ids, scores, self._fallback, by_merging).stream
+        # In a unigram model these symbols win by their scores.
+        symbols = sorted(_user_symbols(model), key=len, reverse=True) if by_merging else []
+        self._symbol = re.compile(f"({'|'.join(map(re.escape, symbols)) or '(?!)'})")
+        self._cache = SegmentCache(lambda segments: map(self._packed_ids, segments))
         self._never_joined = np.ones((256, 256), bool)
         self._never_joined[:, 0x80:0xC0] = False
         for piece in map(str.encode, ids):
@@ -57,6 +74,19 @@ class _Encoder:
             return [self._byte_ids[byte] for byte in character.encode()]
         return [self._model.unk_id()]
 
+    def _packed_ids(self, segment: str) -> bytes:
+        ids = array("i")
+        for place, part in enumerate(self._symbol.split(segment)):
+            ids.extend([self._model.piece_to_id(part)] if place % 2 else self._stream(part))
+        return ids.tobytes()
+
+    def _as_lists(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The ids between the offsets, with each run of the unknown id reduced to one."""
+        unknown = np.flatnonzero(ids == self._model.unk_id())
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        offsets = offsets - repeats.searchsorted(offsets).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, repeats))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         raw = texts.cast(pa.binary()).to_pylist()
         normalised = [self._model.normalize(text) if text else b"" for text in raw]
@@ -65,7 +95,7 @@ class _Encoder:
         is_cut[1:-1] = self._never_joined[data[:-1], data[1:]]
         is_cut[offsets] = True
         ids, ends = flattened(self._cache.joined_ids(data, np.flatnonzero(is_cut), offsets))
-        return pa.ListArray.from_arrays(ends // 4, ids.view(np.int32))
+        return self._as_lists(ids.view(np.int32), ends // 4)
 
 
 class _Decoder:
@@ -104,8 +134,8 @@ class _Decoder:
 def encode_pieces(text: Column, model_path: str) -> Column:
     """A text's ids as an array, without begin or end ids. A null or empty text has none.
 
-    A character outside the vocabulary gives its bytes' ids, or the unknown id if the model has no
-    such pieces. User-defined symbols get no precedence over other pieces. Of equal merges the
+    A character outside the vocabulary gives its bytes' ids. If the model has no such pieces, a run
+    of those characters gives one unknown id. User-defined symbols stay whole. Of equal merges the
     leftmost goes first. A text of any length is encoded whole, and no other column is read.
     """
     encoder = per_worker(_Encoder, Path(model_path).read_bytes())
