@@ -103,3 +103,12 @@ def test_jobs_match_their_sql_when_a_stock_is_hot(nothing_is_small, hot_market,
 @pytest.mark.parametrize("job", [calls.data_by_date_range, quotes.stream_ma_gap_alerts])
 def test_jobs_match_their_sql_when_no_stock_is_hot(nothing_is_small, rough_market, job):
     assert assert_matches_sql(job(nothing_is_small, rough_market), job.__name__, rough_market) > 0
+
+
+def test_rows_without_a_key_do_not_share_a_task(nothing_is_small):
+    rows = nothing_is_small.range(6000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    other = nothing_is_small.range(6000).selectExpr("id AS key", "-id AS partner")
+    joined = skew_join(rows, other, ["key"], "id", "left", rows_per_draw=10)
+    by_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.isnull("partner")))
+    keyless = [count for _, count in by_task.collect()]
+    assert sum(keyless) == 2000 and max(keyless) < 400

@@ -6,6 +6,8 @@ plain plan, with nothing to pay for skew that is not there.
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +85,14 @@ def hot_stocks_apart(
 def _salted(
     split: DataFrame, repeated: DataFrame, hot: DataFrame, row_id: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each row of one side one of its key's salts, and each row of the other side them all."""
+    """Give each row of one side one of its key's salts, and each row of the other side them all.
+
+    A key with a null in it matches nothing, so its rows may take any salt.
+    """
     keys, parts = hot.drop("_parts").columns, F.coalesce("_parts", F.lit(1))
-    one_salt, all_salts = F.pmod(F.hash(row_id), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    is_whole = reduce(and_, map(F.isnotnull, keys))
+    one_salt = F.when(is_whole, F.pmod(F.hash(row_id), parts)).otherwise(F.hash(row_id))
+    all_salts = F.explode(F.sequence(F.lit(0), parts - 1))
     return (
         split.join(hot, keys, "left").withColumn(salt, one_salt).drop("_parts"),
         repeated.join(hot, keys, "left").withColumn(salt, all_salts).drop("_parts"),
