@@ -6,7 +6,7 @@ from tests.support import physical_plan, tuples
 from wickline import cli
 from wickline.llm import queries
 from wickline.llm.license_scans import scan_licenses
-from wickline.llm.license_templates import TEMPLATES
+from wickline.llm.license_templates import TEMPLATES, Template
 from wickline.llm.patience import align, longest_increasing
 
 
@@ -63,6 +63,65 @@ def test_edited_notices_are_found_and_look_alikes_are_not(spark):
     assert licences(spark, list(cases)) == list(cases.values())
 
 
+def paragraph(license):
+    return max((t.wording for t in TEMPLATES if t.license == license), key=len)
+
+
+def test_no_paragraph_hangs_on_a_single_word(spark):
+    # Notices damaged on purpose for the test.
+    cases = {
+        "All rights reserved. " + paragraph("MIT").replace("sublicense", variant): "MIT"
+        for variant in ("sub license", "sub-license")
+    }
+    for license in ("MIT", "ISC", "BSD-2-Clause", "Unlicense"):
+        words = paragraph(license).split()
+        cases |= {" ".join(words[:at] + words[at + 1 :]): license for at in range(len(words))}
+    assert licences(spark, list(cases)) == list(cases.values())
+
+
+def test_a_notice_is_found_without_as_many_rare_words_as_its_coverage_allows(spark):
+    # A licence and its damaged notices, made up for the test.
+    words = [f"clause{number}" for number in range(10)]
+    texts = [" ".join(some) for size in (8, 7) for some in combinations(words, size)]
+    template = Template("Acme", "permissive", "", " ".join(words))
+    found = tuples(scan_licenses(documents(spark, texts), [template]), "doc_id", "license")
+    assert [license for _, license in found] == ["Acme"] * 45 + [None] * 120
+
+
+def test_only_the_words_that_separate_siblings_are_required(spark):
+    # Notices made up for the test.
+    cases = {
+        "Licensed under the General Public License, version 2": "GPL-2.0",
+        "Licensed under the Lesser General Public License, version 3": "LGPL-3.0",
+        "Distributed with the MIT License": "MIT",
+        "Licensed under CC BY-NC 4": "CC-BY-NC-4.0",
+        "Licensed under CC BY-NC 2.0": None,
+    }
+    assert licences(spark, list(cases)) == list(cases.values())
+
+
+def test_a_notice_reaches_as_far_as_its_words_keep_chaining(spark):
+    # Notices padded with asides that are made up for the test.
+    texts = [
+        "Licensed under the terms and conditions of the MIT License",
+        paragraph("MIT").replace("\n", " aside" * 60 + " ").rstrip("."),
+    ]
+    scanned = tuples(scan_licenses(documents(spark, texts)), "doc_id", "notices")
+    assert [found for _, found in scanned] == [[(0, len(t), "MIT", "permissive", 1)] for t in texts]
+
+
+def test_a_notice_takes_no_words_from_its_neighbour_or_from_afar(spark):
+    # Texts made up for the test.
+    cases = {
+        "Released under the MIT License. Art under CC BY-NC-SA 4.0": ["MIT", "CC-BY-NC-SA-4.0"],
+        "Released under the MIT License. See CC BY-NC-SA 4.0": ["MIT"],
+        "All guests know their rights, and some of the seats are reserved": [],
+        " ".join(random.Random(0).choices(paragraph("MIT").split(), k=3000)): [],
+    }
+    scanned = tuples(scan_licenses(documents(spark, list(cases))), "doc_id", "notices")
+    assert [[notice.license for notice in found] for _, found in scanned] == list(cases.values())
+
+
 def test_the_most_restrictive_grant_governs(spark):
     mit, isc = "Released under the MIT License. ", "Released under the ISC License. "
     texts = [f"All rights reserved. {mit}", f"{mit}Licensed under CC BY-NC-SA 4.0", isc + mit]

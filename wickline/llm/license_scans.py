@@ -1,13 +1,15 @@
 """Finding licence notices by patience alignment with templates, in one pass without a shuffle.
 
-A notice must have its template's marks, the words that tell it from similar licences. So the JVM
-passes on only the texts that have some template's first mark, and each place where that stands is
-aligned with the template. Aligning near the mark keeps words unique that a long text repeats.
+Each template has seeds, enough of its rarest words that every notice holds one. So the JVM passes
+on only the texts that have a seed, and each place where one stands is aligned with the template.
+Aligning near the seed first keeps words unique that a long text repeats. If that leaves any of the
+template's words out, the alignment is grown from the seed for as long as its words keep chaining.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql.types import DataType
 
 from wickline.llm.batches import in_slices
 from wickline.llm.license_templates import TEMPLATES, TERMS, Template
-from wickline.llm.patience import align
+from wickline.llm.patience import ASIDE, Chainer, Pair, align
 
 _WORD = re.compile(r"[^\W_]+")
 _NOTICES = "array<struct<start:int,end:int,license:string,terms:string,coverage:double>>"
@@ -38,35 +40,90 @@ def _words(text: str) -> list[str]:
     return [word.lower().replace("licenc", "licens") for word in _WORD.findall(text)]
 
 
+class _Wording:
+    """One template, prepared for finding its notices. ``uses`` counts the words of all of them."""
+
+    def __init__(self, template: Template, min_coverage: float, uses: Counter):
+        self.template = template
+        self.words, self._marks = _words(template.wording), set(_words(template.marks))
+        if not self.words or not self._marks.issubset(self.words):
+            raise ValueError(f"the marks of {template.license} must be words of its wording")
+        self._counts, size = Counter(self.words), len(self.words)
+        self._needed = 1 + sum(found / size < min_coverage for found in range(1, size + 1))
+        spare = size - self._needed
+        required = {self.words.index(mark) for mark in self._marks if self._counts[mark] == 1}
+        self._chainer = Chainer(self.words, required, spare, max_gap=size)
+
+        def commonness(place: int) -> tuple[bool, int, int]:
+            word = self.words[place]
+            is_everyday = word.isdigit() or (len(word) < 5 and word not in self._marks)
+            return is_everyday, uses[word], -len(word)
+
+        # A notice lacks at most ``spare`` words, so it has one of any more. It never lacks a mark.
+        rarest = sorted(range(size), key=commonness)[: spare + 1]
+        self.seeds = [place for place in rarest if place in required][:1] or rarest
+
+    def could_be_in(self, counts: Counter) -> bool:
+        """Whether a text with these counts of words has enough of the template's, in any order."""
+        return self._marks <= counts.keys() and (self._counts & counts).total() >= self._needed
+
+    def alignments(
+        self, words: list[str], counts: Counter, seed: Pair
+    ) -> list[tuple[int, list[Pair]]]:
+        """The alignments around a seed that make a notice, each after its weight."""
+        before, place = seed
+        start = max(place - before * 3 // 2 - 2, 0)
+        nearby = words[start : place + (len(self.words) - before) * 3 // 2 + 2]
+        pairs = [(a, start + b) for a, b in align(self.words, nearby, (before, place - start))]
+        good = list(self._good_parts(pairs))
+        if seed not in pairs or all(weight < len(self.words) for weight, _ in good):
+            for chain in self._chainer.through(words, seed, counts):
+                good += self._good_parts(chain)
+        return good
+
+    def _good_parts(self, pairs: list[Pair]) -> Iterator[tuple[int, list[Pair]]]:
+        """An alignment and its parts from one aside to another, as far as they make a notice."""
+        if len(pairs) < self._needed:
+            return
+        inserted = [(right[1] - left[1]) - (right[0] - left[0]) for left, right in pairwise(pairs)]
+        edges = [0, *(at for at, count in enumerate(inserted, 1) if count >= ASIDE), len(pairs)]
+        for first, last in combinations(range(len(edges)), 2):
+            part = pairs[edges[first] : edges[last]]
+            if (
+                len(part) >= self._needed
+                and self._marks <= {self.words[a] for a, _ in part}
+                and all(right[1] - left[1] - 1 <= len(self.words) for left, right in pairwise(part))
+            ):
+                yield len(part) - ASIDE * (last - first - 1), part
+
+
 class _Matcher:
     def __init__(self, templates: Sequence[Template], min_coverage: float):
-        self._min_coverage = min_coverage
-        self.by_first_mark = defaultdict(list)
+        uses = Counter(word for template in templates for word in _words(template.wording))
+        self.by_seed = defaultdict(list)
         for template in templates:
-            marks, wording = _words(template.marks), _words(template.wording)
-            if not marks or not set(marks) <= set(wording):
-                raise ValueError(f"the marks of {template.license} must be words of its wording")
-            self.by_first_mark[marks[0]].append((template, set(marks), wording))
+            wording = _Wording(template, min_coverage, uses)
+            for place in wording.seeds:
+                self.by_seed[wording.words[place]].append((wording, place))
 
     def _alignments(self, words: list[str]) -> Iterator[tuple[int, float, range, Template]]:
-        """For each good alignment: its aligned words, its coverage, and the words that it spans."""
+        """For each good alignment: its weight, its coverage, and the words that it spans."""
+        counts, is_possible, aligned = Counter(words), {}, defaultdict(set)
         for place, word in enumerate(words):
-            for template, marks, wording in self.by_first_mark.get(word, ()):
-                # A notice may be half as long again as its template, on either side of the mark.
-                before = wording.index(word)
-                start = max(place - before * 3 // 2 - 2, 0)
-                nearby = words[start : place + (len(wording) - before) * 3 // 2 + 2]
-                if not marks.issubset(nearby):
+            for wording, before in self.by_seed.get(word, ()):
+                if wording not in is_possible:
+                    is_possible[wording] = wording.could_be_in(counts)
+                if not is_possible[wording] or (before, place) in aligned[wording]:
                     continue
-                pairs = align(wording, nearby, hint=(before, place - start))
-                coverage = len(pairs) / len(wording)
-                if coverage >= self._min_coverage and marks <= {wording[a] for a, _ in pairs}:
-                    span = range(start + pairs[0][1], start + pairs[-1][1] + 1)
-                    yield len(pairs), coverage, span, template
+                if good := wording.alignments(words, counts, (before, place)):
+                    aligned[wording] = set(max(good)[1])
+                for weight, pairs in good:
+                    span = range(pairs[0][1], pairs[-1][1] + 1)
+                    yield weight, len(pairs) / len(wording.words), span, wording.template
 
     def notices(self, text: str) -> list[Notice]:
         words, taken, found = _words(text), set(), []
-        best_first = sorted(self._alignments(words), key=lambda a: (-a[0], -a[1]))
+        best_first = sorted(self._alignments(words), key=lambda a: (-a[0], -a[1], len(a[2])))
         places = [word.span() for word in _WORD.finditer(text)] if best_first else []
         for _, coverage, span, template in best_first:
             if taken.isdisjoint(span):
@@ -82,9 +139,13 @@ def scan_licenses(
     """Add the ``notices`` in each text, and the ``license`` and ``terms`` of the one that governs.
 
     Case, punctuation and line breaks do not matter. Places count code points from 0, the end
-    exclusive. Of overlapping notices the one with more aligned words stays, then the better
-    covered, then the earlier. The most restrictive grant governs, the first among equals, and
-    reserved rights only if nothing is granted.
+    exclusive. A notice has ``min_coverage`` of its template's words in order, the marks among them.
+    It may be of any length, but ends where more other words follow in a row than the template has,
+    or where its words come only scattered between longer insertions.
+
+    Of overlapping notices the one with more aligned words stays, less four for each insertion of
+    four or more, then the better covered, the shorter, the earlier. The most restrictive grant
+    governs, the first among equals, and reserved rights only if nothing is granted.
 
     A null or empty text has no notices and a null licence, and a very long one is searched whole.
     Rows are scanned one by one, so null ids and repeats make no difference. Other columns pass
@@ -96,9 +157,9 @@ def scan_licenses(
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([matcher.notices(t) if t else [] for t in texts.to_pylist()], arrow_type)
 
-    marks = "|".join(mark.replace("licens", "licen[cs]") for mark in sorted(matcher.by_first_mark))
-    has_mark = F.col("text").rlike(f"(?iu)(?<![a-z0-9])(?:{marks})(?![a-z0-9])")
-    notices = in_slices(find, F.when(has_mark, F.col("text")), _NOTICES)
+    seeds = "|".join(seed.replace("licens", "licen[cs]") for seed in sorted(matcher.by_seed))
+    has_seed = F.col("text").rlike(f"(?iu)(?<![a-z0-9])(?:{seeds})(?![a-z0-9])")
+    notices = in_slices(find, F.when(has_seed, F.col("text")), _NOTICES)
     grants = F.lit(list(TERMS[:-1]))
     ranks = F.transform("notices", lambda notice: F.array_position(grants, notice.terms))
     governing = F.get("notices", (F.array_position(ranks, F.array_max(ranks)) - 1).cast("int"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording, and the ``marks`` in it that a text must have. The rarest mark comes first."""
+    """A wording, and any ``marks`` in it: words that tell it from a sibling, so must be there."""
 
     license: str
     terms: str
@@ -27,12 +27,12 @@ _NAMES = (
     ("BSL-1.0", "permissive", "Boost 1", "the Boost Software License, Version 1.0"),
     ("MPL-2.0", "copyleft", "Mozilla 2", "the Mozilla Public License, Version 2.0"),
     ("EPL-2.0", "copyleft", "Eclipse 2", "the Eclipse Public License, Version 2.0"),
-    ("GPL-2.0", "copyleft", "GNU General 2", "the GNU General Public License, version 2"),
-    ("GPL-3.0", "copyleft", "GNU General 3", "the GNU General Public License, version 3"),
-    ("LGPL-2.1", "copyleft", "GNU Lesser 2", "the GNU Lesser General Public License, version 2.1"),
-    ("LGPL-3.0", "copyleft", "GNU Lesser 3", "the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "copyleft", "GNU Affero 3", "the GNU Affero General Public License, version 3"),
-    ("GFDL-1.3", "copyleft", "GNU Free 3", "the GNU Free Documentation License, version 1.3"),
+    ("GPL-2.0", "copyleft", "2", "the GNU General Public License, version 2"),
+    ("GPL-3.0", "copyleft", "3", "the GNU General Public License, version 3"),
+    ("LGPL-2.1", "copyleft", "Lesser 2", "the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "copyleft", "Lesser 3", "the GNU Lesser General Public License, version 3"),
+    ("AGPL-3.0", "copyleft", "Affero 3", "the GNU Affero General Public License, version 3"),
+    ("GFDL-1.3", "copyleft", "Documentation 3", "the GNU Free Documentation License, version 1.3"),
     ("CC0-1.0", "public_domain", "CC0", "CC0 1.0"),
     ("Unlicense", "public_domain", "Unlicense", "the Unlicense"),
 )
@@ -80,25 +80,26 @@ def _names() -> Iterator[tuple[str, str, str, str]]:
     for code, terms in _COMMONS.items():
         spelled = "-".join(_CONDITIONS[part] for part in code.split("-"))
         for version in ("3.0", "4.0"):
-            for name in (f"CC {code} {version}", f"Creative Commons {spelled} {version}"):
-                yield f"CC-{code}-{version}", terms, name, name
+            license, major = f"CC-{code}-{version}", version[0]
+            yield license, terms, f"CC {code} {major}", f"CC {code} {version}"
+            yield license, terms, f"{spelled} {major}", f"Creative Commons {spelled} {version}"
 
 
 def _templates() -> Iterator[Template]:
     for license, terms, marks, name in _names():
         for verb in ("Licensed", "Released", "Distributed"):
-            yield Template(license, terms, f"{marks} under", f"{verb} under {name}")
+            yield Template(license, terms, marks, f"{verb} under {name}")
         if "General Public" in name:
             yield Template(license, terms, marks, _GNU.format(*name.split(", ")))
-    yield Template("MIT", "permissive", "sublicense", _MIT)
-    yield Template("ISC", "permissive", "hereby fee", _ISC)
-    yield Template("BSD-2-Clause", "permissive", "Redistribution", _BSD)
+    yield Template("MIT", "permissive", "", _MIT)
+    yield Template("ISC", "permissive", "", _ISC)
+    yield Template("BSD-2-Clause", "permissive", "", _BSD)
     yield Template("BSD-3-Clause", "permissive", "endorse", f"{_BSD} {_NO_ENDORSEMENT}")
     yield Template("Apache-2.0", "permissive", "Apache 2", _APACHE)
     yield Template("MPL-2.0", "copyleft", "Mozilla 2", _MOZILLA)
-    yield Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE)
+    yield Template("Unlicense", "public_domain", "", _UNLICENSE)
     reserved = "LicenseRef-All-Rights-Reserved"
-    yield Template(reserved, "proprietary", "reserved", "All rights reserved")
+    yield Template(reserved, "proprietary", "", "All rights reserved")
 
 
 TEMPLATES = tuple(_templates())

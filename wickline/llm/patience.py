@@ -1,11 +1,16 @@
 """Patience alignment of two sequences of words."""
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, deque
+from collections.abc import Collection, Container, Sequence
+from itertools import accumulate, product
 
 Pair = tuple[int, int]
 
+# So many inserted words in a row, or more, are an aside. It weighs against as many aligned words,
+# so that stray words in the text around a passage do not pass for more of it.
+ASIDE = 4
+
 
 def _unique_places(words: Sequence[str], start: int, end: int) -> dict[str, int]:
     counts = Counter(words[start:end])
@@ -54,3 +59,67 @@ def align(template: Sequence[str], text: Sequence[str], hint: Pair | None = None
         if shared:
             gaps.append((a, a_end, b, b_end))
     return sorted(pairs)
+
+
+class Chainer:
+    """Grows an alignment outward from an anchor, through repeated words as well as unique ones.
+
+    A chain leaves out at most ``spare`` of the template's places on either side and none of the
+    ``required`` ones, and passes over at most ``max_gap`` words of the text at a time. Beyond
+    two asides on a side its words must outweigh them, or any long jumble of them would chain.
+    """
+
+    def __init__(
+        self, template: Sequence[str], required: Collection[int], spare: int, max_gap: int
+    ):
+        self._template, self._required = template, required
+        self._spare, self._max_gap = spare, max_gap
+        self._places: dict[str, list[int]] = {}
+        for place, word in enumerate(template):
+            self._places.setdefault(word, []).append(place)
+
+    def through(self, text: Sequence[str], anchor: Pair, known: Container[str]) -> list[list[Pair]]:
+        """The longest chain grown from the anchor, and nearer ones that reach the template's ends.
+
+        ``known`` holds the text's words, so that no others are searched for.
+        """
+        sides = (self._side(text, anchor, known, step) for step in (-1, 1))
+        return [[*left[::-1], anchor, *right] for left, right in product(*sides)]
+
+    def _side(
+        self, text: Sequence[str], anchor: Pair, known: Container[str], step: int
+    ) -> list[tuple[Pair, ...]]:
+        """The chains on one side of the anchor. Depths count the template's places from there."""
+        origin, b = anchor
+        words = self._template[origin::step][1:]
+        findable = list(accumulate((word in known for word in words[::-1]), initial=0))[::-1]
+        required = [0, *((place - origin) * step for place in self._required)]
+        best, whole, ends = (), [], deque([(b, 0, (), 2 * ASIDE)])
+        while len(best) < findable[0] and 0 <= (b := b + step) < len(text):
+            while ends and abs(b - ends[0][0]) - 1 > self._max_gap:
+                ends.popleft()
+            if not ends:
+                break
+            grown = []
+            for a in self._places.get(text[b], ()):
+                if (depth := (a - origin) * step) <= 0:
+                    continue
+                least = max(each for each in required if each < depth)
+                before = []
+                for place, reached, chain, credit in ends:
+                    if least <= reached < depth:
+                        cost = ASIDE if abs(b - place) - (depth - reached) >= ASIDE else 0
+                        if credit >= cost:
+                            before.append((len(chain), credit - cost + 1, chain))
+                if not before:
+                    continue
+                _, credit, chain = max(before)
+                chain = (*chain, (a, b))
+                if depth - len(chain) <= self._spare and len(chain) + findable[depth] > len(best):
+                    grown.append((b, depth, chain, credit))
+                    if len(chain) > len(best) and depth >= max(required):
+                        best = chain
+                        if not findable[depth]:
+                            whole.append(chain)
+            ends.extend(grown)
+        return whole if best in whole else [*whole, best]
