@@ -5,11 +5,14 @@ whatever those are called. A null text counts as empty, and an empty table passe
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.llm.expressions import whole_text
+from wickline.llm.packing import placed_pieces, token_pieces
+from wickline.llm.pretokens import tokenizer_file
 from wickline.llm.quality_classifier import quality_score
 from wickline.llm.quality_rules import passing_rules
-from wickline.llm.queries import corpus_table, labelled_quality_model, piece_places
+from wickline.llm.queries import BYTE_BPE_FILE, corpus_table, labelled_quality_model
 from wickline.llm.secret_scans import redact_secrets
 from wickline.llm.simhash import drop_near_duplicates
 from wickline.session import written_out
@@ -36,8 +39,13 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's tokens their places in sequences of 2048, piece by piece."""
-    return piece_places(docs)
+    """Pack every row's tokens into sequences of 2048, a row per piece with its place and ``ids``.
+
+    A sequence's pieces lie together and in order, so their ids end to end are the sequence.
+    """
+    pieces = token_pieces(docs, tokenizer_file(BYTE_BPE_FILE))
+    placed = placed_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

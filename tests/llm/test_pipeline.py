@@ -1,4 +1,6 @@
 import random
+from array import array
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +50,22 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder,
     assert tuples(corpus_pipeline.run(spark, folder)) == tuples(packed)
 
 
+def test_the_sequences_hold_the_tokens_of_the_redacted_texts(spark, folder, encode):
+    docs = as_documents(documents(spark, [*CLEAN[:6], LEAKY]))
+    for _, stage in corpus_pipeline.STAGES[-2:]:
+        docs = written_out(stage(spark, docs, folder))
+    found = {}
+    for _, pieces in groupby(docs.collect(), lambda piece: piece.sequence_id):
+        sequence = array("I")
+        for piece in pieces:
+            assert piece.offset == len(sequence)
+            sequence.frombytes(piece.ids)
+            found[piece.doc_id] = sequence[piece.offset :].tolist()
+        assert len(sequence) <= 2048
+    texts = [*CLEAN[:6], LEAKY.replace("abcdefgh", "[REDACTED]")]
+    assert found == {doc_id: [*encode(text), 0] for doc_id, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     ids = [*range(len(ODD_TEXTS)), 50, 50, None]

@@ -207,16 +207,21 @@ def best_fit(pieces: DataFrame, capacity: int = 2048, sequences_per_range: int =
     return placed.select("item.*", "sequence_id", "offset")
 
 
-def packed_sequences(
-    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
-) -> DataFrame:
-    """One row per sequence: its packed ``ids``, and the ``pieces`` they came from, in order.
+def placed_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Like :func:`best_fit`, for pieces that carry their ``ids``.
 
     The ids stay out of the supersteps and join their places afterwards.
     """
-    cut = token_pieces(docs, tokenizer_path, capacity, end_id)
-    pieces = written_out(cut.withColumn("row", F.monotonically_increasing_id()))
-    placed = best_fit(pieces.drop("ids"), capacity).join(pieces.select("row", "ids"), "row")
+    pieces = written_out(pieces.withColumn("row", F.monotonically_increasing_id()))
+    places = best_fit(pieces.drop("ids"), capacity)
+    return places.join(pieces.select("row", "ids"), "row").drop("row")
+
+
+def packed_sequences(
+    docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
+) -> DataFrame:
+    """One row per sequence: its packed ``ids``, and the ``pieces`` they came from, in order."""
+    placed = placed_pieces(token_pieces(docs, tokenizer_path, capacity, end_id), capacity)
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return (
         placed.groupBy("sequence_id")
