@@ -27,9 +27,9 @@ EXAMPLES = {
 }
 
 
-def plain_spans(text, rules=RULES):
+def plain_spans(text, rules=RULES, whole=()):
     found = (
-        (match.start(rule.group), number, match.end(rule.group))
+        (match.start(0 if rule in whole else rule.group), number, match.end(rule.group))
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -50,15 +50,28 @@ def leaky_texts(count):
 def test_the_corpus_scan_equals_a_full_scan_and_uses_no_python(spark, corpus, written_plans):
     expected = []
     for doc_id, text in sorted(stored_texts(corpus).items()):
-        base = plain_spans(text, BASE_RULES)
+        base = plain_spans(text, BASE_RULES, whole=BASE_RULES)
         counts = (sum(kind == rule.kind for kind, _, _ in base) for rule in BASE_RULES)
         digest = hashlib.sha256(listed(base).encode()).hexdigest()
-        expected.append((doc_id, *counts, digest, listed(plain_spans(text))))
+        expected.append((doc_id, *counts, digest, listed(plain_spans(text, whole=BASE_RULES))))
     result = secret_spans(spark, corpus)
     assert tuples(result) == expected and any(row[-1] for row in expected)
     assert not re.search("Python|Arrow|RDD", "".join([*written_plans, physical_plan(result)]))
 
 
+def test_an_assignment_is_listed_from_its_keyword_if_its_value_is_long_enough(spark, data):
+    texts = [f"😀 Token = '{HEX}'", "password=short apikey:abcdef", None]
+    documents(spark, texts).write.parquet(f"{data}/documents.parquet")
+    expected = [
+        (0, 1, 0, 1, "assign:2:43,hex:11:43"),
+        (1, 1, 0, 0, "assign:15:28"),
+        (2, 0, 0, 0, ""),
+    ]
+    assert tuples(secret_spans(spark, data)) == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    ]
+
+
 def test_odd_and_leaky_texts_give_the_spans_of_a_full_scan(spark):
     assert all(plain_spans(text)[0][0] == kind for kind, text in EXAMPLES.items())
     texts = [*ODD_TEXTS, "token: token: abcdefgh", "😀 token=abcdef " * 20_000, *leaky_texts(1500)]

@@ -1,5 +1,7 @@
 """The corpus jobs. Each applies one operator to a whole table of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +150,10 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as kind:start:end, with counts and a digest of the base kinds."""
+    """Each document's secrets as kind:start:end, with counts and a digest of the base kinds.
+
+    The span of a base kind is its whole match, so that of an assignment begins at the keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -158,7 +163,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     base = [rule.kind for rule in secret_scans.BASE_RULES]
-    return secret_scans.scan_secrets(corpus_table(spark, data_dir)).select(
+    rules = [replace(rule, whole_match=rule.kind in base) for rule in secret_scans.RULES]
+    return secret_scans.scan_secrets(corpus_table(spark, data_dir), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),

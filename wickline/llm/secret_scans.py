@@ -23,12 +23,14 @@ class SecretRule:
     """A pattern that Java and Python read alike. Its ``group`` is the secret and ends the match.
 
     Matches are leftmost and do not overlap. Those with a shorter secret are dropped afterwards.
+    A span covers the secret, or with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -66,15 +68,22 @@ def _rule_spans(text: Column, rule: SecretRule, number: int) -> Column:
     def extracted(group: int) -> Column:
         return F.regexp_extract_all(text, F.lit(rule.pattern), group)
 
-    def span(secret: Column, end: Column) -> Column:
-        return F.struct(end - F.length(secret), F.lit(number), end)
+    def span(found: Column, end: Column) -> Column:
+        start = end - F.length(found.match if rule.whole_match else found.secret)
+        is_long_enough = F.length(found.secret) >= rule.min_length
+        return F.when(is_long_enough, F.struct(start, F.lit(number), end))
 
-    gaps = F.split(text, rule.pattern)
-    steps = F.zip_with(gaps, extracted(0), lambda gap, match: F.length(gap) + F.length(match))
-    spans = F.zip_with(extracted(rule.group), let(steps, running_sums), span).cast(_SPANS)
-    return F.when(
-        text.rlike(rule.pattern), F.filter(spans, lambda s: s.end - s.start >= rule.min_length)
+    def spans(matches: Column) -> Column:
+        gaps = F.split(text, rule.pattern)
+        steps = F.zip_with(gaps, matches.match, lambda gap, match: F.length(gap) + F.length(match))
+        return F.filter(F.zip_with(matches, let(steps, running_sums), span), F.isnotnull)
+
+    matches = F.zip_with(
+        extracted(0),
+        extracted(rule.group),
+        lambda match, secret: F.struct(match.alias("match"), secret.alias("secret")),
     )
+    return F.when(text.rlike(rule.pattern), let(matches, spans).cast(_SPANS))
 
 
 def _spans(rules: Sequence[SecretRule], applies: Callable[[SecretRule], Column]) -> Column:
