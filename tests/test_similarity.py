@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -128,6 +129,21 @@ def test_a_stock_in_a_nearly_empty_cell_still_gets_all_its_neighbours(spark, med
     assert 0 < share_of_close_neighbours(found, medium_market, 0.02) < 1
 
 
+def test_shapes_are_shuffled_only_into_the_cells_that_are_searched(spark, data, written_plans):
+    land(data, daily_bars=[bar for n in range(5) for bar in priced(f"S{n}", walk(n))])
+    found = similar_chart_shapes(spark, data).toPandas()
+    assert share_of_close_shapes(found, data, 1) == 1
+    shuffle = r"\) Exchange\nInput .*vector#.*\nArguments: hashpartitioning"
+    queries_and_corpus = 2
+    assert len(re.findall(shuffle, "".join(written_plans))) == queries_and_corpus
+
+
+def test_a_market_of_short_histories_has_no_matches(spark, data):
+    land(data, daily_bars=priced("A", walk(0, 19)) + priced("B", walk(1, 19)))
+    assert similar_stocks(spark, data).isEmpty()
+    assert similar_chart_shapes(spark, data).isEmpty()
+
+
 def test_a_lone_stock_has_no_neighbour(spark, data):
     land(data, daily_bars=priced("A", walk(0)))
     assert similar_stocks(spark, data).isEmpty()

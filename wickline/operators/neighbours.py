@@ -2,20 +2,21 @@
 
 The corpus is divided into cells around k-means centres, and each query searches only its nearest
 cells. How many it needs is measured on sample queries against their exact answers, so the quality
-holds whatever the data's shape. The centres are a table like any other: fitting them, placing rows
-and searching cells are all matrix products over tiles of bounded size, on the executors.
+holds whatever the data's shape.
+
+The centres number about the square root of the queries, and the sample is bounded, so both are
+broadcast. Fitting, placing and the exact answers then need no shuffle of vectors. The corpus is
+shuffled once, into tiles of bounded size, and all matrix products run on the executors.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,12 +24,14 @@ from pyspark.sql.types import StructType
 from wickline.session import written_out
 
 _STRIP_ROWS = 1024
+_SCORES_AT_ONCE = 2**19
+_TILE_VALUES = 1_500_000
 _CENTRE_UPDATES = 2
 _SAMPLE_ROWS_PER_CELL = 64
 _TRIAL_QUERIES = 256
 _TRIAL_MATCHES = 32
 
-_TILE = ["area", "band", "shard"]
+_TILE = ["cell", "band", "shard"]
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -36,6 +39,17 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    """The inverse of :func:`matrix`."""
+    starts = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, rows.ravel())
+
+
+def _strips(batches: Iterable, rows: int) -> Iterator:
+    """Arrow batches, tables or arrays in slices of at most so many rows."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)
@@ -52,6 +66,22 @@ def _row_hash(rows: DataFrame, purpose: str) -> Column:
     return F.xxhash64(F.lit(purpose), *rows.drop("vector").columns)
 
 
+def _match_schema(asked: DataFrame, offered: DataFrame) -> StructType:
+    schema = StructType([*asked.drop("vector").schema])
+    schema.add("similarity", "double").add("distance", "double")
+    for column in offered.drop("vector").schema:
+        schema.add(f"match_{column.name}", column.dataType)
+    return schema
+
+
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
+    """Each query's ``count`` best matches, with their ``rank``."""
+    own = matches.columns[: matches.columns.index("similarity")]
+    labels = matches.columns[len(own) + 2 :]
+    best_first = Window.partitionBy(*own).orderBy(F.desc("similarity"), *labels)
+    return matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
+
+
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds for each query the ``count`` most similar corpus vectors of other stocks.
@@ -59,7 +89,8 @@ class NeighbourSearch:
     Queries and corpus have a ``stock_code`` and a ``vector``; queries have one row per stock. Null
     entries count as 0, and ``centred`` vectors have their mean taken off first. ``good_enough``
     gives the least similarity that may stand in for a true one, and ``quality`` is the share of
-    matches that must reach it.
+    matches that must reach it. Each side of a tile has about ``tile_rows`` rows at most, by default
+    as many as hold 12 MB of vectors.
     """
 
     count: int
@@ -67,7 +98,7 @@ class NeighbourSearch:
     centred: bool = False
     quality: float = 0.97
     cell_rows: int = 2048
-    tile_rows: int = 4096
+    tile_rows: int | None = None
 
     def run(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
         """Per query and ``rank``: its columns, ``similarity``, unit ``distance`` and the match's.
@@ -75,22 +106,19 @@ class NeighbourSearch:
         The latter are prefixed with ``match_``. The queries are read several times.
         """
         query_total, corpus_total = queries.count(), corpus.count()
+        if not query_total or not corpus_total:
+            nothing = queries.sparkSession.createDataFrame([], _match_schema(queries, corpus))
+            return _ranked(nothing, self.count)
         # Placing the corpus costs more with more cells, and searching it less; this evens them.
         cells = max(1, min(4 * math.isqrt(query_total), corpus_total // self.cell_rows))
         centres = self._centres(corpus, corpus_total, cells)
-
-        def in_cells(rows: DataFrame, total: int, probes: int) -> DataFrame:
-            nearest = self._compare_all(rows, total, centres, cells, probes)
-            return nearest.select(*rows.columns, F.col("match_cell").alias("cell"), "rank")
-
-        placed = written_out(in_cells(corpus, corpus_total, 1).drop("rank"))
+        placed = written_out(corpus.withColumn("cell", self._nearest_cells(centres, 1)[0]))
         trial = written_out(queries.orderBy(_row_hash(queries, "trial")).limit(_TRIAL_QUERIES))
-        depth = max(_TRIAL_MATCHES, self.count)
-        exact = self._compare_all(trial, _TRIAL_QUERIES, placed, corpus_total, depth, False)
-        probes = self._probes_needed(exact, in_cells(trial, _TRIAL_QUERIES, cells))
+        turns = trial.withColumn("cells", self._nearest_cells(centres, cells))
+        probes = self._probes_needed(self._exact_matches(trial, placed), turns)
 
         def search(asked: DataFrame, probes: int) -> DataFrame:
-            found = self._search(in_cells(asked, query_total, probes).drop("rank"), placed)
+            found = self._search(asked, placed, centres, probes)
             # A query whose cells hold too few rows of other stocks looks further.
             short = asked.join(found.where(F.col("rank") == self.count), "stock_code", "left_anti")
             if probes >= cells or short.isEmpty():
@@ -99,137 +127,145 @@ class NeighbourSearch:
 
         return search(queries, probes)
 
-    def _directions(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-        vectors = np.nan_to_num(matrix(rows["vector"]))
-        return _unit(vectors - vectors.mean(axis=1, keepdims=True) if self.centred else vectors)
-
-    def _matches(self, queries: pa.Table, corpus: pa.Table, count: int) -> Iterator[tuple]:
-        """The pairs that are among a query's best when they pass by, strip after strip.
-
-        Yields arrays of query numbers, corpus numbers, similarities and distances.
-        """
-        asked, offered = self._directions(queries), self._directions(corpus)
-        owner = np.full(len(corpus), -1)
-        if "stock_code" in corpus.schema.names:
-            codes = queries["stock_code"].combine_chunks()
-            owner = pc.index_in(corpus["stock_code"], codes).fill_null(-1).to_numpy()
-        best = np.full((len(asked), min(count, len(offered))), -np.inf)
-        for start in range(0, len(offered), _STRIP_ROWS):
-            strip = slice(start, start + _STRIP_ROWS)
-            scores, is_owned = asked @ offered[strip].T, owner[strip] >= 0
-            scores[owner[strip][is_owned], is_owned] = -np.inf
-            picks = _greatest(scores, count)
-            picked = np.take_along_axis(scores, picks, axis=1)
-            best = np.sort(np.hstack([best, picked]))[:, -best.shape[1] :]
-            pairs = np.argwhere(np.isfinite(picked) & (picked >= best[:, :1]))
-            for first in range(0, len(pairs), self.tile_rows):
-                query, column = pairs[first : first + self.tile_rows].T
-                match = start + picks[query, column]
+    def _directions(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        values = np.nan_to_num(matrix(vectors))
+        return _unit(values - values.mean(axis=1, keepdims=True) if self.centred else values)
+
+    def _matches(self, queries: pa.Table, corpus: Iterable, count: int) -> Iterator[pa.RecordBatch]:
+        """The pairs that are among a query's best when they pass by, strip after strip."""
+        asked, own = self._directions(queries["vector"]), queries.drop_columns("vector")
+        codes = own["stock_code"].combine_chunks()
+        best = np.full((len(asked), count), -np.inf)
+        for strip in _strips(corpus, _STRIP_ROWS):
+            offered, labels = self._directions(strip["vector"]), strip.drop_columns("vector")
+            owner = pc.index_in(strip["stock_code"], codes).fill_null(-1).to_numpy()
+            scores, is_owned = asked @ offered.T, owner >= 0
+            scores[owner[is_owned], is_owned] = -np.inf
+            gaining = np.flatnonzero(scores.max(axis=1) > best[:, 0])
+            picks = _greatest(scores[gaining], count)
+            picked, before = scores[gaining[:, None], picks], best[gaining]
+            best[gaining] = np.sort(np.hstack([before, picked]))[:, -count:]
+            pairs = np.argwhere((picked > before[:, :1]) & (picked >= best[gaining, :1]))
+            for first in range(0, len(pairs), _STRIP_ROWS):
+                row, column = pairs[first : first + _STRIP_ROWS].T
+                query, match = gaining[row], picks[row, column]
+                found = {name: own[name].take(query) for name in own.schema.names}
                 # Unlike the matrix product, this gives equal vectors exactly equal values.
-                similarity = (asked[query] * offered[match]).sum(axis=1)
-                distance = np.linalg.norm(asked[query] - offered[match], axis=1)
-                yield query, match, similarity, distance
-
-    def _tile_matches(
-        self, queries: pa.Table, corpus: pa.Table, count: int, with_vector: bool
-    ) -> pa.Table:
-        names = corpus.drop_columns(["vector", *_TILE]).schema.names
+                found["similarity"] = (asked[query] * offered[match]).sum(axis=1)
+                found["distance"] = np.linalg.norm(asked[query] - offered[match], axis=1)
+                found |= {f"match_{name}": labels[name].take(match) for name in labels.schema.names}
+                yield from pa.table(found).to_batches()
+
+    def _tile_matches(self, queries: pa.Table, corpus: pa.Table) -> pa.Table:
+        queries, corpus = queries.drop_columns(_TILE), corpus.drop_columns(_TILE)
+        names = corpus.drop_columns("vector").schema.names
         corpus = corpus.sort_by([(name, "ascending") for name in names])
-        found = list(self._matches(queries, corpus, count)) if len(queries) and len(corpus) else []
-        if not found:
-            return pa.table({})
-        query, match, similarity, distance = map(np.concatenate, zip(*found))
-        own = queries.drop_columns(["vector", *_TILE]).take(query)
-        columns = dict(zip(own.schema.names, own.columns), similarity=similarity, distance=distance)
-        columns |= {f"match_{name}": corpus[name].take(match) for name in names}
-        if with_vector:
-            columns["vector"] = pa.array(list(self._directions(queries))).take(query)
-        return pa.table(columns)
-
-    def _closest(
-        self, asked: DataFrame, offered: DataFrame, count: int, with_vector: bool
-    ) -> DataFrame:
-        """Each asked row's ``count`` best among the offered ones that share an ``area`` with it.
-
-        On both sides, ``band`` and ``shard`` say into how many parts the area's asked and offered
-        rows are split. ``with_vector`` keeps the asked vector, as a unit one.
-        """
+        found = list(self._matches(queries, [corpus], self.count)) if len(queries) else []
+        return pa.Table.from_batches(found).combine_chunks() if found else pa.table({})
+
+    def _exact_matches(self, trial: DataFrame, placed: DataFrame) -> DataFrame:
+        """The best matches of the few trial queries in the whole corpus, which stays in place."""
+        asked = trial.sparkSession.sparkContext.broadcast(trial.toArrow())
+        depth, schema = max(_TRIAL_MATCHES, self.count), _match_schema(trial, placed)
+        found = placed.mapInArrow(lambda corpus: self._matches(asked.value, corpus, depth), schema)
+        return _ranked(found, depth)
+
+    def _placings(self, batches: Iterable, centres: np.ndarray, count: int) -> Iterator[tuple]:
+        """Strips of vectors as unit ones, with their ``count`` nearest cells, the nearest first."""
+        for strip in _strips(batches, max(_SCORES_AT_ONCE // max(centres.shape), 1)):
+            directions = self._directions(strip)
+            scores = directions @ centres.T
+            cells = np.sort(_greatest(scores, count))
+            order = np.argsort(-np.take_along_axis(scores, cells, axis=1), kind="stable")
+            yield directions, np.take_along_axis(cells, order, axis=1)
+
+    def _nearest_cells(self, centres: Broadcast, count: int) -> Column:
+        """An array of the ``count`` cells that are nearest to the row's vector, in that order."""
+
+        @F.arrow_udf("array<long>")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            placings = self._placings([vectors], centres.value, count)
+            return _lists(np.vstack([cells for _, cells in placings]))
+
+        return nearest("vector")
+
+    def _cell_sums(self, sample: DataFrame, centres: Broadcast) -> DataFrame:
+        """Per ``cell`` that has any rows, the sum of their unit vectors."""
+
+        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums, is_used = np.zeros_like(centres.value), np.zeros(len(centres.value), bool)
+            vectors = (batch["vector"] for batch in batches)
+            for directions, cells in self._placings(vectors, centres.value, 1):
+                np.add.at(sums, cells[:, 0], directions)
+                is_used[cells] = True
+            used = np.flatnonzero(is_used)
+            yield pa.record_batch({"cell": used, "vector": _lists(sums[used])})
 
-        def tiles(rows: DataFrame, split: str, repeated: str):
-            parts = {
-                split: F.pmod(_row_hash(rows, split), F.col(split)),
-                repeated: F.explode(F.sequence(F.lit(0), F.col(repeated).cast("long") - 1)),
-            }
-            return rows.withColumns(parts).groupBy(*_TILE)
-
-        own = asked.drop("vector", *_TILE)
-        schema = StructType([*own.schema]).add("similarity", "double").add("distance", "double")
-        for column in offered.drop("vector", *_TILE).schema:
-            schema.add(f"match_{column.name}", column.dataType)
-        labels = schema.names[len(own.columns) + 2 :]
-        if with_vector:
-            schema.add(asked.schema["vector"])
-        search = partial(self._tile_matches, count=count, with_vector=with_vector)
-        best_first = Window.partitionBy(*own.columns).orderBy(F.desc("similarity"), *labels)
         return (
-            tiles(asked, "band", "shard")
-            .cogroup(tiles(offered, "shard", "band"))
-            .applyInArrow(lambda queries, corpus: search(queries, corpus), schema)
-            .withColumn("rank", F.row_number().over(best_first))
-            .where(F.col("rank") <= count)
+            sample.select("vector")
+            .mapInArrow(task_sums, "cell long, vector array<double>")
+            .select("cell", F.posexplode("vector").alias("place", "sum"))
+            .groupBy("cell", "place")
+            .agg(F.sum("sum").alias("sum"))
+            .groupBy("cell")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "sum")))["sum"].alias("vector"))
         )
 
-    def _compare_all(
-        self,
-        asked: DataFrame,
-        asked_total: int,
-        offered: DataFrame,
-        offered_total: int,
-        count: int,
-        with_vector: bool = True,
-    ) -> DataFrame:
-        """:meth:`_closest` in a single area. One side is the centres or the trial queries."""
-        one_area = {
-            "area": F.lit(0),
-            "band": F.lit(asked_total * (count if with_vector else 1) // self.tile_rows + 1),
-            "shard": F.lit(offered_total // self.tile_rows + 1),
-        }
-        sides = (rows.withColumns(one_area) for rows in (asked, offered))
-        return self._closest(*sides, count, with_vector)
-
-    def _centres(self, corpus: DataFrame, total: int, cells: int) -> DataFrame:
-        """A ``vector`` for each ``cell``, by a few k-means steps over a sample of the corpus."""
+    def _centres(self, corpus: DataFrame, total: int, cells: int) -> Broadcast:
+        """A matrix with a unit vector per cell, by a few k-means steps over a corpus sample."""
+
+        def shared(centres: DataFrame) -> Broadcast:
+            directions = self._directions(centres.toArrow().sort_by("cell")["vector"])
+            _, distinct = np.unique(directions, axis=0, return_index=True)
+            return corpus.sparkSession.sparkContext.broadcast(directions[np.sort(distinct)])
+
         rows_per_draw = max(total // (cells * _SAMPLE_ROWS_PER_CELL), 1)
         sample = written_out(corpus.where(F.pmod(_row_hash(corpus, "sample"), rows_per_draw) == 0))
         seed = _row_hash(sample, "seed")
-        centres = sample.groupBy(F.pmod(seed, cells).alias("cell")).agg(
-            F.min_by("vector", seed).alias("vector")
-        )
-        mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector")))).alias("vector")
+        seeds = sample.groupBy(F.pmod(seed, cells).alias("cell"))
+        centres = shared(seeds.agg(F.min_by("vector", seed).alias("vector")))
         for _ in range(_CENTRE_UPDATES):
-            nearest = self._compare_all(sample, total // rows_per_draw, centres, cells, 1)
-            centres = nearest.groupBy(F.col("match_cell").alias("cell")).agg(mean)
-        return written_out(centres)
+            centres = shared(self._cell_sums(sample, centres))
+        return centres
 
-    def _probes_needed(self, exact: DataFrame, cells_in_turn: DataFrame) -> int:
-        """How many cells the trial queries must search for enough of their matches to be good."""
-        turns = cells_in_turn.selectExpr("stock_code", "cell AS match_cell", "rank AS turn")
+    def _probes_needed(self, exact: DataFrame, trial: DataFrame) -> int:
+        """How many of their ``cells`` the trial queries must search for enough good matches."""
+        turns = trial.select("stock_code", F.posexplode("cells").alias("turn", "match_cell"))
         answers = exact.join(turns, ["stock_code", "match_cell"]).toPandas().sort_values("rank")
         needed = []
         for _, found in answers.groupby("stock_code"):
-            similarity, turn = found["similarity"].to_numpy(), found["turn"].to_numpy()
+            similarity, turn = found["similarity"].to_numpy(), found["turn"].to_numpy() + 1
             for place, least in enumerate(self.good_enough(similarity[: self.count])):
                 needed.append(np.sort(turn[similarity >= min(least, similarity[place])])[place])
         return int(np.quantile(needed or [1], self.quality, method="higher"))
 
-    def _search(self, probing: DataFrame, placed: DataFrame) -> DataFrame:
+    def _search(
+        self, asked: DataFrame, placed: DataFrame, centres: Broadcast, probes: int
+    ) -> DataFrame:
+        """Each asked row's best matches in its ``probes`` nearest cells.
+
+        A cell's queries are split into bands and its corpus rows into shards. A tile pairs one of
+        each.
+        """
+        tile_rows = self.tile_rows or math.ceil(_TILE_VALUES / centres.value.shape[1])
+
         def parts(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
+            return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+        def tiles(rows: DataFrame, split: str, repeated: str):
+            numbers = {
+                split: F.pmod(_row_hash(rows, split), F.col(split)),
+                repeated: F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)),
+            }
+            return rows.join(layout, "cell").withColumns(numbers).groupBy(*_TILE)
 
-        probing = written_out(probing)
+        routed = written_out(asked.withColumn("cell", self._nearest_cells(centres, probes)))
+        probing = routed.withColumn("cell", F.explode("cell"))
         layout = written_out(parts(probing, "band").join(parts(placed, "shard"), "cell"))
-        sides = (
-            rows.join(layout, "cell").withColumnRenamed("cell", "area")
-            for rows in (probing, placed)
+        schema = _match_schema(asked, placed.drop("cell"))
+        found = (
+            tiles(probing, "band", "shard")
+            .cogroup(tiles(placed, "shard", "band"))
+            .applyInArrow(lambda queries, corpus: self._tile_matches(queries, corpus), schema)
         )
-        return written_out(self._closest(*sides, self.count, with_vector=False))
+        return written_out(_ranked(found, self.count))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.evaluation import evaluated_once
@@ -76,18 +76,23 @@ def look_alike_charts(traded_bars: DataFrame, bars: int = SHAPE_BARS, **tuning:
             in_order["trade_date"].alias("dates"), in_order["close_price"].alias("closes")
         )
     )
-    shapes = (
-        histories.select("*", F.posexplode("dates").alias("age", "end_date"))
-        .where(F.col("age") >= bars - 1)
-        .withColumn("vector", evaluated_once(F.slice("closes", F.col("age") - (bars - 2), bars)))
-        .where(F.array_min("vector") < F.array_max("vector"))
-        .select("stock_code", "end_date", "vector")
-    )
-    latest = checkpointed(
-        shapes.groupBy("stock_code").agg(
-            F.max("end_date").alias("end_date"), F.max_by("vector", "end_date").alias("vector")
+
+    def shapes_ending(places: Column) -> DataFrame:
+        end = F.col("end")
+        return (
+            histories.withColumn("end", F.explode(places))
+            .where(end >= bars)
+            .withColumn("end_date", F.element_at("dates", end))
+            .withColumn("vector", evaluated_once(F.slice("closes", end - (bars - 1), bars)))
+            .where(F.array_min("vector") < F.array_max("vector"))
+            .select("stock_code", "end_date", "vector")
         )
-    )
+
+    shapes = shapes_ending(F.sequence(F.lit(1), F.size("closes")))
+    # A stretch that begins after the last close before a change is flat.
+    changes = "transform(closes, (close, i) -> if(close != get(closes, i - 1), i, 0))"
+    last_end = F.least(F.array_max(F.expr(changes)) + (bars - 1), F.size("closes"))
+    latest = checkpointed(shapes_ending(F.array(last_end)))
     search = NeighbourSearch(
         1, lambda best: 1 - DISTANCE_SLACK**2 * (1 - best), centred=True, **tuning
     )
