@@ -3,15 +3,18 @@
 import math
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests import samples
-from tests.support import assert_matches_sql, database, land, tuples
+from tests.support import assert_matches_sql, database, land, physical_plan, tuples
 from wickline.operators.comovement import correlated_groups
 from wickline.operators.components import connected_components
+from wickline.operators.neighbours import NeighbourSearch
 from wickline.operators.similarity import look_alike_charts, return_vectors, similar_movers
 from wickline.plain_sql import statement
 from wickline.plans.inputs import read_traded_bars
@@ -144,6 +147,32 @@ def test_a_market_of_short_histories_has_no_matches(spark, data):
     assert similar_chart_shapes(spark, data).isEmpty()
 
 
+def test_return_vectors_are_laid_out_by_day_without_python(spark, data):
+    closes = {0: 1.0, 1: 2.0, 4: 1.0, 365: 1.0}
+    bars = [samples.bar("A", offset, close) for offset, close in closes.items()]
+    land(data, daily_bars=bars + samples.bars("B", [3.0, 3.0], first=-1))
+    vectors = return_vectors(read_traded_bars(Warehouse(spark, data)), 2024)
+    assert {row.stock_code: row.vector for row in vectors.collect()} == {
+        "A": pytest.approx([None, math.log(2), None, None, -math.log(2), *[None] * 360, 0]),
+        "B": [0, *[None] * 365],
+    }
+    assert not re.search("Python|Arrow", physical_plan(vectors))
+
+
+def test_a_full_tile_is_searched_in_little_memory():
+    vectors = np.random.default_rng(0).normal(size=(4096, 366))
+    places = dict.fromkeys(("cell", "band", "shard"), np.zeros(len(vectors)))
+    codes = [str(n) for n in range(len(vectors))]
+    tile = pa.table({"stock_code": codes, "vector": list(vectors), **places})
+    tracemalloc.start()
+    try:
+        found = NeighbourSearch(5, lambda best: best)._tile_matches(tile, tile)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert set(found["stock_code"].to_pylist()) == set(codes) and peak < 3 * vectors.nbytes
+
+
 def test_a_lone_stock_has_no_neighbour(spark, data):
     land(data, daily_bars=priced("A", walk(0)))
     assert similar_stocks(spark, data).isEmpty()

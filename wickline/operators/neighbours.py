@@ -160,7 +160,8 @@ class NeighbourSearch:
         queries, corpus = queries.drop_columns(_TILE), corpus.drop_columns(_TILE)
         names = corpus.drop_columns("vector").schema.names
         corpus = corpus.sort_by([(name, "ascending") for name in names])
-        found = list(self._matches(queries, [corpus], self.count)) if len(queries) else []
+        groups = _strips([queries], _SCORES_AT_ONCE // _STRIP_ROWS)
+        found = [pairs for some in groups for pairs in self._matches(some, [corpus], self.count)]
         return pa.Table.from_batches(found).combine_chunks() if found else pa.table({})
 
     def _exact_matches(self, trial: DataFrame, placed: DataFrame) -> DataFrame:

@@ -2,9 +2,6 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +19,18 @@ SIMILARITY_SLACK = 0.02
 DISTANCE_SLACK = 1.2
 
 
-def _by_day_of_year(moves: pa.Array) -> pa.Array:
-    entries = pc.list_flatten(moves)
-    slots = np.full(len(moves) * DAYS_IN_YEAR, np.nan)
-    starts = np.arange(0, len(slots) + 1, DAYS_IN_YEAR, dtype=np.int32)
-    own_start = np.repeat(starts[:-1], pc.list_value_length(moves).to_numpy())
-    slots[own_start + entries.field("day").to_numpy() - 1] = entries.field("log_return").to_numpy()
-    return pa.ListArray.from_arrays(starts, pa.array(slots, mask=np.isnan(slots)))
+def _by_day_of_year(moves: Column) -> Column:
+    """Moves in the order of their days, as an array with null for each day that has none."""
+
+    def nulls(count: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("double"), count)
+
+    def since_last(move: Column, place: Column) -> Column:
+        skipped = move.day - F.coalesce(F.get(moves, place - 1).day, F.lit(0)) - 1
+        return F.concat(nulls(skipped), F.array(F.nanvl(move.log_return, F.lit(None))))
+
+    rest = nulls(DAYS_IN_YEAR - F.element_at(moves, -1).day)
+    return F.concat(F.flatten(F.transform(moves, since_last)), rest)
 
 
 def return_vectors(traded_bars: DataFrame, year: int) -> DataFrame:
@@ -44,9 +46,9 @@ def return_vectors(traded_bars: DataFrame, year: int) -> DataFrame:
         .agg(
             F.count("*").alias("returns"),
             F.bool_or(F.col("log_return") != 0).alias("moved"),
-            moves.alias("vector"),
+            F.sort_array(moves).alias("vector"),
         )
-        .withColumn("vector", F.arrow_udf(_by_day_of_year, "array<double>")("vector"))
+        .withColumn("vector", _by_day_of_year(F.col("vector")))
     )
 
 
