@@ -102,6 +102,30 @@ def test_a_late_poll_revises_the_next_candles_class(spark, data, out):
     assert tuples(candles) == [("A", day(0), 10, 99), ("A", day(1), 13, 3), ("A", day(2), 12, -3)]
 
 
+@pytest.mark.parametrize(("offsets", "passes"), [([1, 2, 3, 4], 1), ([4, 3, 2, 1], 2)])
+def test_alerts_do_not_average_the_bars_anew_each_day(spark, data, written_plans, offsets, passes):
+    land(data, trading_calendar=samples.calendar(5), daily_bars=samples.bars("A", [10, 20, 30]))
+    for n, offset in enumerate(offsets):
+        land(data, quote_polls=[poll(n, "A", offset * DAY, quote_payload(z="40"))])
+    alerts = quotes.stream_ma_gap_alerts(spark, data, schedule=FILE_BY_FILE)
+    expected = [(day(1), 10), (day(2), 15), (day(3), 20), (day(4), 20)]
+    assert tuples(alerts, "trade_date", "ma20") == expected
+    assert sum("close_price" in plan for plan in written_plans) == passes
+
+
+def test_bars_that_land_during_a_run_count_for_the_days_it_has_not_seen(spark, data, out):
+    land(data, trading_calendar=samples.calendar(5))
+    handle = quotes._GapAlerts(5.0)
+    for offset, close in enumerate([10, 20]):
+        polls = [poll(offset, "A", (2 + offset) * DAY, quote_payload(z="40"))]
+        polls += [poll(9, "A", 2 * DAY, quote_payload(z="1"))] * offset
+        land(data, daily_bars=[samples.bar("A", offset, close)], quote_polls=polls)
+        with Warehouse(spark, data, out).publish() as changes:
+            handle(changes.store.read("quote_polls").where(f"poll_id >= {offset}"), changes)
+    alerts = read_table(spark, out, "gap_alerts")
+    assert tuples(alerts, "poll_id", "ma20") == [(0, 10), (1, 15), (9, 10)]
+
+
 def test_a_poll_joins_sessions_even_after_a_wrong_clock_has_settled_them(spark, data, out):
     apart = [poll(1, "A", 0, None), poll(2, "A", 60, None), poll(3, "B", DAY, None, delay=-DAY)]
     bridge_and_copy = [poll(4, "A", 30, quote_payload(), delay=40), apart[0]]

@@ -116,17 +116,25 @@ def refreshed_after_load(daily_bars: DataFrame, new_rows: DataFrame) -> DataFram
     return refreshed_rows(nearby).where("affected").select("bar_id", *STOCK_DAY, *AVERAGES)
 
 
-def averages_before(daily_bars: DataFrame, days: Collection[date]) -> DataFrame:
-    """Per stock and each of the days, the averages of the stock's latest bar before that day."""
+def standing_averages(daily_bars: DataFrame, first_day: date | None = None) -> DataFrame:
+    """Daily averages with the date of the ``next_bar``: all, or those in force from a day on."""
+    averages = daily_averages(daily_bars).withColumn("next_bar", following("trade_date"))
+    if first_day is None:
+        return averages
+    return averages.where(F.col("next_bar").isNull() | (F.col("next_bar") >= first_day))
+
+
+def averages_before(standing: DataFrame, days: Collection[date]) -> DataFrame:
+    """The standing averages of each stock's latest bar before any of the days, with those ``days``.
+
+    A bar that is the latest before several days comes once.
+    """
     applies_on = F.filter(
         F.lit(sorted(days)).cast("array<date>"),
         lambda day: (day > F.col("trade_date")) & (day <= F.coalesce("next_bar", day)),
     )
-    return (
-        daily_averages(daily_bars)
-        .withColumn("next_bar", following("trade_date"))
-        .select("stock_code", F.explode(applies_on).alias("trade_date"), *AVERAGES)
-    )
+    dated = standing.withColumn("days", applies_on).drop("trade_date", "next_bar")
+    return dated.where(F.size("days") > 0)
 
 
 def average_crosses(averages: DataFrame, fast: str, slow: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Streams that keep quotes, the quote board, forming candles and alerts up to date."""
 
+from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.evaluation import names_that_apply
 from wickline.functions.signals import gap_reaches, percent_gap
-from wickline.operators.averages import averages_before
+from wickline.operators.averages import averages_before, standing_averages
 from wickline.operators.candles import with_candle_class
 from wickline.operators.histories import previous
 from wickline.operators.latest import STOCK, STOCK_DAY, last_per_key
@@ -151,20 +153,44 @@ def stream_live_candlestick(
     return store.read("live_candles").select(*STOCK_DAY, "close_price", "up_down")
 
 
+@dataclass
+class _Averaged:
+    """The averages of the bars in some files from a day on, and the days that they serve."""
+
+    files: set[str]
+    first_day: date
+    standing: DataFrame
+    days: set[date] = field(default_factory=set)
+
+
 class _GapAlerts:
-    """A batch handler that goes through the bars once per day of polls, not once per batch."""
+    """A batch handler that goes through the same bars at most twice, however many days it sees.
+
+    The first pass keeps the averages from the first day of polls on. Should an earlier day follow,
+    a second one keeps them all.
+    """
 
     def __init__(self, percentage: float):
         self._percentage = percentage
-        self._days: set[date] = set()
-        self._averages: DataFrame | None = None
+        self._passes: list[_Averaged] = []
+
+    def _pass_from(self, bars: DataFrame, day: date) -> _Averaged:
+        files = set(bars.inputFiles())
+        is_known = bool(self._passes) and self._passes[-1].files == files
+        if not is_known or day < self._passes[-1].first_day:
+            first_day = None if is_known else day
+            standing = standing_averages(bars, first_day).select(*STOCK_DAY, "next_bar", "ma20")
+            self._passes.append(_Averaged(files, first_day or date.min, written_out(standing)))
+        return self._passes[-1]
 
     def _averages_for(self, store: Warehouse, days: set[date]) -> DataFrame:
-        if self._averages is None or days - self._days:
-            added = averages_before(store.read("daily_bars"), days - self._days)
-            self._averages = together(written_out(added.select(*STOCK_DAY, "ma20")), self._averages)
-            self._days |= days
-        return self._averages
+        new_days = days.difference(*(each.days for each in self._passes))
+        if new_days or not self._passes:
+            first_day = min(new_days, default=date.max)
+            self._pass_from(store.read("daily_bars"), first_day).days.update(new_days)
+        needed = [each for each in self._passes if each.days & days] or self._passes[-1:]
+        averages = (averages_before(each.standing, each.days & days) for each in needed)
+        return reduce(DataFrame.unionByName, averages)
 
     def __call__(self, polls: DataFrame, changes: Publication) -> None:
         store, gap, limit = changes.store, F.col("gap"), F.lit(self._percentage)
@@ -175,7 +201,8 @@ class _GapAlerts:
             traded_quotes(open_day_polls(spread(polls), store.read("trading_calendar")))
             .groupBy(*STOCK_DAY, "z")
             .agg(F.min("poll_id").alias("poll_id"))
-            .join(self._averages_for(store, days), STOCK_DAY)
+            .join(self._averages_for(store, days - {None}), STOCK)
+            .where(F.array_contains("days", F.col("trade_date")))
             .withColumn("gap", percent_gap(F.col("z"), F.col("ma20")))
             .withColumn("compare_type", F.explode(names_that_apply(sides)))
             .select(*_ALERT_KEY, *_ALERT_FIGURES)
