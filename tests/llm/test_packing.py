@@ -3,8 +3,11 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -15,6 +18,7 @@ from tests.llm.corpora import (
 )
 from tests.support import tuples
 from wickline.llm.packing import best_fit, packed_sequences, token_pieces
+from wickline.llm.pretokens import ByteLevelEncoder, read_byte_level
 from wickline.llm.queries import packed_pieces
 
 
@@ -66,6 +70,22 @@ def test_pieces_of_odd_texts_hold_the_tokenizers_ids(spark, bpe_path, encode):
     ]
 
 
+def test_words_are_merged_once_and_never_split_again(bpe_path, encode):
+    text = "Straße ÉTÉ 漢字 слово fourteenletter fourteenletters fourteenletterz слово"
+    encoder = ByteLevelEncoder(read_byte_level(bpe_path))
+    watched = encoder._tokenizer = Mock(wraps=encoder._tokenizer)
+    for _ in range(2):
+        assert encoder.encode(pa.array([text])).to_pylist() == [array("I", encode(text)).tobytes()]
+    assert [name for name, _, _ in watched.mock_calls] == ["model.tokenize"] * 7
+
+
+def test_an_added_token_is_found_inside_a_word(bpe_path):
+    tokenizer, text = Tokenizer.from_file(bpe_path), "one preqzqfix"
+    tokenizer.add_tokens(["qzq"])
+    expected = array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    assert ByteLevelEncoder(tokenizer.to_str()).encode(pa.array([text])).to_pylist() == [expected]
+
+
 @pytest.mark.parametrize("hot_length", [1, 70])
 def test_many_ranges_come_close_to_sequential_best_fit(spark, hot_length):
     chance = random.Random(hot_length)

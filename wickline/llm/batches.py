@@ -15,6 +15,11 @@ SLICE_BYTES = 2**21
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CACHED_SEGMENTS = 250_000
 
+# A key is the segment itself and its length in two machine words, so a hit is never false.
+KEY_BYTES = 15
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
 Built = TypeVar("Built")
 
 
@@ -32,6 +37,17 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def short_keys(data: np.ndarray, cuts: np.ndarray, bits: int) -> tuple[np.ndarray, ...]:
+    """For each segment between the cuts, the two words of its key and a hash of so many bits."""
+    starts, sizes = cuts[:-1], np.minimum(np.diff(cuts), KEY_BYTES + 1)
+    word_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
+    low = word_at[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+    high = word_at[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)]
+    high |= sizes.astype(np.uint64) << 56
+    slots = (low ^ (low >> 32) ^ high * _MIXERS[0]) * _MIXERS[1] >> (64 - bits)
+    return low, high, slots.astype(np.int64)
+
+
 def in_slices(kernel: Callable[[pa.Array], pa.Array], values: Column, data_type: str) -> Column:
     """Apply a kernel to a column of texts or lists, a few whole values at a time.
 
@@ -98,3 +114,47 @@ class SegmentCache:
         """The packed ids of each text, given cuts into segments that include the texts' offsets."""
         ids, ends = flattened(self.ids(binaries(data, cuts)))
         return binaries(ids, ends[np.searchsorted(cuts, offsets)])
+
+
+class TabledSegmentCache(SegmentCache):
+    """Keeps short segments in a hash table of arrays, so that only unknown ones cost any Python.
+
+    Ids must have 32 bits, and a segment no more ids than bytes. A segment takes over the slot of
+    any that it collides with.
+    """
+
+    def __init__(self, encode: Callable[[Sequence[str]], Iterable[bytes]]):
+        super().__init__(encode)
+        self._bits = (4 * CACHED_SEGMENTS).bit_length()
+        self._low, self._high = np.zeros((2, 2**self._bits), np.uint64)
+        self._counts = np.zeros(2**self._bits, np.uint8)
+        self._ids = np.zeros((2**self._bits, KEY_BYTES), np.uint32)
+
+    def _stored(self, slots: np.ndarray) -> pa.Array:
+        counts = self._counts[slots]
+        ids = self._ids.take(slots, axis=0)[np.arange(KEY_BYTES, dtype=np.uint8) < counts[:, None]]
+        return binaries(ids, np.append(0, np.cumsum(counts, dtype=int)) * ids.itemsize)
+
+    def _store(self, ids: pa.Array, low: np.ndarray, high: np.ndarray, slots: np.ndarray) -> None:
+        slots, first = np.unique(slots, return_index=True)
+        packed, ends = flattened(ids.take(first))
+        rows = np.zeros((len(slots), KEY_BYTES), np.uint32)
+        counts = np.diff(ends) // rows.itemsize
+        rows[np.arange(KEY_BYTES) < counts[:, None]] = packed.view(np.uint32)
+        self._low[slots], self._high[slots] = low[first], high[first]
+        self._counts[slots], self._ids[slots] = counts, rows
+
+    def ids(self, segments: pa.Array) -> pa.Array:
+        """The packed ids of each segment."""
+        coded = segments.dictionary_encode()
+        data, cuts = flattened(coded.dictionary)
+        low, high, slots = short_keys(data, cuts, self._bits)
+        is_known = (self._low[slots] == low) & (self._high[slots] == high)
+        is_long = np.diff(cuts) > KEY_BYTES
+        known, new, long = map(np.flatnonzero, (is_known, ~is_known & ~is_long, is_long))
+        unknown = coded.dictionary.take(new).to_numpy(zero_copy_only=False)
+        encoded = pa.array(self._encode([s.decode(errors="replace") for s in unknown]), pa.binary())
+        found = [self._stored(slots[known]), encoded, super().ids(coded.dictionary.take(long))]
+        self._store(encoded, low[new], high[new], slots[new])
+        places = np.argsort(np.concatenate([known, new, long]), kind="stable")
+        return pa.concat_arrays(found).take(places).take(coded.indices)

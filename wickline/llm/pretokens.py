@@ -6,19 +6,22 @@ outside ASCII a few pre-tokens may stay together, and the tokenizer splits them
 them. So the ids never depend on this module knowing Unicode as the tokenizer does.
 """
 
+import codecs
 import json
 import os
 import re
 import string
 from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wickline.llm.batches import SegmentCache, flattened
+from wickline.llm.batches import TabledSegmentCache, flattened
 
 ID_BYTES = 4
 
@@ -69,6 +72,12 @@ def _cuts_between_kinds() -> np.ndarray:
     return cuts.ravel()
 
 
+def _byte_alphabet() -> str:
+    """The character that stands for each byte in a byte-level vocabulary."""
+    visible, spare = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}, count(256)
+    return "".join(chr(byte if byte in visible else next(spare)) for byte in range(256))
+
+
 class ByteLevelEncoder:
     """A worker's tokenizer, with its cache of pre-tokens."""
 
@@ -80,14 +89,27 @@ class ByteLevelEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._special = [re.compile(re.escape(token.content.encode())) for token in added]
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._is_letter = lru_cache(2**16)(lambda sign: len(split(f"a{sign}")) == 1)
+        self._has_special_words = any(self._is_word(token.content) for token in added)
+        self._alphabet = _byte_alphabet()
         self._kinds, self._cuts = _byte_kinds(), _cuts_between_kinds()
-        self.cache = SegmentCache(self._encode)
+        self.cache = TabledSegmentCache(self._encode)
+
+    def _is_word(self, text: str) -> bool:
+        """Whether the tokenizer sees only letters after at most one space, and so one pre-token."""
+        return all(map(self._is_letter, text.removeprefix(" ")))
 
     def _encode(self, pretokens: Sequence[str]) -> Iterator[bytes]:
-        for start in range(0, len(pretokens), 256):
-            some = pretokens[start : start + 256]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+        """Words go straight to the model. Trying to split one costs more than its merges do."""
+        merge = self._tokenizer.model.tokenize
+        for pretoken in pretokens:
+            if self._is_word(pretoken) and not self._has_special_words:
+                spelled, _ = codecs.charmap_decode(pretoken.encode(), "strict", self._alphabet)
+                ids = [token.id for token in merge(spelled)]
+            else:
+                ids = self._tokenizer.encode(pretoken, add_special_tokens=False).ids
+            yield array("I", ids).tobytes()
 
     def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The offsets between the pre-tokens of flattened texts. Special strings stay whole."""

@@ -13,15 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.batches import binaries, flattened, in_slices, per_worker
+from wickline.llm.batches import KEY_BYTES, binaries, flattened, in_slices, per_worker, short_keys
 from wickline.llm.expressions import whole_text
 from wickline.llm.pretokens import ID_BYTES, ByteLevelEncoder, read_byte_level
 
-# A key is the pre-token itself and its length in two machine words, so a hit is never false.
-KEY_BYTES = 15
-_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
-
 
 class LengthTable:
     """A hash table with one probe, 17 bytes a slot. Of colliding pre-tokens the first one stays."""
@@ -30,23 +25,14 @@ class LengthTable:
         self._bits = max(len(pretokens), 1).bit_length() + 1
         self._low, self._high = np.zeros((2, 2**self._bits), np.uint64)
         self._counts = np.zeros(2**self._bits, np.uint8)
-        low, high, slots = self._keys(*flattened(pretokens))
+        low, high, slots = short_keys(*flattened(pretokens), self._bits)
         slots, first = np.unique(slots, return_index=True)
         self._low[slots], self._high[slots] = low[first], high[first]
         self._counts[slots] = counts[first]
 
-    def _keys(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, ...]:
-        starts, sizes = cuts[:-1], np.minimum(np.diff(cuts), KEY_BYTES + 1)
-        word_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=1)
-        low = word_at[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
-        high = word_at[starts + 8] & _LOW_BYTES[np.clip(sizes - 8, 0, 7)]
-        high |= sizes.astype(np.uint64) << 56
-        slots = (low ^ (low >> 32) ^ high * _MIXERS[0]) * _MIXERS[1] >> (64 - self._bits)
-        return low, high, slots.astype(np.int64)
-
     def counts(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """The token count of each pre-token between the cuts, or 0 if the table lacks it."""
-        low, high, slots = self._keys(data, cuts)
+        low, high, slots = short_keys(data, cuts, self._bits)
         hit = (self._low[slots] == low) & (self._high[slots] == high)
         return (self._counts[slots] * hit).astype(np.int64)
 
