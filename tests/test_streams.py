@@ -8,6 +8,7 @@ import pytest
 from tests import samples
 from tests.samples import day, poll, quote_payload
 from tests.support import assert_matches_sql, land, stopped_at_publication, stored_rows, tuples
+from wickline.operators import id_ranges
 from wickline.plans.upkeep import read_table
 from wickline.sources.warehouse import Warehouse
 from wickline.streaming import evening, quotes, windows
@@ -91,6 +92,24 @@ def test_a_backlog_is_taken_in_bounded_batches_of_rising_ids(spark, data, out):
     assert sum(seen, []) == ids and max(map(len, seen)) <= 110
 
 
+def test_ingest_computes_nothing_twice_to_sample_it(spark, data, out, written_plans, monkeypatch):
+    monkeypatch.setattr(id_ranges, "IDS_PER_DRAW", 2)
+    # The damaged payloads are made up for the test.
+    payloads, chance = [quote_payload(z="10"), quote_payload(z="11"), "{", None], random.Random(5)
+    polls = [poll(2**62 + n, chance.choice("AaB"), n, chance.choice(payloads)) for n in range(1500)]
+    polls += [*polls[::10], poll(1, None, 0, payloads[0])]
+    land(data, watchlist=[{"stock_code": code} for code in ("A", "B", None)])
+    land(data, trading_calendar=samples.calendar(1))
+    land_in_turn(data, "quote_polls", polls[::2], polls[1::2])
+    schedule = Schedule(run_seconds=None, rows_per_batch=600)
+    written = quotes.live_quote_ingest(spark, data, output_dir=out, schedule=schedule)
+    assert not any("rangepartitioning" in plan for plan in written_plans)
+    count = assert_matches_sql(written, "live_quote_ingest", data)
+    stored = tuples(read_table(spark, out, "live_quotes"), "poll_id", "record_id")
+    record_ids = [record_id for _, record_id in stored]
+    assert record_ids == sorted(set(record_ids)) and len(record_ids) == count > 0
+
+
 def test_a_late_poll_revises_the_next_candles_class(spark, data, out):
     def flat(poll_id: int, second: int, price: str) -> samples.Record:
         return poll(poll_id, "A", second, quote_payload(z=price, o=price, h=price, l=price))

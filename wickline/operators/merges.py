@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.signals import PRICES, all_positive
+from wickline.operators.id_ranges import in_id_ranges
 from wickline.operators.latest import STOCK_DAY
 from wickline.sources.schemas import AVERAGES, END_OF_DAY
 
@@ -58,13 +59,23 @@ def fresh_id(last_id: int) -> Column:
     return F.monotonically_increasing_id() + (last_id + 1)
 
 
-def with_ordered_ids(rows: DataFrame, name: str, order: Sequence[str], last_id: int) -> DataFrame:
+def with_ordered_ids(
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str],
+    last_id: int,
+    sample: Sequence[int] | None = None,
+) -> DataFrame:
     """Add unique ids above ``last_id`` that rise with some columns, however far apart those lie.
 
-    The rows are range-sorted, and each partition numbers its own.
+    The rows are range-sorted, and each partition numbers its own. Finding the ranges computes the
+    rows a second time, unless ``sample`` holds an ``id_sample`` of the first of those columns.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn(name, fresh_id(last_id))
+    if sample is None:
+        ranges = rows.repartitionByRange(*order)
+    else:
+        ranges = in_id_ranges(rows, order[0], sample)
+    return ranges.sortWithinPartitions(*order).withColumn(name, fresh_id(last_id))
 
 
 def without_averages(rows: DataFrame) -> DataFrame:

@@ -16,19 +16,24 @@ from wickline.sources.warehouse import Publication, Warehouse
 
 
 def append_changed_quotes(
-    changes: Publication, log: str, records: DataFrame, order: Sequence[str]
+    changes: Publication,
+    log: str,
+    records: DataFrame,
+    order: Sequence[str],
+    sample: Sequence[int] | None = None,
 ) -> DataFrame:
     """Append the records that differ from their stock's previous one, and return them.
 
     They go to ``stock_data`` and, with the ``order`` columns that tell where they came from, to the
-    table ``log``. Each stock's last record is kept in ``<log>_last`` for the next run.
+    table ``log``. Each stock's last record is kept in ``<log>_last`` for the next run. With
+    ``sample``, an ``id_sample`` of the first order column, the records are compared only once.
     """
     store, memory = changes.store, f"{log}_last"
     before = store.find(memory)
     records = records.select(*order, "stock_code", *QUOTE_RECORD)
     changed = changes_only(records, STOCK, order, QUOTE_RECORD, before)
     last_id = store.last_id("stock_data")
-    rows = without_averages(with_ordered_ids(changed, "record_id", order, last_id))
+    rows = without_averages(with_ordered_ids(changed, "record_id", order, last_id, sample))
     written = changes.append(log, rows, also_append_to="stock_data")
     known = together(written.select("record_id", *records.columns), before)
     newest = changes.replace(memory, last_per_key(known, STOCK, ["record_id"]))

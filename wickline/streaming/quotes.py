@@ -12,6 +12,7 @@ from wickline.functions.signals import gap_reaches, percent_gap
 from wickline.operators.averages import averages_before, standing_averages
 from wickline.operators.candles import with_candle_class
 from wickline.operators.histories import previous
+from wickline.operators.id_ranges import id_sample
 from wickline.operators.latest import STOCK, STOCK_DAY, last_per_key
 from wickline.operators.merges import together
 from wickline.operators.quotes import (
@@ -56,7 +57,9 @@ def _admitted_records(polls: DataFrame, store: Warehouse) -> DataFrame:
 def _ingest(polls: DataFrame, changes: Publication) -> None:
     usable, reason = F.col("status") == OK, F.col("status").alias("reason")
     with cached(_admitted_records(spread(polls), changes.store)) as records:
-        append_changed_quotes(changes, "live_quotes", records.where(usable), ["poll_id"])
+        quotes = records.where(usable)
+        [sample] = quotes.agg(id_sample("poll_id")).first()
+        append_changed_quotes(changes, "live_quotes", quotes, ["poll_id"], sample)
         rejects = records.where(~usable).select("poll_id", *STOCK_DAY, reason, "payload")
         changes.append("live_rejects", rejects.distinct())
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.operators.id_ranges import DRAWS_PER_RANGE, id_sample, in_id_ranges
 from wickline.sources.files import Folder
 from wickline.sources.schemas import SCHEMAS
 from wickline.sources.warehouse import Publication, Warehouse
@@ -55,10 +56,15 @@ def _finish_current_batch(query: StreamingQuery) -> None:
         query.awaitTermination(_POLL_SECONDS)
 
 
-def _staged(backlog: DataFrame, rows: int, batches: int, path: str) -> list[str]:
+def _staged(backlog: DataFrame, rows: int, sample: list[int], batches: int, path: str) -> list[str]:
     """Write a backlog as folders of consecutive ids, its first column, and name them in order."""
     tasks_each = max(math.ceil(rows / batches / ROWS_PER_CORE), 1)
-    ranges = backlog.repartitionByRange(batches * tasks_each, backlog.columns[0])
+    tasks, row_id = batches * tasks_each, backlog.columns[0]
+    if len(sample) >= DRAWS_PER_RANGE * tasks:
+        ranges = in_id_ranges(backlog, row_id, sample, tasks)
+    else:
+        # Batches this small need a finer sample, which costs another scan.
+        ranges = backlog.repartitionByRange(tasks, row_id)
     numbered = ranges.withColumn("batch", F.floor(F.spark_partition_id() / tasks_each))
     numbered.write.partitionBy("batch").parquet(path)
     written = set(Folder(backlog.sparkSession, path).names_in("."))
@@ -99,8 +105,11 @@ class _Batches:
         if trigger <= self._progress()["batch"]:
             return
         backlog, limits = landed.drop("_file"), self._schedule
-        rows, ids, files = landed.agg(
-            F.count("*"), F.approx_count_distinct(landed[0]), F.size(F.collect_set("_file"))
+        rows, ids, files, sample = landed.agg(
+            F.count("*"),
+            F.approx_count_distinct(landed[0]),
+            F.size(F.collect_set("_file")),
+            id_sample(landed.columns[0]),
         ).first()
         if rows > _FLOOD_OF_COPIES * ids:
             backlog = backlog.distinct()
@@ -109,7 +118,7 @@ class _Batches:
         batches = math.ceil(max(by_rows, files / (limits.files_per_batch or math.inf), 1))
         pending = self._progress()["pending"]
         if batches > 1 or pending:
-            staged = _staged(backlog, rows, batches, self._store.new_path("_backlogs"))
+            staged = _staged(backlog, rows, sample, batches, self._store.new_path("_backlogs"))
             first, *pending = *pending, *staged
             backlog = self._reader.parquet(first)
         self.publish(backlog, batch=trigger, pending=pending)
