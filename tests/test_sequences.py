@@ -1,12 +1,13 @@
 """Sliced operators give what a plain walk over each key's rows gives, wherever the cuts fall."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 from wickline.operators import sequences
 from wickline.operators.skew import ROWS_PER_DRAW
 
@@ -60,6 +61,23 @@ def test_changes_go_on_from_an_earlier_run(spark, frame, ordered_rows, rows_per_
     assert_same_rows(changed.collect(), expected)
 
 
+@pytest.mark.parametrize("goes_on", [False, True])
+def test_changes_shuffle_and_sort_their_values_once(frame, rows_per_draw, goes_on):
+    before = frame.where("id = 0") if goes_on else None
+    changed = sequences.changes_only(frame, KEYS, ORDER, ["value"], before, rows_per_draw)
+    moved = re.findall(r"\) (Exchange|Sort)\nInput .*: (.*)", physical_plan(changed))
+    assert [step for step, _ in moved] == ["Exchange", "Sort"]
+    for _, columns in moved:
+        assert set(re.findall(r"(\w+)#", columns)) <= {*frame.columns, "_new", "_slice", "_lent"}
+
+
+def test_a_previous_value_needs_no_shuffle_of_rows_that_lie_together(frame):
+    by_key, value = frame.repartition(*KEYS), F.col("value")
+    found = sequences.with_previous(by_key, [*KEYS, "time"], ["id"], value, "before", 10**9)
+    assert len(re.findall(r"\) Exchange\n", physical_plan(found))) == 1
+    assert re.search(r"hashpartitioning\(key#\d+, \d+\)", physical_plan(found))
+
+
 def test_runs(frame, ordered_rows, rows_per_draw):
     expected = []
     for rows in per_key(ordered_rows):

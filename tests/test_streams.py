@@ -10,6 +10,7 @@ from tests.samples import day, poll, quote_payload
 from tests.support import assert_matches_sql, land, stopped_at_publication, stored_rows, tuples
 from wickline.operators import id_ranges
 from wickline.plans.upkeep import read_table
+from wickline.session import spread
 from wickline.sources.warehouse import Warehouse
 from wickline.streaming import evening, quotes, windows
 from wickline.streaming.runner import UNTIL_CAUGHT_UP, Schedule, run_stream
@@ -110,6 +111,49 @@ def test_ingest_computes_nothing_twice_to_sample_it(spark, data, out, written_pl
     assert record_ids == sorted(set(record_ids)) and len(record_ids) == count > 0
 
 
+def test_a_staged_batch_need_not_be_dealt_out_again(spark, data, out, monkeypatch):
+    def handle(batch, changes):
+        left_as_it_is.append(spread(batch) is batch)
+
+    monkeypatch.setattr(id_ranges, "IDS_PER_DRAW", 1)
+    rows, left_as_it_is = id_ranges.DRAWS_PER_RANGE * spark.sparkContext.defaultParallelism, []
+    land_in_turn(data, "quote_polls", [poll(n, "A", 0, None) for n in range(2 * rows)])
+    schedule = Schedule(run_seconds=None, rows_per_batch=rows)
+    run_stream(Warehouse(spark, data, out), "job", "quote_polls", handle, schedule)
+    assert left_as_it_is == [True, True]
+
+
+def test_ingest_looks_up_no_turns_while_the_ids_rise(spark, data, out, written_plans):
+    polls = [poll(n, "AB"[n % 2], n, quote_payload(z=str(n // 3))) for n in range(8)]
+    land(data, watchlist=[{"stock_code": code} for code in "AB"])
+    land(data, trading_calendar=samples.calendar(1))
+    written = run_after_each(spark, quotes.live_quote_ingest, data, out, polls[:4], [], polls[3:])
+    assert not any("last_written" in plan for plan in written_plans)
+    assert assert_matches_sql(written, "live_quote_ingest", data) == 6
+    (highest,) = max(tuples(read_table(spark, out, "stock_data"), "record_id"))
+    assert Warehouse(spark, out).facts("stock_data") == {"last_id": highest}
+
+
+@pytest.mark.parametrize("highest_is_noted", [True, False])
+def test_ingest_judges_a_turn_by_the_polls_own_stock(spark, data, out, highest_is_noted):
+    def quoted(poll_id: int | None, code: str | None) -> samples.Record:
+        return poll(poll_id, code, 0, quote_payload(z=str(poll_id)))
+
+    land(data, watchlist=[{"stock_code": code} for code in "ABC"])
+    land(data, trading_calendar=samples.calendar(1))
+    run_after_each(spark, quotes.live_quote_ingest, data, out, [quoted(9, "A"), quoted(2, "B")])
+    if not highest_is_noted:
+        with Warehouse(spark, data, out).publish() as changes:
+            changes.replace("live_quotes_last", changes.store.read("live_quotes_last"))
+    late = [quoted(5, "A"), quoted(5, "A"), poll(6, "A", 0, None)]
+    in_turn = [quoted(1, "C"), quoted(3, "B"), quoted(9, "A"), quoted(10, "A"), quoted(None, "B")]
+    unusable = [poll(4, "B", 0, None), quoted(7, None)]
+    written = run_after_each(spark, quotes.live_quote_ingest, data, out, late + in_turn + unusable)
+    assert tuples(written, "poll_id") == [(1,), (2,), (3,), (9,), (10,), (None,)]
+    rejects = tuples(read_table(spark, out, "live_rejects"), "poll_id", "reason")
+    assert rejects == [(4, "unreadable"), (5, "out_of_turn"), (6, "out_of_turn")]
+
+
 def test_a_late_poll_revises_the_next_candles_class(spark, data, out):
     def flat(poll_id: int, second: int, price: str) -> samples.Record:
         return poll(poll_id, "A", second, quote_payload(z=price, o=price, h=price, l=price))

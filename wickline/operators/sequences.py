@@ -43,6 +43,11 @@ def _in_order(order: Sequence[str], *partition: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order)
 
 
+def _arranged(rows: DataFrame, order: Sequence[str], *partition: str) -> DataFrame:
+    """The rows as their window needs them, so that what it derives is not shuffled and sorted."""
+    return rows.repartition(*partition).sortWithinPartitions(*partition, *order)
+
+
 def numbered(
     rows: DataFrame,
     keys: Sequence[str],
@@ -75,16 +80,23 @@ def with_previous(
     value: Column,
     name: str,
     rows_per_draw: int = ROWS_PER_DRAW,
+    is_wide: bool = False,
 ) -> DataFrame:
-    """Add a column with the value on the key's previous row, null on its first."""
+    """Add a column with the value on the key's previous row, null on its first.
+
+    A value that ``is_wide`` is always derived after the sort, which takes a shuffle even of rows
+    that lie together already.
+    """
     sliced = _sliced(rows, keys, order, rows_per_draw)
     if sliced is None:
-        return rows.withColumn(name, F.lag(value).over(_in_order(order, *keys)))
+        arranged = _arranged(rows, order, *keys) if is_wide else rows
+        return arranged.withColumn(name, F.lag(value).over(_in_order(order, *keys)))
     # The row that ends a slice is also lent to the next one, as its first row's predecessor.
     loans = F.when(F.col("_ends_slice"), F.lit([0, 1])).otherwise(F.lit([0]))
     return (
         sliced.withColumn("_lent", F.explode(loans))
         .withColumn("_slice", F.col("_slice") + F.col("_lent"))
+        .transform(_arranged, order, *keys, "_slice")
         .withColumn(name, F.lag(value).over(_in_order(order, *keys, "_slice")))
         .where(F.col("_lent") == 0)
         .select(*rows.columns, name)
@@ -107,9 +119,10 @@ def changes_only(
     sequence = rows.withColumn("_new", F.lit(True))
     if before is not None:
         sequence = sequence.unionByName(before.select(*rows.columns, F.lit(False).alias("_new")))
+        order = ["_new", *order]
     value = F.struct(*values)
     return (
-        with_previous(sequence, keys, ["_new", *order], value, "_previous", rows_per_draw)
+        with_previous(sequence, keys, order, value, "_previous", rows_per_draw, is_wide=True)
         .where(F.col("_new") & ~value.eqNullSafe(F.col("_previous")))
         .select(*rows.columns)
     )

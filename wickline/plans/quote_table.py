@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.audits import restored_signs
@@ -25,8 +25,9 @@ def append_changed_quotes(
     """Append the records that differ from their stock's previous one, and return them.
 
     They go to ``stock_data`` and, with the ``order`` columns that tell where they came from, to the
-    table ``log``. Each stock's last record is kept in ``<log>_last`` for the next run. With
-    ``sample``, an ``id_sample`` of the first order column, the records are compared only once.
+    table ``log``. Each stock's last record is kept in ``<log>_last`` for the next run, whose fact
+    ``written_up_to`` is the highest value in the first order column. With ``sample``, an
+    ``id_sample`` of that column, the records are compared only once.
     """
     store, memory = changes.store, f"{log}_last"
     before = store.find(memory)
@@ -36,9 +37,15 @@ def append_changed_quotes(
     rows = without_averages(with_ordered_ids(changed, "record_id", order, last_id, sample))
     written = changes.append(log, rows, also_append_to="stock_data")
     known = together(written.select("record_id", *records.columns), before)
-    newest = changes.replace(memory, last_per_key(known, STOCK, ["record_id"]))
-    highest = newest.agg(F.greatest(F.max("record_id"), F.lit(last_id))).first()[0]
-    changes.note("stock_data", last_id=highest)
+    highest = Observation()
+    newest = last_per_key(known, STOCK, ["record_id"]).observe(
+        highest,
+        F.greatest(F.max("record_id"), F.lit(last_id)).alias("record_id"),
+        F.max(order[0]).alias(order[0]),
+    )
+    changes.replace(memory, newest)
+    changes.note(memory, written_up_to=highest.get[order[0]])
+    changes.note("stock_data", last_id=highest.get["record_id"])
     return written
 
 

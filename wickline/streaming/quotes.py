@@ -1,5 +1,7 @@
 """Streams that keep quotes, the quote board, forming candles and alerts up to date."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
@@ -44,24 +46,41 @@ def _admitted_records(polls: DataFrame, store: Warehouse) -> DataFrame:
     on_open_days = open_day_polls(polls, store.read("trading_calendar"))
     gated = of_watched_stocks(on_open_days, store.read("watchlist"), "poll_id")
     payload = F.when(F.col("status") != OK, F.col("payload")).alias("payload")
-    admitted = as_quote_records(parse_polls(gated)).select(
+    return as_quote_records(parse_polls(gated)).select(
         "poll_id", "stock_code", "status", payload, *QUOTE_RECORD
     )
-    if (last := store.find("live_quotes_last")) is None:
-        return admitted
+
+
+@contextmanager
+def _turns_checked(records: DataFrame, lowest: int | None, store: Warehouse) -> Iterator[DataFrame]:
+    """The records, with the status out_of_turn where a later poll of their stock is written.
+
+    Only polls below the highest written one are looked up. Ids mostly rise from batch to batch, and
+    then the batch's ``lowest`` shows that there are none.
+    """
+    last = store.find("live_quotes_last")
+    highest = store.facts("live_quotes_last").get("written_up_to")
+    if last is None or lowest is None or (highest is not None and lowest >= highest):
+        yield records
+        return
+    in_turn = F.coalesce(F.col("poll_id") >= highest, F.lit(False))
     written_up_to = last.select("stock_code", F.col("poll_id").alias("last_written"))
+    earlier = skew_join(records.where(~in_turn), written_up_to, STOCK, "poll_id", "left")
     status = F.expr("if(poll_id < last_written, 'out_of_turn', status)")
-    return skew_join(admitted, written_up_to, STOCK, "poll_id", "left").withColumn("status", status)
+    with cached(earlier.withColumn("status", status)) as checked:
+        yield together(records.where(in_turn), checked)
 
 
 def _ingest(polls: DataFrame, changes: Publication) -> None:
     usable, reason = F.col("status") == OK, F.col("status").alias("reason")
-    with cached(_admitted_records(spread(polls), changes.store)) as records:
-        quotes = records.where(usable)
-        [sample] = quotes.agg(id_sample("poll_id")).first()
-        append_changed_quotes(changes, "live_quotes", quotes, ["poll_id"], sample)
-        rejects = records.where(~usable).select("poll_id", *STOCK_DAY, reason, "payload")
-        changes.append("live_rejects", rejects.distinct())
+    with cached(_admitted_records(spread(polls), changes.store)) as admitted:
+        ids = admitted.select("poll_id", F.when(usable, F.col("poll_id")).alias("usable_id"))
+        lowest, sample = ids.agg(F.min("poll_id"), id_sample("usable_id")).first()
+        with _turns_checked(admitted, lowest, changes.store) as records:
+            quotes = records.where(usable)
+            append_changed_quotes(changes, "live_quotes", quotes, ["poll_id"], sample)
+            rejects = records.where(~usable).select("poll_id", *STOCK_DAY, reason, "payload")
+            changes.append("live_rejects", rejects.distinct())
 
 
 def live_quote_ingest(

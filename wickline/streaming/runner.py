@@ -57,8 +57,13 @@ def _finish_current_batch(query: StreamingQuery) -> None:
 
 
 def _staged(backlog: DataFrame, rows: int, sample: list[int], batches: int, path: str) -> list[str]:
-    """Write a backlog as folders of consecutive ids, its first column, and name them in order."""
-    tasks_each = max(math.ceil(rows / batches / ROWS_PER_CORE), 1)
+    """Write a backlog as folders of consecutive ids, its first column, and name them in order.
+
+    As far as the sample allows, a folder has a file per core, so that no batch is dealt out again.
+    """
+    cores = backlog.sparkSession.sparkContext.defaultParallelism
+    even_ranges = len(sample) // (DRAWS_PER_RANGE * batches)
+    tasks_each = max(math.ceil(rows / batches / ROWS_PER_CORE), min(cores, even_ranges), 1)
     tasks, row_id = batches * tasks_each, backlog.columns[0]
     if len(sample) >= DRAWS_PER_RANGE * tasks:
         ranges = in_id_ranges(backlog, row_id, sample, tasks)
