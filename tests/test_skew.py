@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rough import HOT_STOCK
+from tests.samples import poll, quote_payload
 from tests.support import assert_matches_sql, land, physical_plan, stored_rows, tuples
+from wickline.operators.quotes import standing_quotes
 from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, hot_stocks_apart, skew_join
 from wickline.plans import audits, averages, backtests, calls, candles, polls, quote_table, signals
 from wickline.sources.schemas import ID_COLUMNS, SCHEMAS
@@ -105,6 +107,48 @@ def test_jobs_match_their_sql_when_no_stock_is_hot(nothing_is_small, rough_marke
     assert assert_matches_sql(job(nothing_is_small, rough_market), job.__name__, rough_market) > 0
 
 
+def shuffles_by_key(frame) -> list[tuple[str, str]]:
+    """The keys and the columns of each such shuffle, in the order in which they run."""
+    pattern = r"\) Exchange\nInput .*: (.*)\nArguments: hashpartitioning(.*)"
+    return [(keys, columns) for columns, keys in re.findall(pattern, physical_plan(frame))]
+
+
+def test_a_replay_shuffles_whole_quotes_once(nothing_is_small, rough_market, hot_market):
+    assert len(shuffles_by_key(polls.quote_change_replay(nothing_is_small, rough_market))) == 1
+    replay = polls.quote_change_replay(nothing_is_small, hot_market)
+    (_, of_quotes), (_, of_runs) = shuffles_by_key(replay)
+    assert "tv#" in of_quotes and "_w0#" not in of_quotes and "_position#" not in of_quotes
+    assert "tv#" not in of_runs and "_w0#" not in of_runs
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_a_flood_of_copies_is_merged_before_it_meets_in_a_slice(nothing_is_small, data, from_files):
+    landed = [poll(n, "A", n, quote_payload(z=str(n // 3))) for n in range(9)]
+    land(data, quote_polls=landed + [landed[4]] * (8 * HOT_DRAWS * ROWS_PER_DRAW))
+    rows = Warehouse(nothing_is_small, data).documents("quote_polls")
+    standing = standing_quotes(rows if from_files else rows.localCheckpoint())
+    (first_keys, _), *_ = shuffles_by_key(standing)
+    assert "poll_id#" in first_keys and "_slice#" not in first_keys
+    assert tuples(standing, "poll_id", "polls") == [(0, 3), (3, 3), (6, 3)]
+
+
+@pytest.mark.parametrize("hot_polls", [0, 4 * HOT_DRAWS * ROWS_PER_DRAW])
+def test_a_replay_merges_only_equal_quotes_and_keeps_null_keys(nothing_is_small, data, hot_polls):
+    # The odd and damaged polls are made up for the test.
+    a, b = quote_payload(z="10"), quote_payload(z="11")
+    copies = [poll(1, "A", 0, a), poll(1, " a", 0, a, delay=9), poll(2, "A", 1, a)]
+    same_id = [poll(2, "A", 2, a), poll(2, "B", 1, a), *(poll(3, "C", 0, p) for p in (a, b, a))]
+    nulls = [poll(4, None, 0, a), poll(None, None, 1, a), poll(5, "B", 0, b) | {"polled_at": None}]
+    unusable = [poll(6, "A", 1, "{"), poll(7, "D", 0, None)]
+    land(data, quote_polls=[])
+    assert polls.quote_change_replay(nothing_is_small, data).isEmpty()
+    hot = [poll(10 + n, "H", n / 10, a) for n in range(hot_polls)]
+    land(data, quote_polls=2 * (copies + same_id + nulls + unusable + hot))
+    found = tuples(polls.quote_change_replay(nothing_is_small, data), "poll_id", "z", "polls")
+    expected = [(1, 10, 3), (2, 10, 1), (3, 10, 1), (3, 11, 1), (4, 10, 2), (5, 11, 1)]
+    assert found == expected + [(10, 10, hot_polls)] * bool(hot)
+
+
 def test_rows_without_a_key_do_not_share_a_task(nothing_is_small):
     rows = nothing_is_small.range(6000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
     other = nothing_is_small.range(6000).selectExpr("id AS key", "-id AS partner")

quote_change_replay: shuffle whole quotes only once

Symptom: Replaying 0.06 GB of polls wrote and read 553 MB of shuffle.
Evidence: Whole quotes were shuffled three times: to drop copies (131 MB), to find runs (166 MB, as columns and again as a struct) and to join runs across slices (62 MB).
Fix: Drop copies as neighbours in the sort that finds the runs, and send compared values on only for runs at a slice's edge. If the sample shows a flood of copies of one poll, copies are still merged first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 846 -> 720 s, shuffle 3.41 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3726 -> 3347 s, shuffle 20.86 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 5.77 GB, longest task 55 -> 57 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 890 -> 846 s, shuffle 3.54 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.text import clean_code
 from wickline.operators.calendar import join_by_date, listed_days, on_open_days
 from wickline.operators.latest import STOCK, STOCK_DAY, last_per_key
 from wickline.operators.sequences import runs
-from wickline.operators.skew import skew_join
+from wickline.operators.skew import POSITION, skew_join, with_position
 from wickline.sources.polls import (
     QUOTE_FIELDS,
     dated_polls,
@@ -73,10 +73,15 @@ def as_quote_records(quotes: DataFrame) -> DataFrame:
     return quotes.withColumns({"t": F.lit(0.0), "c": F.col("y")})
 
 
+def _without_copies(quotes: DataFrame, along: WindowSpec | None) -> DataFrame:
+    return once_per_poll(quotes, *quotes.drop("poll_id").columns, along=along)
+
+
 def standing_quotes(polls: DataFrame) -> DataFrame:
     """Each stock's distinct consecutive quotes, with how long and for how many polls each stood."""
-    quotes = once_per_poll(usable_quotes(polls), *STOCK_DAY, "polled_at", *QUOTE_FIELDS)
-    return runs(quotes, STOCK, POLL_ORDER, ["trade_date", *QUOTE_FIELDS]).withColumnsRenamed(
+    columns, values = [*STOCK_DAY, "polled_at", *QUOTE_FIELDS], ["trade_date", *QUOTE_FIELDS]
+    quotes = usable_quotes(with_position(polls)).select("poll_id", *columns, POSITION)
+    return runs(quotes, STOCK, POLL_ORDER, values, once=_without_copies).withColumnsRenamed(
         {"polled_at": "valid_from", "run_next": "valid_to", "run_length": "polls"}
     )
 

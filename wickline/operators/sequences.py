@@ -4,28 +4,39 @@ A plain window hands all rows of a key to one task, and one stock may own a thir
 a hot key's rows are first cut into slices at sampled rows, in proportion to its size. Windows then
 run per slice, and only the slices' edges are reconciled. No result depends on where the cuts fall.
 
-Keys must not be null, and ``order`` must tell all rows of a key apart.
+Keys must not be null, and ``order`` must tell all rows of a key apart. Only ``runs`` takes copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, hot_keys
+from wickline.operators.skew import HOT_DRAWS, POSITION, ROWS_PER_DRAW, hot_keys
+
+# Drops copies of rows: along a window in which they are neighbours, or by a shuffle if given None.
+Once = Callable[[DataFrame, WindowSpec | None], DataFrame]
 
 
 def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_draw: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rows_per_draw: int,
+    once: Once | None = None,
 ) -> DataFrame | None:
     """The rows with ``_slice``, ``_key_is_cut`` and ``_ends_slice``; None if no key is hot."""
     # Cutting at every drawn row would give very uneven slices.
     drawn = F.sort_array(F.collect_list(F.struct(*order)))
     thinned = F.filter(drawn, lambda _, index: (index + 1) % HOT_DRAWS == 0).alias("_cuts")
-    cuts = hot_keys(rows, keys, order, thinned, rows_per_draw)
+    cuts = hot_keys(rows, keys, [*order, POSITION] if once else order, thinned, rows_per_draw)
     if cuts is None:
         return None
-    most_cuts = max(count for (count,) in cuts.select(F.size("_cuts")).collect())
+    repeated = F.filter("_cuts", lambda cut, index: cut == F.get("_cuts", index + 1))
+    most_cuts, repeats = map(max, zip(*cuts.select(F.size("_cuts"), F.size(repeated)).collect()))
+    if once and repeats:
+        # No cut can part the copies of one row. Where they fill a slice, they are merged first.
+        rows = once(rows.drop(POSITION), None)
     # A row's slice is the number of cuts before it. The binary search takes one projection per
     # step, which stays inside generated code and never copies the cuts.
     located = rows.join(cuts, list(keys), "left").withColumns(
@@ -164,11 +175,15 @@ def runs(
     order: Sequence[str],
     values: Sequence[str],
     rows_per_draw: int = ROWS_PER_DRAW,
+    once: Once | None = None,
 ) -> DataFrame:
     """The first row of every longest stretch of a key's rows with equal values.
 
     Adds ``run_length``, and the first order column, which must not be null, of the run's last row
     (``run_last``) and of the row after it (``run_next``, null at the end).
+
+    With ``once``, the rows may have copies, which it drops within the same shuffle. They then need
+    the column that ``with_position`` adds.
     """
     value, place = F.struct(*values), F.col(order[0])
     single_row = {
@@ -176,13 +191,22 @@ def runs(
         "run_last": place,
         "run_next": F.lit(None).cast(rows.schema[order[0]].dataType),
     }
-    sliced = _sliced(rows, keys, order, rows_per_draw)
+    columns = rows.drop(POSITION).columns
+    sliced = _sliced(rows, keys, order, rows_per_draw, once)
+    source, by_slice = (rows, []) if sliced is None else (sliced, ["_slice"])
+    # Sorting ties by all other columns makes copies neighbours.
+    full_order = [*order, *(name for name in columns if once and name not in (*keys, *order))]
+    neighbours = _in_order(full_order, *keys, *by_slice)
+    arranged = _arranged(source.select(*columns, *by_slice), full_order, *keys, *by_slice)
+    if once:
+        arranged = once(arranged, neighbours)
+    pieces = _fuse(arranged.withColumns(single_row), neighbours, value, place)
     if sliced is None:
-        return _fuse(rows.withColumns(single_row), _in_order(order, *keys), value, place)
+        return pieces
+    # Only a slice's first and last piece can go on beyond it. These meet in slice -1 of their key,
+    # and only they take their value along.
+    at_edge = (F.row_number().over(neighbours) == 1) | F.col("run_next").isNull()
+    pieces = pieces.withColumn("_slice", F.when(at_edge, -1).otherwise(F.col("_slice")))
+    pieces = pieces.withColumn("_value", F.when(F.col("_slice") == -1, value))
     in_slice = _in_order(order, *keys, "_slice")
-    # Only a slice's first and last piece can go on beyond it. These meet in slice -1 of their key.
-    at_edge = (F.row_number().over(in_slice) == 1) | F.col("run_next").isNull()
-    pieces = _fuse(sliced.withColumns(single_row), in_slice, value, place).withColumn(
-        "_slice", F.when(at_edge, -1).otherwise(F.col("_slice"))
-    )
-    return _fuse(pieces, in_slice, value, place).select(*rows.columns, *single_row)
+    return _fuse(pieces, in_slice, F.col("_value"), place).select(*columns, *single_row)

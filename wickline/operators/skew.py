@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ MAX_DRAWS = 250_000
 # A key with this many draws is hot. In a large table, that is an eighth of a task's rows.
 HOT_DRAWS = 8
 
+POSITION = "_position"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -38,6 +41,18 @@ def _can_be_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _bytes_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Add ``POSITION``, a number by which a sample can draw the copies of a row one by one.
+
+    Where rows have a place in a file, that is used, because it lets the scan itself draw them.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows.withColumn(POSITION, F.monotonically_increasing_id())
+    return rows.withColumn(POSITION, F.xxhash64(file["file_modification_time"], file["row_index"]))
+
+
 def hot_keys(
     rows: DataFrame,
     keys: Sequence[str],

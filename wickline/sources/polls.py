@@ -1,6 +1,6 @@
 """Polls of the live feed, as typed quotes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.text import clean_code, dashes_as_zeros, feed_number, whole_number
@@ -66,6 +66,14 @@ def traded_quotes(polls: DataFrame) -> DataFrame:
     return parse_polls(polls).where(F.col("z") > 0)
 
 
-def once_per_poll(polls: DataFrame, *columns: str) -> DataFrame:
-    """``poll_id`` and the given columns, without copies. Copies merge before the shuffle."""
-    return polls.select("poll_id", *columns).distinct()
+def once_per_poll(polls: DataFrame, *columns: str, along: WindowSpec | None = None) -> DataFrame:
+    """``poll_id`` and the given columns, without copies. Copies merge before the shuffle.
+
+    ``along`` is a window in which copies are neighbours. With it they need no shuffle of their own.
+    """
+    chosen = polls.select("poll_id", *columns)
+    if along is None:
+        return chosen.distinct()
+    poll = F.struct(*chosen.columns)
+    marked = chosen.withColumn("_is_copy", poll.eqNullSafe(F.lag(poll).over(along)))
+    return marked.where("NOT _is_copy").drop("_is_copy")
