@@ -1,5 +1,6 @@
 """What the writing jobs publish, and how they behave when run again or stopped."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import (
     assert_same_rows,
     database,
     land,
+    physical_plan,
     stopped_at_publication,
     tuples,
 )
@@ -117,6 +119,48 @@ def test_history_upsert_leaves_all_other_quotes_as_they_are(spark, data, out):
     assert read_table(spark, out, "history_merge_rejects").count() == 1
 
 
+def test_history_upsert_merges_once_and_scans_by_date(spark, data, out, written_plans, reports):
+    land(
+        data,
+        stock_data=[stored_quote(1, 0, "00:00:00", 4), stored_quote(2, 70, "00:00:00", 4)],
+        history_responses=[response(1, "A", [history_row(0, 5), history_row(40, 6)])],
+    )
+    outcome = history.history_upsert(spark, data, output_dir=out)
+    assert sum("FullOuter" in plan for plan in [*written_plans, physical_plan(outcome)]) == 1
+    assert re.search(r"PartitionFilters: .*inserted,updated", written_plans[-2])
+    touched, others = re.findall(r"stock_data.parquet]\nPushedFilters: (.*)", written_plans[-1])
+    assert "GreaterThanOrEqual(trade_date,2024-01-01), LessThan(trade_date,2024-03-01)" in touched
+    assert "Or(LessThan(trade_date,2024-01-01),GreaterThanOrEqual(trade_date,2024-03-01))" in others
+    assert reports() == ["rows: {'loaded': 2, 'rejected': 0, 'changed': 2}"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_history_upsert_keeps_odd_quotes_and_the_months_between(spark, data, out):
+    edges = [-32, -31, -1, 0, 30, 31, 59, 60, 90, 91]
+    intraday = [stored_quote(n, offset, "09:00:00", 1) for n, offset in enumerate(edges)]
+    no_code = stored_quote(20, 0, "00:00:00", 2) | {"stock_code": None}
+    no_close, kept = stored_quote(21, 0, "00:00:00", None), stored_quote(22, 31, "00:00:00", 3)
+    fetched = [history_row(-1, 4), history_row(0, 5), history_row(60, 6)]
+    land(
+        data,
+        stock_data=[*intraday, no_code, no_close, no_close, kept, kept],
+        history_responses=[response(1, "A", fetched)] * 2,
+    )
+    outcome = tuples(history.history_upsert(spark, data, output_dir=out), "c", "merge_action")
+    assert outcome == [(2, "kept"), (3, "kept"), (4, "inserted"), (5, "updated"), (6, "inserted")]
+    quotes = read_table(spark, out, "stock_data")
+    assert tuples(quotes.where("c = 1"), "trade_date") == [(day(offset),) for offset in edges]
+    end_of_day = tuples(quotes.where("NOT c <=> 1"), "c", "ma5")
+    assert end_of_day == [(2, 1.5), (3, 1.5), (3, 1.5), (4, None), (5, 1.5), (6, None)]
+
+
+def test_history_upsert_of_nothing_gives_nothing(spark, data, out, reports):
+    land(data, stock_data=[], history_responses=[])
+    outcome = history.history_upsert(spark, data, output_dir=out)
+    assert assert_matches_sql(outcome, "history_upsert", data) == 0
+    assert reports() == ["rows: {'loaded': 0, 'rejected': 0, 'changed': 0}"]
+
+
 @pytest.mark.parametrize(
     ("job", "outcome", "settled"),
     [

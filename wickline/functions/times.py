@@ -1,6 +1,7 @@
 """Arithmetic on the exchange's wall-clock times that the session's time zone cannot affect."""
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def in_months(day: str, month_starts: Iterable[date]) -> Column:
+    """Whether the date lies in one of the months, as the fewest ranges, which a scan can use."""
+    months = set(month_starts)
+    following = {(month + timedelta(days=31)).replace(day=1) for month in months}
+    spans = zip(sorted(months - following), sorted(following - months))
+    ranges = (f"{day} >= DATE '{start}' AND {day} < DATE '{end}'" for start, end in spans)
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def in_year(day: Column, year: int) -> Column:
     """Whether the date lies in the year, as a range that a Parquet scan can use."""
     first, last = (F.lit(f"{year:04d}-{end}").cast("date") for end in ("01-01", "12-31"))

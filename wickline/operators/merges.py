@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from wickline.functions.signals import PRICES, all_positive
 from wickline.operators.id_ranges import in_id_ranges
 from wickline.operators.latest import STOCK_DAY
+from wickline.session import written_apart
 from wickline.sources.schemas import AVERAGES, END_OF_DAY
 
 INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 KEPT = "kept"
+ACTIONS = (INSERTED, UPDATED, UNCHANGED, KEPT)
 
 # Which figure of an end-of-day quote becomes which column of a bar.
 BAR_COLUMNS = dict(zip(("o", "h", "l", "c", "tv"), (*PRICES, "volume")))
@@ -49,6 +51,17 @@ def merge(
     )
 
 
+def written_merge(merged: DataFrame, shown: Sequence[str]) -> DataFrame:
+    """A merge computed once, and stored so that its inserted and updated rows can be read alone.
+
+    Only those keep all their columns. The other rows keep the ``shown`` ones and their action.
+    """
+    is_changed = F.col("merge_action").isin(INSERTED, UPDATED)
+    others = merged.drop(*shown, "merge_action").columns
+    needed = merged.withColumns({name: F.when(is_changed, F.col(name)) for name in others})
+    return written_apart(needed, "merge_action", len(ACTIONS))
+
+
 def together(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The fresh rows and, if there are any yet, the same columns of the stored ones."""
     return fresh if stored is None else fresh.unionByName(stored.select(*fresh.columns))

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.text import clean_code
-from wickline.functions.times import month_start
+from wickline.functions.times import in_months, month_start
 from wickline.operators.backfill import FAILED, TODO, request_date, request_states
 from wickline.operators.latest import STOCK_DAY, end_of_day_quotes, last_per_key, official_rows
-from wickline.operators.merges import changed_quotes, merge, together, upserted
+from wickline.operators.merges import changed_quotes, merge, together, upserted, written_merge
 from wickline.operators.quotes import is_among, of_watched_stocks
 from wickline.plans.quote_table import append_changed_quotes
 from wickline.reporting import report, report_counts
@@ -143,10 +143,14 @@ def history_upsert(
         counts = load_official_history(changes, "fetched_history", "history_merge_rejects")
     target = end_of_day_quotes(store.read("stock_data")).drop("trade_time")
     merged = merge(target, store.read("fetched_history"), STOCK_DAY, FIGURES)
+    outcome = written_merge(merged, [*STOCK_DAY, *FIGURES])
     in_place = partial(upserted, keys=["record_id", *STOCK_DAY, "trade_time"])
+    month, within = month_start("trade_date"), partial(in_months, "trade_date")
+    written = Observation()
     with store.publish() as changes:
-        changed = changed_quotes(merged, store.last_id("stock_data"))
-        quotes = changes.replace("history_merge", changed).drop("merge_action")
-        changes.fold_in("stock_data", quotes, month_start("trade_date"), in_place, STOCK_DAY)
-    report_counts("rows", **counts, changed=quotes.count())
-    return merged.select(*STOCK_DAY, *FIGURES, "merge_action")
+        changed = changed_quotes(outcome, store.last_id("stock_data"))
+        counted = changed.observe(written, F.count("*").alias("changed"))
+        quotes = changes.replace("history_merge", counted).drop("merge_action")
+        changes.fold_in("stock_data", quotes, month, in_place, STOCK_DAY, within)
+    report_counts("rows", **counts, **written.get)
+    return outcome.select(*STOCK_DAY, *FIGURES, "merge_action")

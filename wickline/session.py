@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,6 +70,22 @@ def written_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def written_apart(rows: DataFrame, kind: str, kinds: int) -> DataFrame:
+    """Like :func:`written_out`, with a folder for each of a few ``kinds`` in the column ``kind``.
+
+    That column comes last, and a filter on it reads no other rows.
+    """
+    spark, path = rows.sparkSession, new_run_folder(rows.sparkSession)
+    # A task sorts its rows by folder, unless it may keep more files open than there are folders.
+    open_writers = spark.conf.get(_OPEN_WRITERS_SETTING)
+    spark.conf.set(_OPEN_WRITERS_SETTING, kinds + 1)
+    try:
+        rows.write.partitionBy(kind).parquet(path)
+    finally:
+        spark.conf.set(_OPEN_WRITERS_SETTING, open_writers)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that would leave cores idle. A larger one is left as it is.
 

@@ -280,13 +280,15 @@ class Publication:
         by: Column,
         covering: Iterable[Any] = (),
         sort_by: Sequence[str] = (),
+        is_covered: Column | None = None,
         **facts: Any,
     ) -> DataFrame:
         """Replace the partitions, named by a number or date, that the rows fall into.
 
         Partitions in ``covering`` are replaced even if no row falls into them. Rows that landed or
         were appended are sorted into the other partitions on the way; if a table can have such
-        rows, ``covering`` must name all the replaced partitions or none.
+        rows, ``covering`` must name all the replaced partitions or none. ``is_covered`` says the
+        same of a row, in a form by which Parquet can skip files.
         """
         covering, partition = list(map(str, covering)), by.cast("string")
         has_landed = name not in self.tables and self.store.landed(name) is not None
@@ -294,7 +296,9 @@ class Publication:
         placed = rows.withColumn(_PART, partition)
         if table.folders.pop(_UNPARTITIONED, None) or has_landed:
             unsorted = self.store.read(name, [_UNPARTITIONED]).withColumn(_PART, partition)
-            if covering:
+            if covering and is_covered is not None:
+                others = unsorted.where(~is_covered)
+            elif covering:
                 others = unsorted.where(~F.col(_PART).isin(covering))
             else:
                 others = unsorted.join(placed.select(_PART).distinct(), _PART, "left_anti")
@@ -320,18 +324,25 @@ class Publication:
         by: Column,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         sort_by: Sequence[str] = (),
+        within: Callable[[Sequence[Any]], Column] | None = None,
     ) -> None:
         """Replace the partitions that fresh rows fall into by ``combine(fresh, stored)``.
 
         No other partition is read or rewritten. ``by`` must be a period, so that they are few.
+        ``within(periods)`` is ``by.isin(periods)`` as ranges of a stored column. With it, a file
+        that is not sorted yet is read only once unless it holds touched and untouched periods.
         """
         if self.store.table(name) is None:
             self.replace_partitions(name, fresh, by)
             return
         with cached(fresh):
             touched = [partition for (partition,) in fresh.select(by).distinct().collect()]
-            combined = combine(fresh, self.store.read_where(name, by, touched))
-            self.replace_partitions(name, combined.select(*fresh.columns), by, touched, sort_by)
+            stored, is_touched = self.store.read_where(name, by, touched), None
+            if within:
+                is_touched = within(touched)
+                stored = stored.where(is_touched)
+            combined = combine(fresh, stored).select(*fresh.columns)
+            self.replace_partitions(name, combined, by, touched, sort_by, is_touched)
 
     def _next_state(self, name: str, rows: DataFrame, facts: dict[str, Any]) -> Table:
         """A copy of the table's state for this publication to change."""
