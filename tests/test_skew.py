@@ -1,6 +1,7 @@
 """Hot keys are spread over the tasks, and the ways of doing that change no result."""
 
 import random
+import os
 import re
 
 import pytest
@@ -10,7 +11,14 @@ from tests.rough import HOT_STOCK
 from tests.samples import poll, quote_payload
 from tests.support import assert_matches_sql, land, physical_plan, stored_rows, tuples
 from wickline.operators.quotes import standing_quotes
-from wickline.operators.skew import HOT_DRAWS, ROWS_PER_DRAW, hot_stocks_apart, skew_join
+from wickline.operators.skew import (
+    HOT_DRAWS,
+    POSITION,
+    ROWS_PER_DRAW,
+    hot_stocks_apart,
+    skew_join,
+    with_position,
+)
 from wickline.plans import audits, averages, backtests, calls, candles, polls, quote_table, signals
 from wickline.sources.schemas import ID_COLUMNS, SCHEMAS
 from wickline.sources.warehouse import Warehouse
@@ -113,9 +121,10 @@ def shuffles_by_key(frame) -> list[tuple[str, str]]:
     return [(keys, columns) for columns, keys in re.findall(pattern, physical_plan(frame))]
 
 
-def test_a_replay_shuffles_whole_quotes_once(nothing_is_small, rough_market, hot_market):
+def test_a_replay_shuffles_whole_quotes_once(nothing_is_small, rough_market, data):
     assert len(shuffles_by_key(polls.quote_change_replay(nothing_is_small, rough_market))) == 1
-    replay = polls.quote_change_replay(nothing_is_small, hot_market)
+    hot = [poll(n, "H", n / 10, quote_payload()) for n in range(4 * HOT_DRAWS * ROWS_PER_DRAW)]
+    replay = polls.quote_change_replay(nothing_is_small, land(data, quote_polls=hot))
     (_, of_quotes), (_, of_runs) = shuffles_by_key(replay)
     assert "tv#" in of_quotes and "_w0#" not in of_quotes and "_position#" not in of_quotes
     assert "tv#" not in of_runs and "_w0#" not in of_runs
@@ -132,6 +141,20 @@ def test_a_flood_of_copies_is_merged_before_it_meets_in_a_slice(nothing_is_small
     assert tuples(standing, "poll_id", "polls") == [(0, 3), (3, 3), (6, 3)]
 
 
+def test_positions_tell_copies_apart_whenever_their_files_were_written(spark, tmp_path):
+    def positions(written_at: int) -> list[tuple]:
+        for file in tmp_path.glob("quote_polls.parquet/*"):
+            os.utime(file, (written_at, written_at))
+        rows = Warehouse(spark, str(tmp_path)).documents("quote_polls")
+        return tuples(with_position(rows), POSITION)
+
+    for _ in range(2):
+        land(str(tmp_path), quote_polls=[poll(1, "A", 0, None), poll(2, None, 0, None)] * 2)
+    first = positions(1_000_000)
+    assert len(set(first)) == 8
+    assert positions(2_000_000) == first
+
+
 @pytest.mark.parametrize("hot_polls", [0, 4 * HOT_DRAWS * ROWS_PER_DRAW])
 def test_a_replay_merges_only_equal_quotes_and_keeps_null_keys(nothing_is_small, data, hot_polls):
     # The odd and damaged polls are made up for the test.

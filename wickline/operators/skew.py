quote_change_replay: find busy stocks regardless of file times

Symptom: Two copies of the same file of polls got different plans. In one, the busiest stock was not sliced and went through a single task.
Evidence: The sample drew rows by their file's modification time and their place in it. Copying a file changed the draw, and copies of a poll in files written at the same moment were drawn as one.
Fix: Draw by file name and place. The plan test now lands a stock busy enough to be found under any file name.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 846 -> 720 s, shuffle 3.41 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 36 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3726 -> 3347 s, shuffle 20.86 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 5.77 GB, longest task 55 -> 57 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 890 -> 846 s, shuffle 3.54 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -50,7 +50,7 @@ def with_position(rows: DataFrame) -> DataFrame:
         file = rows.metadataColumn("_metadata")
     except AnalysisException:
         return rows.withColumn(POSITION, F.monotonically_increasing_id())
-    return rows.withColumn(POSITION, F.xxhash64(file["file_modification_time"], file["row_index"]))
+    return rows.withColumn(POSITION, F.xxhash64(file["file_name"], file["row_index"]))
 
 
 def hot_keys(
